@@ -1,7 +1,7 @@
 """Filling in what streaming has not delivered: backlogs, repairs, new columns and a replica."""
 
 import hashlib
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from changewake import schemas, storage
 from changewake.functions.amounts import parse_amount
 from changewake.functions.ids import is_delete
-from changewake.functions.times import instant, utc_date
+from changewake.functions.times import instant, shifted, utc_date
 from changewake.operators import ingest
 from changewake.operators.changes import feed_changes, topic_changes
 from changewake.scaling.keys import greatest_per_key, lookup_join
@@ -30,6 +30,8 @@ def resume_from_offsets(records: DataFrame, commit_log: str, group: str, stage:
     """
     spark = records.sparkSession
     _require_batch_stage(spark, stage)
+    storage.make_folder(spark, stage)
+    storage.make_folder(spark, commit_log)
     commits = read_commits(spark, commit_log).where(F.col("consumer_group") == group)
     positions = storage.materialize(
         greatest_per_key(commits, ["topic_partition"], ["committed_at", "next_offset"])
@@ -38,22 +40,36 @@ def resume_from_offsets(records: DataFrame, commit_log: str, group: str, stage:
     batch = "backlog-" + hashlib.sha256(f"{group} {start}".encode()).hexdigest()[:16]
 
     if not storage.exists(spark, f"{stage}/{batch}"):
-        unread = lookup_join(records, positions, ["topic_partition"], "left").where(
-            F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
+        backlog = storage.materialize(_backlog(records, positions))
+        if backlog.isEmpty():
+            return
+        unread = lookup_join(records, backlog, ["topic_partition"], "inner").where(
+            "msg_offset >= first_offset AND msg_offset < next_offset"
         )
         staged = ingest.stamp_and_project(ingest.valid_events(unread), keep=ARRIVAL_ORDER)
         with atomic_folder(spark, stage, batch) as draft:
             staged.write.parquet(draft)
-            _end_positions(unread, group).write.parquet(f"{draft}/_ends/positions")
-    read_commits(spark, f"{stage}/{batch}/_ends/positions").write.mode("append").parquet(commit_log)
+            backlog.withColumn("consumer_group", F.lit(group)).write.parquet(f"{draft}/_read/ends")
+    # As one file, the positions of all partitions are committed together.
+    ends = read_commits(spark, f"{stage}/{batch}/_read/ends").coalesce(1)
+    ends.write.mode("append").parquet(commit_log)
 
 
-def _end_positions(unread: DataFrame, group: str) -> DataFrame:
-    """Commits just past the unread records, dated after the last even if its clock ran ahead."""
-    after_last = F.timestamp_micros(F.unix_micros(F.max("committed_at")) + 1)
-    return unread.groupBy(F.lit(group).alias("consumer_group"), "topic_partition").agg(
-        (F.max("msg_offset") + 1).alias("next_offset"),
-        F.greatest(F.current_timestamp(), after_last).alias("committed_at"),
+def _backlog(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each partition's unread offsets, with a commit time that is sure to follow the last one."""
+    ends = records.groupBy("topic_partition").agg(
+        F.min("msg_offset").alias("oldest"), F.max("msg_offset").alias("newest")
+    )
+    after_last = shifted("committed_at", timedelta(microseconds=1))
+    return (
+        ends.join(positions, "topic_partition", "left")
+        .select(
+            "topic_partition",
+            F.coalesce("next_offset", "oldest").alias("first_offset"),
+            (F.col("newest") + 1).alias("next_offset"),
+            F.greatest(F.current_timestamp(), after_last).alias("committed_at"),
+        )
+        .where("first_offset < next_offset")
     )
 
 
@@ -68,15 +84,21 @@ def repair_and_replay(records: DataFrame, stage: str, quarantine: str) -> DataFr
     Records that are still invalid after the repair go to ``quarantine``.
     """
     _require_batch_stage(records.sparkSession, stage)
-    rejected = storage.materialize(ingest.rejected_records(ingest.open_records(records)))
-    repaired = ingest.repair_events(ingest.open_records(rejected))
+    # The topic is parsed once. Of a valid record only the id is kept, of a rejected one everything.
+    rejected = F.when(ingest.rejection_reason().isNotNull(), F.struct(*records.columns))
+    verdicts = storage.materialize(
+        ingest.open_records(records).select("change_id", rejected.alias("rejected"))
+    )
+    is_valid = F.col("rejected").isNull()
+    reopened = ingest.open_records(verdicts.where(~is_valid).select("rejected.*"))
+    repaired = ingest.repair_events(reopened)
     publish(ingest.rejected_records(repaired), quarantine)
 
     events = ingest.enrich_events(ingest.validate_events(repaired))
     candidates = greatest_per_key(
         ingest.stamp_and_project(events, keep=ARRIVAL_ORDER), ["change_id"], ARRIVAL_ORDER
     )
-    delivered = ingest.valid_events(records).select("change_id").distinct()
+    delivered = verdicts.where(is_valid).select("change_id").distinct()
     return publish(candidates.join(delivered, "change_id", "left_anti"), stage)
 
 

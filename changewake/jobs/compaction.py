@@ -46,14 +46,12 @@ def compact_stage(
         return []
     rows = spark.read.schema(schema).parquet(*small_files)
     by_day = rows.withColumn("processed_date", utc_date("processed_at"))
-    sizing = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    }
+    writer = by_day.hint("rebalance", "processed_date").write.partitionBy("processed_date")
+    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}
 
     def write(path: str) -> None:
         with temporary_settings(spark, sizing):
-            by_day.hint("rebalance", "processed_date").write.parquet(path, partitionBy="processed_date")
+            writer.parquet(path)
         if _rows_per_day(read_batches(spark, path, schema)) != _rows_per_day(rows):
             raise CompactionMismatchError(f"compacting {stage} changed its row counts")
         storage.write_record(spark, f"{path}/{REPLACED_FILES}", list(map(file_name, small_files)))

@@ -67,7 +67,9 @@ def _tally(rows: DataFrame) -> dict[str, dict[str, int]]:
     return {day: {"rows": count, "checksum": int(total)} for day, count, total in days.collect()}
 
 
-def export_net_changes(warehouse: DataFrame, folder: str, first_since: datetime = EPOCH) -> DataFrame:
+def export_net_changes(
+    warehouse: DataFrame, folder: str, first_since: datetime = EPOCH
+) -> DataFrame:
     """Write what changed among the live orders since the last export, and return it as written.
 
     The position is recorded only after the change set is in place; until there is one, exports

@@ -79,7 +79,7 @@ class CancellationModel:
         return replace(model, intercept=fitted.intercept, weights=weights)
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """Add ``risk`` to stored rows with ``created_at``, ``user_id``, ``amount``, ``currency``."""
+        """Add ``risk``, from ``created_at``, ``user_id``, ``amount`` and ``currency``."""
         terms = (F.col(name) * weight for name, weight in self.weights.items())
         risk = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
         described = self._with_features(orders, in_training=False)
@@ -87,7 +87,7 @@ class CancellationModel:
 
     def save(self, folder: str) -> None:
         spark = self.users.sparkSession
-        numbers = {"base_rate": self.base_rate, "intercept": self.intercept, "weights": self.weights}
+        numbers = {name: getattr(self, name) for name in ("base_rate", "intercept", "weights")}
 
         def write(path: str) -> None:
             self.currencies.write.parquet(f"{path}/currencies")

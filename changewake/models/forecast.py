@@ -14,7 +14,7 @@ from changewake.functions.times import (
     period_number,
     period_start,
 )
-from changewake.operators.changes import with_event_time
+from changewake.operators.changes import timed
 
 # The level is that of the most recent weeks, since traffic grows.
 RECENT = 14 * DAY
@@ -38,7 +38,7 @@ def change_volume_forecast(
 
     # From here on there is one row per hour of the history and the horizon.
     day = Window.partitionBy(F.floor(hour / 24))
-    whole_past_day = F.count_if(past).over(day) == 24
+    whole_past_day = F.when(F.count_if(past).over(day) == 24, F.sum(actual).over(day))
     volume = F.when(recent, F.col("day_volume"))
     level = F.coalesce(
         F.median(volume).over(Window.partitionBy(is_weekend("hour_start"))),
@@ -47,7 +47,7 @@ def change_volume_forecast(
     share = F.median(actual / F.col("day_volume")).over(Window.partitionBy(F.pmod(hour, 24)))
     forecast = F.try_divide(level * F.col("share"), 24 * F.avg("share").over(Window.partitionBy()))
     return (
-        hours.withColumn("day_volume", F.nullifzero(F.when(whole_past_day, F.sum(actual).over(day))))
+        hours.withColumn("day_volume", F.nullifzero(whole_past_day))
         .withColumn("share", share)
         .withColumn("forecast_changes", F.coalesce(forecast, F.lit(0.0)))
         .where(~past)
@@ -58,7 +58,7 @@ def change_volume_forecast(
 def _hourly(warehouse: DataFrame, first: int, end: int) -> DataFrame:
     """The number of changes in every hour of a range, given in hours since the epoch."""
     counts = (
-        with_event_time(warehouse)
+        timed(warehouse)
         .groupBy(period_number("evt_time", HOUR).alias("hour"))
         .agg(F.count("*").alias("actual_changes"))
     )

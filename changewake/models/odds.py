@@ -23,7 +23,7 @@ TOLERANCE = 1e-12
 
 
 def status_outcome_odds(records: DataFrame) -> DataFrame:
-    """For each open status, where a walk along the observed moves ends, after any number of steps."""
+    """For each open status, where a walk along the observed moves ends, however long it takes."""
     return absorption_odds(status_moves(records).groupBy("from_status", "to_status").count())
 
 
@@ -73,7 +73,7 @@ def _iterate(moves: DataFrame) -> DataFrame:
     odds, total = literal_frame(moves.sparkSession, [], ODDS), 0.0
     weight = F.col("count")
     afterwards = {
-        name: F.when(F.col("status") == end, 1.0).otherwise(F.zeroifnull(name))
+        name: F.sum(weight * F.when(F.col("status") == end, 1.0).otherwise(F.zeroifnull(name)))
         for name, end in ENDS.items()
     }
     while True:
@@ -82,7 +82,7 @@ def _iterate(moves: DataFrame) -> DataFrame:
             .groupBy(F.col("from_status").alias("status"))
             .agg(
                 F.sum(weight).alias("moves_out"),
-                *((F.sum(weight * p) / F.sum(weight)).alias(name) for name, p in afterwards.items()),
+                *((ending / F.sum(weight)).alias(name) for name, ending in afterwards.items()),
             )
         )
         before, total = total, sum(odds.groupBy().sum(*ENDS).first())

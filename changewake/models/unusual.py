@@ -1,8 +1,8 @@
 """Scoring orders by how unusual their histories are.
 
 Each trait of a history is compared with its distribution over all orders: the smaller the share of
-orders that reach a value, the more it surprises. The score adds up these surprises, as in Li et al.,
-"ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions" (2022).
+orders that reach a value, the more it surprises. The score adds up these surprises, as in Li et
+al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions".
 """
 
 from pyspark.sql import DataFrame, Window
@@ -74,7 +74,7 @@ def unusual_order_scores(warehouse: DataFrame) -> DataFrame:
         )
         scored = scored.join(F.broadcast(table), bins[name] == F.col(f"{name}_bin"))
     parts = {name: F.col(f"{name}_surprise") for name in traits}
-    reasons = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()]
+    reasons = [F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in traits]
     score = sum(parts.values())
     return scored.select(
         "order_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake import schemas
+from changewake.functions.evaluation import once
 from changewake.functions.ids import document_id, op_code, pseudonym
 from changewake.functions.times import cluster_time_text
 from changewake.session import literal_frame
@@ -67,7 +68,7 @@ def mask_identifiers(
         lambda field, value: F.when(field.isin(*fields), pseudonym(value, key)).otherwise(value),
     )
     return (
-        envelopes.withColumn("_secret", F.explode(F.array(holder.scalar())))
+        envelopes.withColumn("_secret", once(holder.scalar()))
         .withColumns({"order_id": pseudonym(F.col("order_id"), key), "payload": entries})
         .drop("_secret")
     )

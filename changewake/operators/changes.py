@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changewake.functions.evaluation import once
 from changewake.functions.times import event_seq, event_time, utc_date
 from changewake.operators.capture import identify_changes
 from changewake.operators.ingest import valid_events
@@ -14,17 +15,22 @@ def with_event_time(events: DataFrame) -> DataFrame:
     """Add ``evt_time``, ``evt_seq`` and ``evt_date`` from ``evt_ts``, unless they are stored."""
     if {"evt_time", "evt_seq", "evt_date"} <= set(events.columns):
         return events
-    text = F.col("evt_ts")
-    parsed = events.withColumns({"evt_time": event_time(text), "evt_seq": event_seq(text)})
-    return parsed.withColumn("evt_date", utc_date("evt_time"))
+    return _with_time_columns(events, event_time(F.col("evt_ts")))
 
 
 def timed(events: DataFrame) -> DataFrame:
-    """The rows that have an event time."""
-    events = events if "evt_time" in events.columns else with_event_time(events)
+    """The rows that have an event time, which is added if it is not there yet."""
+    if "evt_time" not in events.columns:
+        events = _with_time_columns(events, once(event_time(F.col("evt_ts"))))
     return events.where(F.col("evt_time").isNotNull())
 
 
+def _with_time_columns(events: DataFrame, time: Column) -> DataFrame:
+    return events.withColumn("evt_time", time).withColumns(
+        {"evt_seq": event_seq(F.col("evt_ts")), "evt_date": utc_date("evt_time")}
+    )
+
+
 def feed_changes(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """``change_id`` and ``columns`` of the latest capture of each change to a document.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changewake.functions.ids import is_delete
 from changewake.functions.times import HOUR, instant, seconds_between, shifted
+from changewake.operators.capture import identify_changes
 from changewake.operators.changes import timed, with_event_time
 from changewake.operators.ingest import valid_events
 from changewake.scaling.keys import greatest_per_key, least_per_key
@@ -16,6 +17,14 @@ from changewake.scaling.sequences import annotate, max_before
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, STAGING_ORDER
 from changewake.storage import materialize
 
+# The places that a change passes, in order, and the column that says when it reached each.
+CLOCKS = {
+    "feed": "captured_at",
+    "topic": "published_at",
+    "stage": "processed_at",
+    "warehouse": "loaded_at",
+}
+
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
@@ -31,22 +40,19 @@ def delivery_reconciliation(
     A change is due if it was first seen during the period that the next hop covers, and at least
     ``grace`` before its end. All three hops are compared in a single shuffle.
     """
-    clocks = {
-        "feed": (feed, "captured_at"),
-        "topic": (records, "published_at"),
-        "stage": (staged, "processed_at"),
-        "warehouse": (warehouse, "loaded_at"),
+    tables = {"feed": feed, "topic": records, "stage": staged, "warehouse": warehouse}
+    changes = tables | {
+        "feed": identify_changes(feed.where(F.col("document_key").isNotNull())),
+        "topic": valid_events(records),
     }
-    keyed = feed.where(F.col("document_key").isNotNull())
-    changes = [keyed.withColumnRenamed("resume_token", "change_id"), valid_events(records), staged, warehouse]
     sightings = [
-        rows.select("change_id", F.col(clock).alias(place))
-        for rows, (place, (_, clock)) in zip(changes, clocks.items(), strict=True)
+        changes[place].select("change_id", F.col(clock).alias(place))
+        for place, clock in CLOCKS.items()
     ]
 
     def is_due(first_seen: Column, place: str) -> Column:
-        rows, clock = clocks[place]
-        period = rows.agg(F.struct(F.min(clock).alias("start"), F.max(clock).alias("end"))).scalar()
+        ends = F.struct(F.min(CLOCKS[place]).alias("start"), F.max(CLOCKS[place]).alias("end"))
+        period = tables[place].agg(ends).scalar()
         return first_seen.between(period["start"], shifted(period["end"], -grace))
 
     hops = [
@@ -56,14 +62,14 @@ def delivery_reconciliation(
             F.col(f"{upstream}_rows").alias("deliveries"),
             (F.col(downstream).isNull() & is_due(F.col(upstream), downstream)).alias("lost"),
         )
-        for upstream, downstream in pairwise(clocks)
+        for upstream, downstream in pairwise(CLOCKS)
     ]
     return (
         reduce(_union, sightings)
         .groupBy("change_id")
         .agg(
-            *(F.min(place).alias(place) for place in clocks),
-            *(F.count(place).alias(f"{place}_rows") for place in clocks),
+            *(F.min(place).alias(place) for place in CLOCKS),
+            *(F.count(place).alias(f"{place}_rows") for place in CLOCKS),
         )
         .select("change_id", F.array(*hops).alias("hops"))
         .select("change_id", F.inline("hops"))
@@ -81,7 +87,7 @@ def source_reconciliation(
 ) -> DataFrame:
     """The orders on which an export of the source and the replicated changes disagree."""
     changes = (
-        with_event_time(_changes_of_all_hops(records, staged, warehouse))
+        timed(_changes_of_all_hops(records, staged, warehouse))
         .where(F.col("evt_time") < instant(exported_at))
         .select("order_id", *CHANGE_ORDER, "op", F.col("amount").alias("replica_amount"))
     )
@@ -97,8 +103,9 @@ def source_reconciliation(
     )
     return (
         replica.join(source, "order_id", "full")
-        .select("order_id", problem.alias("problem"), "source_amount", "replica_amount", "change_id")
+        .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
+        .select("order_id", "problem", "source_amount", "replica_amount", "change_id")
     )
 
 

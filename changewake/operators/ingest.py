@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changewake import schemas
 from changewake.functions.amounts import HIGH_VALUE_THRESHOLD, is_high_value, parse_amount
+from changewake.functions.evaluation import once
 from changewake.functions.ids import OP_CODES, repaired_op, utf8_text
 
 # The payload's entries that staging drops, by the column names under which they can be kept.
@@ -24,12 +25,9 @@ _UNPARSED = "_unparsed"
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add the key and the value as text. Bytes of a value that are not UTF-8 become U+FFFD."""
+    """Add the key and the value as text. A key that is not UTF-8 is null; values go unchecked."""
     return records.withColumns(
-        {
-            "key_text": utf8_text("msg_key"),
-            "value_text": F.make_valid_utf8(F.col("msg_value").cast("string")),
-        }
+        {"key_text": utf8_text("msg_key"), "value_text": F.col("msg_value").cast("string")}
     )
 
 
@@ -38,20 +36,14 @@ def parse_envelopes(decoded: DataFrame) -> DataFrame:
 
     Unknown fields are ignored. Absent fields, and a payload that is no object, are null.
     """
-    text, parsed = F.col("value_text"), F.col("_parsed")
+    text, parsed = F.col("value_text"), F.col("envelope")
     schema = schemas.struct(schemas.ENVELOPE, **{_UNPARSED: schemas.STRING})
     attempt = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNPARSED})
     # The parser gives a partial result both for a mistyped payload, which is tolerated, and for
     # text cut off inside the payload, which is not. A strict parse of those few tells them apart.
     is_object = text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull()
-    is_whole = parsed.isNotNull() & (parsed[_UNPARSED].isNull() | is_object)
-    envelope = F.struct(*(parsed[name].alias(name) for name in schemas.ENVELOPE.names))
-    return (
-        # Behind a generator, the optimizer cannot copy the parse into each filter that follows.
-        decoded.withColumn("_parsed", F.explode(F.array(attempt)))
-        .withColumn("envelope", F.when(is_whole, envelope))
-        .drop("_parsed")
-    )
+    whole = F.when(parsed[_UNPARSED].isNull() | is_object, parsed.dropFields(_UNPARSED))
+    return decoded.withColumn("envelope", once(attempt)).withColumn("envelope", once(whole))
 
 
 def flatten_envelopes(parsed: DataFrame) -> DataFrame:

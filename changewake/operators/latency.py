@@ -43,7 +43,7 @@ def _percentiles_in(unit: str) -> dict[str, float]:
 
 
 def latency_percentiles(warehouse: DataFrame, alert_sec: float = ALERT_SEC) -> DataFrame:
-    """For each of the ``STAGES``: exact percentiles of its delay, and the delays above the alert."""
+    """Exact percentiles of the delay of each of the ``STAGES``, and the delays above the alert."""
     stages = [
         F.struct(F.lit(name).alias("stage"), seconds_between(*ends).alias("delay"))
         for name, ends in STAGES.items()
@@ -56,8 +56,9 @@ def latency_percentiles(warehouse: DataFrame, alert_sec: float = ALERT_SEC) -> D
         [{"stage": name} for name in STAGES],
         schemas.struct(stage=schemas.STRING),
     )
+    measured = exact_percentiles(delays, ["stage"], "delay", fractions, counts)
     return (
-        every_stage.join(exact_percentiles(delays, ["stage"], "delay", fractions, counts), "stage", "left")
+        every_stage.join(measured, "stage", "left")
         .fillna(0, list(counts))
         .select("stage", "measured", *fractions, "breaches")
     )

@@ -73,8 +73,9 @@ def order_outcomes(
     )
     inserted_at = F.when(is_insert(), F.col("evt_time"))
     first_insert = F.min(F.when(is_insert(), F.struct(*CHANGE_ORDER, *insert_columns)))
+    inserts_first = ["evt_time", "follows_insert"]
     return (
-        annotate(milestones, ["order_id"], ["evt_time", "follows_insert"], born=min_before(inserted_at))
+        annotate(milestones, ["order_id"], inserts_first, born=min_before(inserted_at))
         .where(F.col("evt_time") <= shifted(F.least("born", inserted_at), window))
         .groupBy("order_id")
         .agg(

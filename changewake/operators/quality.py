@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changewake import schemas
 from changewake.functions.amounts import finite, is_high_value
+from changewake.functions.evaluation import once
 from changewake.functions.ids import is_blank
 from changewake.functions.times import (
     HOUR,
@@ -54,37 +55,35 @@ def malformed_rate(records: DataFrame, one_in: int = RECORDS_PER_REJECTION) -> D
 
 
 def envelope_schema_drift(records: DataFrame) -> DataFrame:
-    """The fields and JSON types that publishers really send, and whether they are the expected ones.
+    """The fields and JSON types that publishers really send, and whether each is as expected.
 
-    Records are first counted by their shape, of which there are few, and only shapes are exploded.
+    Emptying its texts reduces a message to its layout. There are few layouts, so messages are
+    counted by layout and only those are parsed.
     """
-
-    def members(value: Column) -> Column:
-        return F.try_variant_get(value, "$", "map<string, variant>")
-
-    def described(scope: str, fields: Column) -> Column:
-        return F.transform(
-            F.map_entries(fields),
-            lambda field: F.struct(
-                F.lit(scope).alias("field_scope"),
-                field["key"].alias("field_name"),
-                _json_type(field["value"]).alias("json_type"),
-            ),
-        )
-
-    envelope = F.col("envelope")
-    scopes = F.array(described("envelope", envelope), described("payload", members(envelope["payload"])))
-    return (
+    text = F.col("value_text")
+    # Without escapes, quotes simply alternate. A text is a field name if a colon follows it.
+    emptied = F.regexp_replace(text, r'("[^"]*+"\s*+:)|(")[^"\x00-\x1f]*+(")', "$1$2$3")
+    layouts = (
         decode_records(records)
-        .withColumn("envelope", F.explode(F.array(members(F.try_parse_json("value_text")))))
-        .groupBy(F.flatten(F.array_compact(scopes)).alias("shape"))
+        .groupBy(F.when(text.contains("\\"), text).otherwise(emptied).alias("layout"))
         .agg(
             F.count("*").alias("records"),
             F.min("published_at").alias("first_seen"),
             F.max("published_at").alias("last_seen"),
         )
-        .select("*", F.inline("shape"))
-        .groupBy("field_scope", "field_name", "json_type")
+    )
+    scopes = [
+        F.struct(
+            F.lit(scope).alias("field_scope"),
+            F.try_variant_get("message", path, "map<string, variant>").alias("fields"),
+        )
+        for scope, path in {"envelope": "$", "payload": "$.payload"}.items()
+    ]
+    return (
+        layouts.withColumn("message", once(F.try_parse_json("layout")))
+        .select("*", F.inline(F.array(*scopes)))
+        .select("*", F.explode("fields").alias("field_name", "value"))
+        .groupBy("field_scope", "field_name", _json_type(F.col("value")).alias("json_type"))
         .agg(
             F.sum("records").alias("records"),
             F.min("first_seen").alias("first_seen"),

@@ -1,6 +1,6 @@
 """Reports on the warehouse. It holds one row per change, so an order can count many times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.functions.amounts import finite_sum
@@ -51,7 +51,7 @@ def avg_load_latency(warehouse: DataFrame) -> DataFrame:
 
 
 def warehouse_totals(warehouse: DataFrame) -> DataFrame:
-    """Changes, orders and summed amounts. The sum spans changes and currencies: it is no revenue."""
+    """Changes, orders and amounts. The sum spans changes and currencies, so it is not revenue."""
     return warehouse.agg(
         F.count("*").alias("total_events"),
         F.count_distinct("order_id").alias("unique_orders"),
@@ -82,22 +82,41 @@ def daily_summary(warehouse: DataFrame, *also_by: str) -> DataFrame:
 def activity_rollup(warehouse: DataFrame) -> DataFrame:
     """``daily_summary`` with distinct orders and all subtotals, which ``grain`` names.
 
-    Rows are first reduced to one per order, day and operation, and only those are expanded.
+    One row of each order is marked per day, per operation and overall. Distinct orders then add up
+    like any other count, and the subtotals come from a table with one row per day and operation.
     """
-    per_order = daily_summary(warehouse, "order_id")
-    measures = [
-        F.coalesce(F.sum("changes"), F.lit(0)).alias("changes"),
-        F.count_distinct("order_id").alias("unique_orders"),
-        F.coalesce(F.sum("high_value_changes"), F.lit(0)).alias("high_value_changes"),
-        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_amount"),
-    ]
-    grain = F.get(F.lit(["day_op", "day", "op"]), F.grouping_id().cast("int"))
-    subtotals = per_order.groupingSets(
-        [["evt_date", "op"], ["evt_date"], ["op"]], "evt_date", "op"
-    ).agg(grain.alias("grain"), *measures)
-    total = per_order.agg(F.lit("all").alias("grain"), *measures)
-    return subtotals.unionByName(total, allowMissingColumns=True).select(
-        "grain", "evt_date", "op", *total.columns[1:]
+
+    def is_first(*within: str) -> Column:
+        same = Window.partitionBy("order_id", *within).orderBy("evt_date", "op")
+        return F.row_number().over(same) == 1
+
+    marks = {"all": is_first(), "day": is_first("evt_date"), "op": is_first("op")}
+    sums = ["changes", "high_value_changes", "total_amount"]
+    cells = (
+        daily_summary(warehouse, "order_id")
+        .repartition("order_id")
+        .withColumns({f"in_{grain}": mark for grain, mark in marks.items()})
+        .groupBy("evt_date", "op")
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(F.count_if(f"in_{grain}").alias(f"in_{grain}") for grain in marks),
+            F.count("*").alias("in_day_op"),
+        )
+    )
+    grains = ["day_op", "day", "op", "all"]
+    level = F.grouping_id().cast("int")
+    rollup = cells.cube("evt_date", "op").agg(
+        F.get(F.lit(grains), level).alias("grain"),
+        F.get(F.array(*(F.sum(f"in_{grain}") for grain in grains)), level).alias("unique_orders"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+    # A cube of no rows has no grand total, so an empty one is merged in.
+    nothing = warehouse.sparkSession.range(1).select(F.lit("all").alias("grain"))
+    measures = ["changes", "unique_orders", "high_value_changes", "total_amount"]
+    return (
+        rollup.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("grain", "evt_date", "op")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
     )
 
 

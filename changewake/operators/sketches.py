@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changewake import schemas, storage
+from changewake import storage
 from changewake.operators.changes import timed
 from changewake.sinks.folders import latest_version, publish_version
 
@@ -32,7 +32,7 @@ def daily_order_sketches(warehouse: DataFrame) -> DataFrame:
 
 
 def unique_order_estimates(sketches: DataFrame) -> DataFrame:
-    """The distinct orders of each day, of its trailing week and to date, from the daily sketches."""
+    """The distinct orders of each day, of its trailing week and to date, from the sketches."""
     by_day = Window.orderBy(F.unix_date("evt_date"))
 
     def since(days_back: int) -> Column:
@@ -100,7 +100,7 @@ class LoadedFilter:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LoadedFilter":
         path = latest_version(spark, folder)
-        words = spark.read.schema(schemas.struct(word=schemas.LONG, bits=schemas.LONG)).parquet(path)
+        words = spark.read.schema("word long, bits long").parquet(path)
         return cls(words, storage.read_record(spark, f"{path}/_size.json"))
 
     def screen(self, staged: DataFrame) -> DataFrame:

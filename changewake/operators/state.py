@@ -67,7 +67,7 @@ def orders_as_of(warehouse: DataFrame, moments: Collection[datetime]) -> DataFra
         for as_of in instants
     ]
     return (
-        with_event_time(warehouse)
+        timed(warehouse)
         .where(F.col("evt_time") < instants[-1])
         .groupBy("order_id")
         .agg(F.array(*states).alias("states"))

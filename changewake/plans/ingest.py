@@ -22,7 +22,7 @@ _VALUES = ("op", "order_id", "amount", "is_high_value", "evt_ts")
 
 
 def topic_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record that a subscriber receives from the topic's start, with the size of its value."""
+    """Every record that a subscriber receives from the topic's start, with its value's size."""
     run = run_folder(spark, "subscription")
     for topic in replay_by_clock(Dataset(spark, folder).records, "published_at"):
         records = stream_topic(spark, topic)
@@ -36,9 +36,10 @@ def topic_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The key and the value of every record as text."""
+    """The key and the value of every record as text, with U+FFFD for bytes that are not UTF-8."""
     decoded = ingest.decode_records(Dataset(spark, folder).records)
-    return decoded.select(*_POSITION, "key_text", "value_text")
+    printable = F.make_valid_utf8("value_text").alias("value_text")
+    return decoded.select(*_POSITION, "key_text", printable)
 
 
 def parse_envelopes(spark: SparkSession, folder: str) -> DataFrame:

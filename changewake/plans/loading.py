@@ -35,7 +35,9 @@ def dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
     return staged_changes(Dataset(spark, folder).staged)
 
 
-def watermark_late_data(spark: SparkSession, folder: str, *, delay: str = "10 minutes") -> DataFrame:
+def watermark_late_data(
+    spark: SparkSession, folder: str, *, delay: str = "10 minutes"
+) -> DataFrame:
     """The changes that survive deduplication under a watermark, with one batch per day."""
     run = run_folder(spark, "deduplication")
     for stage in replay(Dataset(spark, folder).staged, period_number("processed_at", DAY)):

@@ -1,6 +1,9 @@
 """Picking and joining by key without sending a hot key's rows to one task."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import takewhile
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,9 @@ SLICES_PER_TASK = 8
 MAX_SLICES = 2**15
 SAMPLES_PER_SLICE = 16
 
+MAX_RANGES = 16
+_RANGE_DEPTHS = [0, 2, 4, 6, 8]
+
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
@@ -87,6 +93,27 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [row.hash for row in hot.collect()]
 
 
+def covering_ranges(rows: DataFrame, name: str) -> Column:
+    """A filter of at most ``MAX_RANGES`` ranges that every value of a text column passes.
+
+    Unlike a join, it can be pushed down to a scan. Values that begin alike share a range, so that a
+    few stray ones do not stretch a single range over everything.
+    """
+    if not isinstance(rows.schema[name].dataType, T.StringType):
+        return F.lit(True)
+    value = F.col(name)
+    ranges = (
+        rows.select(value, F.explode(F.lit(_RANGE_DEPTHS)).alias("depth"))
+        .groupBy("depth", F.left(value, "depth"))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"))
+        .orderBy("depth")
+        .take(MAX_RANGES * len(_RANGE_DEPTHS) + 1)
+    )
+    levels = [[row for row in ranges if row.depth == depth] for depth in _RANGE_DEPTHS]
+    *_, finest = takewhile(lambda level: len(level) <= MAX_RANGES, levels)
+    return reduce(or_, (value.between(row.low, row.high) for row in finest), F.lit(False))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and say whether every executor can hold a copy."""
     width = F.lit(16 + 8 * len(rows.columns))

@@ -129,13 +129,10 @@ class Sequences:
             return _windowed(values, self.key, self.order, lookups)
 
         if SLICE not in values.columns:
-            values = values.withColumn(SLICE, self._slice(rows))
+            values = self._sliced(values)
         place = F.struct(*self.order)
-        summaries = (
-            values.where(self._is_hot())
-            .groupBy(*self.key, SLICE)
-            .agg(*(each.summarize(F.col(name), place).alias(name) for name, each in lookups.items()))
-        )
+        totals = [each.summarize(F.col(name), place).alias(name) for name, each in lookups.items()]
+        summaries = values.where(self._is_hot()).groupBy(*self.key, SLICE).agg(*totals)
         far = {name: f"_far_{name}" for name in lookups}
         across = _windowed(summaries, self.key, [SLICE], lookups).withColumnsRenamed(far)
         within = _windowed(values, [*self.key, SLICE], self.order, lookups)
@@ -151,17 +148,19 @@ class Sequences:
     def _is_hot(self) -> Column:
         return key_hash(self.key).isin({json.loads(cut)["hash"] for cut in self.cuts})
 
-    def _slice(self, rows: DataFrame) -> Column:
-        """For a row of a hot key, the number of cuts at or before it, found by bisection."""
-        place = self._place()
-        place_type = rows.select(place).schema[0].dataType
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), T.ArrayType(place_type))
-        steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice: the number of cuts at or before it, found by bisection.
 
-        return F.when(self._is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        No cut falls among the rows of a key that is not hot, so those all get the same number.
+        """
+        placed = rows.withColumns({"_place": self._place(), SLICE: F.lit(0)})
+        cut_list = T.ArrayType(placed.schema["_place"].dataType)
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_list)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = F.col(SLICE) + 2**power
+            is_passed = F.get(cuts, further - 1) <= F.col("_place")
+            placed = placed.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
+        return placed.drop("_place")
 
 
 def _windowed(

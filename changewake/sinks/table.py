@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewake import storage
-from changewake.scaling.keys import greatest_per_key, lookup_join
+from changewake.scaling.keys import covering_ranges, greatest_per_key
 from changewake.session import literal_frame
 
 # Spark's name for the partition of the rows whose day is null. Other days are yyyy-MM-dd.
@@ -23,7 +23,7 @@ Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 """Given the stored rows that some changes match, and those changes, returns the rows to keep."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class DailyTable:
     """A Parquet folder with one partition per value of the date column ``day``."""
 
@@ -79,8 +79,13 @@ class DailyTable:
         return self._read_days(self.path, self.days().intersection(days))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``, which has one row per key and is cached."""
-        return lookup_join(self.read(), rows.select(*self.key), self.key, "inner")
+        """The stored rows whose key occurs in ``rows``, which is read twice.
+
+        Change ids and document keys grow with time and files are sorted by them, so the ranges that
+        a batch covers rule out most of a large table from its statistics alone.
+        """
+        nearby = self.read().where(covering_ranges(rows, self.key[0]))
+        return nearby.join(rows.select(*self.key), self.key, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
@@ -137,7 +142,8 @@ class DailyTable:
         redo.discard()
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted after its rows had been saved."""
+        """Catch up with earlier writers: learn their columns and finish an interrupted rewrite."""
+        self.schema = self.open(self.spark, self.path).schema
         for name in storage.list_names(self.spark, f"{self.path}/_redo"):
             folder = f"{self.path}/_redo/{name}"
             if replaced := storage.read_record(self.spark, f"{folder}/_pending.json"):

@@ -24,7 +24,7 @@ _SEND_ORDER = ("msg_key", "published_at", "change_id")
 def publish_records(
     records: DataFrame, topic: str, batch: str, partitions: int = DEFAULT_PARTITIONS
 ) -> None:
-    """Publish one cached batch of ``encode_records`` output, each key's records in order.
+    """Publish one batch of ``encode_records`` output, each key's records in order.
 
     A folder takes a named batch exactly once. Kafka may get a retried batch twice, which the
     warehouse's key absorbs.
@@ -33,7 +33,8 @@ def publish_records(
         writer = in_send_order(records).write.format("kafka").options(**KAFKA_PRODUCER_OPTIONS)
         writer.option("kafka.bootstrap.servers", kafka.servers).option("topic", kafka.name).save()
     elif not storage.exists(records.sparkSession, f"{topic}/{batch}"):
-        append_once(_with_offsets(records, topic, batch, partitions), topic, batch)
+        with storage.cached(records):
+            append_once(_with_offsets(records, topic, batch, partitions), topic, batch)
 
 
 def in_send_order(records: DataFrame) -> DataFrame:

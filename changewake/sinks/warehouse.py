@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changewake import schemas
 from changewake.operators.changes import with_event_time
+from changewake.schemas import WAREHOUSE, struct
 from changewake.sinks.table import DailyTable
 
 
 def open_warehouse(spark: SparkSession, path: str, *extensions: StructType) -> DailyTable:
     """The warehouse at ``path``, created if absent and widened by any ``extensions``."""
-    schema = schemas.struct(schemas.WAREHOUSE, *extensions)
+    schema = struct(WAREHOUSE, *extensions)
     return DailyTable.ensure(spark, path, schema, ["change_id"], "evt_date")
 
 
 def import_warehouse(extract: DataFrame, path: str) -> DailyTable:
     """Take over the rows of another warehouse as they are, ``loaded_at`` included."""
-    warehouse = open_warehouse(extract.sparkSession, path)
+    further = StructType([field for field in extract.schema if field.name not in WAREHOUSE.names])
+    warehouse = open_warehouse(extract.sparkSession, path, further)
     warehouse.upsert(with_event_time(extract))
     return warehouse
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changewake import schemas
+from changewake import schemas, storage
 from changewake.sources.feed import read_feed
 from changewake.sources.stage import read_stage
 from changewake.sources.topic import read_topic
@@ -32,13 +32,17 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Each table is the Parquet file or folder ``<folder>/<name>.parquet``."""
+    """Each table is the Parquet file or folder ``<folder>/<name>.parquet``.
+
+    A ``locations.json`` in the folder can map names to other places, such as the live warehouse.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        locations = storage.read_record(self.spark, f"{self.folder}/locations.json", {})
+        return locations.get(table, f"{self.folder}/{table}.parquet")
 
     @property
     def feed(self) -> DataFrame:

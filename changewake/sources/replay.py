@@ -9,6 +9,9 @@ from changewake import storage
 
 DEFAULT_PERIODS = 3
 
+# A task reads whole row groups, so small ones let a period of few files still use every core.
+ROWS_PER_GROUP = 50_000
+
 
 def replay(rows: DataFrame, period: Column) -> Iterator[str]:
     """Deliver the rows, unchanged, to one folder in ascending order of the number ``period``.
@@ -20,7 +23,8 @@ def replay(rows: DataFrame, period: Column) -> Iterator[str]:
     spark = rows.sparkSession
     scratch = storage.scratch_folder(spark, "replay")
     waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-    rows.withColumn("period", period.cast("long")).write.partitionBy("period").parquet(waiting)
+    writer = rows.withColumn("period", period.cast("long")).write.partitionBy("period")
+    writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(waiting)
     storage.make_folder(spark, inbox)
     names = [name for name in storage.list_names(spark, waiting) if name.startswith("period=")]
     if not names:

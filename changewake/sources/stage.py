@@ -1,5 +1,7 @@
 """Reading the stage: the validated changes that wait for the loader."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,7 +40,7 @@ def loose_files(spark: SparkSession, stage: str, compactions: list[str]) -> list
         for compaction in compactions
         for name in storage.read_record(spark, f"{compaction}/{REPLACED_FILES}")
     }
-    files = read_batches(spark, stage, schemas.STAGED).inputFiles()
+    files = map(unquote, read_batches(spark, stage, schemas.STAGED).inputFiles())
     return sorted(file for file in files if file_name(file) not in replaced)
 
 

@@ -98,9 +98,13 @@ def start_edit_sessions(
     sessions = DailyTable.ensure(spark, f"{folder}/sessions", schema, _SESSION, "evt_date")
 
     def update(batch: DataFrame, _name: str) -> None:
-        log.append(batch)
-        with storage.cached(_touched_sessions(sessions.read(), batch, gap)) as touched:
-            with storage.cached(_edits_within(log, touched, batch)) as affected:
+        with (
+            storage.cached(batch.distinct()) as new,
+            storage.cached(_touched_sessions(sessions.read(), new, gap)) as touched,
+        ):
+            log.append(new)
+            with storage.cached(_edits_within(log, touched, new)) as affected:
+                # A touched session that has no successor of the same start is left without values.
                 rebuilt = _sessionize(affected, gap)
                 changes = rebuilt.join(touched.select(*_SESSION), _SESSION, "full")
                 sessions.merge(changes, lambda _stored, incoming: incoming.dropna(subset="changes"))

@@ -51,23 +51,22 @@ def start_high_value_alerts(
     )
     state = DailyTable.ensure(spark, f"{folder}/orders", priced.schema, ["order_id"], "evt_date")
     storage.make_folder(spark, f"{folder}/alerts")
-    now_high, was_high = (is_high_value(F.col(name), threshold) for name in ("amount", "previous_amount"))
+    is_high = is_high_value(F.col("amount"), threshold)
+    was_high = is_high_value(F.col("previous_amount"), threshold)
 
     def alert(batch: DataFrame, name: str) -> None:
-        known = state.matching(batch.select("order_id").distinct())
-        arrivals = known.withColumn("is_new", F.lit(False)).unionByName(
-            batch.withColumn("is_new", F.lit(True))
-        )
-        with storage.cached(arrivals), storage.cached(_accepted(arrivals)) as accepted:
-            alerts = accepted.where(now_high & ~was_high).select(*HIGH_VALUE_ALERT.names)
+        with storage.cached(batch), storage.cached(_accepted(batch, state)) as accepted:
+            alerts = accepted.where(is_high & ~was_high).select(*HIGH_VALUE_ALERT.names)
             append_once(alerts, f"{folder}/alerts", name)
-            state.upsert(greatest_per_key(accepted.select(*batch.columns), ["order_id"], CHANGE_ORDER))
+            state.upsert(greatest_per_key(accepted, ["order_id"], CHANGE_ORDER))
 
     return start_batches(priced, alert, f"{folder}/checkpoint", every)
 
 
-def _accepted(arrivals: DataFrame) -> DataFrame:
-    """The new records that advance their order, each with the amount that it had before."""
+def _accepted(batch: DataFrame, state: DailyTable) -> DataFrame:
+    """The batch's records that advance their order, each with the amount that it had before."""
+    known = state.matching(batch.select("order_id").distinct()).withColumn("is_new", F.lit(False))
+    arrivals = known.unionByName(batch.withColumn("is_new", F.lit(True)))
     orders = Sequences.of(arrivals, ["order_id"], ["is_new", *ARRIVAL_ORDER])
     change = F.struct(*CHANGE_ORDER)
     advancing = orders.annotate(arrivals, newest=max_before(change)).where(

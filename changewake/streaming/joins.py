@@ -43,20 +43,19 @@ def start_processing_latency(
     the other stream has moved too far on to match them. The hour is part of the join key, which
     spreads a change that is delivered again and again.
     """
-    hour = period_number("published_at", HOUR)
-    sent = (
-        valid_events(records.withWatermark("published_at", disorder))
-        .select("change_id", "topic_partition", "msg_offset", "published_at")
-        .withColumn("hour", F.explode(F.array(hour, hour + 1)))
+    sent = valid_events(records.withWatermark("published_at", disorder)).select(
+        "change_id", "topic_partition", "msg_offset", "published_at"
     )
+    hour = period_number("processed_at", HOUR)
     batches = (
         staged.select(F.col("change_id").alias("staged_id"), "processed_at")
         .withWatermark("processed_at", disorder)
         .dropDuplicates()
+        .withColumn("sent_in_hour", F.explode(F.array(hour - 1, hour)))
     )
     matches = [
         F.col("change_id") == F.col("staged_id"),
-        F.col("hour") == period_number("processed_at", HOUR),
+        period_number("published_at", HOUR) == F.col("sent_in_hour"),
         F.expr("processed_at >= published_at AND processed_at <= published_at + INTERVAL 1 HOUR"),
     ]
     latencies = (
@@ -85,8 +84,9 @@ def start_enrichment(
     )
 
     def enrich(batch: DataFrame, name: str) -> None:
-        enriched = lookup_join(batch, details, ["order_id"], "left").fillna({"has_document": False})
-        append_once(enriched, f"{folder}/enriched", name)
+        with storage.cached(batch):
+            enriched = lookup_join(batch, details, ["order_id"], "left")
+            append_once(enriched.fillna({"has_document": False}), f"{folder}/enriched", name)
 
     storage.make_folder(staged.sparkSession, f"{folder}/enriched")
     return start_batches(staged, enrich, f"{folder}/checkpoint", every)

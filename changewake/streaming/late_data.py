@@ -9,7 +9,9 @@ from changewake.session import temporary_settings
 from changewake.streaming.runner import finished_batches, start_append
 
 DEDUPLICATED = schemas.struct(schemas.STAGED, evt_time=schemas.TIMESTAMP)
-LATE_ROWS = "batch_id long, input_rows long, late_rows long, remembered_ids long, watermark timestamp"
+LATE_ROWS = (
+    "batch_id long, input_rows long, late_rows long, remembered_ids long, watermark timestamp"
+)
 
 # To serve chains of stateful operators, Spark judges lateness by a watermark that is one batch
 # old. There is only one here, so the current watermark can be used, and no empty batch is needed

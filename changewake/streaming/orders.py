@@ -71,10 +71,9 @@ def start_live_totals(feed: DataFrame, folder: str, *, every: str | None = None)
     and into another, and only those two are added up again.
     """
     order = [*CHANGE_ORDER, "captured_at"]
-    informative = F.col("order_id").isNotNull() & (is_delete() | F.col("full_document").isNotNull())
     changes = (
-        identify_changes(feed)
-        .where(informative)
+        identify_changes(feed.where(F.col("document_key").isNotNull()))
+        .where(is_delete() | F.col("full_document").isNotNull())
         .transform(project_payload)
         .transform(enrich_events)
         .transform(with_event_time)
@@ -146,11 +145,13 @@ def start_stalled_orders(
         storage.write_record(spark, clock_record, now)
 
     def merge(batch: DataFrame, _name: str) -> None:
-        orders.merge(
-            _earliest_milestones(batch),
-            lambda stored, incoming: _earliest_milestones(stored.unionByName(incoming)),
-        )
-        relist(batch.agg(F.max(F.unix_micros(time))).first()[0])
+        with storage.cached(batch):
+            newest = batch.agg(F.max(F.unix_micros(time))).first()[0]
+            orders.merge(
+                _earliest_milestones(batch),
+                lambda stored, incoming: _earliest_milestones(stored.unionByName(incoming)),
+            )
+        relist(newest)
 
     relist(None)
     return start_batches(milestones, merge, f"{folder}/checkpoint", every)

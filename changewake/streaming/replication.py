@@ -126,7 +126,8 @@ class Replication:
 
     def _hops(self) -> list[Callable[..., StreamingQuery]]:
         def hop(start: Callable, source: str, target: str, name: str, **options) -> Callable:
-            return partial(start, self.spark, source, target, f"{self.checkpoints}/{name}", **options)
+            checkpoint = f"{self.checkpoints}/{name}"
+            return partial(start, self.spark, source, target, checkpoint, **options)
 
         return [
             hop(start_publisher, self.feed, self.topic, "publish", feed_format=self.feed_format),

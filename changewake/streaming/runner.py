@@ -32,7 +32,7 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch, cached, and its name.
+    """Call ``handle`` with each micro-batch and its name.
 
     A retried batch keeps its name. Batches of another checkpoint never share it, so a job that is
     started afresh is not mistaken for a retry.
@@ -44,8 +44,7 @@ def start_batches(
         storage.write_record(spark, record, writer_id)
 
     def run(batch: DataFrame, number: int) -> None:
-        with storage.cached(batch):
-            handle(batch, f"batch-{writer_id}-{number:010d}")
+        handle(batch, f"batch-{writer_id}-{number:010d}")
 
     return _writer(stream, checkpoint, every).outputMode("update").foreachBatch(run).start()
 
