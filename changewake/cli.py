@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
@@ -20,6 +21,8 @@ PREVIEW_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output", None)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("changewake").setLevel(logging.INFO)
     result = command(build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         try:

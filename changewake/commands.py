@@ -5,10 +5,12 @@ from pathlib import Path
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake.functions.times import EPOCH
 from changewake.jobs import backfill, compaction, exports, maintenance, reporting
+from changewake.schemas import LOADED
 from changewake.sinks.table import DailyTable
 from changewake.sinks.topic import DEFAULT_PARTITIONS
 from changewake.sinks.warehouse import import_warehouse
@@ -125,8 +127,9 @@ def deduplicate(
 
 
 def import_extract(spark: SparkSession, extract: str, warehouse: str) -> None:
-    """Take over a Parquet extract of an existing warehouse."""
-    import_warehouse(read_warehouse(spark, extract), warehouse)
+    """Take over a Parquet extract of an existing warehouse, which may hold its times as text."""
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in LOADED}
+    import_warehouse(spark.read.parquet(extract).withColumns(typed), warehouse)
 
 
 def quarantine(spark: SparkSession, topic: str, folder: str) -> DataFrame:
@@ -189,6 +192,11 @@ def compact_stage(spark: SparkSession, stage: str, *, target_mb: int = 256) -> D
     return compaction.describe_stage(spark, stage)
 
 
+def compact_warehouse(spark: SparkSession, warehouse: str, first: date, last: date) -> None:
+    """Merge the small files of a range of the warehouse's event dates."""
+    maintenance.compact_warehouse(DailyTable.open(spark, warehouse), first, last)
+
+
 def tier(
     spark: SparkSession,
     warehouse: str,
@@ -247,6 +255,7 @@ COMMANDS = {
     "summarize": summarize,
     "archive-topic": archive_topic,
     "compact-stage": compact_stage,
+    "compact-warehouse": compact_warehouse,
     "tier": tier,
     "purge": purge,
     "export": export,

@@ -13,11 +13,9 @@ DAY = timedelta(days=1)
 # The two spellings of an event time: the database's logical clock, and ISO 8601.
 CLUSTER_TIME_FORMAT = "Timestamp(%d, %d)"
 CLUSTER_TIME = r"\ATimestamp\(\d{1,10}, \d{1,10}\)\z"
-ISO_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d"
-    r"([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?\z"
-)
-ISO_ZONE = r"(Z|[+-]\d\d:\d\d)\z"
+_HH_MM = r"([01]\d|2[0-3]):[0-5]\d"
+ISO_OFFSET = rf"[+-]{_HH_MM}\z"
+ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d([T ]{_HH_MM}:[0-5]\d(\.\d{{1,6}})?(Z|{ISO_OFFSET})?)?\z"
 
 
 def cluster_time_text(cluster_time: Column) -> Column:
@@ -35,16 +33,20 @@ def event_time(text: Column) -> Column:
     The patterns guard the casts, which alone would give ``12:30`` today's date.
     """
     second = F.substring_index(F.substring_index(text, ",", 1), "(", -1).cast("long")
-    missing_zone = (
-        F.when(F.length(text) == len("yyyy-MM-dd"), "T00:00:00Z")
-        .when(text.rlike(ISO_ZONE), "")
-        .otherwise("Z")
-    )
     return F.when(text.rlike(CLUSTER_TIME), F.timestamp_seconds(second)).when(
-        text.rlike(ISO_TIME), F.concat(text, missing_zone).try_cast("timestamp_ltz")
+        text.rlike(ISO_TIME), _iso_instant(text)
     )
 
 
+def _iso_instant(text: Column) -> Column:
+    """The clock reading, taken as UTC, less its offset. Spark's own offsets end at 18 hours."""
+    with_time = F.when(F.length(text) == len("yyyy-MM-dd"), F.concat(text, F.lit("T00:00:00")))
+    reading = F.regexp_replace(with_time.otherwise(text), f"Z|{ISO_OFFSET}", "")
+    in_utc = F.unix_micros(F.concat(reading, F.lit("Z")).try_cast("timestamp_ltz"))
+    offset = F.regexp_substr(text, F.lit(ISO_OFFSET)).cast("interval hour to minute")
+    return F.timestamp_micros(in_utc - F.zeroifnull(offset.cast("long")) * micros(MINUTE))
+
+
 def event_seq(text: Column) -> Column:
     """The ordinal that orders the changes within one second; 0 where ``text`` has none."""
     ordinal = F.substring_index(F.substring_index(text, ")", 1), " ", -1).cast("long")

@@ -11,7 +11,7 @@ from changewake.functions.amounts import parse_amount
 from changewake.functions.ids import is_delete
 from changewake.functions.times import instant, shifted, utc_date
 from changewake.operators import ingest
-from changewake.operators.changes import feed_changes, topic_changes
+from changewake.operators.changes import feed_changes
 from changewake.scaling.keys import greatest_per_key, lookup_join
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER
 from changewake.sinks.folders import atomic_folder, publish
@@ -108,9 +108,9 @@ def widen_and_backfill(records: DataFrame, warehouse: str) -> DailyTable:
     Only the days that hold a replayed change are rewritten. Elsewhere the new columns are null.
     """
     table = open_warehouse(records.sparkSession, warehouse, PAYLOAD_EXTENSION)
-    added = PAYLOAD_EXTENSION.names
-    changes = topic_changes(records, "op", "order_id", "amount", "is_high_value", "evt_ts", *added)
-    load_changes(table, ingest.stamp_and_project(changes, keep=added))
+    kept = [*PAYLOAD_EXTENSION.names, *ARRIVAL_ORDER]
+    staged = ingest.stamp_and_project(ingest.valid_events(records), keep=kept)
+    load_changes(table, greatest_per_key(staged, ["change_id"], ARRIVAL_ORDER))
     return table
 
 

@@ -1,4 +1,4 @@
-"""Upkeep of the stored warehouse: its daily summary, its storage tiers and erasing old history."""
+"""Upkeep of the stored warehouse: its summary, its files, its tiers and its old history."""
 
 from collections.abc import Mapping
 from datetime import date, datetime
@@ -26,6 +26,13 @@ def refresh_summary(warehouse: DailyTable, path: str) -> set[str]:
     return refresh_derived(warehouse, path, ["evt_date", "op"], daily_summary)
 
 
+def compact_warehouse(warehouse: DailyTable, first: date, last: date) -> None:
+    """Rewrite some days, both ends included, to merge the small files that loads have appended."""
+    warehouse.recover()
+    days = warehouse.days_between(first, last)
+    warehouse.replace_days(days, warehouse.read(days))
+
+
 def split_into_tiers(
     warehouse: DataFrame,
     locations: Mapping[str, str],
@@ -65,7 +72,8 @@ def purge_deleted_history(warehouse: DailyTable, cutoff: datetime, audit_folder:
     is written before anything is erased, and only the days that lose rows are rewritten.
     """
     warehouse.recover()
-    changes = warehouse.read().select("order_id", *CHANGE_ORDER, "op")
+    stored = warehouse.read()
+    changes = stored.select("order_id", *CHANGE_ORDER, "op")
     due = (
         greatest_per_key(changes, ["order_id"], CHANGE_ORDER, removed_rows=F.count("*") - 1)
         .where(is_delete() & (F.col("evt_time") < instant(cutoff)) & (F.col("removed_rows") > 0))
@@ -77,6 +85,6 @@ def purge_deleted_history(warehouse: DailyTable, cutoff: datetime, audit_folder:
         )
     )
     audit = publish(due, audit_folder)
-    doomed = lookup_join(changes, audit, ["order_id"], "inner").where("change_id != tombstone_id")
-    warehouse.delete(doomed)
+    histories = lookup_join(stored, audit, ["order_id"], "inner")
+    warehouse.delete(histories.where("change_id != tombstone_id"))
     return audit

@@ -28,6 +28,9 @@ NIGHT_ENDS_AT_HOUR = 6
 # Beyond e^3 times the usual amount, an order is more likely a unit error than larger still.
 MAX_LOG_SIZE = 3.0
 
+# Keeps one absurd amount from shifting what is usual for its currency.
+MAX_LOG_AMOUNT = 20.0
+
 # A user's record is blended with this many average orders, so that one order proves little.
 PRIOR_ORDERS = 3.0
 
@@ -54,7 +57,7 @@ class CancellationModel:
         total, cancelled = orders.agg(F.count("*"), F.count_if("cancelled")).first()
         base_rate = (cancelled + 1) / (total + 2)
         currencies = orders.groupBy(_currency().alias("currency_code")).agg(
-            F.percentile_approx(_log_amount(), 0.5).alias("usual_log_amount")
+            F.avg(_clipped(_log_amount(), MAX_LOG_AMOUNT)).alias("usual_log_amount")
         )
         users = (
             orders.where(~is_blank("user_id"))
@@ -116,7 +119,7 @@ class CancellationModel:
         size = F.coalesce(_log_amount() - F.col("usual_log_amount"), F.lit(0.0))
         return orders.withColumns(
             {
-                "size": F.greatest(F.least(size, F.lit(MAX_LOG_SIZE)), F.lit(-MAX_LOG_SIZE)),
+                "size": _clipped(size, MAX_LOG_SIZE),
                 "at_night": (utc_hour("created_at") < NIGHT_ENDS_AT_HOUR).cast("double"),
                 "foreign": (_currency() != PAYLOAD_DEFAULTS["currency"]).cast("double"),
                 "user_odds": F.ln(rate / (1 - rate)),
@@ -129,6 +132,10 @@ def _currency() -> Column:
     return F.when(is_blank("currency"), PAYLOAD_DEFAULTS["currency"]).otherwise(stated)
 
 
+def _clipped(value: Column, bound: float) -> Column:
+    return F.when(F.abs(value) > bound, F.signum(value) * bound).otherwise(value)
+
+
 def _log_amount() -> Column:
     """Null unless the amount is finite and positive."""
     return F.ln(finite("amount"))

@@ -65,7 +65,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     behind = F.col("end_offset") - F.col("next_offset")
     last_offset = max_before(F.col("msg_offset"))
     return (
-        annotate(timeline, ["topic_partition"], ["time", "turn"], last=last_offset)
+        annotate(timeline, ["topic_partition"], ["time", "turn", "msg_offset"], last=last_offset)
         .where(F.col("turn") == 1)
         .groupBy("consumer_group", "topic_partition", "committed_at")
         .agg(F.max("next_offset").alias("next_offset"), (F.max("last") + 1).alias("end_offset"))

@@ -1,5 +1,6 @@
 """Outputs that appear whole or not at all, and never replace what is already there."""
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from changewake import storage
 
+log = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"v\d{8}")
 
 
@@ -19,6 +22,7 @@ def atomic_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     try:
         yield draft.path
         storage.rename(spark, draft.path, f"{parent}/{name}")
+        log.info("published %s/%s", parent, name)
     finally:
         draft.discard()
 

@@ -5,8 +5,10 @@ dynamic partition overwrite. That overwrite is not atomic, so its input is first
 ``_redo``, from where the next writer finishes an interrupted one. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from changewake import storage
 from changewake.scaling.keys import covering_ranges, greatest_per_key
 from changewake.session import literal_frame
 
+log = logging.getLogger(__name__)
+
 # Spark's name for the partition of the rows whose day is null. Other days are yyyy-MM-dd.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -72,6 +76,9 @@ class DailyTable:
     def days(self) -> set[str]:
         return self._days_in(self.path)
 
+    def days_between(self, first: date, last: date) -> set[str]:
+        return {day for day in self.days() if first.isoformat() <= day <= last.isoformat()}
+
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days without listing the files of the others."""
         if days is None:
@@ -101,12 +108,9 @@ class DailyTable:
             self.append(resolve(self.read([]), changes))
             return
         with storage.cached(changes):
-            day = F.coalesce(F.col(self.day).cast("string"), F.lit(NO_DAY))
-            stale = {row[0] for row in self.matching(changes).select(day).distinct().collect()}
-            stored, keys = self.read(stale), changes.select(*self.key)
-            resolved = resolve(stored.join(keys, self.key, "left_semi"), changes)
-            untouched = stored.join(keys, self.key, "left_anti")
-            self.replace_days(stale, untouched.unionByName(resolved, allowMissingColumns=True))
+            stale = self._days_of(self.matching(changes))
+            matched = self.read(stale).join(changes.select(*self.key), self.key, "left_semi")
+            self._rewrite(stale, changes, resolve(matched, changes))
 
     def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
         """Insert or replace by key. With ``newest_by``, a stored row that sorts later stays."""
@@ -119,9 +123,15 @@ class DailyTable:
 
         self.merge(changes, winners)
 
-    def delete(self, rows: DataFrame) -> None:
-        """Remove the stored rows that have a key of ``rows``."""
-        self.merge(rows.select(*self.key), lambda _stored, _keys: self.read([]))
+    def replace_rows(self, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Remove ``outgoing``, rows read from this table, and add ``incoming`` in one step."""
+        self.recover()
+        with storage.cached(outgoing):
+            self._rewrite(self._days_of(outgoing), outgoing, incoming)
+
+    def delete(self, outgoing: DataFrame) -> None:
+        """Remove rows that were read from this table."""
+        self.replace_rows(outgoing.select(*self.key, self.day), self.read([]))
 
     def replace_days(self, days: Collection[str], rows: DataFrame) -> None:
         """Drop the stored rows of ``days`` and add ``rows``, which may be read from this table."""
@@ -140,6 +150,7 @@ class DailyTable:
         storage.write_record(self.spark, f"{redo.path}/_pending.json", sorted(replaced))
         self._apply(redo.path, replaced, is_retry=False)
         redo.discard()
+        log.info("rewrote %d days of %s", len(replaced), self.path)
 
     def recover(self) -> None:
         """Catch up with earlier writers: learn their columns and finish an interrupted rewrite."""
@@ -147,8 +158,17 @@ class DailyTable:
         for name in storage.list_names(self.spark, f"{self.path}/_redo"):
             folder = f"{self.path}/_redo/{name}"
             if replaced := storage.read_record(self.spark, f"{folder}/_pending.json"):
+                log.warning("finishing the interrupted rewrite in %s", folder)
                 self._apply(folder, set(replaced), is_retry=True)
 
+    def _days_of(self, rows: DataFrame) -> set[str]:
+        day = F.coalesce(F.col(self.day).cast("string"), F.lit(NO_DAY))
+        return {row[0] for row in rows.select(day).distinct().collect()}
+
+    def _rewrite(self, days: set[str], outgoing: DataFrame, incoming: DataFrame) -> None:
+        staying = self.read(days).join(outgoing.select(*self.key), self.key, "left_anti")
+        self.replace_days(days, staying.unionByName(incoming, allowMissingColumns=True))
+
     def _apply(self, redo: str, replaced: set[str], is_retry: bool) -> None:
         saved = self._days_in(redo)
         if saved & replaced:

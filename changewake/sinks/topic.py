@@ -33,8 +33,9 @@ def publish_records(
         writer = in_send_order(records).write.format("kafka").options(**KAFKA_PRODUCER_OPTIONS)
         writer.option("kafka.bootstrap.servers", kafka.servers).option("topic", kafka.name).save()
     elif not storage.exists(records.sparkSession, f"{topic}/{batch}"):
-        with storage.cached(records):
-            append_once(_with_offsets(records, topic, batch, partitions), topic, batch)
+        # The serial number tells identical copies apart, so that even they can be split up.
+        with storage.cached(records.withColumn("serial", F.monotonically_increasing_id())) as rows:
+            append_once(_with_offsets(rows, topic, batch, partitions), topic, batch)
 
 
 def in_send_order(records: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def _with_offsets(records: DataFrame, topic: str, batch: str, partitions: int) -
     ends = [start + sizes.get(number, 0) for number, start in enumerate(starts)]
     storage.write_record(spark, ledger, {"batch": batch, "starts": starts, "ends": ends})
 
-    sequences = Sequences.of(routed, ["topic_partition"], _SEND_ORDER, sum(sizes.values()))
+    order = [*_SEND_ORDER, "serial"]
+    sequences = Sequences.of(routed, ["topic_partition"], order, sum(sizes.values()))
     offset = F.get(F.lit(starts), F.col("topic_partition").cast("int")) + F.col("earlier")
     return (
         sequences.annotate(routed, earlier=sum_before(F.lit(1)))

@@ -104,10 +104,7 @@ def start_edit_sessions(
         ):
             log.append(new)
             with storage.cached(_edits_within(log, touched, new)) as affected:
-                # A touched session that has no successor of the same start is left without values.
-                rebuilt = _sessionize(affected, gap)
-                changes = rebuilt.join(touched.select(*_SESSION), _SESSION, "full")
-                sessions.merge(changes, lambda _stored, incoming: incoming.dropna(subset="changes"))
+                sessions.replace_rows(touched, _sessionize(affected, gap))
 
     return start_batches(edits, update, f"{folder}/checkpoint", every)
 

@@ -137,10 +137,9 @@ def start_stalled_orders(
                 & F.coalesce(F.col("settled_at") > deadline, F.lit(True))
             )
 
-        crossed = []
+        crossed = set()
         if before is not None and now > before:
-            first, last = (_created_on(clock, patience).isoformat() for clock in (before, now))
-            crossed = [day for day in orders.days() if first <= day <= last]
+            crossed = orders.days_between(_created_on(before, patience), _created_on(now, patience))
         refresh_derived(orders, f"{folder}/stalled", _KEY, stalled, also=crossed)
         storage.write_record(spark, clock_record, now)
 

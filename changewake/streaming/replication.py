@@ -87,11 +87,12 @@ def start_loader(
     last, however the copies fall into batches and even if an older one is replayed.
     """
     arrival = schemas.ARRIVAL if by_arrival else schemas.struct()
+    order = [*arrival.names, *schemas.STAGING_ORDER]
     table = open_warehouse(spark, warehouse, arrival)
 
     def load(staged: DataFrame, _batch: str) -> None:
-        winners = greatest_per_key(staged, ["change_id"], [*arrival.names, *schemas.STAGING_ORDER])
-        load_changes(table, winners, newest_by=arrival.names)
+        winners = greatest_per_key(staged, ["change_id"], order)
+        load_changes(table, winners, newest_by=order if by_arrival else ())
 
     stream = stream_stage(spark, stage, schemas.struct(schemas.STAGED, arrival), limit)
     return start_batches(stream, load, checkpoint, every)

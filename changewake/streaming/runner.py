@@ -4,6 +4,8 @@ Every ``start_*`` function in this package takes ``every``. None drains what is
 stops; an interval such as ``"2 seconds"`` keeps the query running.
 """
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -13,6 +15,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from changewake import storage
 
+log = logging.getLogger(__name__)
+
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
@@ -44,7 +48,9 @@ def start_batches(
         storage.write_record(spark, record, writer_id)
 
     def run(batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
         handle(batch, f"batch-{writer_id}-{number:010d}")
+        log.info("batch %d of %s took %.2f s", number, checkpoint, time.monotonic() - started)
 
     return _writer(stream, checkpoint, every).outputMode("update").foreachBatch(run).start()
 

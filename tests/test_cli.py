@@ -32,6 +32,7 @@ merge-replica {feed} {root}/replica 2024-03-06
 summarize {warehouse} {root}/summary
 archive-topic {topic} {root}/archive
 compact-stage {stage}
+compact-warehouse {warehouse} 2024-03-05 2024-03-06
 tier {warehouse} {root}/hot {root}/warm {root}/cold --today 2024-03-15
 purge {warehouse} 2024-03-30T12:00+01:00 {root}/purged
 export {warehouse} {root}/export

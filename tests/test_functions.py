@@ -48,6 +48,7 @@ def test_event_times_in_both_spellings(spark):
         "2024-03-10 02:30:00": utc(2024, 3, 10, 2, 30),
         "2024-01-15T12:34:56.000007Z": utc(2024, 1, 15, 12, 34, 56, 7),
         "2024-01-15T00:30:00.5+02:00": utc(2024, 1, 14, 22, 30, 0, 500000),
+        "2024-01-15T00:00:00-23:59": utc(2024, 1, 15, 23, 59),
         "1582-10-10": utc(1582, 10, 10),
     }
     assert apply(spark, times.event_time, expected) == expected

@@ -170,6 +170,16 @@ def test_the_summary_is_refreshed_only_where_a_load_touched_it(spark, tmp_path):
         ]
 
 
+def test_compacting_the_warehouse_merges_appended_files(spark, tmp_path):
+    for name in ("c1", "c2", "c3"):
+        warehouse = import_warehouse(loaded(spark, change(name)), str(tmp_path))
+    before = sorted_rows(warehouse.read())
+    assert len(warehouse.read().inputFiles()) == 3
+    maintenance.compact_warehouse(warehouse, START.date(), START.date())
+    assert len(warehouse.read().inputFiles()) == 1
+    assert sorted_rows(warehouse.read()) == before
+
+
 def test_rows_move_through_the_tiers_as_they_age(spark, tmp_path):
     rows = loaded(spark, *(change(f"age {age:02}", second=-age * DAY) for age in (7, 8, 30, 31)))
     locations = {tier: str(tmp_path / tier) for tier in maintenance.TIERS}

@@ -1,5 +1,7 @@
 """Every named query against SQL that states its result, on ordinary, odd and empty tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ STATED = [name for name in QUERIES if has_sql(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_ordinary_tables(spark, data_root, name):
+def test_matches_sql_on_ordinary_tables(spark, data_root, name, capsys):
     folder = str(data_root / "sf0.001")
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, equivalent_sql(name)))
+    result = QUERIES[name](spark, folder)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+    assert_same_rows(result, run_sql(folder, equivalent_sql(name)))
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -46,7 +46,7 @@ def test_random_upserts_and_deletes_match_a_dictionary(spark, table):
         gone, *changed = draw.sample(["", *"abcdef"], 4)
         rows = {key: (key, version, draw.choice(days)) for key in changed}
         table.upsert(frame(spark, *rows.values()))
-        table.delete(frame(spark, (gone, 0, None)))
+        table.delete(table.matching(frame(spark, (gone, 0, None))))
         expected |= rows
         expected.pop(gone, None)
         assert sorted_rows(table.read()) == sorted(expected.values())
