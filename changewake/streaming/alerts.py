@@ -12,7 +12,7 @@ from changewake.operators.changes import timed
 from changewake.operators.ingest import open_records, valid_events
 from changewake.operators.quality import rejection_measures
 from changewake.scaling.keys import greatest_per_key
-from changewake.scaling.sequences import Sequences, last_before, max_before
+from changewake.scaling.sequences import annotate, max_before
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from changewake.sinks.folders import append_once, read_batches
 from changewake.sinks.table import DailyTable
@@ -64,18 +64,19 @@ def start_high_value_alerts(
 
 
 def _accepted(batch: DataFrame, state: DailyTable) -> DataFrame:
-    """The batch's records that advance their order, each with the amount that it had before."""
+    """The batch's records that advance their order, each with the amount that it had before.
+
+    The last accepted record is the newest change so far and, of its copies, the first to arrive.
+    """
     known = state.matching(batch.select("order_id").distinct()).withColumn("is_new", F.lit(False))
     arrivals = known.unionByName(batch.withColumn("is_new", F.lit(True)))
-    orders = Sequences.of(arrivals, ["order_id"], ["is_new", *ARRIVAL_ORDER])
-    change = F.struct(*CHANGE_ORDER)
-    advancing = orders.annotate(arrivals, newest=max_before(change)).where(
-        F.col("newest").isNull() | (F.col("newest") < change)
-    )
+    arrivals = arrivals.withColumn("change", F.struct(*CHANGE_ORDER))
+    earliness = F.expr("(NOT is_new, -unix_micros(published_at), -topic_partition, -msg_offset)")
+    last_accepted = max_before(F.struct("change", earliness, "amount"))
     return (
-        orders.annotate(advancing, previous=last_before(F.struct("amount")))
-        .where("is_new")
-        .select(*arrivals.columns, F.col("previous.amount").alias("previous_amount"))
+        annotate(arrivals, ["order_id"], ["is_new", *ARRIVAL_ORDER], previous=last_accepted)
+        .where("is_new AND (previous IS NULL OR previous.change < change)")
+        .select(*batch.columns, F.col("previous.amount").alias("previous_amount"))
     )
 
 
