@@ -1,15 +1,17 @@
 """The jobs as commands. Each takes a session and the places that it reads and writes."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 from pathlib import Path
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.functions.times import EPOCH
+from changewake.functions.times import EPOCH, instant
 from changewake.jobs import backfill, compaction, exports, maintenance, reporting
+from changewake.models.cancellation import CancellationModel, placed_orders
 from changewake.schemas import LOADED
 from changewake.sinks.table import DailyTable
 from changewake.sinks.topic import DEFAULT_PARTITIONS
@@ -19,20 +21,39 @@ from changewake.sources.feed import read_feed, stream_feed
 from changewake.sources.stage import read_stage, stream_stage
 from changewake.sources.topic import read_topic, stream_topic
 from changewake.sources.warehouse import query_warehouse, read_warehouse
+from changewake.storage import materialize
 from changewake.streaming import activity, alerts, joins, late_data, orders, replication
 from changewake.streaming.catch_up import catch_up
 
 FeedFormat = Literal["parquet", "json"]
 
-# The live jobs with a single input: how that input is read, and how the job is started.
+
+class LiveJob(NamedTuple):
+    source: Callable[[SparkSession, str], DataFrame]
+    start: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+
+
 LIVE_JOBS = {
-    "current-orders": (stream_topic, orders.start_current_orders),
-    "stalled-orders": (stream_topic, orders.start_stalled_orders),
-    "activity-windows": (stream_topic, activity.start_activity_windows),
-    "high-value-alerts": (stream_topic, alerts.start_high_value_alerts),
-    "error-rate-alerts": (stream_topic, alerts.start_error_rate_alerts),
-    "edit-sessions": (stream_stage, activity.start_edit_sessions),
-    "live-totals": (stream_feed, orders.start_live_totals),
+    "current-orders": LiveJob(
+        stream_topic, orders.start_current_orders, orders.read_current_orders
+    ),
+    "stalled-orders": LiveJob(
+        stream_topic, orders.start_stalled_orders, orders.read_stalled_orders
+    ),
+    "activity-windows": LiveJob(
+        stream_topic, activity.start_activity_windows, activity.read_activity_windows
+    ),
+    "high-value-alerts": LiveJob(
+        stream_topic, alerts.start_high_value_alerts, alerts.read_high_value_alerts
+    ),
+    "error-rate-alerts": LiveJob(
+        stream_topic, alerts.start_error_rate_alerts, alerts.read_error_rate_alerts
+    ),
+    "edit-sessions": LiveJob(
+        stream_stage, activity.start_edit_sessions, activity.read_edit_sessions
+    ),
+    "live-totals": LiveJob(stream_feed, orders.start_live_totals, orders.read_live_totals),
 }
 
 
@@ -91,8 +112,12 @@ def live(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a live table. Sessions read the stage, totals the feed, and the others the topic."""
-    read, start = LIVE_JOBS[job]
-    return start(read(spark, source), folder, every=every)
+    return LIVE_JOBS[job].start(LIVE_JOBS[job].source(spark, source), folder, every=every)
+
+
+def show_live(spark: SparkSession, job: Literal[*LIVE_JOBS], folder: str) -> DataFrame:
+    """Read the table that a live job keeps in a folder."""
+    return LIVE_JOBS[job].read(spark, folder)
 
 
 def measure_latency(
@@ -232,6 +257,18 @@ def export_changes(
     return exports.export_net_changes(read_warehouse(spark, warehouse), folder, first_since)
 
 
+def train_risk(spark: SparkSession, topic: str, model: str, known_until: datetime) -> None:
+    """Learn and save the risk of cancellation from the orders decided by a given time."""
+    placed = materialize(placed_orders(read_topic(spark, topic)))
+    CancellationModel.fit(placed, known_until).save(model)
+
+
+def score_risk(spark: SparkSession, topic: str, model: str, since: datetime) -> DataFrame:
+    """Score the orders created since a given time with a saved model."""
+    new = placed_orders(read_topic(spark, topic)).where(F.col("created_at") >= instant(since))
+    return CancellationModel.load(spark, model).score(materialize(new))
+
+
 COMMANDS = {
     "replicate": replicate,
     "publish": publish,
@@ -240,6 +277,7 @@ COMMANDS = {
     "report": reporting.run_reports,
     "sql": sql,
     "live": live,
+    "show-live": show_live,
     "measure-latency": measure_latency,
     "enrich": enrich,
     "deduplicate": deduplicate,
@@ -260,4 +298,6 @@ COMMANDS = {
     "purge": purge,
     "export": export,
     "export-changes": export_changes,
+    "train-risk": train_risk,
+    "score-risk": score_risk,
 }

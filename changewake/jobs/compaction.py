@@ -9,6 +9,7 @@ from changewake.functions.amounts import finite_sum
 from changewake.functions.times import utc_date
 from changewake.operators.topic_health import compacted_records
 from changewake.session import temporary_settings
+from changewake.sinks.checksums import daily_checksums
 from changewake.sinks.folders import publish_version, read_batches, versions
 from changewake.sources.stage import COMPACTIONS, REPLACED_FILES, file_name, loose_files, read_stage
 
@@ -16,7 +17,7 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 
 class CompactionMismatchError(RuntimeError):
-    """The compacted files do not hold as many rows as those they were to replace."""
+    """The compacted files do not hold the same rows as those they were to replace."""
 
 
 def archive_topic(records: DataFrame, folder: str) -> DataFrame:
@@ -37,33 +38,30 @@ def compact_stage(
 ) -> list[str]:
     """Rewrite the stage's new small files as a few large ones per day; return the replaced files.
 
-    The new files take effect for ``read_stage`` in one rename, after their row counts have been
-    verified, so the stage is complete whenever the job stops. The replaced files are left in place,
-    because a loader may still need them; they can be expired once it is past them.
+    The new files take effect for ``read_stage`` in one rename, after their row counts and
+    checksums have been verified, so the stage is complete whenever the job stops. The replaced
+    files stay, because a loader may still need them; they can be expired once it is past them.
     """
     small_files = loose_files(spark, stage, versions(spark, f"{stage}/{COMPACTIONS}"))
     if not small_files:
         return []
     rows = spark.read.schema(schema).parquet(*small_files)
-    by_day = rows.withColumn("processed_date", utc_date("processed_at"))
+    day = utc_date("processed_at")
+    by_day = rows.withColumn("processed_date", day)
     writer = by_day.hint("rebalance", "processed_date").write.partitionBy("processed_date")
     sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}
 
     def write(path: str) -> None:
         with temporary_settings(spark, sizing):
             writer.parquet(path)
-        if _rows_per_day(read_batches(spark, path, schema)) != _rows_per_day(rows):
-            raise CompactionMismatchError(f"compacting {stage} changed its row counts")
+        if daily_checksums(read_batches(spark, path, schema), day) != daily_checksums(rows, day):
+            raise CompactionMismatchError(f"compacting {stage} would have changed its rows")
         storage.write_record(spark, f"{path}/{REPLACED_FILES}", list(map(file_name, small_files)))
 
     publish_version(spark, f"{stage}/{COMPACTIONS}", write)
     return small_files
 
 
-def _rows_per_day(staged: DataFrame) -> dict:
-    return dict(staged.groupBy(utc_date("processed_at")).count().collect())
-
-
 def describe_stage(spark: SparkSession, stage: str) -> DataFrame:
     """Per processing day: what the stage holds, and in how many files."""
     return (

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructType
 from changewake import schemas, storage
 from changewake.functions.times import EPOCH, as_utc, from_micros, micros, utc_date
 from changewake.operators.state import net_changes
+from changewake.sinks.checksums import daily_checksums, differing_days
 from changewake.sinks.folders import atomic_folder
 
 MANIFEST = "_manifest.json"
@@ -40,7 +41,8 @@ def export_csv(warehouse: DataFrame, folder: str) -> None:
     rows = warehouse.withColumn("load_date", utc_date("loaded_at"))
     writer = rows.hint("rebalance", "load_date").write.partitionBy("load_date")
     writer.options(**CSV_OPTIONS, compression="gzip").csv(folder)
-    manifest = {"schema": warehouse.schema.jsonValue(), "csv": CSV_OPTIONS, "days": _tally(rows)}
+    days = daily_checksums(rows, F.col("load_date"))
+    manifest = {"schema": warehouse.schema.jsonValue(), "csv": CSV_OPTIONS, "days": days}
     storage.write_record(warehouse.sparkSession, f"{folder}/{MANIFEST}", manifest)
 
 
@@ -53,20 +55,11 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     # Text equal to the null marker is read as null even in quotes, so use one that cannot occur.
     options = manifest["csv"] | {"multiLine": "true", "nullValue": uuid.uuid4().hex}
     rows = spark.read.schema(schema).options(**options).csv(folder)
-    found, expected = _tally(rows), manifest["days"]
-    if wrong := sorted(day for day in found | expected if found.get(day) != expected.get(day)):
-        raise ExportMismatchError(f"{folder} differs from its manifest on {', '.join(wrong)}")
+    if wrong := differing_days(daily_checksums(rows, F.col("load_date")), manifest["days"]):
+        raise ExportMismatchError(f"{folder} differs from its manifest on {sorted(wrong)}")
     return rows.drop("load_date")
 
 
-def _tally(rows: DataFrame) -> dict[str, dict[str, int]]:
-    fields = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
-    days = rows.groupBy(F.col("load_date").cast("string")).agg(
-        F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(28, 0)"))
-    )
-    return {day: {"rows": count, "checksum": int(total)} for day, count, total in days.collect()}
-
-
 def export_net_changes(
     warehouse: DataFrame, folder: str, first_since: datetime = EPOCH
 ) -> DataFrame:

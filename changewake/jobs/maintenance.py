@@ -1,18 +1,20 @@
 """Upkeep of the stored warehouse: its summary, its files, its tiers and its old history."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewake import storage
 from changewake.functions.ids import is_delete
 from changewake.functions.times import instant, utc_date
 from changewake.operators.changes import with_event_time
 from changewake.operators.reports import daily_summary
 from changewake.scaling.keys import greatest_per_key, lookup_join
 from changewake.schemas import CHANGE_ORDER
+from changewake.sinks.checksums import daily_checksums, differing_days
 from changewake.sinks.derived import refresh_derived
 from changewake.sinks.folders import publish
 from changewake.sinks.table import DailyTable
@@ -42,18 +44,34 @@ def split_into_tiers(
 ) -> None:
     """Make each of the ``TIERS`` at ``locations`` hold exactly the warehouse's rows of its age.
 
-    Age counts from the event date, or from the day of loading for untimed rows.
+    Age counts from the event date, or from the day of loading for untimed rows. A rerun writes only
+    the days that have changed or moved to another tier.
     """
     dated = with_event_time(warehouse).withColumn(
         "age_date", F.coalesce("evt_date", utc_date("loaded_at"))
     )
-    age = F.date_diff(F.lit(today.isoformat()).cast("date"), "age_date")
-    tier = F.when(age <= hot_days, "hot").when(age <= warm_days, "warm").otherwise("cold")
-    for name in TIERS:
-        table = DailyTable.ensure(
-            warehouse.sparkSession, locations[name], dated.schema, ["change_id"], "age_date"
+    wanted = {tier: {} for tier in TIERS}
+    oldest_hot, oldest_warm = (str(today - timedelta(days)) for days in (hot_days, warm_days))
+    for day, checksum in daily_checksums(dated, F.col("age_date")).items():
+        tier = "hot" if day >= oldest_hot else "warm" if day >= oldest_warm else "cold"
+        wanted[tier][day] = checksum
+    for tier in TIERS:
+        _fill_tier(locations[tier], dated, wanted[tier])
+
+
+def _fill_tier(path: str, dated: DataFrame, wanted: dict[str, dict]) -> None:
+    spark, record = dated.sparkSession, f"{path}/_checksums.json"
+    table = DailyTable.ensure(spark, path, dated.schema, ["change_id"], "age_date")
+    held = storage.read_record(spark, record, {})
+    if stale := differing_days(wanted, held):
+        storage.write_record(spark, record, held | dict.fromkeys(stale, "being written"))
+        by_event, by_age = (
+            F.col(name).cast("string").isin(stale & wanted.keys())
+            for name in ("evt_date", "age_date")
         )
-        table.replace_days(table.days(), dated.where(tier == name))
+        # The second filter decides. The first lets a stored warehouse skip its other partitions.
+        table.replace_days(stale, dated.where(F.coalesce(by_event, F.lit(True))).where(by_age))
+        storage.write_record(spark, record, wanted)
 
 
 def read_tiers(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:

@@ -6,6 +6,7 @@ it came at night, whether it is in a foreign currency, and how often its user ha
 
 import math
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from changewake import storage
 from changewake.functions.amounts import finite
 from changewake.functions.ids import is_blank
-from changewake.functions.times import utc_hour
+from changewake.functions.times import instant, utc_hour
 from changewake.operators.capture import PAYLOAD_DEFAULTS
-from changewake.operators.outcomes import order_outcomes
+from changewake.operators.outcomes import OUTCOME_WINDOW, order_outcomes
 from changewake.scaling.keys import lookup_join
 from changewake.sinks.folders import latest_version, publish_version
 
@@ -52,8 +53,9 @@ class CancellationModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, orders: DataFrame) -> "CancellationModel":
-        """Learn from stored ``placed_orders`` whose three days are over."""
+    def fit(cls, placed: DataFrame, known_until: datetime) -> "CancellationModel":
+        """Learn from the stored ``placed_orders`` whose three days were over at ``known_until``."""
+        orders = placed.where(F.col("created_at") < instant(known_until - OUTCOME_WINDOW))
         total, cancelled = orders.agg(F.count("*"), F.count_if("cancelled")).first()
         base_rate = (cancelled + 1) / (total + 2)
         currencies = orders.groupBy(_currency().alias("currency_code")).agg(

@@ -136,9 +136,11 @@ def lateness_profile(
     """
     if min(delays_sec) <= 0:
         raise ValueError("delays must be positive")
-    rows = annotate(
-        timed(staged), [], ["processed_at", "evt_time"], newest=max_before(F.col("evt_time"))
-    )
+    # The input partition breaks ties, so that even a flood of identical rows can be split up.
+    salted = timed(staged.select("order_id", "evt_ts", "processed_at"))
+    salted = salted.withColumn("salt", F.spark_partition_id())
+    order = ["processed_at", "evt_time", "salt"]
+    rows = annotate(salted, [], order, newest=max_before(F.col("evt_time")))
     lateness = seconds_between("evt_time", "newest")
     orders = rows.groupBy("order_id").agg(
         F.count("*").alias("timed"),

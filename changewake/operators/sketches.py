@@ -1,6 +1,7 @@
 """Compact summaries of the warehouse that answer questions without reading it again."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,6 +49,13 @@ def unique_order_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def unique_orders_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """The distinct orders of any range of days, both ends included, from the sketches."""
+    return sketches.where(F.col("evt_date").between(first, last)).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("orders")
+    )
+
+
 def hot_orders(warehouse: DataFrame, one_in: int = 1000) -> DataFrame:
     """The orders that hold at least one in ``one_in`` of all changes.
 

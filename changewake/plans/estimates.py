@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from changewake.functions.times import instant
 from changewake.models import cancellation, forecast, odds, unusual
 from changewake.operators import latency, sketches
-from changewake.operators.outcomes import OUTCOME_WINDOW
 from changewake.sinks.folders import publish
 from changewake.sources.dataset import Dataset
 from changewake.storage import materialize, run_folder
@@ -56,8 +55,7 @@ def cancellation_risk_model(
     """
     orders = materialize(cancellation.placed_orders(Dataset(spark, folder).records))
     created, stored = F.col("created_at"), run_folder(spark, "cancellation-model")
-    decided = orders.where(created < instant(start - OUTCOME_WINDOW))
-    cancellation.CancellationModel.fit(decided).save(stored)
+    cancellation.CancellationModel.fit(orders, known_until=start).save(stored)
     new_orders = orders.where((created >= instant(start)) & (created < instant(end)))
     scored = cancellation.CancellationModel.load(spark, stored).score(new_orders)
     return scored.select("order_id", "created_at", "cancelled", "risk")

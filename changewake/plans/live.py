@@ -6,6 +6,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from changewake.scaling.keys import hot_key_hashes
 from changewake.sources.dataset import Dataset
 from changewake.sources.files import stream_folder
 from changewake.sources.replay import replay_by_clock
@@ -72,10 +73,11 @@ def stream_processing_latency(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = zip_longest(
         _streams(data.records, "published_at"), _streams(data.staged, "processed_at")
     )
+    salted = bool(hot_key_hashes(data.staged, ["change_id", "processed_at"]))
     records = staged = None
     for more_records, more_staged in deliveries:
         records, staged = more_records or records, more_staged or staged
-        joins.start_processing_latency(records, staged, run).awaitTermination()
+        joins.start_processing_latency(records, staged, run, salted=salted).awaitTermination()
     return joins.read_processing_latency(spark, run)
 
 

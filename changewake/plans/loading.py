@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changewake import schemas
 from changewake.functions.times import DAY, instant, period_number, utc_date
 from changewake.operators.changes import staged_changes
+from changewake.scaling.keys import hot_key_hashes
 from changewake.sinks.warehouse import import_warehouse, load_changes
 from changewake.sources.dataset import Dataset
 from changewake.sources.replay import replay, replay_by_clock
@@ -39,9 +40,10 @@ def watermark_late_data(
     spark: SparkSession, folder: str, *, delay: str = "10 minutes"
 ) -> DataFrame:
     """The changes that survive deduplication under a watermark, with one batch per day."""
-    run = run_folder(spark, "deduplication")
-    for stage in replay(Dataset(spark, folder).staged, period_number("processed_at", DAY)):
-        query = late_data.start_deduplication(stream_stage(spark, stage), run, delay=delay)
+    staged, run = Dataset(spark, folder).staged, run_folder(spark, "deduplication")
+    options = {"delay": delay, "salted": bool(hot_key_hashes(staged, ["change_id"]))}
+    for stage in replay(staged, period_number("processed_at", DAY)):
+        query = late_data.start_deduplication(stream_stage(spark, stage), run, **options)
         late_data.report_late_rows(spark, query, run)
     kept = late_data.read_deduplicated(spark, run)
     return kept.select("change_id", "evt_time", utc_date("processed_at").alias("batch_day"))

@@ -18,6 +18,8 @@ from changewake.scaling.keys import join_groups, key_hash, sample_slices, slice_
 
 SLICE = "_slice"
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -88,7 +90,7 @@ def sum_before(value: Column) -> Lookup:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows seen as one sequence per ``key``, in ascending ``order``."""
+    """Rows seen as one sequence per ``key``, in ascending ``order``. Ties share a slice."""
 
     key: Sequence[str]
     order: Sequence[str]
@@ -114,7 +116,7 @@ class Sequences:
             sample.select(uncut._place().alias("place"))
             .withColumn("rank", rank)
             .where(F.col("rank") % per_slice == 0)
-            .select("place.hash", "rank", F.to_json("place").alias("cut"))
+            .select("place.hash", "rank", F.to_json("place", _EXACT_TIMES).alias("cut"))
         )
         return cls(key, order, [row.cut for row in sorted(cuts.collect())])
 
@@ -155,7 +157,7 @@ class Sequences:
         """
         placed = rows.withColumns({"_place": self._place(), SLICE: F.lit(0)})
         cut_list = T.ArrayType(placed.schema["_place"].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_list)
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_list, _EXACT_TIMES)
         for power in reversed(range(len(self.cuts).bit_length())):
             further = F.col(SLICE) + 2**power
             is_passed = F.get(cuts, further - 1) <= F.col("_place")

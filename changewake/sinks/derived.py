@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from changewake import storage
+from changewake.sinks.checksums import differing_days
 from changewake.sinks.table import DailyTable
 
 
@@ -26,7 +27,7 @@ def refresh_derived(
     """
     spark, record = source.spark, f"{path}/_source_files.json"
     current, seen = _fingerprints(source), storage.read_record(spark, record, {})
-    stale = {day for day in current | seen if current.get(day) != seen.get(day)}.union(also)
+    stale = differing_days(current, seen).union(also)
     rows = derive(source.read(stale))
     table = DailyTable.ensure(spark, path, rows.schema, key, source.day)
     if stale:

@@ -1,6 +1,9 @@
 """Deduplication with bounded state. It drops late rows, so replication itself does not use it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake import schemas, storage
@@ -13,29 +16,42 @@ LATE_ROWS = (
     "batch_id long, input_rows long, late_rows long, remembered_ids long, watermark timestamp"
 )
 
-# To serve chains of stateful operators, Spark judges lateness by a watermark that is one batch
-# old. There is only one here, so the current watermark can be used, and no empty batch is needed
-# to advance it.
+# For the sake of operators that hold rows back, Spark judges lateness by a watermark that is one
+# batch old. Nothing is held back here, so the current watermark can be used, and no empty batch is
+# needed to advance it.
 _CURRENT_WATERMARK = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+def drop_copies(stream: DataFrame, key: Sequence[str], salted: bool) -> DataFrame:
+    """Keep the first row per ``key``, which includes the stream's watermarked time.
+
+    Spark sends all copies of a row to one task. Where one row may come in floods, ``salted`` first
+    leaves a single copy per input partition, at the price of twice the state.
+    """
+    if salted:
+        thinned = stream.withColumn("salt", F.spark_partition_id()).dropDuplicates([*key, "salt"])
+        stream = thinned.drop("salt")
+    return stream.dropDuplicates(list(key))
+
+
 def start_deduplication(
-    staged: DataFrame, folder: str, *, every: str | None = None, delay: str = "10 minutes"
+    staged: DataFrame,
+    folder: str,
+    *,
+    every: str | None = None,
+    delay: str = "10 minutes",
+    salted: bool = True,
 ) -> StreamingQuery:
     """Pass on the first copy of each timed change, unless it is ``delay`` or more behind.
 
     A row is behind relative to the newest event of all earlier batches. Ids are forgotten once
     that watermark passes them, as any further copy would be late anyway.
     """
-    firsts = (
-        timed(staged)
-        .select(*DEDUPLICATED.names)
-        .withWatermark("evt_time", delay)
-        .dropDuplicates(["change_id", "evt_time"])
-    )
+    changes = timed(staged).select(*DEDUPLICATED.names).withWatermark("evt_time", delay)
+    firsts = drop_copies(changes, ["change_id", "evt_time"], salted)
     with temporary_settings(staged.sparkSession, _CURRENT_WATERMARK):
         return start_append(firsts, f"{folder}/changes", f"{folder}/checkpoint", every)
 
@@ -48,7 +64,7 @@ def report_late_rows(spark: SparkSession, query: StreamingQuery, folder: str) ->
             "batch_id": batch.batchId,
             "input_rows": batch.numInputRows,
             "late_rows": sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
-            "remembered_ids": sum(state.numRowsTotal for state in batch.stateOperators),
+            "remembered_ids": min(state.numRowsTotal for state in batch.stateOperators),
             "watermark": batch.eventTime.get("watermark"),
         }
         storage.write_record(spark, f"{folder}/late_rows/batch-{batch.batchId:010d}.json", entry)

@@ -18,6 +18,7 @@ import {data}/orders_analytics.parquet {root}/warehouse2
 load {root}/stage2 {root}/warehouse2 {root}/loading2 --by-arrival
 report {warehouse} {root}/reports
 live current-orders {topic} {root}/current
+show-live current-orders {root}/current
 measure-latency {topic} {stage} {root}/latency
 enrich {stage} {data}/order_documents.parquet {root}/enriched
 deduplicate {stage} {root}/deduplicated
@@ -37,6 +38,8 @@ tier {warehouse} {root}/hot {root}/warm {root}/cold --today 2024-03-15
 purge {warehouse} 2024-03-30T12:00+01:00 {root}/purged
 export {warehouse} {root}/export
 export-changes {warehouse} {root}/changes
+train-risk {topic} {root}/model 2024-03-10
+score-risk {topic} {root}/model 2024-03-10
 """.strip().splitlines()
 
 

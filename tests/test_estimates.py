@@ -16,7 +16,17 @@ from changewake.plans import estimates
 from changewake.plans.catalog import with_shared_terms
 from changewake.session import literal_frame
 from changewake.sources.dataset import Dataset
-from tests.builders import DAY, HOUR, change, envelope, records, rows_of, sorted_rows, write_dataset
+from tests.builders import (
+    DAY,
+    HOUR,
+    at,
+    change,
+    envelope,
+    records,
+    rows_of,
+    sorted_rows,
+    write_dataset,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -41,6 +51,14 @@ def test_unique_orders_are_within_five_percent(spark, folder):
             assert count == pytest.approx(len(set().union(*period)), rel=0.05)
 
 
+def test_any_range_of_days_can_be_estimated(spark):
+    rows = [change(f"c{day}", order, second=day * DAY) for day, order in enumerate("abbcd")]
+    rows.append(change("c", "", second=DAY))
+    daily = sketches.daily_order_sketches(literal_frame(spark, rows, schemas.LOADED))
+    estimate = sketches.unique_orders_between(daily, at(DAY).date(), at(3 * DAY).date())
+    assert rows_of(estimate) == [(3,)]
+
+
 def test_latency_estimates_are_within_a_thousandth_in_rank(spark, folder):
     statement = """
         SELECT make_timestamp(epoch_us(loaded_at))::DATE AS day,

@@ -190,7 +190,9 @@ def test_rows_move_through_the_tiers_as_they_age(spark, tmp_path):
         return [tier for _, tier in sorted_rows(stored, "change_id", "tier")]
 
     assert tiers_after(0) == tiers_after(0) == ["hot", "warm", "warm", "cold"]
+    settled = set(tmp_path.glob("cold/*/*.parquet"))
     assert tiers_after(1) == ["warm", "warm", "cold", "cold"]
+    assert settled < set(tmp_path.glob("cold/*/*.parquet"))
 
 
 def test_a_purge_erases_rows_from_every_file_and_lists_them(spark, tmp_path):

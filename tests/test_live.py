@@ -143,7 +143,8 @@ def test_matching_spans_batches_and_forgets_what_cannot_match(spark, tmp_path):
     assert sorted_rows(matches, "change_id", "latency_ms") == [("c0", 3_600_000)]
 
 
-def test_the_watermark_drops_counts_and_forgets_across_restarts(spark, tmp_path):
+@pytest.mark.parametrize("salted", [False, True])
+def test_the_watermark_drops_counts_and_forgets_across_restarts(spark, tmp_path, salted):
     folder = str(tmp_path / "job")
     batches = [
         [change("c1"), change("c1"), change("c2", second=HOUR), change("x", evt_ts="1970-01-01")],
@@ -153,7 +154,8 @@ def test_the_watermark_drops_counts_and_forgets_across_restarts(spark, tmp_path)
     ]
     for rows in batches:
         stream = stream_folder(spark, land(tmp_path / "in", rows, schemas.STAGED), schemas.STAGED)
-        late_data.report_late_rows(spark, late_data.start_deduplication(stream, folder), folder)
+        query = late_data.start_deduplication(stream, folder, salted=salted)
+        late_data.report_late_rows(spark, query, folder)
     kept = sorted_rows(late_data.read_deduplicated(spark, folder), "change_id")
     assert kept == [(f"c{number}",) for number in range(1, 6)]
     report = late_data.read_late_rows(spark, folder)

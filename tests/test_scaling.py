@@ -56,6 +56,12 @@ def test_a_hot_key_is_cut_into_small_slices_and_other_keys_are_not(spark):
     assert len(ordinary) == len(set(ordinary))
 
 
+def test_rows_within_one_millisecond_are_still_cut(spark):
+    rows = spark.range(300_000).selectExpr("timestamp_micros(1700000000000000 + id % 999) AS time")
+    sliced = sequences.annotate(rows, [], ["time"], n=sequences.sum_before(F.lit(1)))
+    assert max(size for _, size in rows_of(sliced.groupBy(SLICE).count())) < 120_000
+
+
 def test_small_inputs_are_not_cut(spark):
     assert not Sequences.of(skewed(spark), ["key"], ["id"]).cuts
 
