@@ -1,7 +1,8 @@
 """Event times and UTC arithmetic. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +62,11 @@ def from_micros(count: int) -> datetime:
     return EPOCH + timedelta(microseconds=count)
 
 
+def day_number(day: date | str) -> int:
+    """Days since the epoch, also for the years 0 and 10000 that an offset can push a time into."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; one without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -1,7 +1,7 @@
 """Upkeep of the stored warehouse: its summary, its files, its tiers and its old history."""
 
 from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changewake import storage
 from changewake.functions.ids import is_delete
-from changewake.functions.times import instant, utc_date
+from changewake.functions.times import day_number, instant, utc_date
 from changewake.operators.changes import with_event_time
 from changewake.operators.reports import daily_summary
 from changewake.scaling.keys import greatest_per_key, lookup_join
@@ -31,7 +31,7 @@ def refresh_summary(warehouse: DailyTable, path: str) -> set[str]:
 def compact_warehouse(warehouse: DailyTable, first: date, last: date) -> None:
     """Rewrite some days, both ends included, to merge the small files that loads have appended."""
     warehouse.recover()
-    days = warehouse.days_between(first, last)
+    days = warehouse.days_between(day_number(first), day_number(last))
     warehouse.replace_days(days, warehouse.read(days))
 
 
@@ -51,9 +51,9 @@ def split_into_tiers(
         "age_date", F.coalesce("evt_date", utc_date("loaded_at"))
     )
     wanted = {tier: {} for tier in TIERS}
-    oldest_hot, oldest_warm = (str(today - timedelta(days)) for days in (hot_days, warm_days))
     for day, checksum in daily_checksums(dated, F.col("age_date")).items():
-        tier = "hot" if day >= oldest_hot else "warm" if day >= oldest_warm else "cold"
+        age = day_number(today) - day_number(day)
+        tier = "hot" if age <= hot_days else "warm" if age <= warm_days else "cold"
         wanted[tier][day] = checksum
     for tier in TIERS:
         _fill_tier(locations[tier], dated, wanted[tier])

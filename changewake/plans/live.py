@@ -12,6 +12,7 @@ from changewake.sources.files import stream_folder
 from changewake.sources.replay import replay_by_clock
 from changewake.storage import run_folder
 from changewake.streaming import activity, alerts, joins, orders
+from changewake.streaming.runner import state_sized_for
 
 
 def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,9 @@ def stream_high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_error_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding hours in which too many records were rejected."""
-    run = _feed_job(alerts.start_error_rate_alerts, Dataset(spark, folder).records, "published_at")
+    records = Dataset(spark, folder).records
+    with state_sized_for(records):
+        run = _feed_job(alerts.start_error_rate_alerts, records, "published_at")
     return alerts.read_error_rate_alerts(spark, run)
 
 
@@ -75,9 +78,10 @@ def stream_processing_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
     salted = bool(hot_key_hashes(data.staged, ["change_id", "processed_at"]))
     records = staged = None
-    for more_records, more_staged in deliveries:
-        records, staged = more_records or records, more_staged or staged
-        joins.start_processing_latency(records, staged, run, salted=salted).awaitTermination()
+    with state_sized_for(data.records):
+        for more_records, more_staged in deliveries:
+            records, staged = more_records or records, more_staged or staged
+            joins.start_processing_latency(records, staged, run, salted=salted).awaitTermination()
     return joins.read_processing_latency(spark, run)
 
 

@@ -17,7 +17,7 @@ from changewake.sources.warehouse import read_warehouse
 from changewake.storage import run_folder
 from changewake.streaming import late_data
 from changewake.streaming.replication import Replication, start_loader, start_stager
-from changewake.streaming.runner import start_append
+from changewake.streaming.runner import start_append, state_sized_for
 
 _CHANGE = ("change_id", "op", "order_id", "amount", "is_high_value", "evt_ts")
 
@@ -42,9 +42,10 @@ def watermark_late_data(
     """The changes that survive deduplication under a watermark, with one batch per day."""
     staged, run = Dataset(spark, folder).staged, run_folder(spark, "deduplication")
     options = {"delay": delay, "salted": bool(hot_key_hashes(staged, ["change_id"]))}
-    for stage in replay(staged, period_number("processed_at", DAY)):
-        query = late_data.start_deduplication(stream_stage(spark, stage), run, **options)
-        late_data.report_late_rows(spark, query, run)
+    with state_sized_for(staged):
+        for stage in replay(staged, period_number("processed_at", DAY)):
+            query = late_data.start_deduplication(stream_stage(spark, stage), run, **options)
+            late_data.report_late_rows(spark, query, run)
     kept = late_data.read_deduplicated(spark, run)
     return kept.select("change_id", "evt_time", utc_date("processed_at").alias("batch_day"))
 

@@ -8,13 +8,13 @@ dynamic partition overwrite. That overwrite is not atomic, so its input is first
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewake import storage
+from changewake.functions.times import day_number
 from changewake.scaling.keys import covering_ranges, greatest_per_key
 from changewake.session import literal_frame
 
@@ -76,8 +76,9 @@ class DailyTable:
     def days(self) -> set[str]:
         return self._days_in(self.path)
 
-    def days_between(self, first: date, last: date) -> set[str]:
-        return {day for day in self.days() if first.isoformat() <= day <= last.isoformat()}
+    def days_between(self, first: int, last: int) -> set[str]:
+        """The stored days from one ``day_number`` to another, both included."""
+        return {day for day in self.days() - {NO_DAY} if first <= day_number(day) <= last}
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days without listing the files of the others."""

@@ -9,6 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changewake.session import temporary_settings
+
+# Lets a cache have as many partitions as its size calls for, not as many as a shuffle may have.
+_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -131,7 +136,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _SIZED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -17,7 +17,7 @@ from changewake.functions.ids import is_delete
 from changewake.functions.times import HOUR, MINUTE, floor_time, shifted, utc_date
 from changewake.operators.changes import timed
 from changewake.operators.ingest import valid_events
-from changewake.scaling.keys import lookup_join
+from changewake.scaling.keys import covering_ranges, lookup_join
 from changewake.scaling.sequences import Sequences, last_before, max_before
 from changewake.sinks.derived import refresh_derived
 from changewake.sinks.table import DailyTable
@@ -127,10 +127,9 @@ def _edits_within(log: DailyTable, touched: DataFrame, batch: DataFrame) -> Data
     """The distinct edits in the period that each order's new edits and touched sessions cover."""
     ends = F.explode(F.array("first_change_at", "last_change_at")).alias("evt_time")
     spans = _spans(batch.select("order_id", "evt_time").union(touched.select("order_id", ends)))
-    first_day = spans.agg(F.unix_date(F.min(utc_date("earliest")))).first()[0]
-    recent = log.read().where(F.unix_date("evt_date") >= first_day)
+    nearby = log.read().where(covering_ranges(batch, "order_id"))
     return (
-        lookup_join(recent, spans, ["order_id"], "inner")
+        lookup_join(nearby, spans, ["order_id"], "inner")
         .where(F.col("evt_time").between(F.col("earliest"), F.col("latest")))
         .groupBy("order_id", "evt_time", "change_id")
         .agg(F.max("is_delete").alias("is_delete"))

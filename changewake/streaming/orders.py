@@ -5,7 +5,7 @@ seen, and no record is too late to count. Deleted orders stay as tombstones, whi
 update that arrives afterwards from reviving them.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changewake import storage
 from changewake.functions.amounts import finite_sum
 from changewake.functions.ids import COMPLETED, is_delete, is_insert
-from changewake.functions.times import DAY, from_micros, shifted, utc_date
+from changewake.functions.times import DAY, micros, shifted, utc_date
 from changewake.operators.capture import identify_changes, project_payload
 from changewake.operators.changes import timed, with_event_time
 from changewake.operators.ingest import enrich_events, valid_events
@@ -139,7 +139,8 @@ def start_stalled_orders(
 
         crossed = set()
         if before is not None and now > before:
-            crossed = orders.days_between(_created_on(before, patience), _created_on(now, patience))
+            created_on = ((clock - micros(patience)) // micros(DAY) for clock in (before, now))
+            crossed = orders.days_between(*created_on)
         refresh_derived(orders, f"{folder}/stalled", _KEY, stalled, also=crossed)
         storage.write_record(spark, clock_record, now)
 
@@ -156,10 +157,6 @@ def start_stalled_orders(
     return start_batches(milestones, merge, f"{folder}/checkpoint", every)
 
 
-def _created_on(deadline_micros: int, patience: timedelta) -> date:
-    return (from_micros(deadline_micros) - patience).date()
-
-
 def _earliest_milestones(rows: DataFrame) -> DataFrame:
     return (
         rows.dropna("all", subset=["created_at", "settled_at"])

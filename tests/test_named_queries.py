@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewake.plans.catalog import QUERIES, equivalent_sql, has_sql, with_shared_terms
+from tests.builders import change, envelope, records, write_dataset
 from tests.comparison import assert_same_rows, run_sql
 
 STATED = [name for name in QUERIES if has_sql(name)]
@@ -28,6 +29,19 @@ def test_matches_sql_on_odd_tables(spark, odd_dataset, name):
     assert_same_rows(QUERIES[name](spark, odd_dataset), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["derive_event_time", "daily_order_book", "tiered_retention", "stream_stalled_orders"]
+)
+def test_matches_sql_at_the_ends_of_the_calendar(spark, tmp_path, name):
+    times = ["0001-01-01T00:00:00+02:00", "Timestamp(0, 0)", "9999-12-31T23:59:59-05:00"]
+    folder = write_dataset(
+        tmp_path,
+        orders_analytics=[change(time, time, evt_ts=time) for time in times],
+        topic_records=records(*(envelope(time, time, "I") | {"evt_ts": time} for time in times)),
+    )
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, equivalent_sql(name)))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables(spark, empty_dataset, name):
     result = QUERIES[name](spark, empty_dataset).toArrow()
