@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 from changewake.session import temporary_settings
@@ -66,12 +67,21 @@ def read_record(spark: SparkSession, path: str, default: Any = None) -> Any:
 def write_record(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small value as JSON. It is renamed into place, so it is never seen half written."""
     fs, location = _locate(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # A separate checksum file could not be replaced in the same step as the record.
+        fs = fs.getRawFileSystem()
     draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.tmp")
     stream = fs.create(draft)
     try:
         stream.write(json.dumps(value).encode())
     finally:
         stream.close()
+    if not fs.rename(draft, location):
+        _rename_over(spark, fs, draft, location)
+
+
+def _rename_over(spark: SparkSession, fs, draft, location) -> None:
+    """For file systems such as HDFS, whose plain rename refuses a path that is taken."""
     rename_option = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename_option, 1)
     options[0] = rename_option.OVERWRITE

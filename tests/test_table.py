@@ -76,7 +76,6 @@ def test_an_interrupted_rewrite_is_finished(spark, table, monkeypatch, got_as_fa
             shutil.rmtree(f"{self.path}/day={MONDAY}")
         if got_as_far_as == "everything":
             apply(self, redo, replaced, is_retry)
-            Path(redo, "._pending.json.crc").unlink()
             Path(redo, "_pending.json").write_text(pending)
         raise ConnectionError
 
