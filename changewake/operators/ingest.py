@@ -91,10 +91,19 @@ def repair_events(opened: DataFrame) -> DataFrame:
 
 
 def extract_amounts(events: DataFrame) -> DataFrame:
-    return events.withColumn("amount", parse_amount(F.col("payload")["amount"]))
+    """Add ``amount``: the payload's amount as a number, whether it was sent as one or as text."""
+    text = F.col("payload")["amount"]
+    # The parser puts quotes around a JSON number that is not finite, such as 1e400. Quotes that
+    # were really sent would have been escaped.
+    was_number = text.isin('"Infinity"', '"-Infinity"', '"NaN"') & ~F.col("value_text").rlike(
+        r'\\"-?(Infinity|NaN)'
+    )
+    amount = F.when(was_number, F.btrim(text, F.lit('"')).cast("double"))
+    return events.withColumn("amount", amount.otherwise(parse_amount(text)))
 
 
 def flag_high_value(events: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """Add ``is_high_value``, which is never null."""
     return events.withColumn("is_high_value", is_high_value(F.col("amount"), threshold))
 
 

@@ -40,30 +40,32 @@ def build_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the whole feed in one batch, and decode the records that the topic then holds."""
-    topic = run_folder(spark, "topic")
-    records = capture.encode_records(capture.build_envelopes(Dataset(spark, folder).feed))
-    publish_records(records, topic, "backfill")
-    return _decoded(spark, topic)
+    return _publish_at_once(capture.build_envelopes(Dataset(spark, folder).feed))
 
 
 def capture_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed to a topic, with restarts, and decode the records that it then holds."""
-    return _stream_to_topic(spark, folder, secret=None)
+    run = run_folder(spark, "publish")
+    for feed in replay_by_clock(Dataset(spark, folder).feed, "captured_at"):
+        start_publisher(spark, feed, f"{run}/topic", f"{run}/checkpoint").awaitTermination()
+    return _decoded(spark, f"{run}/topic")
 
 
 def mask_identifiers(
     spark: SparkSession, folder: str, *, secret: str = EXAMPLE_SECRET
 ) -> DataFrame:
-    """``capture_and_publish`` with stable pseudonyms in place of order and user ids."""
-    return _stream_to_topic(spark, folder, secret)
+    """``keyed_publish`` with stable pseudonyms in place of order and user ids.
 
+    The feed is not replayed as a stream, as that would put a copy of the clear ids in storage.
+    """
+    envelopes = capture.build_envelopes(Dataset(spark, folder).feed)
+    return _publish_at_once(capture.mask_identifiers(envelopes, secret))
 
-def _stream_to_topic(spark: SparkSession, folder: str, secret: str | None) -> DataFrame:
-    run = run_folder(spark, "publish")
-    topic, checkpoint = f"{run}/topic", f"{run}/checkpoint"
-    for feed in replay_by_clock(Dataset(spark, folder).feed, "captured_at"):
-        start_publisher(spark, feed, topic, checkpoint, secret=secret).awaitTermination()
-    return _decoded(spark, topic)
+
+def _publish_at_once(envelopes: DataFrame) -> DataFrame:
+    topic = run_folder(envelopes.sparkSession, "topic")
+    publish_records(capture.encode_records(envelopes), topic, "backfill")
+    return _decoded(envelopes.sparkSession, topic)
 
 
 def _decoded(spark: SparkSession, topic: str) -> DataFrame:

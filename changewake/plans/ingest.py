@@ -9,7 +9,7 @@ from changewake.jobs import backfill, reporting
 from changewake.operators import ingest
 from changewake.plans.capture import envelope_columns
 from changewake.sources.dataset import Dataset
-from changewake.sources.replay import replay_by_clock
+from changewake.sources.replay import as_backlog, replay_by_clock
 from changewake.sources.stage import read_stage
 from changewake.sources.topic import read_topic, stream_topic
 from changewake.storage import run_folder
@@ -96,12 +96,18 @@ def parquet_stream_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_stage(spark, f"{run}/stage", staged.schema).drop("processed_at")
 
 
-def rate_limited_catch_up(spark: SparkSession, folder: str, *, batches: int = 6) -> DataFrame:
-    """The batch log of staging the whole topic as a backlog, at about 1/``batches`` at a time."""
-    run = run_folder(spark, "catch-up")
-    *_, topic = replay_by_clock(Dataset(spark, folder).records, "published_at", batches)
-    limit = max(1, len(read_topic(spark, topic).inputFiles()) // batches)
-    return catch_up(spark, topic, f"{run}/stage", f"{run}/checkpoint", f"{run}/log", limit)
+def rate_limited_catch_up(
+    spark: SparkSession, folder: str, *, record_limit: int | None = None
+) -> DataFrame:
+    """The log of staging the whole topic as a backlog: each batch's size, speed and remaining lag.
+
+    No batch takes more than ``record_limit`` records, by default a fifth of the backlog.
+    """
+    records, run = Dataset(spark, folder).records, run_folder(spark, "catch-up")
+    record_limit = record_limit or records.count() // 5 + 1
+    with as_backlog(records, record_limit) as (topic, files):
+        log = catch_up(spark, topic, f"{run}/stage", f"{run}/checkpoint", f"{run}/log", files)
+    return log.withColumn("record_limit", F.lit(record_limit).cast("long"))
 
 
 def resume_from_offsets(spark: SparkSession, folder: str, *, group: str = "etl") -> DataFrame:

@@ -1,7 +1,6 @@
 """The outputs of the live jobs after they have been fed a dataset's history."""
 
 from collections.abc import Callable, Iterator
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -73,14 +72,10 @@ def stream_enrich_staged(spark: SparkSession, folder: str) -> DataFrame:
 def stream_processing_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's delay until it was staged, from the topic and the stage as two streams."""
     data, run = Dataset(spark, folder), run_folder(spark, "live")
-    deliveries = zip_longest(
-        _streams(data.records, "published_at"), _streams(data.staged, "processed_at")
-    )
+    streams = _streams(data.records, "published_at"), _streams(data.staged, "processed_at")
     salted = bool(hot_key_hashes(data.staged, ["change_id", "processed_at"]))
-    records = staged = None
     with state_sized_for(data.records):
-        for more_records, more_staged in deliveries:
-            records, staged = more_records or records, more_staged or staged
+        for records, staged in zip(*streams, strict=True):
             joins.start_processing_latency(records, staged, run, salted=salted).awaitTermination()
     return joins.read_processing_latency(spark, run)
 

@@ -91,13 +91,9 @@ def checkpoint_recovery(
     """
     run = run_folder(spark, "recovery")
     stage, warehouse = f"{run}/stage", f"{run}/warehouse"
-
-    def restart(topic: str) -> None:
+    after_stop = F.col("published_at") >= instant(stop_at)
+    for topic in replay(Dataset(spark, folder).records, after_stop, periods=range(3)):
         start_stager(spark, topic, stage, f"{run}/staging", by_arrival=True).awaitTermination()
         start_loader(spark, stage, warehouse, f"{run}/loading", by_arrival=True).awaitTermination()
-
-    for topic in replay(Dataset(spark, folder).records, F.col("published_at") >= instant(stop_at)):
-        restart(topic)
-    restart(topic)
     copies = read_stage(spark, stage).groupBy("change_id").agg(F.count("*").alias("staged_copies"))
     return read_warehouse(spark, warehouse).select(*_CHANGE).join(copies, "change_id", "left")

@@ -187,8 +187,7 @@ class DailyTable:
         storage.write_record(self.spark, f"{redo}/_pending.json", [])
 
     def _days_in(self, folder: str) -> set[str]:
-        names = (name.partition("=") for name in storage.list_names(self.spark, folder))
-        return {day for column, _, day in names if column == self.day}
+        return storage.partition_values(self.spark, folder, self.day)
 
     def _read_days(self, folder: str, days: Collection[str]) -> DataFrame:
         paths = [f"{folder}/{self.day}={day}" for day in sorted(days)]

@@ -1,6 +1,7 @@
 """Replaying stored rows as a stream, to build a streaming job's output from history."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,26 +13,27 @@ DEFAULT_PERIODS = 3
 # A task reads whole row groups, so small ones let a period of few files still use every core.
 ROWS_PER_GROUP = 50_000
 
+MAX_FILES_PER_BATCH = 10_000
 
-def replay(rows: DataFrame, period: Column) -> Iterator[str]:
-    """Deliver the rows, unchanged, to one folder in ascending order of the number ``period``.
 
-    Yields the folder after each period's delivery, and once even if there are no rows. A job that
-    drains the folder each time sees one batch per period and restarts from its checkpoint between
-    them. The rows are scanned once and not shuffled.
+def replay(rows: DataFrame, period: Column, periods: Iterable[int] | None = None) -> Iterator[str]:
+    """Deliver the rows, unchanged, to one folder, a number of ``period`` at a time.
+
+    Yields the folder after each of ``periods``, by default all that have rows and at least one. A
+    job that drains the folder each time sees one batch per period and restarts from its checkpoint
+    between them. The rows are scanned once and not shuffled, and the copy is removed at the end.
     """
     spark = rows.sparkSession
-    scratch = storage.scratch_folder(spark, "replay")
-    waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-    writer = rows.withColumn("period", period.cast("long")).write.partitionBy("period")
-    writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(waiting)
-    storage.make_folder(spark, inbox)
-    names = [name for name in storage.list_names(spark, waiting) if name.startswith("period=")]
-    if not names:
-        yield inbox
-    for number in sorted(int(name.removeprefix("period=")) for name in names):
-        storage.rename(spark, f"{waiting}/period={number}", f"{inbox}/{number}")
-        yield inbox
+    with storage.temporary_folder(spark, "replay") as scratch:
+        waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
+        writer = rows.withColumn("period", period.cast("long")).write.partitionBy("period")
+        writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(waiting)
+        storage.make_folder(spark, inbox)
+        filled = sorted(map(int, storage.partition_values(spark, waiting, "period")))
+        for number in periods or filled or [0]:
+            if number in filled:
+                storage.rename(spark, f"{waiting}/period={number}", f"{inbox}/{number}")
+            yield inbox
 
 
 def replay_by_clock(rows: DataFrame, clock: str, periods: int = DEFAULT_PERIODS) -> Iterator[str]:
@@ -39,4 +41,14 @@ def replay_by_clock(rows: DataFrame, clock: str, periods: int = DEFAULT_PERIODS)
     time = F.unix_micros(clock)
     fractions = [number / periods for number in range(1, periods)]
     cuts = rows.select(time.alias(clock)).approxQuantile(clock, fractions, 0.01)
-    return replay(rows, sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0)))
+    period = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return replay(rows, period, range(periods))
+
+
+@contextmanager
+def as_backlog(rows: DataFrame, max_rows: int) -> Iterator[tuple[str, int]]:
+    """Yield a folder with all the rows, and how many of its files hold ``max_rows`` at most."""
+    files = min(max_rows // ROWS_PER_GROUP + 1, MAX_FILES_PER_BATCH)
+    with storage.temporary_folder(rows.sparkSession, "backlog") as folder:
+        rows.write.option("maxRecordsPerFile", max_rows // files).parquet(folder)
+        yield folder, files

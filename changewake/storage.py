@@ -43,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in fs.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
+    """The values that name the partitions of a folder written with ``partitionBy(column)``."""
+    names = (name.partition("=") for name in list_names(spark, folder))
+    return {value for name, _, value in names if name == column}
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
     fs, location = _locate(spark, target)
@@ -128,6 +134,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return draft.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new shared folder that is removed at the end of a ``with`` block."""
+    draft = Draft(spark, shared_root(spark), label)
+    try:
+        yield draft.path
+    finally:
+        draft.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, for a plan that reads them several times.
 

@@ -9,8 +9,8 @@ from changewake.streaming.replication import start_stager
 from changewake.streaming.runner import finished_batches
 
 BATCH_LOG = (
-    "batch_id long, input_records long, duration_ms long, remaining_records long, "
-    "meets_target boolean"
+    "batch_id long, input_records long, duration_ms long, records_per_sec double, "
+    "remaining_records long, meets_target boolean"
 )
 
 
@@ -31,6 +31,7 @@ def catch_up(
             "batch_id": batch.batchId,
             "input_records": batch.numInputRows,
             "duration_ms": batch.batchDuration,
+            "records_per_sec": batch.processedRowsPerSecond,
             "remaining_records": remaining,
             "meets_target": batch.batchDuration < PROCESSING_TARGET_MS,
         }

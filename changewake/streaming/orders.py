@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake import storage
-from changewake.functions.amounts import finite_sum
+from changewake.functions.amounts import finite_sum, parse_amount
 from changewake.functions.ids import COMPLETED, is_delete, is_insert
 from changewake.functions.times import DAY, micros, shifted, utc_date
 from changewake.operators.capture import identify_changes, project_payload
 from changewake.operators.changes import timed, with_event_time
-from changewake.operators.ingest import enrich_events, valid_events
+from changewake.operators.ingest import valid_events
 from changewake.scaling.keys import greatest_per_key
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER
 from changewake.sinks.derived import refresh_derived
@@ -75,9 +75,9 @@ def start_live_totals(feed: DataFrame, folder: str, *, every: str | None = None)
         identify_changes(feed.where(F.col("document_key").isNotNull()))
         .where(is_delete() | F.col("full_document").isNotNull())
         .transform(project_payload)
-        .transform(enrich_events)
         .transform(with_event_time)
-        .select(*_KEY, *order, "op", "currency", "status", "amount", "evt_date")
+        .withColumn("amount", parse_amount(F.col("payload.amount")))
+        .select(*_KEY, *order, "op", "payload.currency", "payload.status", "amount", "evt_date")
     )
     orders = _order_table(changes, folder)
     group = ["evt_date", "currency", "status"]

@@ -38,6 +38,15 @@ def test_bad_payloads_numeric_ids_and_trailing_text_pass(spark):
     ]
 
 
+def test_a_json_number_that_overflows_is_infinite(spark):
+    template = b'{"change_id": "c", "order_id": "a", "op": "U", "payload": {"amount": %b}}'
+    amounts = {b"-1e400": float("-inf"), b"12345678.90": 12345678.9, rb'"\"Infinity\""': None}
+    events = ingest.valid_events(topic(spark, records(*(template % text for text in amounts))))
+    assert [amount for _, amount in sorted_rows(events, "msg_offset", "amount")] == list(
+        amounts.values()
+    )
+
+
 def test_quarantine_keeps_the_bytes_and_the_first_reason(spark, tmp_path):
     expected = [
         (None, "malformed_json"),

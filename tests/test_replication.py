@@ -197,11 +197,10 @@ def test_catching_up_keeps_to_the_limit_and_logs_the_lag_across_runs(spark, hops
     assert read_stage(spark, hops.stage).count() == 6
 
 
-def test_catching_up_on_a_dataset_reads_every_record(spark, odd_dataset):
-    log = rows_of(rate_limited_catch_up(spark, odd_dataset), "input_records", "remaining_records")
-    total = read_topic(spark, f"{odd_dataset}/topic_records.parquet").count()
-    assert sum(size for size, _ in log) == total and log[-1][1] == 0
-    assert max(size for size, _ in log) < total / 3
+def test_catching_up_on_a_dataset_reads_every_record_within_the_limit(spark, odd_dataset):
+    log = rate_limited_catch_up(spark, odd_dataset, record_limit=150)
+    assert rows_of(log, "input_records", "remaining_records") == [(150, 250), (150, 100), (100, 0)]
+    assert log.where("meets_target != (duration_ms < 1000)").isEmpty()
 
 
 def test_kafka_locations_and_columns(spark, odd_dataset):
