@@ -63,7 +63,17 @@ def _pick_per_key(
 
 def key_hash(key: Sequence[str]) -> Column:
     """A number by which to recognise hot keys. Collisions cost time, never correctness."""
-    return F.xxhash64(F.lit(0), *key)
+    return F.expr(_hash_call(key))
+
+
+def hashes_to(key: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether ``key_hash`` is among ``hashes``. As text, even thousands take one call to Spark."""
+    return F.expr(f"{_hash_call(key)} IN ({', '.join(map(str, hashes))})")
+
+
+def _hash_call(key: Sequence[str]) -> str:
+    arguments = ["0", *(f"`{name}`" for name in key)]
+    return f"xxhash64({', '.join(arguments)})"
 
 
 def slice_rows(spark: SparkSession, total: int) -> int:
@@ -143,6 +153,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     hashes = hot_key_hashes(rows, key)
     if not hashes:
         return join_groups(rows, lookup, key, how)
-    hot = key_hash(key).isin(hashes)
+    hot = hashes_to(key, hashes)
     hot_part = join_groups(rows.where(hot), F.broadcast(lookup.where(hot)), key, how)
     return hot_part.unionByName(join_groups(rows.where(~hot), lookup, key, how))

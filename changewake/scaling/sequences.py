@@ -6,20 +6,18 @@ needs to know of the others comes from a table with one summary row per slice. O
 single slice, and without hot keys the plan is that of a plain window.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from changewake.scaling.keys import join_groups, key_hash, sample_slices, slice_rows
+from changewake.functions.evaluation import once
+from changewake.scaling.keys import hashes_to, join_groups, key_hash, sample_slices, slice_rows
 
 SLICE = "_slice"
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -94,8 +92,8 @@ class Sequences:
 
     key: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[str] = ()
-    """Where hot keys are cut: sorted JSON objects, about ``MAX_SLICES`` at most."""
+    cuts: pa.StructArray | None = None
+    """The sorted places at which hot keys are cut; about ``MAX_SLICES`` at most."""
 
     @classmethod
     def of(
@@ -116,9 +114,9 @@ class Sequences:
             sample.select(uncut._place().alias("place"))
             .withColumn("rank", rank)
             .where(F.col("rank") % per_slice == 0)
-            .select("place.hash", "rank", F.to_json("place", _EXACT_TIMES).alias("cut"))
+            .agg(F.sort_array(F.collect_list("place")))
         )
-        return cls(key, order, [row.cut for row in sorted(cuts.collect())])
+        return cls(key, order, cuts.toArrow().column(0)[0].values)
 
     def annotate(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
         """Add one column per lookup.
@@ -148,7 +146,7 @@ class Sequences:
         return F.struct(key_hash(self.key).alias("hash"), *self.order)
 
     def _is_hot(self) -> Column:
-        return key_hash(self.key).isin({json.loads(cut)["hash"] for cut in self.cuts})
+        return hashes_to(self.key, self.cuts.field("hash").unique().to_pylist())
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of cuts at or before it, found by bisection.
@@ -156,15 +154,20 @@ class Sequences:
         No cut falls among the rows of a key that is not hot, so those all get the same number.
         """
         placed = rows.withColumns({"_place": self._place(), SLICE: F.lit(0)})
-        cut_list = T.ArrayType(placed.schema["_place"].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_list, _EXACT_TIMES)
         for power in reversed(range(len(self.cuts).bit_length())):
-            further = F.col(SLICE) + 2**power
-            is_passed = F.get(cuts, further - 1) <= F.col("_place")
-            placed = placed.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
+            midpoints = _as_subquery(rows.sparkSession, self.cuts[2**power - 1 :: 2 * 2**power])
+            upper_half = F.when(F.get(midpoints, SLICE) <= F.col("_place"), 1).otherwise(0)
+            # Left to nest the steps in one expression, the optimizer would take exponential time.
+            placed = placed.withColumn(SLICE, once(2 * F.col(SLICE) + upper_half))
         return placed.drop("_place")
 
 
+def _as_subquery(spark: SparkSession, values: pa.Array) -> Column:
+    """An array constant. A literal would be spelled out each time that the plan is logged."""
+    one_row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+    return spark.createDataFrame(one_row).scalar()
+
+
 def _windowed(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], lookups: dict[str, Lookup]
 ) -> DataFrame:

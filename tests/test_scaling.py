@@ -13,7 +13,7 @@ from changewake.scaling.components import connected_components
 from changewake.scaling.percentiles import exact_percentiles
 from changewake.scaling.sequences import SLICE, Sequences
 from changewake.schemas import DOUBLE, LONG, STRING, struct
-from changewake.session import literal_frame
+from changewake.session import literal_frame, temporary_settings
 from tests.builders import rows_of, sorted_rows
 from tests.comparison import assert_same_rows
 
@@ -62,6 +62,16 @@ def test_rows_within_one_millisecond_are_still_cut(spark):
     assert max(size for _, size in rows_of(sliced.groupBy(SLICE).count())) < 120_000
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_as_many_cuts_as_a_large_cluster_needs(spark):
+    rows = spark.range(200_000)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "4096"}):
+        whole = Sequences.of(rows, [], ["id"])
+    assert 0.9 < len(whole.cuts) / keys.MAX_SLICES < 1.1
+    numbered = whole.annotate(rows, earlier=sequences.sum_before(F.lit(1)))
+    assert numbered.where("earlier = id").count() == 200_000
+
+
 def test_small_inputs_are_not_cut(spark):
     assert not Sequences.of(skewed(spark), ["key"], ["id"]).cuts
 
