@@ -19,6 +19,7 @@ PREVIEW_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command: wait for a stream, or write or preview a result."""
     arguments = vars(build_parser().parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -36,6 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, and under ``query`` one per named query."""
     parser = argparse.ArgumentParser(
         prog="changewake",
         epilog="Streaming commands drain their input and stop, unless --every gives an interval.",

@@ -29,6 +29,8 @@ FeedFormat = Literal["parquet", "json"]
 
 
 class LiveJob(NamedTuple):
+    """How a live job's input is opened, how it is started, and how its output is read."""
+
     source: Callable[[SparkSession, str], DataFrame]
     start: Callable[..., StreamingQuery]
     read: Callable[[SparkSession, str], DataFrame]

@@ -55,10 +55,12 @@ def event_seq(text: Column) -> Column:
 
 
 def micros(span: timedelta) -> int:
+    """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)
 
 
 def from_micros(count: int) -> datetime:
+    """The moment that lies ``count`` microseconds after the epoch."""
     return EPOCH + timedelta(microseconds=count)
 
 
@@ -73,6 +75,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A timestamp literal for ``moment``."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
 
 
@@ -86,6 +89,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The seconds from ``start`` to ``end``, with their fraction."""
     return micros_between(start, end) / 1e6
 
 
@@ -95,10 +99,12 @@ def period_number(time: Column | str, period: timedelta) -> Column:
 
 
 def period_start(number: Column, period: timedelta) -> Column:
+    """When the period with a given ``period_number`` begins."""
     return F.timestamp_micros(number * micros(period))
 
 
 def floor_time(time: Column | str, period: timedelta) -> Column:
+    """The start of the UTC hour, day or other period that ``time`` falls in."""
     return period_start(period_number(time, period), period)
 
 

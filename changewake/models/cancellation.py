@@ -46,6 +46,8 @@ def placed_orders(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CancellationModel:
+    """What was learned: each currency's usual amount, each user's record, and the weights."""
+
     currencies: DataFrame
     users: DataFrame
     base_rate: float
@@ -91,6 +93,7 @@ class CancellationModel:
         return described.select(*orders.columns, risk.alias("risk"))
 
     def save(self, folder: str) -> None:
+        """Store the model as the folder's next version."""
         spark = self.users.sparkSession
         numbers = {name: getattr(self, name) for name in ("base_rate", "intercept", "weights")}
 
@@ -103,6 +106,7 @@ class CancellationModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CancellationModel":
+        """The model saved last in a folder."""
         path = latest_version(spark, folder)
         tables = (spark.read.parquet(f"{path}/{name}") for name in ("currencies", "users"))
         return cls(*tables, **storage.read_record(spark, f"{path}/regression.json"))

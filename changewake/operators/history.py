@@ -43,8 +43,10 @@ def lifecycle_violations(warehouse: DataFrame) -> DataFrame:
         .when(~is_delete("previous_op") & is_insert(), "repeated_insert")
         .when(is_delete("previous_op") & ~is_insert(), "after_delete")
     )
+    # Cuts are sampled from all rows, since leaving out the untimed would mean reading every time.
+    histories = Sequences.of(with_event_time(warehouse), ["order_id"], CHANGE_ORDER)
     return (
-        along_history(timed(warehouse), previous_op=last_before(F.col("op")))
+        histories.annotate(timed(warehouse), previous_op=last_before(F.col("op")))
         .select("change_id", "order_id", "evt_time", "op", "previous_op")
         .withColumn("violation", violation)
         .where(F.col("violation").isNotNull())

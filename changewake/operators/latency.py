@@ -19,7 +19,7 @@ from changewake.functions.times import (
 from changewake.operators.changes import feed_changes, timed, with_event_time
 from changewake.operators.ingest import valid_events
 from changewake.scaling.percentiles import exact_percentiles
-from changewake.scaling.sequences import annotate, max_before
+from changewake.scaling.sequences import Sequences, max_before
 from changewake.session import literal_frame
 from changewake.storage import materialize
 
@@ -140,7 +140,8 @@ def lateness_profile(
     salted = timed(staged.select("order_id", "evt_ts", "processed_at"))
     salted = salted.withColumn("salt", F.spark_partition_id())
     order = ["processed_at", "evt_time", "salt"]
-    rows = annotate(salted, [], order, newest=max_before(F.col("evt_time")))
+    timeline = Sequences.of(salted, [], order, total=staged.count())
+    rows = timeline.annotate(salted, newest=max_before(F.col("evt_time")))
     lateness = seconds_between("evt_time", "newest")
     orders = rows.groupBy("order_id").agg(
         F.count("*").alias("timed"),

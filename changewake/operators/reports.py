@@ -15,6 +15,7 @@ def op_counts(warehouse: DataFrame) -> DataFrame:
 
 
 def op_counts_sorted(warehouse: DataFrame) -> DataFrame:
+    """``op_counts`` in ascending order of operation."""
     return op_counts(warehouse).orderBy("op")
 
 

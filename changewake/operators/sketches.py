@@ -90,11 +90,13 @@ class LoadedFilter:
 
     @classmethod
     def build(cls, warehouse: DataFrame) -> "LoadedFilter":
+        """A filter sized for the number of rows in the warehouse."""
         size = warehouse.count() // IDS_PER_WORD + 64
         words = warehouse.groupBy(_word(size).alias("word")).agg(F.bit_or(_bits()).alias("bits"))
         return cls(words, size)
 
     def save(self, folder: str) -> None:
+        """Store the filter as the folder's next version."""
         spark = self.words.sparkSession
 
         def write(path: str) -> None:
@@ -107,6 +109,7 @@ class LoadedFilter:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LoadedFilter":
+        """The filter saved last in a folder."""
         path = latest_version(spark, folder)
         words = spark.read.schema("word long, bits long").parquet(path)
         return cls(words, storage.read_record(spark, f"{path}/_size.json"))

@@ -34,6 +34,7 @@ _SQL = files("changewake.plans") / "sql"
 
 
 def has_sql(name: str) -> bool:
+    """False for estimates, and for results that hold the time of the run."""
     return (_SQL / f"{name}.sql").is_file()
 
 

@@ -101,7 +101,7 @@ class Sequences:
     ) -> "Sequences":
         """Find where to cut the hot keys of ``rows``, which should be stored or cached.
 
-        ``total`` is the number of rows, if the caller knows it already.
+        ``total`` saves counting them, if the caller knows their number or a close upper bound.
         """
         uncut = cls(key, order)
         total = rows.count() if total is None else total

@@ -17,4 +17,5 @@ def daily_checksums(rows: DataFrame, day: Column) -> dict[str, dict[str, int]]:
 
 
 def differing_days(left: Mapping[str, object], right: Mapping[str, object]) -> set[str]:
+    """The days that only one side has, or for which the sides have different values."""
     return {day for day in {*left, *right} if left.get(day) != right.get(day)}

@@ -50,6 +50,7 @@ def versions(spark: SparkSession, folder: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, folder: str) -> str:
+    """The path of the version published last."""
     published = versions(spark, folder)
     if not published:
         raise FileNotFoundError(f"nothing has been published in {folder}")

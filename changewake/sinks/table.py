@@ -43,6 +43,7 @@ class DailyTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "DailyTable":
+        """An existing table, with the layout that is recorded in its folder."""
         layout = storage.read_record(spark, f"{path}/_table.json")
         if layout is None:
             raise FileNotFoundError(f"there is no table at {path}")
@@ -74,6 +75,7 @@ class DailyTable:
         return table
 
     def days(self) -> set[str]:
+        """The names of the table's partitions."""
         return self._days_in(self.path)
 
     def days_between(self, first: int, last: int) -> set[str]:

@@ -29,6 +29,7 @@ class KafkaTopic:
         return cls(servers, name or DEFAULT_TOPIC)
 
     def reader_options(self, max_records: int | None = None) -> dict[str, str]:
+        """The connector's options for reading the topic from its start."""
         limit = {} if max_records is None else {"maxOffsetsPerTrigger": str(max_records)}
         return {
             "kafka.bootstrap.servers": self.servers,

@@ -82,6 +82,7 @@ def _windows(tallies: DataFrame) -> DataFrame:
 
 
 def read_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly figures as of the last batch."""
     return DailyTable.open(spark, f"{folder}/windows").read().drop("evt_date")
 
 
@@ -155,4 +156,5 @@ def _summarize_sessions(edits: DataFrame) -> DataFrame:
 
 
 def read_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions as of the last batch, open ones included."""
     return DailyTable.open(spark, f"{folder}/sessions").read().drop("evt_date")

@@ -81,6 +81,7 @@ def _accepted(batch: DataFrame, state: DailyTable) -> DataFrame:
 
 
 def read_high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """All alerts raised so far. None is ever withdrawn."""
     return read_batches(spark, f"{folder}/alerts", HIGH_VALUE_ALERT)
 
 
@@ -116,5 +117,6 @@ def start_error_rate_alerts(
 
 
 def read_error_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that miss the target as of the last batch."""
     windows = DailyTable.open(spark, f"{folder}/windows").read()
     return windows.select("window_start", "window_end", "total", "rejected", "rejected_pct")

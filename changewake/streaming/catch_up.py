@@ -40,4 +40,5 @@ def catch_up(
 
 
 def read_batch_log(spark: SparkSession, log: str) -> DataFrame:
+    """One row per batch of all catch-ups that wrote to ``log``."""
     return spark.read.schema(BATCH_LOG).json(log).orderBy("batch_id")

@@ -70,6 +70,7 @@ def start_processing_latency(
 
 
 def read_processing_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """All matches made so far."""
     return spark.read.schema(PROCESSING_LATENCY).parquet(f"{folder}/latencies")
 
 
@@ -95,4 +96,5 @@ def start_enrichment(
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows enriched so far."""
     return read_batches(spark, f"{folder}/enriched", ENRICHED)

@@ -71,8 +71,10 @@ def report_late_rows(spark: SparkSession, query: StreamingQuery, folder: str) ->
 
 
 def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows passed on so far."""
     return spark.read.schema(DEDUPLICATED).parquet(f"{folder}/changes")
 
 
 def read_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``report_late_rows`` has recorded, one row per batch."""
     return spark.read.schema(LATE_ROWS).json(f"{folder}/late_rows")

@@ -49,6 +49,7 @@ def start_current_orders(
 
 
 def read_current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's state as of the last batch, tombstones included."""
     orders = DailyTable.open(spark, f"{folder}/orders").read()
     return orders.select(
         "order_id",
@@ -101,6 +102,7 @@ def start_live_totals(feed: DataFrame, folder: str, *, every: str | None = None)
 
 
 def read_live_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals as of the last batch. A group that has emptied has no row."""
     by_day = DailyTable.open(spark, f"{folder}/totals").read()
     return by_day.groupBy("currency", "status").agg(
         F.sum("live_orders").alias("live_orders"), F.sum("live_amount").alias("live_amount")
@@ -167,5 +169,6 @@ def _earliest_milestones(rows: DataFrame) -> DataFrame:
 
 
 def read_stalled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The list as of the last batch. An order that was settled too late stays on it."""
     stalled = DailyTable.open(spark, f"{folder}/stalled").read()
     return stalled.select("order_id", "created_at", "deadline", "settled_at")

@@ -39,6 +39,19 @@ def start_publisher(
     limit: int | None = None,
 ) -> StreamingQuery:
     """Publish landed change events as keyed JSON envelopes, masked if a ``secret`` is given."""
+    events = stream_feed(spark, feed, feed_format, limit)
+    return publish_stream(events, topic, checkpoint, every, secret, partitions)
+
+
+def publish_stream(
+    feed: DataFrame,
+    topic: str,
+    checkpoint: str,
+    every: str | None = None,
+    secret: str | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> StreamingQuery:
+    """``start_publisher`` for any stream with the feed's columns, such as a connector's."""
 
     def publish(envelopes: DataFrame, batch: str) -> None:
         if secret is not None:
@@ -46,9 +59,8 @@ def start_publisher(
         publish_records(encode_records(envelopes), topic, batch, partitions)
 
     if not KafkaTopic.parse(topic):
-        storage.make_folder(spark, topic)
-    envelopes = build_envelopes(stream_feed(spark, feed, feed_format, limit))
-    return start_batches(envelopes, publish, checkpoint, every)
+        storage.make_folder(feed.sparkSession, topic)
+    return start_batches(build_envelopes(feed), publish, checkpoint, every)
 
 
 def start_stager(

@@ -1,6 +1,8 @@
 """The commands, run one after another on one set of folders as an operator would."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -72,6 +74,13 @@ def test_command_runs(places, line):
     main([word.format(**places) for word in line.split()])
 
 
+def test_the_documents_name_every_command_and_query():
+    root = Path(__file__).parents[1]
+    readme, queries = ((root / name).read_text() for name in ("README.md", "docs/queries.md"))
+    assert [name for name in COMMANDS if f"`{name}`" not in readme] == []
+    assert re.findall(r"^\| `(\w+)`", queries, re.MULTILINE) == list(QUERIES)
+
+
 def test_every_command_is_tried_and_explains_itself(capsys):
     assert {line.split()[0] for line in SESSION} | {"replicate", "sql"} == set(COMMANDS)
     parser = build_parser()
