@@ -22,7 +22,7 @@ from changewake.sources.stage import read_stage, stream_stage
 from changewake.sources.topic import read_topic, stream_topic
 from changewake.sources.warehouse import query_warehouse, read_warehouse
 from changewake.storage import materialize
-from changewake.streaming import activity, alerts, joins, late_data, orders, replication
+from changewake.streaming import activity, alerts, joins, late_data, orders, replication, sessions
 from changewake.streaming.catch_up import catch_up
 
 FeedFormat = Literal["parquet", "json"]
@@ -53,7 +53,7 @@ LIVE_JOBS = {
         stream_topic, alerts.start_error_rate_alerts, alerts.read_error_rate_alerts
     ),
     "edit-sessions": LiveJob(
-        stream_stage, activity.start_edit_sessions, activity.read_edit_sessions
+        stream_stage, sessions.start_edit_sessions, sessions.read_edit_sessions
     ),
     "live-totals": LiveJob(stream_feed, orders.start_live_totals, orders.read_live_totals),
 }

@@ -10,7 +10,7 @@ from changewake.sources.dataset import Dataset
 from changewake.sources.files import stream_folder
 from changewake.sources.replay import replay_by_clock
 from changewake.storage import run_folder
-from changewake.streaming import activity, alerts, joins, orders
+from changewake.streaming import activity, alerts, joins, orders, sessions
 from changewake.streaming.runner import state_sized_for
 
 
@@ -40,8 +40,8 @@ def stream_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's bursts of activity, kept from the stage."""
-    run = _feed_job(activity.start_edit_sessions, Dataset(spark, folder).staged, "processed_at")
-    return activity.read_edit_sessions(spark, run)
+    run = _feed_job(sessions.start_edit_sessions, Dataset(spark, folder).staged, "processed_at")
+    return sessions.read_edit_sessions(spark, run)
 
 
 def stream_high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:

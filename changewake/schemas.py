@@ -6,6 +6,8 @@ STRING = T.StringType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 TIMESTAMP = T.TimestampType()
+BOOLEAN = T.BooleanType()
+DATE = T.DateType()
 TEXT_MAP = T.MapType(STRING, STRING)
 
 
@@ -47,7 +49,7 @@ STAGED = struct(
     op=STRING,
     order_id=STRING,
     amount=DOUBLE,
-    is_high_value=T.BooleanType(),
+    is_high_value=BOOLEAN,
     evt_ts=STRING,
     processed_at=TIMESTAMP,
 )
@@ -56,7 +58,7 @@ STAGED_WITH_ARRIVAL = struct(STAGED, ARRIVAL)
 
 LOADED = struct(STAGED, loaded_at=TIMESTAMP)
 
-WAREHOUSE = struct(LOADED, evt_time=TIMESTAMP, evt_seq=LONG, evt_date=T.DateType())
+WAREHOUSE = struct(LOADED, evt_time=TIMESTAMP, evt_seq=LONG, evt_date=DATE)
 
 ORDER_DOCUMENT = struct(
     doc_id=STRING,

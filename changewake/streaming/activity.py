@@ -1,11 +1,10 @@
-"""Hourly activity and editing sessions that stay exact however late a change arrives.
+"""Hourly activity that stays exact however late a change arrives.
 
-Both count distinct changes, which without a watermark would need state that grows for ever.
-Instead, each batch is appended to a narrow log on disk, and only the windows or sessions that it
-touches are worked out again from there. A batch that a retry appends twice counts once.
+Counting distinct changes without a watermark would need state that grows for ever. So the changes
+seen are kept in a narrow log on disk instead.
 """
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,148 +12,79 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewake import storage
 from changewake.functions.amounts import finite
-from changewake.functions.ids import is_delete
-from changewake.functions.times import HOUR, MINUTE, floor_time, shifted, utc_date
+from changewake.functions.times import HOUR, floor_time
 from changewake.operators.changes import timed
 from changewake.operators.ingest import valid_events
-from changewake.scaling.keys import covering_ranges, lookup_join
-from changewake.scaling.sequences import Sequences, last_before, max_before
-from changewake.sinks.derived import refresh_derived
+from changewake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from changewake.sinks.table import DailyTable
 from changewake.streaming.runner import start_batches
 
-SESSION_GAP = 30 * MINUTE
-
-_WINDOW = ["evt_date", "window_start", "op"]
-_SESSION = ["order_id", "first_change_at"]
+_WINDOW = struct(window_start=TIMESTAMP, op=STRING, evt_date=DATE)
+_COUNTS = struct(records=LONG, changes=LONG, high_value_changes=LONG)
+_WINDOWS = struct(_WINDOW, _COUNTS, max_amount=DOUBLE, batch=STRING)
+_SIGHTING = ["change_id", *_WINDOW.names]
+_SIGHTINGS = struct(_WINDOW, change_id=STRING, high=BOOLEAN, batch=STRING)
 
 
 def start_activity_windows(
     records: DataFrame, folder: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the records, distinct changes and largest amount per event hour and operation."""
-    events = timed(valid_events(records)).withColumn("window_start", floor_time("evt_time", HOUR))
-    events = events.select(*_WINDOW, "change_id", "amount", "is_high_value")
-    log = DailyTable.ensure(
-        records.sparkSession,
-        f"{folder}/tallies",
-        _tallies(events, "").schema,
-        [*_WINDOW, "change_id", "batch"],
-        "evt_date",
-    )
+    """Keep the records, distinct changes and largest amount per event hour and operation.
 
-    def refresh() -> None:
-        refresh_derived(log, f"{folder}/windows", _WINDOW, _windows)
+    A batch looks up only its own changes in the log, and adds to the windows what is new in it.
+    """
+    spark = records.sparkSession
+    events = timed(valid_events(records)).withColumn("window_start", floor_time("evt_time", HOUR))
+    events = events.select(*_SIGHTING, "amount", "is_high_value")
+    log = DailyTable.ensure(spark, f"{folder}/sightings", _SIGHTINGS, _SIGHTING, "evt_date")
+    windows = DailyTable.ensure(spark, f"{folder}/windows", _WINDOWS, _WINDOW.names, "evt_date")
 
     def count(batch: DataFrame, name: str) -> None:
-        log.append(_tallies(batch, name))
-        refresh()
+        sightings = batch.groupBy(*_SIGHTING).agg(
+            F.lit(name).alias("batch"),
+            F.count("*").alias("records"),
+            F.max("is_high_value").alias("high"),
+            F.max(finite("amount")).alias("max_amount"),
+        )
+        with storage.cached(sightings):
+            earlier = log.matching(sightings).where(F.col("batch") != name)
+            windows.merge(_increments(sightings, earlier), partial(_add_once, name))
+            log.append(sightings)
 
-    refresh()
     return start_batches(events, count, f"{folder}/checkpoint", every)
 
 
-def _tallies(events: DataFrame, batch: str) -> DataFrame:
-    return events.groupBy(*_WINDOW, "change_id").agg(
-        F.lit(batch).alias("batch"),
-        F.count("*").alias("records"),
-        F.max("is_high_value").alias("high"),
-        F.max(finite("amount")).alias("max_amount"),
+def _increments(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a batch's sightings add to each window, given the earlier ones of the same changes."""
+    known = earlier.groupBy(*_SIGHTING).agg(F.max("high").alias("was_high"))
+    newly_high = F.col("high") & ~F.col("was_high").eqNullSafe(True)
+    return (
+        sightings.join(known, _SIGHTING, "left")
+        .groupBy(*_WINDOW.names)
+        .agg(
+            F.sum("records").alias("records"),
+            F.count_if(F.col("was_high").isNull()).alias("changes"),
+            F.count_if(newly_high).alias("high_value_changes"),
+            F.max("max_amount").alias("max_amount"),
+        )
     )
 
 
-def _windows(tallies: DataFrame) -> DataFrame:
-    records, largest = F.sum("records").alias("records"), F.max("max_amount").alias("max_amount")
+def _add_once(batch: str, windows: DataFrame, increments: DataFrame) -> DataFrame:
+    """Add the increments to the windows, except where the last batch added was this one."""
+    done = windows.where(F.col("batch") == batch)
     return (
-        # A change has one tally per batch, so one shuffle can serve both of the next steps.
-        tallies.repartition(*_WINDOW, "change_id")
-        .distinct()
-        .groupBy(*_WINDOW, "change_id")
-        .agg(records, largest, F.max("high").alias("high"))
-        .groupBy(*_WINDOW)
+        increments.join(done, _WINDOW.names, "left_anti")
+        .unionByName(windows.drop("batch"))
+        .groupBy(*_WINDOW.names)
         .agg(
-            records,
-            F.count("*").alias("changes"),
-            F.count_if("high").alias("high_value_changes"),
-            largest,
+            *(F.sum(name).alias(name) for name in _COUNTS.names),
+            F.max("max_amount").alias("max_amount"),
+            F.lit(batch).alias("batch"),
         )
     )
 
 
 def read_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly figures as of the last batch."""
-    return DailyTable.open(spark, f"{folder}/windows").read().drop("evt_date")
-
-
-def start_edit_sessions(
-    staged: DataFrame, folder: str, *, every: str | None = None, gap: timedelta = SESSION_GAP
-) -> StreamingQuery:
-    """Keep each order's bursts of changes; a pause longer than ``gap`` starts a new one."""
-    spark = staged.sparkSession
-    edits = timed(staged).select(
-        "order_id", "evt_time", "change_id", is_delete().alias("is_delete"), "evt_date"
-    )
-    log = DailyTable.ensure(spark, f"{folder}/edits", edits.schema, edits.columns, "evt_date")
-    schema = _summarize_sessions(edits.withColumn("first_change_at", F.col("evt_time"))).schema
-    sessions = DailyTable.ensure(spark, f"{folder}/sessions", schema, _SESSION, "evt_date")
-
-    def update(batch: DataFrame, _name: str) -> None:
-        with (
-            storage.cached(batch.distinct()) as new,
-            storage.cached(_touched_sessions(sessions.read(), new, gap)) as touched,
-        ):
-            log.append(new)
-            with storage.cached(_edits_within(log, touched, new)) as affected:
-                sessions.replace_rows(touched, _sessionize(affected, gap))
-
-    return start_batches(edits, update, f"{folder}/checkpoint", every)
-
-
-def _spans(times: DataFrame) -> DataFrame:
-    return times.groupBy("order_id").agg(
-        F.min("evt_time").alias("earliest"), F.max("evt_time").alias("latest")
-    )
-
-
-def _touched_sessions(sessions: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that the batch's edits could extend or join."""
-    return sessions.join(_spans(batch), "order_id").where(
-        (F.col("last_change_at") >= shifted("earliest", -gap))
-        & (F.col("first_change_at") <= shifted("latest", gap))
-    )
-
-
-def _edits_within(log: DailyTable, touched: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct edits in the period that each order's new edits and touched sessions cover."""
-    ends = F.explode(F.array("first_change_at", "last_change_at")).alias("evt_time")
-    spans = _spans(batch.select("order_id", "evt_time").union(touched.select("order_id", ends)))
-    nearby = log.read().where(covering_ranges(batch, "order_id"))
-    return (
-        lookup_join(nearby, spans, ["order_id"], "inner")
-        .where(F.col("evt_time").between(F.col("earliest"), F.col("latest")))
-        .groupBy("order_id", "evt_time", "change_id")
-        .agg(F.max("is_delete").alias("is_delete"))
-    )
-
-
-def _sessionize(edits: DataFrame, gap: timedelta) -> DataFrame:
-    orders = Sequences.of(edits, ["order_id"], ["evt_time", "change_id"])
-    time = F.col("evt_time")
-    opens = F.when(F.coalesce(time > shifted("previous", gap), F.lit(True)), time)
-    paced = orders.annotate(edits, previous=last_before(time))
-    marked = orders.annotate(paced, opened=max_before(opens))
-    return _summarize_sessions(marked.withColumn("first_change_at", F.coalesce(opens, "opened")))
-
-
-def _summarize_sessions(edits: DataFrame) -> DataFrame:
-    return edits.groupBy(*_SESSION).agg(
-        F.max("evt_time").alias("last_change_at"),
-        F.count_distinct("change_id").alias("changes"),
-        F.max("is_delete").alias("has_delete"),
-        utc_date("first_change_at").alias("evt_date"),
-    )
-
-
-def read_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The sessions as of the last batch, open ones included."""
-    return DailyTable.open(spark, f"{folder}/sessions").read().drop("evt_date")
+    return DailyTable.open(spark, f"{folder}/windows").read().drop("evt_date", "batch")

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake import storage
 from changewake.functions.times import HOUR, micros_between, period_number
 from changewake.operators.ingest import valid_events
 from changewake.operators.latency import PROCESSING_TARGET_MS
-from changewake.scaling.keys import lookup_join
-from changewake.schemas import DOUBLE, LONG, STAGED, STRING, TIMESTAMP, struct
+from changewake.scaling.keys import covering_ranges, lookup_join
+from changewake.schemas import BOOLEAN, DOUBLE, LONG, STAGED, STRING, TIMESTAMP, struct
 from changewake.sinks.folders import append_once, read_batches
 from changewake.streaming.late_data import drop_copies
 from changewake.streaming.runner import start_append, start_batches
@@ -22,11 +21,11 @@ PROCESSING_LATENCY = struct(
     change_id=STRING,
     published_at=TIMESTAMP,
     latency_ms=DOUBLE,
-    meets_target=T.BooleanType(),
+    meets_target=BOOLEAN,
 )
 
 ENRICHED = struct(
-    STAGED, has_document=T.BooleanType(), business_order_id=STRING, user_id=STRING, currency=STRING
+    STAGED, has_document=BOOLEAN, business_order_id=STRING, user_id=STRING, currency=STRING
 )
 
 
@@ -88,7 +87,8 @@ def start_enrichment(
 
     def enrich(batch: DataFrame, name: str) -> None:
         with storage.cached(batch):
-            enriched = lookup_join(batch, details, ["order_id"], "left")
+            nearby = details.where(covering_ranges(batch, "order_id"))
+            enriched = lookup_join(batch, nearby, ["order_id"], "left")
             append_once(enriched.fillna({"has_document": False}), f"{folder}/enriched", name)
 
     storage.make_folder(staged.sparkSession, f"{folder}/enriched")

@@ -7,7 +7,7 @@ import pytest
 from changewake import schemas
 from changewake.session import literal_frame
 from changewake.sources.files import stream_folder
-from changewake.streaming import activity, alerts, joins, late_data, orders
+from changewake.streaming import activity, alerts, joins, late_data, orders, sessions
 from tests.builders import (
     DAY,
     HOUR,
@@ -82,10 +82,10 @@ def test_windows_count_redeliveries_once_and_take_late_records(job):
 
 
 def test_a_late_edit_joins_two_sessions_across_midnight(job):
-    sessions = job(activity.start_edit_sessions, activity.read_edit_sessions, schemas.STAGED)
+    bursts = job(sessions.start_edit_sessions, sessions.read_edit_sessions, schemas.STAGED)
     apart = [change("c1", second=-1800), change("c1", second=1800), change("c9", second=DAY)]
-    assert sessions.receive(*apart).count() == 3
-    assert sorted_rows(sessions.receive(change("c2", op="D", second=0))) == [
+    assert bursts.receive(*apart).count() == 3
+    assert sorted_rows(bursts.receive(change("c2", op="D", second=0))) == [
         ("a", at(-1800), at(1800), 2, True),
         ("a", at(DAY), at(DAY), 1, False),
     ]
