@@ -35,10 +35,11 @@ def latest_state_limit(warehouse: DataFrame, rows: int = 10) -> DataFrame:
 
     Each timed order gives a row at least, so only the first ``rows`` orders need to be ranked.
     """
-    first_orders = timed(warehouse).select("order_id").distinct().orderBy("order_id").limit(rows)
+    changes = timed(warehouse)
+    first_orders = changes.select("order_id").distinct().orderBy("order_id").limit(rows)
     last_of_them = first_orders.agg(F.max("order_id")).scalar()
     return (
-        latest_state(warehouse.where(F.col("order_id") <= last_of_them))
+        latest_state(changes.where(F.col("order_id") <= last_of_them))
         .orderBy("order_id", "change_id")
         .limit(rows)
         .drop("change_id")
