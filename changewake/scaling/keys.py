@@ -113,15 +113,20 @@ def covering_ranges(rows: DataFrame, name: str) -> Column:
         return F.lit(True)
     value = F.col(name)
     ranges = (
-        rows.select(value, F.explode(F.lit(_RANGE_DEPTHS)).alias("depth"))
-        .groupBy("depth", F.left(value, "depth"))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"))
+        rows.select(F.substring(value, 1, _RANGE_DEPTHS[-1]).alias("head"))
+        .distinct()
+        .withColumn("depth", F.explode(F.lit(_RANGE_DEPTHS)))
+        .groupBy("depth", F.left("head", "depth"))
+        .agg(F.min("head").alias("low"), F.max("head").alias("high"))
         .orderBy("depth")
         .take(MAX_RANGES * len(_RANGE_DEPTHS) + 1)
     )
     levels = [[row for row in ranges if row.depth == depth] for depth in _RANGE_DEPTHS]
     *_, finest = takewhile(lambda level: len(level) <= MAX_RANGES, levels)
-    return reduce(or_, (value.between(row.low, row.high) for row in finest), F.lit(False))
+    within = [value.between(row.low, row.high) for row in finest]
+    # A head of full length also stands for the longer values that begin with it.
+    within += [value.startswith(row.high) for row in finest if len(row.high) == _RANGE_DEPTHS[-1]]
+    return reduce(or_, within, F.lit(False))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from changewake.operators.changes import timed
 from changewake.operators.ingest import open_records, valid_events
 from changewake.operators.quality import rejection_measures
 from changewake.scaling.keys import greatest_per_key
-from changewake.scaling.sequences import annotate, max_before
+from changewake.scaling.sequences import Sequences, max_before
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from changewake.sinks.folders import append_once, read_batches
 from changewake.sinks.table import DailyTable
@@ -69,12 +69,12 @@ def _accepted(batch: DataFrame, state: DailyTable) -> DataFrame:
     The last accepted record is the newest change so far and, of its copies, the first to arrive.
     """
     known = state.matching(batch.select("order_id").distinct()).withColumn("is_new", F.lit(False))
-    arrivals = known.unionByName(batch.withColumn("is_new", F.lit(True)))
-    arrivals = arrivals.withColumn("change", F.struct(*CHANGE_ORDER))
+    new = batch.withColumn("is_new", F.lit(True))
+    arrivals = known.unionByName(new).withColumn("change", F.struct(*CHANGE_ORDER))
     earliness = F.expr("(NOT is_new, -unix_micros(published_at), -topic_partition, -msg_offset)")
-    last_accepted = max_before(F.struct("change", earliness, "amount"))
     return (
-        annotate(arrivals, ["order_id"], ["is_new", *ARRIVAL_ORDER], previous=last_accepted)
+        Sequences.of(new, ["order_id"], ["is_new", *ARRIVAL_ORDER])
+        .annotate(arrivals, previous=max_before(F.struct("change", earliness, "amount")))
         .where("is_new AND (previous IS NULL OR previous.change < change)")
         .select(*batch.columns, F.col("previous.amount").alias("previous_amount"))
     )

@@ -61,6 +61,19 @@ def test_only_days_that_lose_a_row_are_rewritten(spark, table):
     assert not list(Path(table.path, "_redo").iterdir())
 
 
+def test_a_lookup_skips_the_files_of_other_keys(spark, tmp_path):
+    table = DailyTable.ensure(spark, str(tmp_path), SCHEMA, ["key"], "day")
+    table.upsert(frame(spark, ("8259AAAA01", 1, MONDAY), ("8265F00001", 1, FRIDAY)))
+    # With its pages damaged on purpose, Monday's file can only be ruled out by its statistics.
+    [file] = files(table, MONDAY)
+    file.with_name(f".{file.name}.crc").unlink()
+    file.write_bytes(b"PAR1" + b"\xff" * 30 + file.read_bytes()[34:])
+    wanted = frame(spark, *((key, 2, None) for key in ("", "17", "8265F00001", "8265F0FF99")))
+    assert sorted_rows(table.matching(wanted), "key") == [("8265F00001",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
 def test_an_older_version_does_not_replace_a_newer_one(spark, table):
     table.upsert(frame(spark, ("a", 0, FRIDAY), ("b", 2, FRIDAY)), newest_by=["version"])
     assert sorted_rows(table.read())[1:3] == [("a", 1, MONDAY), ("b", 2, FRIDAY)]
