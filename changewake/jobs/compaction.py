@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from changewake import schemas, storage
+from changewake import storage
 from changewake.functions.amounts import finite_sum
 from changewake.functions.times import utc_date
 from changewake.operators.topic_health import compacted_records
@@ -31,10 +30,7 @@ def archive_topic(records: DataFrame, folder: str) -> DataFrame:
 
 
 def compact_stage(
-    spark: SparkSession,
-    stage: str,
-    schema: StructType = schemas.STAGED_WITH_ARRIVAL,
-    target_bytes: int = TARGET_FILE_BYTES,
+    spark: SparkSession, stage: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[str]:
     """Rewrite the stage's new small files as a few large ones per day; return the replaced files.
 
@@ -45,7 +41,8 @@ def compact_stage(
     small_files = loose_files(spark, stage, versions(spark, f"{stage}/{COMPACTIONS}"))
     if not small_files:
         return []
-    rows = spark.read.schema(schema).parquet(*small_files)
+    # The schema comes from the files, so that any further columns of the stage are kept too.
+    rows = spark.read.parquet(*small_files, mergeSchema=True)
     day = utc_date("processed_at")
     by_day = rows.withColumn("processed_date", day)
     writer = by_day.hint("rebalance", "processed_date").write.partitionBy("processed_date")
@@ -54,7 +51,8 @@ def compact_stage(
     def write(path: str) -> None:
         with temporary_settings(spark, sizing):
             writer.parquet(path)
-        if daily_checksums(read_batches(spark, path, schema), day) != daily_checksums(rows, day):
+        written = read_batches(spark, path, rows.schema)
+        if daily_checksums(written, day) != daily_checksums(rows, day):
             raise CompactionMismatchError(f"compacting {stage} would have changed its rows")
         storage.write_record(spark, f"{path}/{REPLACED_FILES}", list(map(file_name, small_files)))
 

@@ -63,7 +63,7 @@ class DailyTable:
             if (list(stored.key), stored.day) != (list(key), day):
                 raise ValueError(f"{path} is keyed by {stored.key} and split by {stored.day}")
             fields = stored.schema.fields
-        elif any(not name.startswith((".", "_")) for name in storage.list_names(spark, path)):
+        elif storage.has_data(spark, path):
             raise FileExistsError(f"{path} holds other data; a new table needs an empty folder")
         known = {field.name for field in fields}
         added = [field for field in schema.toNullable() if field.name not in known]

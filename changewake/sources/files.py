@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default Spark ignores a file that is moved in with a timestamp over a week old.
+ANY_AGE = "36500d"
+
 
 def stream_folder(
     spark: SparkSession,
@@ -15,7 +18,7 @@ def stream_folder(
 
     If a streaming query writes the folder, only the files that it has committed are read.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.format(file_format).load(folder)

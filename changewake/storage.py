@@ -43,6 +43,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in fs.listStatus(location))
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has any entry that Spark's readers do not treat as hidden."""
+    return any(not name.startswith((".", "_")) for name in list_names(spark, folder))
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     """The values that name the partitions of a folder written with ``partitionBy(column)``."""
     names = (name.partition("=") for name in list_names(spark, folder))

@@ -30,7 +30,14 @@ def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStream
 def start_append(
     stream: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the stream to a Parquet folder, exactly once."""
+    """Append the stream to a Parquet folder, exactly once.
+
+    A new checkpoint needs an unused folder. In a used one, Spark would take the first batches for
+    retries and silently skip them, or hide the files that are already there.
+    """
+    spark = stream.sparkSession
+    if not storage.list_names(spark, f"{checkpoint}/offsets") and storage.has_data(spark, folder):
+        raise FileExistsError(f"{folder} was not written under the checkpoint {checkpoint}")
     return _writer(stream, checkpoint, every).format("parquet").start(folder)
 
 

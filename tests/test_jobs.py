@@ -147,6 +147,14 @@ def test_compaction_is_incremental_and_unseen_by_the_loader(spark, tmp_path):
     assert read_warehouse(spark, warehouse).count() == 3
 
 
+def test_compaction_keeps_columns_that_only_some_files_have(spark, tmp_path):
+    land(tmp_path, [change("c1")], schemas.STAGED)
+    stage = land(tmp_path, [change("c2")], schemas.LOADED)
+    compaction.compact_stage(spark, stage)
+    compacted = read_stage(spark, stage, schemas.LOADED)
+    assert sorted_rows(compacted, "change_id", "loaded_at") == [("c1", None), ("c2", at(2))]
+
+
 def test_a_compaction_that_loses_rows_does_not_take_effect(spark, tmp_path, monkeypatch):
     stage = land(tmp_path, [change("c1"), change("c2")], schemas.STAGED)
     files = read_stage(spark, stage).inputFiles()

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import time
 from dataclasses import replace
 from itertools import groupby
@@ -150,6 +151,23 @@ def test_the_loader_ignores_files_that_staging_has_not_committed(spark, hops):
     assert rows_of(read_warehouse(spark, hops.warehouse), "change_id") == [("c1",)]
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, hops):
+    capture_rows(hops, priced("c1", "1"))
+    hops.drain()
+    restored = Path(hops.feed, "restored.parquet")
+    write_rows(restored, [priced("c2", "2")], schemas.CHANGE_FEED)
+    os.utime(restored, (at(0).timestamp(),) * 2)
+    hops.drain()
+    assert read_warehouse(spark, hops.warehouse).count() == 2
+
+
+def test_a_used_stage_is_refused_to_a_new_checkpoint(hops):
+    capture_rows(hops, priced("c1", "1"))
+    hops.drain()
+    with pytest.raises(FileExistsError):
+        replace(hops, checkpoints=f"{hops.checkpoints}-2").drain()
+
+
 def test_a_failed_load_is_retried(spark, hops):
     land(Path(hops.stage), [change("c1")], schemas.STAGED)
     # A file damaged on purpose.
