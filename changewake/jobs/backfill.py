@@ -12,7 +12,8 @@ from changewake.functions.ids import is_delete
 from changewake.functions.times import instant, shifted, utc_date
 from changewake.operators import ingest
 from changewake.operators.changes import feed_changes
-from changewake.scaling.keys import greatest_per_key, lookup_join
+from changewake.scaling.joins import lookup_join
+from changewake.scaling.keys import greatest_per_key
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER
 from changewake.sinks.folders import atomic_folder, publish
 from changewake.sinks.table import DailyTable

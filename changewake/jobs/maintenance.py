@@ -12,7 +12,8 @@ from changewake.functions.ids import is_delete
 from changewake.functions.times import day_number, instant, utc_date
 from changewake.operators.changes import with_event_time
 from changewake.operators.reports import daily_summary
-from changewake.scaling.keys import greatest_per_key, lookup_join
+from changewake.scaling.joins import lookup_join
+from changewake.scaling.keys import greatest_per_key
 from changewake.schemas import CHANGE_ORDER
 from changewake.sinks.checksums import daily_checksums, differing_days
 from changewake.sinks.derived import refresh_derived

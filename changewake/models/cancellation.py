@@ -19,7 +19,7 @@ from changewake.functions.ids import is_blank
 from changewake.functions.times import instant, utc_hour
 from changewake.operators.capture import PAYLOAD_DEFAULTS
 from changewake.operators.outcomes import OUTCOME_WINDOW, order_outcomes
-from changewake.scaling.keys import lookup_join
+from changewake.scaling.joins import lookup_join
 from changewake.sinks.folders import latest_version, publish_version
 
 FEATURES = ("size", "at_night", "foreign", "user_odds")

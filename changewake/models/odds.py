@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from changewake import schemas
 from changewake.functions.ids import COMPLETED
 from changewake.operators.outcomes import DELETED, status_moves
-from changewake.scaling.keys import lookup_join
+from changewake.scaling.joins import lookup_join
 from changewake.session import literal_frame
 from changewake.storage import materialize
 

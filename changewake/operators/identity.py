@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewake.functions.ids import is_blank
 from changewake.operators.changes import topic_changes
 from changewake.scaling.components import connected_components
-from changewake.scaling.keys import lookup_join
+from changewake.scaling.joins import lookup_join
 from changewake.scaling.sequences import annotate, min_before
 from changewake.storage import materialize
 

@@ -18,7 +18,7 @@ from changewake.functions.times import (
 from changewake.operators.capture import PAYLOAD_DEFAULTS
 from changewake.operators.changes import with_event_time
 from changewake.operators.ingest import decode_records, open_records, rejection_reason
-from changewake.scaling.keys import lookup_join
+from changewake.scaling.joins import lookup_join
 from changewake.scaling.percentiles import exact_percentiles
 from changewake.storage import materialize
 

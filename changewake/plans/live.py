@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.scaling.keys import hot_key_hashes
+from changewake.scaling.skew import hot_key_hashes
 from changewake.sources.dataset import Dataset
 from changewake.sources.files import stream_folder
 from changewake.sources.replay import replay_by_clock

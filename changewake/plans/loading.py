@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changewake import schemas
 from changewake.functions.times import DAY, instant, period_number, utc_date
 from changewake.operators.changes import staged_changes
-from changewake.scaling.keys import hot_key_hashes
+from changewake.scaling.skew import hot_key_hashes
 from changewake.sinks.warehouse import import_warehouse, load_changes
 from changewake.sources.dataset import Dataset
 from changewake.sources.replay import replay, replay_by_clock

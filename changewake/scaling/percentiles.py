@@ -12,8 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewake.scaling.keys import lookup_join, slice_rows
+from changewake.scaling.joins import lookup_join
 from changewake.scaling.sequences import Sequences, sum_before
+from changewake.scaling.skew import slice_rows
 from changewake.storage import materialize
 
 # Buckets are logarithmic and about 0.4% wide, so even the whole range of doubles has few.

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changewake.functions.evaluation import once
-from changewake.scaling.keys import hashes_to, join_groups, key_hash, sample_slices, slice_rows
+from changewake.scaling.joins import join_groups
+from changewake.scaling.skew import hashes_to, key_hash, sample_slices, slice_rows
 
 SLICE = "_slice"
 

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from changewake import storage
 from changewake.functions.times import day_number
-from changewake.scaling.keys import covering_ranges, greatest_per_key
+from changewake.scaling.joins import covering_ranges
+from changewake.scaling.keys import greatest_per_key
 from changewake.session import literal_frame
 
 log = logging.getLogger(__name__)

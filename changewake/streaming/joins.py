@@ -8,7 +8,7 @@ from changewake import storage
 from changewake.functions.times import HOUR, micros_between, period_number
 from changewake.operators.ingest import valid_events
 from changewake.operators.latency import PROCESSING_TARGET_MS
-from changewake.scaling.keys import covering_ranges, lookup_join
+from changewake.scaling.joins import covering_ranges, lookup_join
 from changewake.schemas import BOOLEAN, DOUBLE, LONG, STAGED, STRING, TIMESTAMP, struct
 from changewake.sinks.folders import append_once, read_batches
 from changewake.streaming.late_data import drop_copies

@@ -14,7 +14,7 @@ from changewake import storage
 from changewake.functions.ids import is_delete
 from changewake.functions.times import MINUTE, shifted, utc_date
 from changewake.operators.changes import timed
-from changewake.scaling.keys import covering_ranges, lookup_join
+from changewake.scaling.joins import covering_ranges, lookup_join
 from changewake.scaling.sequences import Sequences, last_before, max_before
 from changewake.sinks.table import DailyTable
 from changewake.streaming.runner import start_batches

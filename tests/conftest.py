@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from changewake.scaling.keys import BROADCAST_BYTES, HOT_KEY_ROWS
+from changewake.scaling.joins import BROADCAST_BYTES
+from changewake.scaling.skew import HOT_KEY_ROWS
 from changewake.session import build_session, temporary_settings
 from tests.builders import write_dataset
 from tests.odd_data import odd_tables

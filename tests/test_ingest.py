@@ -1,6 +1,7 @@
 """Parsing and validation. The damaged messages here are made up for the tests."""
 
 import json
+import random
 
 from changewake import schemas
 from changewake.jobs.backfill import repair_and_replay
@@ -24,6 +25,29 @@ def test_a_message_cut_off_anywhere_is_malformed(spark):
     assert reasons == [("malformed_json",)] * len(whole)
 
 
+def test_randomly_damaged_messages_are_valid_only_if_pythons_parser_agrees(spark):
+    draw, texts = random.Random(0), []
+    for _ in range(20_000):
+        payload = draw.choice([{"amount": "5", "note": 'é"'}, "oops", [1, {}], None])
+        fields = envelope("c", "a", "U") | {"payload": payload, "extra": [1.5, True, "x"]}
+        text = json.dumps(dict(draw.sample(list(fields.items()), len(fields))))
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(text))
+            damage = draw.choice(["", *'{}[]",:\\ \n0-.e'])
+            text = text[:place] + damage + text[place + draw.randint(0, 1) :]
+        texts.append(text)
+
+    def is_valid(text: str) -> bool:
+        try:
+            fields, _ = json.JSONDecoder().raw_decode(text.lstrip())
+            return None not in (fields["change_id"], fields["order_id"]) and fields["op"] == "U"
+        except (ValueError, KeyError, TypeError):
+            return False
+
+    events = ingest.valid_events(topic(spark, records(*(text.encode() for text in texts))))
+    assert {text for (text,) in rows_of(events, "value_text")} == set(filter(is_valid, texts))
+
+
 def test_bad_payloads_numeric_ids_and_trailing_text_pass(spark):
     messages = records(
         envelope("c0", "a", "I") | {"payload": "oops"},

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changewake.scaling import keys, sequences
+from changewake.scaling import joins, sequences, skew
 from changewake.scaling.components import connected_components
 from changewake.scaling.percentiles import exact_percentiles
 from changewake.scaling.sequences import SLICE, Sequences
@@ -67,7 +67,7 @@ def test_as_many_cuts_as_a_large_cluster_needs(spark):
     rows = spark.range(200_000)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "4096"}):
         whole = Sequences.of(rows, [], ["id"])
-    assert 0.9 < len(whole.cuts) / keys.MAX_SLICES < 1.1
+    assert 0.9 < len(whole.cuts) / skew.MAX_SLICES < 1.1
     numbered = whole.annotate(rows, earlier=sequences.sum_before(F.lit(1)))
     assert numbered.where("earlier = id").count() == 200_000
 
@@ -81,13 +81,13 @@ def test_small_inputs_are_not_cut(spark):
 def test_lookup_join_equals_a_plain_join(spark, how):
     rows = skewed(spark)
     lookup = rows.where("key IS NULL OR key > '5'").groupBy("key").count()
-    expected = keys.join_groups(rows, lookup, ["key"], how).toArrow()
-    assert_same_rows(keys.lookup_join(rows, lookup, ["key"], how), expected)
+    expected = joins.join_groups(rows, lookup, ["key"], how).toArrow()
+    assert_same_rows(joins.lookup_join(rows, lookup, ["key"], how), expected)
 
 
 def test_broadcasts_are_judged_by_bytes_and_not_rows(spark):
-    assert keys.fits_broadcast(spark.range(100_000))
-    assert not keys.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000000) AS text"))
+    assert joins.fits_broadcast(spark.range(100_000))
+    assert not joins.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000000) AS text"))
 
 
 def test_ranges_cover_all_values_and_are_not_stretched_by_stray_ones(spark):
@@ -96,7 +96,7 @@ def test_ranges_cover_all_values_and_are_not_stretched_by_stray_ones(spark):
 
     wanted = ["", "17", "注文", *(f"8265F{number:03X}" for number in range(3000))]
     older = [f"8259{number:04X}" for number in range(100)]
-    passed = frame(wanted + older).where(keys.covering_ranges(frame(wanted), "id"))
+    passed = frame(wanted + older).where(joins.covering_ranges(frame(wanted), "id"))
     assert {value for (value,) in rows_of(passed)} == set(wanted)
 
 
