@@ -9,8 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewake.scaling.sequences import Sequences, min_before
-from changewake.storage import materialize
+from changewake.storage import LatestCopy
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,43 +17,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one type and may hold repeats and loops.
     """
-    ends = edges.columns
-    links = materialize(
+    ends, stored = edges.columns, LatestCopy()
+    links = stored.replace(
         edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
-    total, quiet_passes = links.count(), 0
-    passes = cycle([_large_star, _small_star])
-    while total and quiet_passes < 2:
-        relinked = next(passes)(links, total)
-        links = materialize(relinked.groupBy("node", "root").agg(F.max("moved").alias("moved")))
-        total, moved = links.agg(F.count("*"), F.max("moved")).first()
-        quiet_passes = 0 if moved else quiet_passes + 1
+    passes, quiet_passes = cycle([_small_star, _large_star]), 0
+    while quiet_passes < 2:
+        relinked = next(passes)(links).groupBy("node", "root").agg(F.max("moved").alias("moved"))
+        links = stored.replace(relinked)
+        quiet_passes = 0 if links.agg(F.max("moved")).first()[0] else quiet_passes + 1
     return links.select("node", "root")
 
 
-def _with_least_neighbour(spokes: DataFrame, total: int) -> DataFrame:
-    """Add ``least``, the least node among a ``hub`` and all of its ``neighbour`` values."""
-    sequences = Sequences.of(spokes, ["hub"], ["neighbour"], total)
-    marked = sequences.annotate(spokes, least=min_before(F.col("neighbour")))
-    return marked.withColumn("least", F.least("least", "neighbour", "hub"))
+def _with_least_neighbour(spokes: DataFrame) -> DataFrame:
+    """Add ``least``, the least node among a ``hub`` and all of its ``neighbour`` values.
+
+    The minimum is reduced before the shuffle. Its key is wrapped so that the join shuffles both
+    sides anew, as only then may Spark split a large hub's spokes over several tasks.
+    """
+    minima = (
+        spokes.groupBy(F.struct("hub").alias("key"))
+        .agg(F.min(F.least("hub", "neighbour")).alias("least"))
+        .select("key.hub", "least")
+    )
+    return spokes.join(minima, "hub")
 
 
-def _large_star(links: DataFrame, total: int) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     spokes = links.selectExpr("stack(2, node, root, root, node) AS (hub, neighbour)")
     return (
-        _with_least_neighbour(spokes, 2 * total)
+        _with_least_neighbour(spokes)
         .where("neighbour > hub")
         .selectExpr("neighbour AS node", "least AS root", "least != hub AS moved")
     )
 
 
-def _small_star(links: DataFrame, total: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     spokes = links.selectExpr("node AS hub", "root AS neighbour")
-    return _with_least_neighbour(spokes, total).selectExpr(
+    return _with_least_neighbour(spokes).selectExpr(
         "if(neighbour = least, hub, neighbour) AS node",
         "least AS root",
         "neighbour != least AS moved",

@@ -155,10 +155,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors, and later scans read only the columns they
     need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'intermediate')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return LatestCopy().replace(rows)
+
+
+class LatestCopy:
+    """Shared storage for the result of a loop's last pass, so that earlier ones do not pile up."""
+
+    def __init__(self) -> None:
+        self._draft: Draft | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the copy before, and then discard that."""
+        spark = rows.sparkSession
+        earlier, self._draft = self._draft, Draft(spark, shared_root(spark), "intermediate")
+        self._draft.discard_at_exit()
+        rows.write.parquet(f"{self._draft.path}/rows")
+        if earlier:
+            earlier.discard()
+        return spark.read.schema(rows.schema).parquet(f"{self._draft.path}/rows")
 
 
 @contextmanager
