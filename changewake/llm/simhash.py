@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents by the Hamming distance of their SimHash fingerprints."""
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     words = text.lower().split()
     shifted = [islice(words, shift, None) for shift in range(min(shingle_words, len(words)))]
-    hashes = (xxhash.xxh64_digest(b" ".join(shingle), SEED) for shingle in zip(*shifted))
+    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(SEED))
     ones, total = np.zeros(64, np.int64), 0
     while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
         bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)

@@ -85,6 +85,13 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
 
+    def rewritten(self, vocabulary: pa.Array) -> "Words":
+        """The words of the texts after replacing each vocabulary entry with the given text."""
+        parts = split_words(vocabulary)
+        per_word = pa.LargeListArray.from_arrays(parts.bounds, parts.codes).take(self.codes)
+        bounds = per_word.offsets.to_numpy()[self.bounds]
+        return Words(parts.vocabulary, per_word.flatten().to_numpy(), bounds)
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space, and change nothing."""
@@ -98,7 +105,10 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_tokens(texts: pa.Array) -> Words:
     """Split into runs of letters, numbers and single signs, and leave out the punctuation."""
-    return split_words(pc.replace_substring_regex(texts, _TOKEN_BREAK, r" \1 "))
+    words = split_words(texts)
+    # Trimming does most of the pattern's work, and much faster.
+    trimmed = pc.ascii_rtrim(words.vocabulary, ".,;:!?")
+    return words.rewritten(pc.replace_substring_regex(trimmed, _TOKEN_BREAK, r" \1 "))
 
 
 def hash_each(words: pa.Array) -> np.ndarray:

@@ -70,11 +70,11 @@ def _cells(rows: np.ndarray, features: np.ndarray, family: int) -> np.ndarray:
 
 def _shape_pairs(words: Words) -> np.ndarray:
     """For each word: its shape, that of the word before, and whether the two are the same word."""
-    shapes = words.vocabulary
+    shapes, codes = words.vocabulary, np.arange(len(words.vocabulary))
     for pattern, sign in _SHAPE_RULES:
-        shapes = pc.replace_substring_regex(shapes, pattern, sign)
-    distinct = shapes.dictionary_encode()
-    own = hash_each(distinct.dictionary)[distinct.indices.to_numpy()][words.codes]
+        fewer = pc.replace_substring_regex(shapes, pattern, sign).dictionary_encode()
+        shapes, codes = fewer.dictionary, fewer.indices.to_numpy()[codes]
+    own = hash_each(shapes)[codes][words.codes]
     before = np.roll(own, 1) + (words.codes == np.roll(words.codes, 1))
     before[words.bounds[:-1][words.counts > 0]] = 0
     return before * _MIXER + own
