@@ -143,8 +143,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The words that each document loses to repeated windows, and a checksum of the others."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    # Any run of white space but a single blank.
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    # Any run of ASCII white space but a single blank.
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " ")
     return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )

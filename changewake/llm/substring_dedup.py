@@ -6,15 +6,15 @@ so the chance of mistaking a window for another is below 1e-12 however large the
 
 A corpus has about as many windows as words, too many for one Spark row each. They travel in
 blocks of 12 bytes a window, and only if they are the first of their kind in their chunk of text,
-so a passage that most documents share does not swell any bucket.
+so a passage that most documents share does not swell any bucket. The repeats then travel on, in
+blocks of 4 bytes a window, to be merged by document.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -39,35 +39,17 @@ BUCKET_BYTES = 8 * 2**20
 
 _BUCKET_BASE = 0xD6E8FEB86659FD93
 # A block's windows share all but the lowest 16 bits of their document's id and of their start.
-_RECORD = np.dtype([("hash", "<u8"), ("doc_id", "<u2"), ("start", "<u2")])
 _BLOCK = "bucket long, repeated boolean, doc_id_base long, start_base long, records binary"
 _HIGH_BITS = ~0xFFFF
+# The records of windows that are known to repeat, and of those that are still to be counted.
+_REPEATED = np.dtype([("doc_id", "<u2"), ("start", "<u2")])
+_UNCOUNTED = np.dtype([*_REPEATED.descr, ("hash", "<u8")])
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _OUTCOME = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
 
-class _Windows(NamedTuple):
-    hashes: np.ndarray
-    doc_ids: np.ndarray
-    starts: np.ndarray
-
-    def take(self, rows: np.ndarray) -> "_Windows":
-        return _Windows(*(column[rows] for column in self))
-
-    def repeats(self) -> np.ndarray:
-        """The places of the windows whose hash also occurs at a lesser ``(doc_id, start)``."""
-        by_hash = np.argsort(self.hashes)
-        counts = np.diff(equal_runs(self.hashes[by_hash]))
-        rows = by_hash[np.repeat(counts > 1, counts)]
-        rows = rows[np.lexsort(self.take(rows)[::-1])]
-        hashes, doc_ids, starts = self.take(rows)
-        runs = equal_runs(hashes)
-        first = np.repeat(runs[:-1], np.diff(runs))
-        return rows[(doc_ids != doc_ids[first]) | (starts != starts[first])]
-
-
 def repeated_intervals(
     docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -76,86 +58,110 @@ def repeated_intervals(
     A window repeats if the same words also start in a document with a lesser id, or earlier in the
     same one. ``intervals`` are the maximal ranges of words that such windows cover, as ``start``
     and exclusive ``end``. Words are split at ASCII white space and compared exactly. Each bucket
-    counts the windows of about ``bucket_bytes`` of text.
+    has the windows of about ``bucket_bytes`` of text.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     buckets = parts_of_size(docs, bucket_bytes)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield _blocks(chunk, window, buckets)
+            yield from _window_blocks(chunk, window, buckets)
+
+    def count_windows(blocks: pa.Table) -> pa.Table:
+        if blocks["repeated"][0].as_py():
+            return blocks
+        doc_ids, starts, records = _unpack(blocks, _UNCOUNTED)
+        later = _later_occurrences(doc_ids, starts, np.ascontiguousarray(records["hash"]))
+        return pa.table(_repeat_blocks(doc_ids[later], starts[later], buckets))
+
+    def merge_windows(blocks: pa.Table) -> pa.Table:
+        doc_ids, starts, _ = _unpack(blocks, _REPEATED)
+        return _maximal_intervals(doc_ids, starts, window)
 
     return (
         id_and_text(docs.dropna(subset="doc_id"))
-        .mapInArrow(deal, _BLOCK)
+        .mapInArrow(hash_windows, _BLOCK)
         .groupBy("bucket", "repeated")
-        .applyInArrow(_repeats_in_bucket, "doc_id long, starts array<int>")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-        .select("doc_id", _merged(F.col("starts"), window).alias("intervals"))
+        .applyInArrow(count_windows, _BLOCK)
+        .groupBy("bucket")
+        .applyInArrow(merge_windows, "doc_id long, intervals array<struct<start:int,end:int>>")
     )
 
 
-def _blocks(chunk: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
+def _window_blocks(chunk: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     words = split_words(chunk["text"])
     values = hash_each(words.vocabulary)[words.codes]
     owners, starts = expand(np.maximum(words.counts - window + 1, 0))
-    places = words.bounds[owners] + starts
-    doc_ids = chunk["doc_id"].to_numpy()[owners]
-    windows = _Windows(rolling_hashes(values, window)[places], doc_ids, starts)
-    spread = (rolling_hashes(values, window, _BUCKET_BASE)[places] >> np.uint64(16)).view(np.int64)
-
-    # What repeats within the chunk is settled. It only passes through a bucket, picked by place.
-    repeated = np.zeros(len(places), bool)
-    repeated[windows.repeats()] = True
-    homes = hash_each(chunk["doc_id"].cast(pa.string())).view(np.int64) >> 1
-    spread[repeated] = homes[owners[repeated]] + (starts[repeated] >> 12)
-    windows.hashes[repeated] = 0
-
-    lanes = (spread % buckets * 2 + repeated).astype(np.min_scalar_type(2 * buckets))
-    order = np.argsort(lanes, kind="stable")
-    lanes, windows = lanes[order], windows.take(order)
-    doc_id_base, start_base = windows.doc_ids & _HIGH_BITS, windows.starts & _HIGH_BITS
-    bounds = equal_runs(lanes, doc_id_base, start_base)
+    places, doc_ids = words.bounds[owners] + starts, chunk["doc_id"].to_numpy()[owners]
+    hashes = rolling_hashes(values, window)[places]
+
+    later = _later_occurrences(doc_ids, starts, hashes)
+    yield _repeat_blocks(doc_ids[later], starts[later], buckets)
+    first = np.delete(np.arange(len(places)), later)
+    spread = rolling_hashes(values, window, _BUCKET_BASE)[places[first]]
+    yield _pack(spread, buckets, _UNCOUNTED, doc_ids[first], starts[first], hashes[first])
+
+
+def _later_occurrences(doc_ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the windows whose hash also occurs at a lesser ``(doc_id, start)``."""
+    by_hash = np.argsort(hashes)
+    counts = np.diff(equal_runs(hashes[by_hash]))
+    rows = by_hash[np.repeat(counts > 1, counts)]
+    rows = rows[np.lexsort((starts[rows], doc_ids[rows], hashes[rows]))]
+    runs = equal_runs(hashes[rows])
+    first = np.repeat(rows[runs[:-1]], np.diff(runs))
+    return rows[(doc_ids[rows] != doc_ids[first]) | (starts[rows] != starts[first])]
+
+
+def _maximal_intervals(doc_ids: np.ndarray, starts: np.ndarray, window: int) -> pa.Table:
+    """Join each document's windows where they overlap or touch."""
+    order = np.lexsort((starts, doc_ids))
+    doc_ids, starts = doc_ids[order], starts[order]
+    runs = equal_runs(doc_ids, np.cumsum(np.diff(starts, prepend=0) > window))
+    ends = [starts[runs[:-1]], starts[runs[1:] - 1] + window]
+    owners = doc_ids[runs[:-1]]
+    per_doc = equal_runs(owners)
+    intervals = to_lists(pa.StructArray.from_arrays(ends, ["start", "end"]), per_doc)
+    return pa.table({"doc_id": owners[per_doc[:-1]], "intervals": intervals})
+
+
+def _repeat_blocks(doc_ids: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Address repeated windows to the bucket in which their document's are merged."""
+    order = np.lexsort((starts, doc_ids))
+    doc_ids, starts = doc_ids[order], starts[order]
+    spread = doc_ids.view(np.uint64) * np.uint64(_BUCKET_BASE)
+    return _pack(spread, buckets, _REPEATED, doc_ids, starts)
+
+
+def _pack(
+    spread: np.ndarray, buckets: int, record: np.dtype, *fields: np.ndarray
+) -> pa.RecordBatch:
+    """Blocks of records, each in the bucket that the high bits of its ``spread`` pick."""
+    bucket = ((spread >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bucket, fields = bucket[order], [field[order] for field in fields]
+    doc_id_base, start_base = (field.astype(np.int64) & _HIGH_BITS for field in fields[:2])
+    bounds = equal_runs(bucket, doc_id_base, start_base)
     heads = bounds[:-1]
     return pa.record_batch(
         {
-            "bucket": (lanes[heads] // 2).astype(np.int64),
-            "repeated": lanes[heads] % 2 == 1,
+            "bucket": bucket[heads].astype(np.int64),
+            "repeated": np.full(len(heads), record == _REPEATED),
             "doc_id_base": doc_id_base[heads],
             "start_base": start_base[heads],
-            "records": to_binary(np.rec.fromarrays(windows, dtype=_RECORD), bounds),
+            "records": to_binary(np.rec.fromarrays(fields, dtype=record), bounds),
         }
     )
 
 
-def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
-    records, bounds = from_binary(blocks["records"], _RECORD)
+def _unpack(blocks: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document ids, starts and raw records of the blocks' windows."""
+    records, bounds = from_binary(blocks["records"], record)
     sizes = np.diff(bounds)
-    windows = _Windows(
-        np.ascontiguousarray(records["hash"]),
-        np.repeat(blocks["doc_id_base"].to_numpy(), sizes) + records["doc_id"],
-        np.repeat(blocks["start_base"].to_numpy().astype(np.int32), sizes) + records["start"],
-    )
-    if not blocks["repeated"][0].as_py():
-        windows = windows.take(windows.repeats())
-    _, doc_ids, starts = windows.take(np.argsort(windows.doc_ids))
-    runs = equal_runs(doc_ids)
-    return pa.table({"doc_id": doc_ids[runs[:-1]], "starts": to_lists(starts, runs)})
-
-
-def _merged(starts: Column, window: int) -> Column:
-    """Join windows, given by their sorted starts, where they overlap or touch."""
-
-    def is_far(start: Column, neighbour: Column) -> Column:
-        return F.coalesce(F.abs(start - neighbour) > window, F.lit(True))
-
-    return F.zip_with(
-        F.filter(starts, lambda start, place: is_far(start, F.get(starts, place - 1))),
-        F.filter(starts, lambda start, place: is_far(start, F.get(starts, place + 1))),
-        lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")),
-    )
+    doc_ids = np.repeat(blocks["doc_id_base"].to_numpy(), sizes) + records["doc_id"]
+    starts = np.repeat(blocks["start_base"].to_numpy().astype(np.int32), sizes) + records["start"]
+    return doc_ids, starts, records
 
 
 def remove_repeated_passages(

@@ -55,9 +55,10 @@ def test_windows_merge_into_maximal_intervals_and_other_white_space_stays(spark)
 
 def test_a_passage_in_every_document_is_spread_over_the_buckets():
     chunk = pa.record_batch({"doc_id": range(5000), "text": [prose(20, 1)] * 5000})
-    blocks = substring_dedup._blocks(chunk, window=20, buckets=10)
-    sizes = pc.binary_length(blocks["records"]).to_numpy()
-    assert sizes.sum() == 5000 * 12 and sizes.max() < 0.15 * sizes.sum()
+    repeats, to_count = substring_dedup._window_blocks(chunk, window=20, buckets=10)
+    assert pc.binary_length(to_count["records"]).to_pylist() == [12]
+    sizes = pc.binary_length(repeats["records"]).to_numpy()
+    assert sizes.sum() == 4999 * 4 and sizes.max() < 0.15 * sizes.sum()
 
 
 def test_odd_rows(odd_docs, no_docs):
