@@ -1,5 +1,7 @@
 """Turning documents into token ids, cut to a greatest length and dealt into packing groups."""
 
+import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,14 +16,15 @@ from tokenizers import Tokenizer
 
 from changewake.llm.buffers import expand, from_binary, to_binary
 from changewake.llm.corpus import parts_of_size
-from changewake.llm.text import chunk_ranges, chunks, id_and_text, split_words
+from changewake.llm.text import bounds_of, chunk_ranges, chunks, id_and_text, split_words
 
 GROUP_BYTES = 16 * 2**20
 
 _REMEMBERED_WORDS = 1_000_000
-_BYTES_PER_CALL = 4096
+_BYTES_PER_CALL = 2048
 _SEPARATOR = "^"
-_PROBE = f"It's  a Probe,\n\tof 12.5 wörds {_SEPARATOR} again. \r\n end"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE = f"It's  a Probe,\n\tof 12.5 wörds {_SEPARATOR} AGAIN. \r\n théEnd."
 
 
 @dataclass(frozen=True)
@@ -46,24 +49,35 @@ class Vocabulary:
 class Encoder:
     """Gives the tokenizer's own ids, without special tokens added.
 
-    A tokenizer that drops white space treats each word by itself. For such a one, every distinct
-    word is encoded once per task, which is several times faster than encoding the texts.
+    A tokenizer that drops white space and case treats each word by itself, and reads "Word," as
+    "word" and ",". For such a one, every distinct word is encoded only once per task, which is
+    several times faster. A probe text shows whether that is safe; if not, whole texts are encoded.
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._dtype = vocabulary.dtype
         self._separator = self._ids(_SEPARATOR)
-        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._by_word = len(self._separator) == 1 and np.array_equal(by_word, self._ids(_PROBE))
         self._forget()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self.works_by_word = (
+            len(self._separator) == 1
+            and not any(re.search(rf"{_PLAIN_WORD}|\s", token.content) for token in added)
+            and np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], self._ids(_PROBE))
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's."""
-        if not self._by_word:
-            return from_binary(self._encode_each(texts.to_pylist()), self._dtype)
+        if self.works_by_word:
+            return self._encode_by_word(texts)
+        return from_binary(self._encode_each(texts.to_pylist()), self._dtype)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        per_word = self._look_up(words.vocabulary).take(words.codes)
+        words = words.rewritten(_simplified(words.vocabulary))
+        per_word = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
         ids, word_bounds = from_binary(per_word, self._dtype)
         return ids, word_bounds[words.bounds]
 
@@ -73,15 +87,26 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
-        words = words.cast(pa.string())
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode_joined(new[rows]) for rows in chunk_ranges(new, _BYTES_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
+        # The remembered words are many more, so it is they that are looked up among the others.
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        bare = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        for kind, encode in ((bare, self._encode_bare), (~bare, self._encode_joined)):
+            unknown = np.flatnonzero(kind & (places < 0))
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            new = words.take(unknown)
+            encoded = [encode(new[rows]) for rows in chunk_ranges(new, _BYTES_PER_CALL)]
+            self._words = pa.concat_arrays([self._words, new])
+            self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
         return self._word_ids.take(places)
 
+    def _encode_bare(self, words: pa.Array) -> pa.Array:
+        """Words of the letters a to z need no normalising or splitting, only the model."""
+        tokens = list(map(self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False)))
+        ids = np.array([token.id for own in tokens for token in own], self._dtype)
+        return to_binary(ids, bounds_of(list(map(len, tokens))))
+
     def _encode_joined(self, words: pa.Array) -> pa.Array:
         """Encode many words in one call, unless one of them holds the separator itself."""
         listed = words.to_numpy(zero_copy_only=False).tolist()
@@ -95,7 +120,16 @@ class Encoder:
         return pa.array([self._ids(text).tobytes() for text in texts], pa.binary())
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._dtype)
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self._dtype)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words with A to Z in lower case and their full stop or comma set apart."""
+    simple = pc.ascii_lower(words)
+    for mark in ".,":
+        simple = pc.replace_substring(simple, mark, f" {mark}")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), simple, words)
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, width: int) -> DataFrame:

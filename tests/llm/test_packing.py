@@ -51,7 +51,9 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 100)
     vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], name), end_id=2)
     encoder, texts = Encoder(vocabulary), [text or "" for _, text in ODD_ROWS[:-1]]
-    for batch in (texts[:3], texts[:5], texts, texts[::-1]):
+    assert encoder.works_by_word == name.startswith("word")
+    cased = ["Éa, ÀB. aB., McCoy. <|ENDOFTEXT|> a.b, Ab'S. ß. I\u0307. ÿ,"]
+    for batch in (texts[:3], texts[:5], texts, cased, texts[::-1]):
         ids, bounds = encoder.encode(pa.array(batch))
         assert [[*own, 2] for own in np.split(ids, bounds[1:-1])] == plain_ids(vocabulary, batch)
 
