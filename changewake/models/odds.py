@@ -1,90 +1,90 @@
-"""The chance of completion or cancellation from each status, as an absorbing Markov chain."""
+"""The chance of completion or cancellation from each status, as an absorbing Markov chain.
 
-import numpy as np
-from pyspark.sql import DataFrame
+The chain is solved by eliminating statuses: a move into one is replaced by the moves out of it.
+That is exact, and takes no longer for a loop that walks go round a million times. Each pass takes
+many statuses at once, the least connected first, so that few new moves arise.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewake import schemas
 from changewake.functions.ids import COMPLETED
 from changewake.operators.outcomes import DELETED, status_moves
-from changewake.scaling.joins import lookup_join
-from changewake.session import literal_frame
-from changewake.storage import materialize
+from changewake.storage import LatestCopy, materialize
 
 ENDS = {"p_completed": COMPLETED, "p_cancelled": DELETED}
 
-ODDS = schemas.struct(
-    status=schemas.STRING, moves_out=schemas.LONG, **dict.fromkeys(ENDS, schemas.DOUBLE)
-)
-
-# A chain with up to this many kinds of move is solved directly; a larger one is iterated on Spark.
-MAX_DIRECT_MOVES = 2000
-TOLERANCE = 1e-12
-
 
 def status_outcome_odds(records: DataFrame) -> DataFrame:
     """For each open status, where a walk along the observed moves ends, however long it takes."""
     return absorption_odds(status_moves(records).groupBy("from_status", "to_status").count())
 
 
-def absorption_odds(move_counts: DataFrame, max_direct: int = MAX_DIRECT_MOVES) -> DataFrame:
-    """The ``ODDS`` of the chain that ``from_status, to_status, count`` describes."""
-    moves = materialize(move_counts.where(~F.col("from_status").isin(*ENDS.values())))
-    return _solve(moves) if moves.count() <= max_direct else _iterate(moves)
-
-
-def _solve(moves: DataFrame) -> DataFrame:
-    rows = moves.collect()
-    statuses = sorted({row.from_status for row in rows})
-    size = len(statuses)
-    place = {status: index for index, status in enumerate([*statuses, *ENDS.values()])}
-    # The last column takes the moves to dead ends.
-    counts = np.zeros((size, len(place) + 1))
-    for row in rows:
-        counts[place[row.from_status], place.get(row.to_status, -1)] += row["count"]
-    moves_out = counts.sum(axis=1)
-    chances = counts / moves_out[:, None]
-    onward, ending = chances[:, :size], chances[:, size:-1]
-    odds = {name: _reach(onward, ending[:, column]) for column, name in enumerate(ENDS)}
-    results = [
-        {"status": status, "moves_out": int(moves_out[index])}
-        | {name: float(values[index]) for name, values in odds.items()}
-        for index, status in enumerate(statuses)
-    ]
-    return literal_frame(moves.sparkSession, results, ODDS)
-
-
-def _reach(onward: np.ndarray, direct: np.ndarray) -> np.ndarray:
-    """Solve ``x = onward @ x + direct`` among the statuses that can reach the end at all.
-
-    Leaving out the others gives them exactly 0 and keeps closed loops from making it singular.
+def absorption_odds(move_counts: DataFrame) -> DataFrame:
+    """``status, moves_out`` and the ``ENDS`` for the chain of ``from_status, to_status, count``."""
+    counts = materialize(
+        move_counts.where(~F.col("from_status").isin(*ENDS.values())).selectExpr(
+            "from_status AS status", "to_status AS target", "count AS weight"
+        )
+    )
+    moves_out = counts.groupBy("status").agg(F.sum("weight").alias("moves_out"))
+    open_statuses = moves_out.select(F.col("status").alias("target"), F.lit(True).alias("goes_on"))
+    stored, selection = LatestCopy(), LatestCopy()
+    moves = stored.replace(counts.join(open_statuses, "target", "left").fillna({"goes_on": False}))
+    while not moves.where("goes_on").isEmpty():
+        moves = stored.replace(_bypass(moves, selection.replace(_next_to_eliminate(moves))))
+
+    def share(end: str) -> Column:
+        reaching = F.sum(F.when(F.col("target") == end, F.col("weight")))
+        return F.coalesce(F.try_divide(reaching, F.sum("weight")), F.lit(0.0))
+
+    odds = moves.groupBy("status").agg(*(share(end).alias(name) for name, end in ENDS.items()))
+    return moves_out.join(odds, "status")
+
+
+def _next_to_eliminate(moves: DataFrame) -> DataFrame:
+    """``status, leaving``: statuses that moves lead into, of which no two are neighbours."""
+    elsewhere = F.when(~F.col("target").eqNullSafe(F.col("status")), F.col("weight")).otherwise(0)
+    outgoing = moves.select("status", F.lit(0).alias("into"), elsewhere.alias("weight"))
+    incoming = moves.where("goes_on").select("target", F.lit(1), F.lit(0))
+    new_moves = F.sum("into") * F.sum(1 - F.col("into"))
+    entered = (
+        outgoing.union(incoming)
+        .groupBy("status")
+        .agg(new_moves.alias("new_moves"), F.sum("weight").alias("leaving"))
+        .where("new_moves > 0")
+    )
+    turns = entered.select("status", F.struct("new_moves", F.xxhash64("status"), "status"))
+    waiting = (
+        moves.where("status != target")
+        .join(turns.toDF("status", "own"), "status")
+        .join(turns.toDF("target", "other"), "target")
+        .select(F.greatest("own", "other")["status"].alias("status"))
+    )
+    return entered.join(waiting.distinct(), "status", "left_anti").select("status", "leaving")
+
+
+def _bypass(moves: DataFrame, eliminated: DataFrame) -> DataFrame:
+    """Lead the moves into the ``eliminated`` statuses on to where walks leave those.
+
+    A status that walks never leave is a dead end, for which the target is null.
     """
-    able = direct > 0
-    while (found := ~able & (onward @ able > 0)).any():
-        able |= found
-    odds = np.zeros(len(direct))
-    odds[able] = np.linalg.solve(np.eye(able.sum()) - onward[np.ix_(able, able)], direct[able])
-    return odds.clip(0, 1)
-
-
-def _iterate(moves: DataFrame) -> DataFrame:
-    """Lengthen the walks a step at a time, until the odds stop growing."""
-    steps = moves.withColumnRenamed("to_status", "status")
-    odds, total = literal_frame(moves.sparkSession, [], ODDS), 0.0
-    weight = F.col("count")
-    afterwards = {
-        name: F.sum(weight * F.when(F.col("status") == end, 1.0).otherwise(F.zeroifnull(name)))
-        for name, end in ENDS.items()
-    }
-    while True:
-        odds = materialize(
-            lookup_join(steps, odds, ["status"], "left")
-            .groupBy(F.col("from_status").alias("status"))
-            .agg(
-                F.sum(weight).alias("moves_out"),
-                *((ending / F.sum(weight)).alias(name) for name, ending in afterwards.items()),
-            )
+    stays = F.col("status").eqNullSafe(F.col("target"))
+    onward = (
+        moves.join(eliminated, "status")
+        .where(~stays | (F.col("leaving") == 0))
+        .select(
+            F.col("status").alias("target"),
+            F.struct(
+                F.when(~stays, F.col("target")).alias("target"),
+                (F.col("goes_on") & ~stays).alias("goes_on"),
+            ).alias("next"),
+            F.try_divide("weight", "leaving").alias("chance"),
         )
-        before, total = total, sum(odds.groupBy().sum(*ENDS).first())
-        if total - before <= TOLERANCE * total:
-            return odds
+    )
+    return (
+        moves.join(onward, "target", "left")
+        .withColumn("next", F.coalesce("next", F.struct("target", "goes_on")))
+        .groupBy("status", "next.target", "next.goes_on")
+        .agg(F.sum(F.col("weight") * F.coalesce("chance", F.lit(1.0))).alias("weight"))
+    )

@@ -127,12 +127,17 @@ def test_outcome_odds_equal_those_of_very_long_walks(spark, folder):
     assert {state: rest for state, *rest in found} == expected
 
 
-@pytest.mark.parametrize("max_direct", [100, 0])
-def test_outcome_odds_with_loops_and_dead_ends(spark, max_direct):
+def test_outcome_odds_of_a_loop_that_is_hardly_ever_left(spark):
+    moves = [("a", "b", 10**12), ("b", "a", 10**12), ("a", "COMPLETED", 1)]
+    counts = spark.createDataFrame(moves, "from_status string, to_status string, count long")
+    assert sorted_rows(odds.absorption_odds(counts), "p_completed", "p_cancelled") == [(1, 0)] * 2
+
+
+def test_outcome_odds_with_loops_and_dead_ends(spark):
     moves = [("a", "b", 1), ("a", "COMPLETED", 98), ("a", "dead end", 1), ("b", "a", 1)]
     moves += [("b", "(deleted)", 9), ("x", "y", 1), ("y", "x", 1), ("COMPLETED", "a", 5)]
     counts = spark.createDataFrame(moves, "from_status string, to_status string, count long")
-    a, b, *stuck = sorted_rows(odds.absorption_odds(counts, max_direct))
+    a, b, *stuck = sorted_rows(odds.absorption_odds(counts))
     assert a == ("a", 100, pytest.approx(980 / 999), pytest.approx(9 / 999))
     assert b == ("b", 10, pytest.approx(98 / 999), pytest.approx(900 / 999))
     assert stuck == [("x", 1, 0.0, 0.0), ("y", 1, 0.0, 0.0)]
