@@ -15,6 +15,7 @@ from changewake.scaling.keys import greatest_per_key
 from changewake.scaling.sequences import Sequences, max_before
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from changewake.sinks.folders import append_once, read_batches
+from changewake.sinks.state import StateLog
 from changewake.sinks.table import DailyTable
 from changewake.streaming.runner import start_batches
 
@@ -47,9 +48,9 @@ def start_high_value_alerts(
         timed(valid_events(records))
         .where(is_delete() | F.col("amount").isNotNull())
         .withColumn("amount", F.when(~is_delete(), F.col("amount")))
-        .select("order_id", *ARRIVAL_ORDER, *CHANGE_ORDER, "amount", "evt_date")
+        .select("order_id", *ARRIVAL_ORDER, *CHANGE_ORDER, "amount")
     )
-    state = DailyTable.ensure(spark, f"{folder}/orders", priced.schema, ["order_id"], "evt_date")
+    state = StateLog.ensure(spark, f"{folder}/orders", priced.schema, ["order_id"], CHANGE_ORDER)
     storage.make_folder(spark, f"{folder}/alerts")
     is_high = is_high_value(F.col("amount"), threshold)
     was_high = is_high_value(F.col("previous_amount"), threshold)
@@ -58,17 +59,17 @@ def start_high_value_alerts(
         with storage.cached(batch), storage.cached(_accepted(batch, state)) as accepted:
             alerts = accepted.where(is_high & ~was_high).select(*HIGH_VALUE_ALERT.names)
             append_once(alerts, f"{folder}/alerts", name)
-            state.upsert(greatest_per_key(accepted, ["order_id"], CHANGE_ORDER))
+            state.put(greatest_per_key(accepted, ["order_id"], CHANGE_ORDER), name)
 
     return start_batches(priced, alert, f"{folder}/checkpoint", every)
 
 
-def _accepted(batch: DataFrame, state: DailyTable) -> DataFrame:
+def _accepted(batch: DataFrame, state: StateLog) -> DataFrame:
     """The batch's records that advance their order, each with the amount that it had before.
 
     The last accepted record is the newest change so far and, of its copies, the first to arrive.
     """
-    known = state.matching(batch.select("order_id").distinct()).withColumn("is_new", F.lit(False))
+    known = state.matching(batch.select("order_id")).withColumn("is_new", F.lit(False))
     new = batch.withColumn("is_new", F.lit(True))
     arrivals = known.unionByName(new).withColumn("change", F.struct(*CHANGE_ORDER))
     earliness = F.expr("(NOT is_new, -unix_micros(published_at), -topic_partition, -msg_offset)")

@@ -1,8 +1,8 @@
 """Tables of order state, kept up to date from a stream.
 
-The state lives in the stored table and not in executor memory, so it can cover every order ever
+The state lives in storage and not in executor memory, so it can cover every order ever
 seen, and no record is too late to count. Deleted orders stay as tombstones, which keeps an older
-update that arrives afterwards from reviving them.
+update that arrives afterwards from reviving them. A batch writes only the orders that it changes.
 """
 
 from datetime import timedelta
@@ -12,24 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake import storage
-from changewake.functions.amounts import finite_sum, parse_amount
+from changewake.functions.amounts import finite, parse_amount
 from changewake.functions.ids import COMPLETED, is_delete, is_insert
-from changewake.functions.times import DAY, micros, shifted, utc_date
+from changewake.functions.times import DAY, shifted
 from changewake.operators.capture import identify_changes, project_payload
 from changewake.operators.changes import timed, with_event_time
 from changewake.operators.ingest import valid_events
 from changewake.scaling.keys import greatest_per_key
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER
-from changewake.sinks.derived import refresh_derived
-from changewake.sinks.table import DailyTable
+from changewake.sinks.state import StateLog
 from changewake.streaming.runner import start_batches
 
 _KEY = ["order_id"]
-
-
-def _order_table(rows: DataFrame, folder: str) -> DailyTable:
-    """Orders are partitioned by date, so a batch leaves those that have gone quiet alone."""
-    return DailyTable.ensure(rows.sparkSession, f"{folder}/orders", rows.schema, _KEY, "evt_date")
+_TOTALS_KEY = ["currency", "status", "exponent"]
 
 
 def start_current_orders(
@@ -38,19 +33,19 @@ def start_current_orders(
     """Keep each order's last change. Of the copies of that change, the last to arrive decides."""
     order = [*CHANGE_ORDER, *ARRIVAL_ORDER]
     changes = with_event_time(valid_events(records)).select(
-        *_KEY, *order, "op", "user_id", "status", "amount", "currency", "evt_date"
+        *_KEY, *order, "op", "user_id", "status", "amount", "currency"
     )
-    orders = _order_table(changes, folder)
+    orders = StateLog.ensure(records.sparkSession, f"{folder}/orders", changes.schema, _KEY, order)
 
-    def merge(batch: DataFrame, _name: str) -> None:
-        orders.upsert(greatest_per_key(batch, _KEY, order), newest_by=order)
+    def merge(batch: DataFrame, name: str) -> None:
+        orders.put(greatest_per_key(batch, _KEY, order), name)
 
     return start_batches(changes, merge, f"{folder}/checkpoint", every)
 
 
 def read_current_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's state as of the last batch, tombstones included."""
-    orders = DailyTable.open(spark, f"{folder}/orders").read()
+    orders = StateLog.open(spark, f"{folder}/orders").read()
     return orders.select(
         "order_id",
         "change_id",
@@ -68,107 +63,108 @@ def read_current_orders(spark: SparkSession, folder: str) -> DataFrame:
 def start_live_totals(feed: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Keep the number and value of the live orders by currency and status.
 
-    Totals are stored per day of the orders' last change. A change moves its order out of one day
-    and into another, and only those two are added up again.
+    A batch takes its orders' earlier states out of the totals and puts their new ones in. The
+    totals are saved before the orders, and a retry does not save them again.
     """
-    order = [*CHANGE_ORDER, "captured_at"]
+    spark, order = feed.sparkSession, [*CHANGE_ORDER, "captured_at"]
     changes = (
         identify_changes(feed.where(F.col("document_key").isNotNull()))
         .where(is_delete() | F.col("full_document").isNotNull())
         .transform(project_payload)
         .transform(with_event_time)
         .withColumn("amount", parse_amount(F.col("payload.amount")))
-        .select(*_KEY, *order, "op", "payload.currency", "payload.status", "amount", "evt_date")
+        .select(*_KEY, *order, "op", "payload.currency", "payload.status", "amount")
     )
-    orders = _order_table(changes, folder)
-    group = ["evt_date", "currency", "status"]
+    orders = StateLog.ensure(spark, f"{folder}/orders", changes.schema, _KEY, order)
+    totals = StateLog.ensure(spark, f"{folder}/totals", _shares(changes, 1).schema, _TOTALS_KEY)
+
+    def merge(batch: DataFrame, name: str) -> None:
+        with (
+            storage.cached(greatest_per_key(batch, _KEY, order)) as newest,
+            storage.cached(orders.matching(newest.select(*_KEY))) as before,
+        ):
+            after = greatest_per_key(before.unionByName(newest), _KEY, order)
+            moved = _shares(after, 1).union(_shares(before, -1)).withColumn("moved", F.lit(True))
+            sums = (F.sum(column).alias(column) for column in ("live_orders", "units"))
+            groups = moved.unionByName(totals.read(), allowMissingColumns=True).groupBy(*_TOTALS_KEY)
+            totals.put(groups.agg(*sums, F.max("moved").alias("moved")).where("moved"), name)
+            orders.put(newest, name)
 
-    def totals(states: DataFrame) -> DataFrame:
-        return (
-            states.where(~is_delete())
-            .groupBy(*group)
-            .agg(F.count("*").alias("live_orders"), finite_sum("amount").alias("live_amount"))
-        )
+    return start_batches(changes, merge, f"{folder}/checkpoint", every)
 
-    def refresh() -> None:
-        refresh_derived(orders, f"{folder}/totals", group, totals)
 
-    def merge(batch: DataFrame, _name: str) -> None:
-        orders.upsert(greatest_per_key(batch, _KEY, order), newest_by=order)
-        refresh()
+def _shares(states: DataFrame, sign: int) -> DataFrame:
+    """What each live order adds to the totals.
 
-    refresh()
-    return start_batches(changes, merge, f"{folder}/checkpoint", every)
+    An amount is a whole number of ``units`` of ``2 ** exponent``. Whole numbers add up exactly, so
+    taking back a huge amount leaves no trace in the small ones.
+    """
+    amount = F.coalesce(finite("amount"), F.lit(0.0))
+    exponent = F.greatest(F.floor(F.log2(F.abs(amount))) - 54, F.lit(-1074))
+    units = (amount / F.pow(2.0, exponent)).cast("long") * sign
+    return states.where(~is_delete()).select(
+        "currency",
+        "status",
+        exponent.alias("exponent"),
+        F.lit(sign).cast("long").alias("live_orders"),
+        units.cast("decimal(38, 0)").alias("units"),
+    )
 
 
 def read_live_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The totals as of the last batch. A group that has emptied has no row."""
-    by_day = DailyTable.open(spark, f"{folder}/totals").read()
-    return by_day.groupBy("currency", "status").agg(
-        F.sum("live_orders").alias("live_orders"), F.sum("live_amount").alias("live_amount")
+    totals = StateLog.open(spark, f"{folder}/totals").read().where("live_orders > 0")
+    amount = F.col("units").cast("double") * F.pow(2.0, "exponent")
+    return totals.groupBy("currency", "status").agg(
+        F.sum("live_orders").alias("live_orders"), F.sum(amount).alias("live_amount")
     )
 
 
 def start_stalled_orders(
-    records: DataFrame, folder: str, *, every: str | None = None, patience: timedelta = DAY
+    records: DataFrame, folder: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a list of the orders neither completed nor cancelled within ``patience``.
-
-    The clock is the newest event time seen. After each batch the list is drawn up again for the
-    days whose orders changed and for those whose deadlines the clock has just crossed. So an order
-    is listed without a further record, and a late record can take it off again.
-    """
+    """Keep when each order was first created and first settled, and the newest event time seen."""
     spark, clock_record = records.sparkSession, f"{folder}/clock.json"
-    time = F.col("evt_time")
-    milestones = timed(valid_events(records)).select(
-        *_KEY,
-        F.when(is_insert(), time).alias("created_at"),
-        F.when(is_delete() | (F.col("status") == COMPLETED), time).alias("settled_at"),
-        time,
+    reached = F.array(
+        F.when(is_insert(), "created_at"),
+        F.when(is_delete() | (F.col("status") == COMPLETED), "settled_at"),
     )
-    orders = _order_table(_earliest_milestones(milestones), folder)
-
-    def relist(newest: int | None) -> None:
-        before = storage.read_record(spark, clock_record)
-        now = max((clock for clock in (before, newest) if clock is not None), default=None)
-
-        def stalled(states: DataFrame) -> DataFrame:
-            deadline = F.col("deadline")
-            return states.withColumn("deadline", shifted("created_at", patience)).where(
-                (F.unix_micros(deadline) < now)
-                & F.coalesce(F.col("settled_at") > deadline, F.lit(True))
-            )
-
-        crossed = set()
-        if before is not None and now > before:
-            created_on = ((clock - micros(patience)) // micros(DAY) for clock in (before, now))
-            crossed = orders.days_between(*created_on)
-        refresh_derived(orders, f"{folder}/stalled", _KEY, stalled, also=crossed)
-        storage.write_record(spark, clock_record, now)
+    events = timed(valid_events(records)).select(*_KEY, "evt_time", reached.alias("reached"))
+    key, schema = [*_KEY, "milestone"], _earliest_milestones(events).schema
+    orders = StateLog.ensure(spark, f"{folder}/orders", schema, key, ["earliness"])
 
-    def merge(batch: DataFrame, _name: str) -> None:
+    def merge(batch: DataFrame, name: str) -> None:
         with storage.cached(batch):
-            newest = batch.agg(F.max(F.unix_micros(time))).first()[0]
-            orders.merge(
-                _earliest_milestones(batch),
-                lambda stored, incoming: _earliest_milestones(stored.unionByName(incoming)),
-            )
-        relist(newest)
+            orders.put(_earliest_milestones(batch), name)
+            before = F.lit(storage.read_record(spark, clock_record))
+            now = batch.agg(F.greatest(F.max(F.unix_micros("evt_time")), before)).first()[0]
+        storage.write_record(spark, clock_record, now)
 
-    relist(None)
-    return start_batches(milestones, merge, f"{folder}/checkpoint", every)
+    return start_batches(events, merge, f"{folder}/checkpoint", every)
 
 
-def _earliest_milestones(rows: DataFrame) -> DataFrame:
-    return (
-        rows.dropna("all", subset=["created_at", "settled_at"])
-        .groupBy(*_KEY)
-        .agg(F.min("created_at").alias("created_at"), F.min("settled_at").alias("settled_at"))
-        .withColumn("evt_date", utc_date(F.coalesce("created_at", "settled_at")))
-    )
+def _earliest_milestones(events: DataFrame) -> DataFrame:
+    milestones = events.withColumn("milestone", F.explode(F.array_compact("reached")))
+    earliness = F.max(-F.unix_micros("evt_time")).alias("earliness")
+    return milestones.groupBy(*_KEY, "milestone").agg(earliness)
 
 
-def read_stalled_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The list as of the last batch. An order that was settled too late stays on it."""
-    stalled = DailyTable.open(spark, f"{folder}/stalled").read()
-    return stalled.select("order_id", "created_at", "deadline", "settled_at")
+def read_stalled_orders(spark: SparkSession, folder: str, patience: timedelta = DAY) -> DataFrame:
+    """The orders that, as of the last batch, were not completed or cancelled within ``patience``.
+
+    The clock is the newest event time of any order. So an order is listed without a further record,
+    and a late record can take it off again. One that was settled too late stays on the list.
+    """
+    now = F.lit(storage.read_record(spark, f"{folder}/clock.json"))
+    time, deadline = F.timestamp_micros(-F.col("earliness")), F.col("deadline")
+    firsts = [
+        F.max(F.when(F.col("milestone") == name, time)).alias(name)
+        for name in ("created_at", "settled_at")
+    ]
+    orders = StateLog.open(spark, f"{folder}/orders").read().groupBy(*_KEY).agg(*firsts)
+    return (
+        orders.withColumn("deadline", shifted("created_at", patience))
+        .where(F.unix_micros(deadline) < now)
+        .where(F.coalesce(F.col("settled_at") > deadline, F.lit(True)))
+        .select("order_id", "created_at", "deadline", "settled_at")
+    )

@@ -1,27 +1,37 @@
 """Editing sessions that stay exact however late a change arrives.
 
-Each batch is appended to a narrow log on disk, and only the sessions that it touches are worked out
-again from there. A batch that a retry appends twice counts once.
+A batch's new edits are merged with the stored sessions that they touch, so its cost does not grow
+with their length. Three logs hold the state: the sessions, the edits seen, and the rare changes
+that were seen at several times. The edits are put last, which makes a retry see the same news.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake import storage
 from changewake.functions.ids import is_delete
-from changewake.functions.times import MINUTE, shifted, utc_date
+from changewake.functions.times import HOUR, MINUTE, period_number, shifted
 from changewake.operators.changes import timed
-from changewake.scaling.joins import covering_ranges, lookup_join
-from changewake.scaling.sequences import Sequences, last_before, max_before
-from changewake.sinks.table import DailyTable
+from changewake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct
+from changewake.sinks.state import StateLog
 from changewake.streaming.runner import start_batches
 
 SESSION_GAP = 30 * MINUTE
 
-_SESSION = ["order_id", "first_change_at"]
+_CHANGE = ["change_id", "order_id"]
+_EDIT = struct(change_id=STRING, order_id=STRING, evt_time=TIMESTAMP)
+_SESSION_KEY = ["order_id", "first_change_at"]
+# A session that has become part of an earlier one has no edits.
+_SESSION = struct(
+    order_id=STRING,
+    first_change_at=TIMESTAMP,
+    last_change_at=TIMESTAMP,
+    edits=LONG,
+    has_delete=BOOLEAN,
+)
 
 
 def start_edit_sessions(
@@ -29,70 +39,80 @@ def start_edit_sessions(
 ) -> StreamingQuery:
     """Keep each order's bursts of changes; a pause longer than ``gap`` starts a new one."""
     spark = staged.sparkSession
-    edits = timed(staged).select(
-        "order_id", "evt_time", "change_id", is_delete().alias("is_delete"), "evt_date"
-    )
-    log = DailyTable.ensure(spark, f"{folder}/edits", edits.schema, edits.columns, "evt_date")
-    schema = _summarize_sessions(edits.withColumn("first_change_at", F.col("evt_time"))).schema
-    sessions = DailyTable.ensure(spark, f"{folder}/sessions", schema, _SESSION, "evt_date")
+    sessions = StateLog.ensure(spark, f"{folder}/sessions", _SESSION, _SESSION_KEY)
+    seen = StateLog.ensure(spark, f"{folder}/edits", _EDIT, _EDIT.names)
+    retimed = StateLog.ensure(spark, f"{folder}/retimed", _EDIT, _EDIT.names)
 
-    def update(batch: DataFrame, _name: str) -> None:
+    def update(batch: DataFrame, name: str) -> None:
+        distinct = batch.groupBy(*_EDIT.names).agg(F.max(is_delete()).alias("has_delete"))
         with (
-            storage.cached(batch.distinct()) as new,
-            storage.cached(_touched_sessions(sessions.read(), new, gap)) as touched,
+            storage.cached(distinct) as edits,
+            storage.cached(seen.matching(edits.select(*_CHANGE))) as known,
         ):
-            log.append(new)
-            with storage.cached(_edits_within(log, touched, new)) as affected:
-                sessions.replace_rows(touched, _sessionize(affected, gap))
+            marked = edits.join(known.withColumn("known", F.lit(True)), _EDIT.names, "left")
+            bursts = _bursts(marked, gap)
+            stored = sessions.matching(edits.select("order_id")).where("edits > 0")
+            retimed.put(_at_several_times(known.union(edits.select(*_EDIT.names))), name)
+            sessions.put(_merged(bursts, stored, gap), name)
+            seen.put(marked.where("known IS NULL"), name)
 
-    return start_batches(edits, update, f"{folder}/checkpoint", every)
+    changes = timed(staged).select(*_EDIT.names, "op")
+    return start_batches(changes, update, f"{folder}/checkpoint", every)
 
 
-def _spans(times: DataFrame) -> DataFrame:
-    return times.groupBy("order_id").agg(
-        F.min("evt_time").alias("earliest"), F.max("evt_time").alias("latest")
-    )
+def _at_several_times(edits: DataFrame) -> DataFrame:
+    moved = (F.min("evt_time") < F.max("evt_time")).alias("moved")
+    return edits.join(edits.groupBy(*_CHANGE).agg(moved).where("moved"), _CHANGE, "left_semi")
 
 
-def _touched_sessions(sessions: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that the batch's edits could extend or join."""
-    return sessions.join(_spans(batch), "order_id").where(
-        (F.col("last_change_at") >= shifted("earliest", -gap))
-        & (F.col("first_change_at") <= shifted("latest", gap))
+def _bursts(edits: DataFrame, gap: timedelta) -> DataFrame:
+    """The edits as parts of sessions, of which even the busiest order has only one per ``gap``."""
+    return edits.groupBy("order_id", period_number("evt_time", gap).alias("period")).agg(
+        F.min("evt_time").alias("first_change_at"),
+        F.max("evt_time").alias("last_change_at"),
+        F.count_if(F.col("known").isNull()).alias("edits"),
+        F.max("has_delete").alias("has_delete"),
     )
 
 
-def _edits_within(log: DailyTable, touched: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct edits in the period that each order's new edits and touched sessions cover."""
-    ends = F.explode(F.array("first_change_at", "last_change_at")).alias("evt_time")
-    spans = _spans(batch.select("order_id", "evt_time").union(touched.select("order_id", ends)))
-    nearby = log.read().where(covering_ranges(batch, "order_id"))
-    return (
-        lookup_join(nearby, spans, ["order_id"], "inner")
-        .where(F.col("evt_time").between(F.col("earliest"), F.col("latest")))
-        .groupBy("order_id", "evt_time", "change_id")
-        .agg(F.max("is_delete").alias("is_delete"))
+def _merged(bursts: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that hold a new burst, and empty ones in the place of those they absorbed."""
+    start, is_stored = F.col("first_change_at"), F.col("period").isNull()
+    in_time = Window.partitionBy("order_id").orderBy(start, "period")
+    reached = F.max("last_change_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    parts = bursts.unionByName(stored, allowMissingColumns=True).withColumn(
+        "opens", F.coalesce(start > shifted(reached, gap), F.lit(True))
     )
-
-
-def _sessionize(edits: DataFrame, gap: timedelta) -> DataFrame:
-    orders = Sequences.of(edits, ["order_id"], ["evt_time", "change_id"])
-    time = F.col("evt_time")
-    opens = F.when(F.coalesce(time > shifted("previous", gap), F.lit(True)), time)
-    paced = orders.annotate(edits, previous=last_before(time))
-    marked = orders.annotate(paced, opened=max_before(opens))
-    return _summarize_sessions(marked.withColumn("first_change_at", F.coalesce(opens, "opened")))
-
-
-def _summarize_sessions(edits: DataFrame) -> DataFrame:
-    return edits.groupBy(*_SESSION).agg(
-        F.max("evt_time").alias("last_change_at"),
-        F.count_distinct("change_id").alias("changes"),
-        F.max("is_delete").alias("has_delete"),
-        utc_date("first_change_at").alias("evt_date"),
+    sessions = (
+        parts.withColumn("opened", F.max(F.when(F.col("opens"), start)).over(in_time))
+        .groupBy("order_id", "opened")
+        .agg(
+            F.max("last_change_at").alias("last_change_at"),
+            F.sum("edits").alias("edits"),
+            F.max("has_delete").alias("has_delete"),
+            F.collect_set(F.when(is_stored | F.col("opens"), start)).alias("starts"),
+            F.min(is_stored).alias("untouched"),
+        )
+    )
+    return (
+        sessions.where("NOT untouched")
+        .withColumn("first_change_at", F.explode("starts"))
+        .withColumn("edits", F.when(start == F.col("opened"), F.col("edits")).otherwise(0))
     )
 
 
 def read_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions as of the last batch, open ones included."""
-    return DailyTable.open(spark, f"{folder}/sessions").read().drop("evt_date")
+    sessions = StateLog.open(spark, f"{folder}/sessions").read().where("edits > 0")
+    retimed = StateLog.open(spark, f"{folder}/retimed").read()
+    hours = F.sequence(*(period_number(end, HOUR) for end in ("first_change_at", "last_change_at")))
+    surplus = (
+        sessions.withColumn("hour", F.explode(hours))
+        .join(retimed.withColumn("hour", period_number("evt_time", HOUR)), ["order_id", "hour"])
+        .where("evt_time BETWEEN first_change_at AND last_change_at")
+        .groupBy(*_SESSION_KEY)
+        .agg((F.count("*") - F.count_distinct("change_id")).alias("surplus"))
+    )
+    changes = (F.col("edits") - F.zeroifnull("surplus")).alias("changes")
+    counted = sessions.join(surplus, _SESSION_KEY, "left")
+    return counted.select(*_SESSION_KEY, "last_change_at", changes, "has_delete")
