@@ -22,6 +22,7 @@ PAYLOAD_COLUMNS = {
 }
 
 _UNPARSED = "_unparsed"
+_BARE_NON_NUMBER = r"([:,\[])\s*+(?:NaN|[+-]?Infinity|[+-]INF)(?=\s*[,}\]])"
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -31,6 +32,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def parse_message(text: Column) -> Column:
+    """The JSON value that ``text`` starts with, as a variant; null if it is cut off or no JSON.
+
+    The bare ``NaN`` and ``Infinity`` that some publishers write count as numbers, and read as 0.
+    """
+    return F.try_parse_json(F.regexp_replace(text, _BARE_NON_NUMBER, "$1 0"))
+
+
 def parse_envelopes(decoded: DataFrame) -> DataFrame:
     """Add ``envelope``: the JSON object that the value starts with, or null if there is none.
 
@@ -41,7 +50,7 @@ def parse_envelopes(decoded: DataFrame) -> DataFrame:
     attempt = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNPARSED})
     # The parser gives a partial result both for a mistyped payload, which is tolerated, and for
     # text cut off inside the payload, which is not. A strict parse of those few tells them apart.
-    is_object = text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull()
+    is_object = text.rlike(r"\A\s*\{") & parse_message(text).isNotNull()
     whole = F.when(parsed[_UNPARSED].isNull() | is_object, parsed.dropFields(_UNPARSED))
     return decoded.withColumn("envelope", once(attempt)).withColumn("envelope", once(whole))
 

@@ -17,7 +17,12 @@ from changewake.functions.times import (
 )
 from changewake.operators.capture import PAYLOAD_DEFAULTS
 from changewake.operators.changes import with_event_time
-from changewake.operators.ingest import decode_records, open_records, rejection_reason
+from changewake.operators.ingest import (
+    decode_records,
+    open_records,
+    parse_message,
+    rejection_reason,
+)
 from changewake.scaling.joins import lookup_join
 from changewake.scaling.percentiles import exact_percentiles
 from changewake.storage import materialize
@@ -80,7 +85,7 @@ def envelope_schema_drift(records: DataFrame) -> DataFrame:
         for scope, path in {"envelope": "$", "payload": "$.payload"}.items()
     ]
     return (
-        layouts.withColumn("message", once(F.try_parse_json("layout")))
+        layouts.withColumn("message", once(parse_message(F.col("layout"))))
         .select("*", F.inline(F.array(*scopes)))
         .select("*", F.explode("fields").alias("field_name", "value"))
         .groupBy("field_scope", "field_name", _json_type(F.col("value")).alias("json_type"))

@@ -1,5 +1,7 @@
 """Reports on the warehouse. It holds one row per change, so an order can count many times."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from changewake.functions.amounts import finite_sum
 from changewake.functions.times import micros_between
 from changewake.operators.changes import timed, with_event_time
 from changewake.operators.state import latest_state
+from changewake.scaling.joins import lookup_join
+from changewake.storage import materialize
 
 
 def op_counts(warehouse: DataFrame) -> DataFrame:
@@ -31,26 +35,27 @@ def high_value_orders(warehouse: DataFrame) -> DataFrame:
 
 
 def latest_state_limit(warehouse: DataFrame, rows: int = 10) -> DataFrame:
-    """The first ``rows`` rows of ``latest_state`` by order and change id.
-
-    Each timed order gives a row at least, so only the first ``rows`` orders need to be ranked.
-    """
-    changes = timed(warehouse)
-    first_orders = changes.select("order_id").distinct().orderBy("order_id").limit(rows)
-    last_of_them = first_orders.agg(F.max("order_id")).scalar()
-    return (
-        latest_state(changes.where(F.col("order_id") <= last_of_them))
-        .orderBy("order_id", "change_id")
-        .limit(rows)
-        .drop("change_id")
-    )
+    """The first ``rows`` rows of ``latest_state`` by order and change id."""
+    return latest_state(warehouse).orderBy("order_id", "change_id").limit(rows).drop("change_id")
 
 
 def avg_load_latency(warehouse: DataFrame) -> DataFrame:
-    """Mean seconds from event to load, to two places. Decimals keep the sum exact at any size."""
-    delay = micros_between("evt_time", "loaded_at")
-    mean = F.try_divide(F.sum(delay.cast("decimal(20, 0)")), F.count(delay)) / 1_000_000
-    return with_event_time(warehouse).agg(F.round(mean, 2).cast("double").alias("avg_latency_sec"))
+    """Mean seconds from event to load, rounded once, from the exact sum, to two places."""
+    delay = micros_between("evt_time", "loaded_at").cast("decimal(20, 0)")
+    sums = with_event_time(warehouse).agg(F.sum(delay).alias("micros"), F.count(delay).alias("n"))
+    hundredths = F.expr("bigint(sign(micros)) * ((abs(micros) + 5000 * n) div (10000 * n))")
+    return sums.select((hundredths / 100).alias("avg_latency_sec"))
+
+
+def changes_of_order(warehouse: DataFrame, business_id: str, secret: str | None = None) -> DataFrame:
+    """All changes, deletes too, to the documents that have had a business id.
+
+    The warehouse must keep the payload's fields. If it was masked, ``secret`` is the one used.
+    """
+    if secret and business_id:
+        business_id = hashlib.sha256((secret + business_id).encode()).hexdigest()
+    keys = warehouse.where(F.col("business_order_id") == business_id).select("order_id")
+    return lookup_join(warehouse, materialize(keys.distinct()), ["order_id"], "inner")
 
 
 def warehouse_totals(warehouse: DataFrame) -> DataFrame:

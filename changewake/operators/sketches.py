@@ -14,6 +14,9 @@ from changewake.sinks.folders import latest_version, publish_version
 # 2^14 registers: 8 KB a day, with a standard error of about 0.8%.
 SKETCH_PRECISION = 14
 
+# The scan's summaries of frequent items are merged in so many tasks, and then in one.
+SUMMARY_BRANCHES = 256
+
 # Five bits per id and five ids per 64-bit word: 1.6 bytes an id, with about 1% false positives.
 BITS_PER_ID = 5
 IDS_PER_WORD = 5
@@ -63,10 +66,19 @@ def hot_orders(warehouse: DataFrame, one_in: int = 1000) -> DataFrame:
     scan counts only those candidates, so memory and shuffle do not grow with the number of orders.
     """
     ids = warehouse.select("order_id")
-    # One summary per core and not per file, since a single task merges them.
-    summarized = ids.coalesce(warehouse.sparkSession.sparkContext.defaultParallelism)
-    summary = summarized.freqItems(["order_id"], support=0.5 / one_in)
-    candidates = summary.select(F.explode("order_id_freqItems").alias("candidate"))
+    # With this many counters, a count is off by under half of what makes an order hot.
+    size = 8 * one_in
+    # Spark cannot merge no summaries at all, so even an empty table has to give one.
+    no_order = warehouse.sparkSession.sql("SELECT string(NULL)")
+    candidates = (
+        ids.union(no_order)
+        .withColumn("branch", F.spark_partition_id() % SUMMARY_BRANCHES)
+        .groupBy("branch")
+        .agg(F.expr(f"approx_top_k_accumulate(order_id, {size})").alias("summary"))
+        .agg(F.expr(f"approx_top_k_combine(summary, {size})").alias("summary"))
+        .selectExpr(f"inline(approx_top_k_estimate(summary, {size}))")
+        .select(F.col("item").alias("candidate"))
+    )
     return (
         ids.join(F.broadcast(candidates), F.col("order_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("order_id"))

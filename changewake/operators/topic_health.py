@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changewake.functions.ids import utf8_text
 from changewake.functions.times import MINUTE, period_number
+from changewake.scaling.joins import lookup_join
 from changewake.scaling.keys import greatest_per_key
 from changewake.scaling.sequences import annotate, last_before, max_before
 from changewake.storage import materialize
@@ -54,10 +55,23 @@ def _offset_runs(records: DataFrame) -> DataFrame:
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """How many offsets each reader was behind the end of the partition at each of its commits.
 
-    Records and commits are laid on one timeline per partition, which avoids a range join.
+    Records and commits are laid on one timeline per partition, which avoids a range join. Of the
+    records between two commits, only each minute's greatest offset enters it.
     """
-    appends = records.select(
-        "topic_partition", F.col("published_at").alias("time"), "msg_offset", F.lit(0).alias("turn")
+    cell, published = ["topic_partition", "minute"], F.col("published_at")
+    commit_times = (
+        commits.withColumn("minute", period_number("committed_at", MINUTE))
+        .groupBy(*cell)
+        .agg(F.collect_set("committed_at").alias("commit_times"))
+    )
+    placed = records.withColumn("minute", period_number(published, MINUTE))
+    commits_before = F.array_size(F.filter("commit_times", lambda time: time < published))
+    appends = (
+        lookup_join(placed, commit_times, cell, "left")
+        .withColumn("commits_before", commits_before)
+        .groupBy(*cell, "commits_before")
+        .agg(F.max(published).alias("time"), F.max("msg_offset").alias("msg_offset"))
+        .select("topic_partition", "time", "msg_offset", F.lit(0).alias("turn"))
     )
     timeline = commits.withColumns({"time": F.col("committed_at"), "turn": F.lit(1)}).unionByName(
         appends, allowMissingColumns=True
@@ -65,7 +79,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     behind = F.col("end_offset") - F.col("next_offset")
     last_offset = max_before(F.col("msg_offset"))
     return (
-        annotate(timeline, ["topic_partition"], ["time", "turn", "msg_offset"], last=last_offset)
+        annotate(materialize(timeline), ["topic_partition"], ["time", "turn"], last=last_offset)
         .where(F.col("turn") == 1)
         .groupBy("consumer_group", "topic_partition", "committed_at")
         .agg(F.max("next_offset").alias("next_offset"), (F.max("last") + 1).alias("end_offset"))
