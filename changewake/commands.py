@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.functions.times import EPOCH, instant
+from changewake.functions.amounts import HIGH_VALUE_THRESHOLD
+from changewake.functions.times import EPOCH, day_number, instant
 from changewake.jobs import backfill, compaction, exports, maintenance, reporting
+from changewake.jobs.resync import resync_from_export
 from changewake.models.cancellation import CancellationModel, placed_orders
+from changewake.operators.reports import changes_of_order
 from changewake.schemas import LOADED
 from changewake.sinks.table import DailyTable
 from changewake.sinks.topic import DEFAULT_PARTITIONS
@@ -24,6 +27,7 @@ from changewake.sources.warehouse import query_warehouse, read_warehouse
 from changewake.storage import materialize
 from changewake.streaming import activity, alerts, joins, late_data, orders, replication, sessions
 from changewake.streaming.catch_up import catch_up
+from changewake.streaming.quarantine import start_stager_with_quarantine
 
 FeedFormat = Literal["parquet", "json"]
 
@@ -59,6 +63,20 @@ LIVE_JOBS = {
 }
 
 
+def _secret(file: Path | None) -> str | None:
+    return file.read_text().removesuffix("\n") if file else None
+
+
+def _properties(file: Path | None) -> dict[str, str]:
+    lines = map(str.strip, file.read_text().splitlines()) if file else []
+    pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
+    return {name.strip(): value.strip() for name, _, value in pairs}
+
+
+def _fields(payload: bool) -> tuple[replication.Field, ...]:
+    return replication.PAYLOAD_FIELDS if payload else ()
+
+
 def publish(
     spark: SparkSession,
     feed: str,
@@ -67,16 +85,48 @@ def publish(
     *,
     every: str | None = None,
     feed_format: FeedFormat = "parquet",
+    quarantine: str | None = None,
     secret_file: Path | None = None,
     partitions: int = DEFAULT_PARTITIONS,
-    limit: int | None = None,
+    limit: int = replication.FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Publish landed change events to a topic, with masked ids if a secret is given."""
-    secret = secret_file.read_text().removesuffix("\n") if secret_file else None
-    options = {"feed_format": feed_format, "secret": secret, "partitions": partitions}
-    return replication.start_publisher(
-        spark, feed, topic, checkpoint, every=every, limit=limit, **options
-    )
+    reading = {"feed_format": feed_format, "quarantine": quarantine, "limit": limit}
+    sending = {"every": every, "secret": _secret(secret_file), "partitions": partitions}
+    return replication.start_publisher(spark, feed, topic, checkpoint, **reading, **sending)
+
+
+def stage_topic(
+    spark: SparkSession,
+    topic: str,
+    stage: str,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+    by_arrival: bool = False,
+    payload: bool = False,
+    threshold: float = HIGH_VALUE_THRESHOLD,
+    limit: int | None = None,
+) -> StreamingQuery:
+    """Append the topic's valid records to the stage, with their payload's fields if asked."""
+    options = {"every": every, "by_arrival": by_arrival, "limit": limit, "fields": _fields(payload)}
+    return replication.start_stager(spark, topic, stage, checkpoint, threshold=threshold, **options)
+
+
+def load(
+    spark: SparkSession,
+    stage: str,
+    warehouse: str,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+    by_arrival: bool = False,
+    payload: bool = False,
+    limit: int | None = None,
+) -> StreamingQuery:
+    """Insert or replace newly staged rows in the warehouse. Give the flags that staging had."""
+    options = {"every": every, "by_arrival": by_arrival, "limit": limit, "fields": _fields(payload)}
+    return replication.start_loader(spark, stage, warehouse, checkpoint, **options)
 
 
 def replicate(
@@ -89,9 +139,24 @@ def replicate(
     *,
     every: str | None = None,
     feed_format: FeedFormat = "parquet",
+    payload: bool = False,
+    quarantine: str | None = None,
+    max_files: int = replication.FILES_PER_BATCH,
+    max_records: int = replication.RECORDS_PER_BATCH,
+    secret_file: Path | None = None,
+    kafka_properties: Path | None = None,
 ) -> None:
     """Publish, stage and load together. If one hop fails, the others are stopped."""
-    hops = replication.Replication(spark, feed, topic, stage, warehouse, checkpoints, feed_format)
+    hops = replication.Replication(
+        *(spark, feed, topic, stage, warehouse, checkpoints),
+        feed_format=feed_format,
+        fields=_fields(payload),
+        quarantine=quarantine,
+        max_files=max_files,
+        max_records=max_records,
+        secret=_secret(secret_file),
+        client=_properties(kafka_properties),
+    )
     if every is None:
         hops.drain()
         return
@@ -105,6 +170,13 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     return query_warehouse(spark, warehouse, statement)
 
 
+def find_order(
+    spark: SparkSession, warehouse: str, business_id: str, *, secret_file: Path | None = None
+) -> DataFrame:
+    """List an order's changes by its clear business id, in a warehouse that keeps the payload."""
+    return changes_of_order(read_warehouse(spark, warehouse), business_id, _secret(secret_file))
+
+
 def live(
     spark: SparkSession,
     job: Literal[*LIVE_JOBS],
@@ -148,8 +220,7 @@ def deduplicate(
 ) -> DataFrame:
     """Deduplicate the stage under a watermark, and report the late rows of each batch."""
     staged = stream_stage(spark, stage)
-    query = late_data.start_deduplication(staged, folder, every=every, delay=delay)
-    late_data.report_late_rows(spark, query, folder)
+    late_data.start_deduplication(staged, folder, every=every, delay=delay).awaitTermination()
     return late_data.read_late_rows(spark, folder)
 
 
@@ -213,15 +284,27 @@ def archive_topic(spark: SparkSession, topic: str, folder: str) -> None:
     compaction.archive_topic(read_topic(spark, topic), folder)
 
 
-def compact_stage(spark: SparkSession, stage: str, *, target_mb: int = 256) -> DataFrame:
-    """Rewrite the stage's small files as large ones, and describe the result."""
-    compaction.compact_stage(spark, stage, target_bytes=target_mb * 2**20)
-    return compaction.describe_stage(spark, stage)
+def compact_stage(
+    spark: SparkSession, stage: str, compacted: str, *, target_mb: int = 256
+) -> DataFrame:
+    """Add the stage's new small files to a folder of large ones, and describe that."""
+    compaction.compact_stage(spark, stage, compacted, target_mb * 2**20)
+    return compaction.describe_stage(spark, compacted)
+
+
+def compact_warehouse(
+    spark: SparkSession, warehouse: str, first: date, last: date, *, target_mb: int = 128
+) -> DataFrame:
+    """Merge the small files of a range of the warehouse's event dates, and count the files."""
+    table = DailyTable.open(spark, warehouse)
+    days = table.days_between(day_number(first), day_number(last))
+    return maintenance.compact_warehouse(table, days, target_mb * 2**20)
 
 
-def compact_warehouse(spark: SparkSession, warehouse: str, first: date, last: date) -> None:
-    """Merge the small files of a range of the warehouse's event dates."""
-    maintenance.compact_warehouse(DailyTable.open(spark, warehouse), first, last)
+def resync(spark: SparkSession, warehouse: str, documents: str, exported_at: datetime) -> DataFrame:
+    """Load corrections from an export of the source, and list the orders that still differ."""
+    table = DailyTable.open(spark, warehouse)
+    return resync_from_export(table, read_documents(spark, documents), exported_at)
 
 
 def tier(
@@ -274,10 +357,12 @@ def score_risk(spark: SparkSession, topic: str, model: str, since: datetime) ->
 COMMANDS = {
     "replicate": replicate,
     "publish": publish,
-    "stage": replication.start_stager,
-    "load": replication.start_loader,
+    "stage": stage_topic,
+    "stage-and-quarantine": start_stager_with_quarantine,
+    "load": load,
     "report": reporting.run_reports,
     "sql": sql,
+    "find-order": find_order,
     "live": live,
     "show-live": show_live,
     "measure-latency": measure_latency,
@@ -290,6 +375,7 @@ COMMANDS = {
     "repair": repair,
     "resume": resume,
     "widen": widen,
+    "resync": resync,
     "bootstrap-replica": bootstrap_replica,
     "merge-replica": merge_replica,
     "summarize": summarize,

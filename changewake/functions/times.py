@@ -48,6 +48,17 @@ def _iso_instant(text: Column) -> Column:
     return F.timestamp_micros(in_utc - F.zeroifnull(offset.cast("long")) * micros(MINUTE))
 
 
+def iso_text(time: Column | str) -> Column:
+    """An instant as ISO 8601 text in UTC, which ``event_time`` reads back exactly.
+
+    Of Spark's formatters, only that of JSON takes a zone other than the session's.
+    """
+    as_json = F.to_json(
+        F.array(time), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    )
+    return F.get(F.split(as_json, '"'), 1)
+
+
 def event_seq(text: Column) -> Column:
     """The ordinal that orders the changes within one second; 0 where ``text`` has none."""
     ordinal = F.substring_index(F.substring_index(text, ")", 1), " ", -1).cast("long")

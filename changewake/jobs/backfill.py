@@ -1,6 +1,7 @@
 """Filling in what streaming has not delivered: backlogs, repairs, new columns and a replica."""
 
 import hashlib
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,23 @@ from pyspark.sql import functions as F
 from changewake import schemas, storage
 from changewake.functions.amounts import parse_amount
 from changewake.functions.ids import is_delete
-from changewake.functions.times import instant, shifted, utc_date
+from changewake.functions.times import instant, shifted
 from changewake.operators import ingest
 from changewake.operators.changes import feed_changes
 from changewake.scaling.joins import lookup_join
 from changewake.scaling.keys import greatest_per_key
 from changewake.schemas import ARRIVAL_ORDER, CHANGE_ORDER
 from changewake.sinks.folders import atomic_folder, publish
+from changewake.sinks.state import StateLog
 from changewake.sinks.table import DailyTable
 from changewake.sinks.warehouse import load_changes, open_warehouse
 from changewake.sources.dataset import read_commits
+from changewake.sources.stage import read_stage
 
 PAYLOAD_EXTENSION = schemas.struct(**dict.fromkeys(ingest.PAYLOAD_COLUMNS, schemas.STRING))
 
+_REPLICA_ORDER = (*CHANGE_ORDER, "read_at")
+
 
 def resume_from_offsets(records: DataFrame, commit_log: str, group: str, stage: str) -> None:
     """Stage what ``group`` has not read yet, then append its new positions to ``commit_log``.
@@ -82,7 +87,8 @@ def _require_batch_stage(spark: SparkSession, stage: str) -> None:
 def repair_and_replay(records: DataFrame, stage: str, quarantine: str) -> DataFrame:
     """Stage the changes that only a repaired record can deliver, and return them as staged.
 
-    Records that are still invalid after the repair go to ``quarantine``.
+    Records that are still invalid after the repair go to ``quarantine``. Changes that the stage
+    already has are not staged again.
     """
     _require_batch_stage(records.sparkSession, stage)
     # The topic is parsed once. Of a valid record only the id is kept, of a rejected one everything.
@@ -99,7 +105,9 @@ def repair_and_replay(records: DataFrame, stage: str, quarantine: str) -> DataFr
     candidates = greatest_per_key(
         ingest.stamp_and_project(events, keep=ARRIVAL_ORDER), ["change_id"], ARRIVAL_ORDER
     )
-    delivered = verdicts.where(is_valid).select("change_id").distinct()
+    storage.make_folder(records.sparkSession, stage)
+    staged = read_stage(records.sparkSession, stage).select("change_id")
+    delivered = verdicts.where(is_valid).select("change_id").union(staged).distinct()
     return publish(candidates.join(delivered, "change_id", "left_anti"), stage)
 
 
@@ -132,16 +140,17 @@ def bootstrap_replica(documents: DataFrame, path: str, exported_at: datetime) ->
         instant(exported_at).alias("evt_time"),
         F.lit(None).cast("long").alias("evt_seq"),
         F.lit(False).alias("is_deleted"),
-        utc_date("last_updated").alias("evt_date"),
+        F.lit(None).cast("timestamp").alias("read_at"),
     )
-    replica = DailyTable.ensure(documents.sparkSession, path, rows.schema, ["doc_id"], "evt_date")
-    replica.upsert(rows, newest_by=CHANGE_ORDER)
+    replica = StateLog.ensure(documents.sparkSession, path, rows.schema, ["doc_id"], _REPLICA_ORDER)
+    replica.put(rows, f"export-{uuid.uuid4().hex}")
 
 
 def merge_into_replica(feed: DataFrame, path: str, exported_at: datetime) -> None:
     """Apply the changes made since the export. Parts of the feed may come twice or out of order.
 
-    A delete leaves a tombstone without values, which ``read_replica`` hides.
+    Only the changed documents are written. A delete leaves a tombstone without values, which
+    ``read_replica`` hides.
     """
     document = F.when(~is_delete(), F.col("full_document"))
     changes = feed_changes(
@@ -151,16 +160,16 @@ def merge_into_replica(feed: DataFrame, path: str, exported_at: datetime) -> Non
         parse_amount(document["amount"]).alias("amount"),
         "evt_time",
         "evt_seq",
-        "evt_date",
+        F.col("captured_at").alias("read_at"),
         is_delete().alias("is_deleted"),
         (is_delete() | document.isNotNull()).alias("usable"),
     )
     applied = changes.where(F.col("usable") & (F.col("evt_time") >= instant(exported_at)))
     deciding = greatest_per_key(applied.drop("usable"), ["doc_id"], CHANGE_ORDER)
-    DailyTable.open(feed.sparkSession, path).upsert(deciding, newest_by=CHANGE_ORDER)
+    StateLog.open(feed.sparkSession, path).put(deciding, f"changes-{uuid.uuid4().hex}")
 
 
 def read_replica(spark: SparkSession, path: str) -> DataFrame:
     """The collection's documents. ``change_id`` is null for those unchanged since the export."""
-    live = DailyTable.open(spark, path).read().where(~F.col("is_deleted"))
+    live = StateLog.open(spark, path).read().where(~F.col("is_deleted"))
     return live.select("doc_id", "order_id", "user_id", "status", "amount", "currency", "change_id")

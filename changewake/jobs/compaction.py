@@ -9,8 +9,9 @@ from changewake.functions.times import utc_date
 from changewake.operators.topic_health import compacted_records
 from changewake.session import temporary_settings
 from changewake.sinks.checksums import daily_checksums
-from changewake.sinks.folders import publish_version, read_batches, versions
-from changewake.sources.stage import COMPACTIONS, REPLACED_FILES, file_name, loose_files, read_stage
+from changewake.sinks.folders import atomic_folder, publish_version, read_batches
+from changewake.sources.stage import read_stage, stream_stage
+from changewake.streaming.runner import start_batches
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -30,34 +31,36 @@ def archive_topic(records: DataFrame, folder: str) -> DataFrame:
 
 
 def compact_stage(
-    spark: SparkSession, stage: str, target_bytes: int = TARGET_FILE_BYTES
-) -> list[str]:
-    """Rewrite the stage's new small files as a few large ones per day; return the replaced files.
+    spark: SparkSession, stage: str, compacted: str, target_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Add the stage's new small files to ``compacted``, as a few large ones per processing day.
 
-    The new files take effect for ``read_stage`` in one rename, after their row counts and
-    checksums have been verified, so the stage is complete whenever the job stops. The replaced
-    files stay, because a loader may still need them; they can be expired once it is past them.
+    ``compacted`` is a plain Parquet folder that takes the stage's place for every reader of its
+    history. Files enter it only after their row counts and checksums have been verified, and a
+    stopped run is finished by the next. The stage itself stays complete, as a loader may need it.
     """
-    small_files = loose_files(spark, stage, versions(spark, f"{stage}/{COMPACTIONS}"))
-    if not small_files:
-        return []
-    # The schema comes from the files, so that any further columns of the stage are kept too.
-    rows = spark.read.parquet(*small_files, mergeSchema=True)
-    day = utc_date("processed_at")
-    by_day = rows.withColumn("processed_date", day)
-    writer = by_day.hint("rebalance", "processed_date").write.partitionBy("processed_date")
+    if not storage.has_data(spark, stage):
+        storage.make_folder(spark, compacted)
+        return
+    day, verified = utc_date("processed_at"), f"{compacted}/_verified"
     sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}
 
-    def write(path: str) -> None:
-        with temporary_settings(spark, sizing):
-            writer.parquet(path)
-        written = read_batches(spark, path, rows.schema)
-        if daily_checksums(written, day) != daily_checksums(rows, day):
-            raise CompactionMismatchError(f"compacting {stage} would have changed its rows")
-        storage.write_record(spark, f"{path}/{REPLACED_FILES}", list(map(file_name, small_files)))
+    def merge_files(rows: DataFrame, batch: str) -> None:
+        if not storage.exists(spark, f"{verified}/{batch}"):
+            by_day = rows.withColumn("processed_date", day).hint("rebalance", "processed_date")
+            with atomic_folder(spark, verified, batch) as draft:
+                with temporary_settings(rows.sparkSession, sizing):
+                    by_day.write.partitionBy("processed_date").parquet(draft)
+                written = read_batches(spark, draft, rows.schema)
+                if daily_checksums(written, day) != daily_checksums(rows, day):
+                    raise CompactionMismatchError(f"compacting {stage} would have changed its rows")
+        days = [name for name in storage.list_names(spark, f"{verified}/{batch}") if "=" in name]
+        storage.move_partitions(spark, f"{verified}/{batch}", compacted, days)
 
-    publish_version(spark, f"{stage}/{COMPACTIONS}", write)
-    return small_files
+    # The schema comes from the files, so that any further columns of the stage are kept too.
+    schema = spark.read.parquet(stage, mergeSchema=True, recursiveFileLookup=True).schema
+    new_files = stream_stage(spark, stage, schema)
+    start_batches(new_files, merge_files, f"{compacted}/_checkpoint").awaitTermination()
 
 
 def describe_stage(spark: SparkSession, stage: str) -> DataFrame:

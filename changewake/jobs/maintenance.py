@@ -1,6 +1,6 @@
 """Upkeep of the stored warehouse: its summary, its files, its tiers and its old history."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from functools import reduce
 
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from changewake import storage
 from changewake.functions.ids import is_delete
 from changewake.functions.times import day_number, instant, utc_date
+from changewake.jobs.erasure import require_no_working_copies
 from changewake.operators.changes import with_event_time
 from changewake.operators.reports import daily_summary
-from changewake.scaling.joins import lookup_join
+from changewake.scaling.joins import join_groups, lookup_join
 from changewake.scaling.keys import greatest_per_key
 from changewake.schemas import CHANGE_ORDER
 from changewake.sinks.checksums import daily_checksums, differing_days
 from changewake.sinks.derived import refresh_derived
 from changewake.sinks.folders import publish
-from changewake.sinks.table import DailyTable
+from changewake.sinks.table import NO_DAY, DailyTable
 
 # Rows age towards the front, so in this order a row reaches its new tier before it leaves the old.
 TIERS = ("cold", "warm", "hot")
@@ -29,11 +30,32 @@ def refresh_summary(warehouse: DailyTable, path: str) -> set[str]:
     return refresh_derived(warehouse, path, ["evt_date", "op"], daily_summary)
 
 
-def compact_warehouse(warehouse: DailyTable, first: date, last: date) -> None:
-    """Rewrite some days, both ends included, to merge the small files that loads have appended."""
+def compact_warehouse(
+    warehouse: DailyTable, days: Collection[str] | None = None, target_bytes: int = 128 * 2**20
+) -> DataFrame:
+    """Merge the small files that loads have appended to some days, by default to all.
+
+    A day with no more files than its size calls for is left alone. Returns ``evt_date,
+    files_before, files_after``.
+    """
     warehouse.recover()
-    days = warehouse.days_between(day_number(first), day_number(last))
-    warehouse.replace_days(days, warehouse.read(days))
+    before = storage.materialize(_files_per_day(warehouse, days))
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    name = F.coalesce(F.col("evt_date").cast("string"), F.lit(NO_DAY))
+    if parts := dict(before.where(F.col("files") > needed).select(name, needed).collect()):
+        parts_of_day = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[name]
+        warehouse.rearrange(set(parts), F.pmod(F.xxhash64("change_id"), parts_of_day))
+    after = _files_per_day(warehouse, days).select("evt_date", F.col("files").alias("files_after"))
+    counts = before.select("evt_date", F.col("files").alias("files_before"))
+    return storage.materialize(join_groups(counts, after, ["evt_date"], "inner"))
+
+
+def _files_per_day(warehouse: DailyTable, days: Collection[str] | None) -> DataFrame:
+    stored = warehouse.days() if days is None else warehouse.days().intersection(days)
+    rows = warehouse.read(stored) if stored else warehouse.read().where(F.lit(False))
+    files = rows.select("evt_date", "_metadata.file_name", "_metadata.file_size").distinct()
+    sizes = F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    return files.groupBy("evt_date").agg(*sizes)
 
 
 def split_into_tiers(
@@ -88,7 +110,8 @@ def purge_deleted_history(warehouse: DailyTable, cutoff: datetime, audit_folder:
     """Erase the history of the orders that were deleted before ``cutoff``; return the audit list.
 
     The final delete is kept as a tombstone, so that a late change cannot revive the order. The list
-    is written before anything is erased, and only the days that lose rows are rewritten.
+    is written before anything is erased, and only the days that lose rows are rewritten. The job
+    fails at the end if a crashed writer has left rows behind in the table's folder.
     """
     warehouse.recover()
     stored = warehouse.read()
@@ -106,4 +129,5 @@ def purge_deleted_history(warehouse: DailyTable, cutoff: datetime, audit_folder:
     audit = publish(due, audit_folder)
     histories = lookup_join(stored, audit, ["order_id"], "inner")
     warehouse.delete(histories.where("change_id != tombstone_id"))
+    require_no_working_copies(warehouse)
     return audit

@@ -11,6 +11,8 @@ from changewake.functions.ids import document_id, op_code, pseudonym
 from changewake.functions.times import cluster_time_text
 from changewake.session import literal_frame
 
+Defaults = Mapping[str, str | None]
+
 # The document fields that are published, and what stands in for one that is absent.
 PAYLOAD_DEFAULTS = {"order_id": "", "user_id": "", "status": "", "amount": "0", "currency": "USD"}
 
@@ -33,7 +35,7 @@ def identify_changes(feed: DataFrame) -> DataFrame:
     )
 
 
-def project_payload(feed: DataFrame, defaults: Mapping[str, str] = PAYLOAD_DEFAULTS) -> DataFrame:
+def project_payload(feed: DataFrame, defaults: Defaults = PAYLOAD_DEFAULTS) -> DataFrame:
     """Add ``payload``: the document's entries for ``defaults``' fields. Null entries stay null."""
     document = F.col("full_document")
     values = [
@@ -43,7 +45,7 @@ def project_payload(feed: DataFrame, defaults: Mapping[str, str] = PAYLOAD_DEFAU
     return feed.withColumn("payload", F.map_from_arrays(F.lit(list(defaults)), F.array(*values)))
 
 
-def build_envelopes(feed: DataFrame, defaults: Mapping[str, str] = PAYLOAD_DEFAULTS) -> DataFrame:
+def build_envelopes(feed: DataFrame, defaults: Defaults = PAYLOAD_DEFAULTS) -> DataFrame:
     """One envelope per feed row, with the time of its capture."""
     return project_payload(identify_changes(feed), defaults).select(
         *schemas.ENVELOPE.names, "captured_at"

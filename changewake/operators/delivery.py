@@ -86,12 +86,17 @@ def source_reconciliation(
     exported_at: datetime,
 ) -> DataFrame:
     """The orders on which an export of the source and the replicated changes disagree."""
-    changes = (
-        timed(_changes_of_all_hops(records, staged, warehouse))
+    return drifted_orders(documents, changes_of_all_hops(records, staged, warehouse), exported_at)
+
+
+def drifted_orders(documents: DataFrame, changes: DataFrame, exported_at: datetime) -> DataFrame:
+    """The orders whose exported state is not the one that ``changes`` had given them by then."""
+    earlier = (
+        timed(changes)
         .where(F.col("evt_time") < instant(exported_at))
         .select("order_id", *CHANGE_ORDER, "op", F.col("amount").alias("replica_amount"))
     )
-    replica = greatest_per_key(changes, ["order_id"], CHANGE_ORDER)
+    replica = greatest_per_key(earlier, ["order_id"], CHANGE_ORDER)
     source = documents.select(
         F.col("doc_id").alias("order_id"), F.col("amount").alias("source_amount"), "doc_id"
     )
@@ -109,7 +114,7 @@ def source_reconciliation(
     )
 
 
-def _changes_of_all_hops(records: DataFrame, staged: DataFrame, warehouse: DataFrame) -> DataFrame:
+def changes_of_all_hops(records: DataFrame, staged: DataFrame, warehouse: DataFrame) -> DataFrame:
     """One row per change, from the hop nearest to the source that has it."""
     values = ["change_id", "evt_ts", "op", "order_id", "amount", "is_high_value"]
     copies = [

@@ -13,7 +13,8 @@ from changewake.sources.replay import as_backlog, replay_by_clock
 from changewake.sources.stage import read_stage
 from changewake.sources.topic import read_topic, stream_topic
 from changewake.storage import run_folder
-from changewake.streaming.catch_up import catch_up
+from changewake.streaming.catch_up import DEFAULT_RECORD_LIMIT, catch_up
+from changewake.streaming.quarantine import read_quarantine, start_stager_with_quarantine
 from changewake.streaming.replication import start_stager
 from changewake.streaming.runner import start_append
 
@@ -97,14 +98,13 @@ def parquet_stream_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_limited_catch_up(
-    spark: SparkSession, folder: str, *, record_limit: int | None = None
+    spark: SparkSession, folder: str, *, record_limit: int = DEFAULT_RECORD_LIMIT
 ) -> DataFrame:
     """The log of staging the whole topic as a backlog: each batch's size, speed and remaining lag.
 
-    No batch takes more than ``record_limit`` records, by default a fifth of the backlog.
+    No batch takes more than ``record_limit`` records.
     """
     records, run = Dataset(spark, folder).records, run_folder(spark, "catch-up")
-    record_limit = record_limit or records.count() // 5 + 1
     with as_backlog(records, record_limit) as (topic, files):
         log = catch_up(spark, topic, f"{run}/stage", f"{run}/checkpoint", f"{run}/log", files)
     return log.withColumn("record_limit", F.lit(record_limit).cast("long"))
@@ -127,6 +127,21 @@ def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record as one live job left it: staged, or quarantined with its bytes and the reason."""
+    run = run_folder(spark, "quarantine")
+    places = stage, quarantine, _ = [f"{run}/{name}" for name in ("stage", "rejected", "checkpoint")]
+    for topic in replay_by_clock(Dataset(spark, folder).records, "published_at"):
+        start_stager_with_quarantine(spark, topic, *places).awaitTermination()
+    staged = read_stage(spark, stage, schemas.STAGED_WITH_ARRIVAL).select(
+        *_POSITION, F.lit("stage").alias("destination"), "change_id", *_VALUES
+    )
+    rejected = read_quarantine(spark, quarantine).selectExpr(
+        *_POSITION, "'quarantine' AS destination", "reason", "hex(msg_value) AS raw_hex"
+    )
+    return staged.unionByName(rejected, allowMissingColumns=True)
+
+
 def quarantine_repair_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The changes recovered from rejected records, which would otherwise be lost."""
     records, run = Dataset(spark, folder).records, run_folder(spark, "repair")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from changewake import schemas
 from changewake.functions.times import DAY, instant, period_number, utc_date
 from changewake.operators.changes import staged_changes
-from changewake.scaling.skew import hot_key_hashes
+from changewake.operators.ingest import PAYLOAD_COLUMNS
+from changewake.plans.capture import EXAMPLE_SECRET
 from changewake.sinks.warehouse import import_warehouse, load_changes
 from changewake.sources.dataset import Dataset
 from changewake.sources.replay import replay, replay_by_clock
@@ -16,8 +17,14 @@ from changewake.sources.stage import read_stage, stream_stage
 from changewake.sources.warehouse import read_warehouse
 from changewake.storage import run_folder
 from changewake.streaming import late_data
-from changewake.streaming.replication import Replication, start_loader, start_stager
-from changewake.streaming.runner import start_append, state_sized_for
+from changewake.streaming.replication import (
+    FILES_PER_BATCH,
+    PAYLOAD_FIELDS,
+    Replication,
+    start_loader,
+    start_stager,
+)
+from changewake.streaming.runner import start_append
 
 _CHANGE = ("change_id", "op", "order_id", "amount", "is_high_value", "evt_ts")
 
@@ -40,16 +47,26 @@ def watermark_late_data(
     spark: SparkSession, folder: str, *, delay: str = "10 minutes"
 ) -> DataFrame:
     """The changes that survive deduplication under a watermark, with one batch per day."""
-    staged, run = Dataset(spark, folder).staged, run_folder(spark, "deduplication")
-    options = {"delay": delay, "salted": bool(hot_key_hashes(staged, ["change_id"]))}
-    with state_sized_for(staged):
-        for stage in replay(staged, period_number("processed_at", DAY)):
-            query = late_data.start_deduplication(stream_stage(spark, stage), run, **options)
-            late_data.report_late_rows(spark, query, run)
-    kept = late_data.read_deduplicated(spark, run)
+    kept = late_data.read_deduplicated(spark, _deduplicate_by_day(Dataset(spark, folder), delay))
     return kept.select("change_id", "evt_time", utc_date("processed_at").alias("batch_day"))
 
 
+def late_rows_per_batch(
+    spark: SparkSession, folder: str, *, delay: str = "10 minutes"
+) -> DataFrame:
+    """Each daily batch's watermark, and how many rows were untimed, late, kept and repeated."""
+    run = _deduplicate_by_day(Dataset(spark, folder), delay)
+    return late_data.read_late_rows(spark, run).drop("batch_id")
+
+
+def _deduplicate_by_day(data: Dataset, delay: str) -> str:
+    run = run_folder(data.spark, "deduplication")
+    for stage in replay(data.staged, period_number("processed_at", DAY)):
+        staged = stream_stage(data.spark, stage)
+        late_data.start_deduplication(staged, run, delay=delay).awaitTermination()
+    return run
+
+
 def derive_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """The real event time, ordinal and date of every change, from a copy laid out by that date."""
     warehouse = import_warehouse(Dataset(spark, folder).warehouse, run_folder(spark, "warehouse"))
@@ -75,11 +92,27 @@ def warehouse_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def end_to_end_replication(spark: SparkSession, folder: str) -> DataFrame:
     """A new warehouse after the feed has been published, staged and loaded into it."""
-    run = run_folder(spark, "replication")
+    return _replicate(Dataset(spark, folder)).select(*_CHANGE, "evt_time", "evt_seq")
+
+
+def replicate_with_payload(
+    spark: SparkSession,
+    folder: str,
+    *,
+    secret: str = EXAMPLE_SECRET,
+    max_files: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """A replicated warehouse that keeps business id, user, status and currency, with ids masked."""
+    options = {"fields": PAYLOAD_FIELDS, "secret": secret, "max_files": max_files}
+    return _replicate(Dataset(spark, folder), **options).select(*_CHANGE, *PAYLOAD_COLUMNS)
+
+
+def _replicate(data: Dataset, **options) -> DataFrame:
+    run = run_folder(data.spark, "replication")
     places = {name: f"{run}/{name}" for name in ("topic", "stage", "warehouse", "checkpoints")}
-    for feed in replay_by_clock(Dataset(spark, folder).feed, "captured_at"):
-        Replication(spark, feed, **places).drain()
-    return read_warehouse(spark, places["warehouse"]).select(*_CHANGE, "evt_time", "evt_seq")
+    for feed in replay_by_clock(data.feed, "captured_at"):
+        Replication(data.spark, feed, **places, **options).drain()
+    return read_warehouse(data.spark, places["warehouse"])
 
 
 def checkpoint_recovery(

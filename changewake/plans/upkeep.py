@@ -1,5 +1,6 @@
 """Backfills, exports and maintenance, each carried out on a copy of the dataset's tables."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,19 @@ from pyspark.sql import functions as F
 
 from changewake import schemas
 from changewake.functions.ids import utf8_text
-from changewake.jobs import backfill, compaction, exports, maintenance
+from changewake.jobs import backfill, compaction, erasure, exports, maintenance, resync
+from changewake.operators import lineage
 from changewake.operators.changes import staged_changes
+from changewake.operators.delivery import changes_of_all_hops
+from changewake.operators.ingest import stamp_and_project
+from changewake.sinks.folders import publish
 from changewake.sinks.table import DailyTable
-from changewake.sinks.warehouse import import_warehouse, load_changes
+from changewake.sinks.warehouse import import_warehouse, load_changes, open_warehouse
 from changewake.sources.dataset import Dataset
 from changewake.storage import run_folder
 
 EXAMPLE_EXPORT_TIME = datetime(2024, 3, 6, tzinfo=UTC)
+EXAMPLE_USER = "b84e27d3-0c6f-4a95-8e72-19d5f3a6c0b7"
 
 
 def snapshot_bootstrap_merge(
@@ -100,3 +106,38 @@ def purge_deleted_history(
     warehouse = import_warehouse(Dataset(spark, folder).warehouse, f"{run}/warehouse")
     maintenance.purge_deleted_history(warehouse, cutoff, f"{run}/audit")
     return warehouse.read().select(*schemas.LOADED.names)
+
+
+def user_erasure(
+    spark: SparkSession, folder: str, *, users: Collection[str] = (EXAMPLE_USER,)
+) -> DataFrame:
+    """How many rows each store loses and keeps when some users' orders are erased from all."""
+    data, run = Dataset(spark, folder), run_folder(spark, "erasure")
+    tables = {
+        "order_documents": data.documents,
+        "change_feed": data.feed,
+        "topic_records": data.records,
+        "staged_events": data.staged,
+        "orders_analytics": data.warehouse,
+    }
+    stores = {name: erasure.store_by_day(name, tables[name], f"{run}/{name}") for name in tables}
+    return erasure.erase_users(stores, users, f"{run}/erasure")
+
+
+def resync_from_export(
+    spark: SparkSession, folder: str, *, exported_at: datetime = EXAMPLE_EXPORT_TIME
+) -> DataFrame:
+    """The corrections that heal a warehouse of all replicated changes, and the orders' state now."""
+    data, run = Dataset(spark, folder), run_folder(spark, "resync")
+    warehouse = open_warehouse(spark, f"{run}/warehouse")
+    changes = changes_of_all_hops(data.records, data.staged, data.warehouse)
+    load_changes(warehouse, stamp_and_project(changes))
+    publish(resync.resync_from_export(warehouse, data.documents, exported_at), f"{run}/differing")
+    return resync.corrections_in_effect(warehouse.read(), exported_at)
+
+
+def change_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored table that traces each change through the hops and says whether it was altered."""
+    data = Dataset(spark, folder)
+    traced = lineage.change_lineage(data.feed, data.records, data.staged, data.warehouse)
+    return publish(traced.sortWithinPartitions("change_id"), run_folder(spark, "lineage"))

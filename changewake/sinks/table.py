@@ -9,14 +9,13 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewake import storage
 from changewake.functions.times import day_number
 from changewake.scaling.joins import covering_ranges
-from changewake.scaling.keys import greatest_per_key
 from changewake.session import literal_frame
 
 log = logging.getLogger(__name__)
@@ -112,60 +111,66 @@ class DailyTable:
             self.append(resolve(self.read([]), changes))
             return
         with storage.cached(changes):
-            stale = self._days_of(self.matching(changes))
+            stale = self.days_of(self.matching(changes))
             matched = self.read(stale).join(changes.select(*self.key), self.key, "left_semi")
             self._rewrite(stale, changes, resolve(matched, changes))
 
     def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Insert or replace by key. With ``newest_by``, a stored row that sorts later stays."""
+        """Insert or replace by key. Columns that ``changes`` lacks keep their stored values.
 
-        def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            if not newest_by:
-                return incoming
-            both = stored.unionByName(incoming, allowMissingColumns=True)
-            return greatest_per_key(both, self.key, newest_by)
-
-        self.merge(changes, winners)
-
-    def replace_rows(self, outgoing: DataFrame, incoming: DataFrame) -> None:
-        """Remove ``outgoing``, rows read from this table, and add ``incoming`` in one step."""
+        With ``newest_by``, a stored row is replaced, and its day rewritten, only by a later one.
+        """
         self.recover()
-        with storage.cached(outgoing):
-            self._rewrite(self._days_of(outgoing), outgoing, incoming)
+        lacking = [name for name in self.schema.names if name not in changes.columns]
+        if not self.days() or not (newest_by or lacking):
+            self.merge(changes, lambda _stored, incoming: incoming)
+            return
+        rank = F.struct(*newest_by) if newest_by else F.lit(None).cast("int")
+        with storage.cached(changes):
+            stored = self.matching(changes).select(
+                *self.key, *lacking, F.struct(rank.alias("rank"), self.day).alias("_stored")
+            )
+            is_later = F.coalesce(rank > F.col("_stored.rank"), F.lit(True))
+            with storage.cached(changes.join(stored, self.key, "left").where(is_later)) as winners:
+                stale = self.days_of(winners.where("_stored IS NOT NULL").select("_stored.*"))
+                self._rewrite(stale, winners, winners.drop("_stored"))
 
     def delete(self, outgoing: DataFrame) -> None:
         """Remove rows that were read from this table."""
-        self.replace_rows(outgoing.select(*self.key, self.day), self.read([]))
+        self.recover()
+        with storage.cached(outgoing.select(*self.key, self.day)) as keys:
+            self._rewrite(self.days_of(keys), keys, self.read([]))
 
     def replace_days(self, days: Collection[str], rows: DataFrame) -> None:
         """Drop the stored rows of ``days`` and add ``rows``, which may be read from this table."""
         self.recover()
-        stored_days = self.days()
-        if stored_days.isdisjoint(days):
+        if replaced := self.days().intersection(days):
+            self._replace(replaced, self._clustered(rows))
+        else:
             self.append(rows)
-            return
-        redo = storage.Draft(self.spark, f"{self.path}/_redo")
-        try:
-            self._writer(self._clustered(rows)).parquet(redo.path)
-        except Exception:
-            redo.discard()
-            raise
-        replaced = stored_days.intersection(days) | (self._days_in(redo.path) - stored_days)
-        storage.write_record(self.spark, f"{redo.path}/_pending.json", sorted(replaced))
-        self._apply(redo.path, replaced, is_retry=False)
-        redo.discard()
-        log.info("rewrote %d days of %s", len(replaced), self.path)
+
+    def rearrange(self, days: set[str], part: Column) -> None:
+        """Rewrite some days with one file per value of ``part``, if they keep all their rows."""
+        rows = self.read(days)
+        self._replace(days, rows.repartition(self.day, part), rows.count())
 
     def recover(self) -> None:
-        """Catch up with earlier writers: learn their columns and finish an interrupted rewrite."""
+        """Catch up with earlier writers: learn their columns and finish an interrupted rewrite.
+
+        The saved files themselves become the table's, so that no second copy of a row is left.
+        """
         self.schema = self.open(self.spark, self.path).schema
         for name in storage.list_names(self.spark, f"{self.path}/_redo"):
-            folder = f"{self.path}/_redo/{name}"
-            if replaced := storage.read_record(self.spark, f"{folder}/_pending.json"):
-                log.warning("finishing the interrupted rewrite in %s", folder)
-                self._apply(folder, set(replaced), is_retry=True)
-
-    def _days_of(self, rows: DataFrame) -> set[str]:
+            redo = f"{self.path}/_redo/{name}"
+            if replaced := storage.read_record(self.spark, f"{redo}/_pending.json"):
+                log.warning("finishing the interrupted rewrite in %s", redo)
+                if not storage.exists(self.spark, f"{redo}/_emptied.json"):
+                    self._empty(replaced)
+                    storage.write_record(self.spark, f"{redo}/_emptied.json", True)
+                self._take_over(redo, self._days_in(redo))
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that ``rows`` belong in."""
         day = F.coalesce(F.col(self.day).cast("string"), F.lit(NO_DAY))
         return {row[0] for row in rows.select(day).distinct().collect()}
 
@@ -173,20 +178,38 @@ class DailyTable:
         staying = self.read(days).join(outgoing.select(*self.key), self.key, "left_anti")
         self.replace_days(days, staying.unionByName(incoming, allowMissingColumns=True))
 
-    def _apply(self, redo: str, replaced: set[str], is_retry: bool) -> None:
+    def _replace(self, days: set[str], rows: DataFrame, expected: int | None = None) -> None:
+        redo = storage.Draft(self.spark, f"{self.path}/_redo")
+        try:
+            self._writer(rows).parquet(redo.path)
+            if expected is not None:
+                saved = self._read_days(redo.path, self._days_in(redo.path)).count()
+                if saved != expected:
+                    raise RuntimeError(f"{self.path} would get {saved} rows for {expected}")
+        except Exception:
+            redo.discard()
+            raise
+        storage.write_record(self.spark, f"{redo.path}/_pending.json", sorted(days))
+        self._apply(redo.path, days)
+        redo.discard()
+        log.info("rewrote %d days of %s", len(days), self.path)
+
+    def _apply(self, redo: str, replaced: set[str]) -> None:
         saved = self._days_in(redo)
         if saved & replaced:
             writer = self._writer(self._read_days(redo, saved & replaced)).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite skips the days that get no rows, so those are emptied one by one.
-        for day in replaced - saved:
-            nothing = self._read_days(redo, []).drop(self.day)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.day}={day}")
-        if extended := saved - replaced:
-            rows = self._read_days(redo, extended)
-            if is_retry:
-                rows = rows.join(self.read(extended), self.key, "left_anti")
-            self._writer(rows).mode("append").parquet(self.path)
+        # A dynamic overwrite skips the days that get no rows.
+        self._empty(replaced - saved)
+        self._take_over(redo, saved - replaced)
+
+    def _empty(self, days: Collection[str]) -> None:
+        for day in days:
+            writer = self._writer(self.read([])).option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/{self.day}={day}", mode="overwrite")
+
+    def _take_over(self, redo: str, days: set[str]) -> None:
+        storage.move_partitions(self.spark, redo, self.path, (f"{self.day}={day}" for day in days))
         storage.write_record(self.spark, f"{redo}/_pending.json", [])
 
     def _days_in(self, folder: str) -> set[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewake import schemas, storage
 from changewake.scaling.sequences import Sequences, sum_before
 from changewake.sinks.folders import append_once
-from changewake.sources.topic import KafkaTopic
+from changewake.sources.topic import CAPTURE_HEADER, KafkaTopic
 
 DEFAULT_PARTITIONS = 10
 
@@ -31,7 +31,7 @@ def publish_records(
     """
     if kafka := KafkaTopic.parse(topic):
         writer = in_send_order(records).write.format("kafka").options(**KAFKA_PRODUCER_OPTIONS)
-        writer.option("kafka.bootstrap.servers", kafka.servers).option("topic", kafka.name).save()
+        writer.options(**kafka.client_options(), topic=kafka.name).save()
     elif not storage.exists(records.sparkSession, f"{topic}/{batch}"):
         # The serial number tells identical copies apart, so that even they can be split up.
         with storage.cached(records.withColumn("serial", F.monotonically_increasing_id())) as rows:
@@ -39,16 +39,19 @@ def publish_records(
 
 
 def in_send_order(records: DataFrame) -> DataFrame:
-    """Kafka's ``key`` and ``value`` columns, with all of a key's records in one task.
+    """Kafka's ``key``, ``value`` and ``headers``, with all of a key's records in one task.
 
     A broker orders records only per producer, so a key cannot be split; the rate limit on the
     source bounds what one task gets.
     """
     sender = F.coalesce("msg_key", F.col("change_id").cast("binary"))
+    captured = F.unix_micros("published_at").cast("string").cast("binary")
+    header = F.struct(F.lit(CAPTURE_HEADER).alias("key"), captured.alias("value"))
     return (
         records.repartition(sender)
         .sortWithinPartitions(*_SEND_ORDER)
-        .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        .select("msg_key", "msg_value", F.array(header))
+        .toDF("key", "value", "headers")
     )
 
 

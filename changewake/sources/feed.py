@@ -1,15 +1,16 @@
-"""The database's change events, landed as Parquet or as lines of relaxed Extended JSON."""
+"""The database's change events, landed as Parquet or as lines of Extended JSON."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changewake.functions.times import event_time
+from changewake.functions.evaluation import once
+from changewake.functions.extended_json import date_value, plain_value
 from changewake.schemas import CHANGE_FEED, LONG, STRING, TEXT_MAP, struct
 from changewake.sources.files import stream_folder
 
-_DATE = struct(**{"$date": STRING})
-
 # A MongoDB change event, plus the time at which the listener read it.
 CHANGE_EVENT = struct(
     _id=struct(_data=STRING),
@@ -18,39 +19,76 @@ CHANGE_EVENT = struct(
     fullDocument=TEXT_MAP,
     clusterTime=struct(**{"$timestamp": struct(t=LONG, i=LONG)}),
     updateDescription=struct(updatedFields=TEXT_MAP, removedFields=T.ArrayType(STRING)),
-    wallTime=_DATE,
-    capturedAt=_DATE,
+    wallTime=STRING,
+    capturedAt=STRING,
 )
 
-FORMATS = {"parquet": CHANGE_FEED, "json": CHANGE_EVENT}
+DAMAGED_LINE = struct(damaged_line=STRING, file=STRING)
 
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The landed change events, with the columns of ``CHANGE_FEED``."""
-    reader = spark.read.schema(FORMATS[file_format]).option("recursiveFileLookup", True)
-    events = reader.format(file_format).load(path)
-    return _from_change_events(events) if file_format == "json" else events
+    """The landed change events, with the columns of ``CHANGE_FEED``. Damaged lines are left out."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    if file_format == "json":
+        return intact_events(parse_change_lines(reader.text(path)))
+    return reader.schema(CHANGE_FEED).parquet(path)
 
 
 def stream_feed(
     spark: SparkSession, folder: str, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
     """``read_feed`` as a stream that picks up files as they land."""
-    events = stream_folder(spark, folder, FORMATS[file_format], file_format, max_files)
-    return _from_change_events(events) if file_format == "json" else events
-
-
-def _from_change_events(events: DataFrame) -> DataFrame:
-    """An event without ``capturedAt`` counts as captured when its file was written."""
-    description = CHANGE_FEED["update_description"]
-    captured_at = event_time(F.col("capturedAt.$date"))
-    return events.select(
-        F.col("_id._data").alias("resume_token"),
-        F.col("operationType").alias("operation_type"),
-        F.col("documentKey._id").alias("document_key"),
-        F.col("fullDocument").alias("full_document"),
-        F.col("clusterTime.$timestamp").alias("cluster_time"),
-        F.col("updateDescription").cast(description.dataType).alias(description.name),
-        event_time(F.col("wallTime.$date")).alias("wall_time"),
-        F.coalesce(captured_at, "_metadata.file_modification_time").alias("captured_at"),
+    if file_format == "json":
+        return intact_events(parse_change_lines(stream_lines(spark, folder, max_files)))
+    return stream_folder(spark, folder, CHANGE_FEED, max_files=max_files)
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return stream_folder(spark, folder, struct(value=STRING), "text", max_files)
+
+
+def parse_change_lines(lines: DataFrame, dates: Collection[str] = ()) -> DataFrame:
+    """The columns of ``CHANGE_FEED`` and of ``DAMAGED_LINE`` for every line that is not blank.
+
+    A line is damaged unless it is a whole event with a token. Typed values in documents and update
+    deltas become plain text; the fields named in ``dates`` become null unless they hold a date. An
+    event without ``capturedAt`` counts as captured when its file was written.
+    """
+
+    def plain(field: Column, value: Column) -> Column:
+        return F.when(~field.isin(*dates) | date_value(value).isNotNull(), plain_value(value))
+
+    schema = struct(CHANGE_EVENT, unparsed=STRING)
+    event = F.from_json("value", schema, {"columnNameOfCorruptRecord": "unparsed"})
+    is_damaged = F.col("unparsed").isNotNull() | F.col("_id._data").isNull()
+    delta = F.struct(
+        F.transform_values("updateDescription.updatedFields", plain).alias("updated_fields"),
+        F.col("updateDescription.removedFields").alias("removed_fields"),
     )
+    captured_at = F.coalesce(date_value(F.col("capturedAt")), "file_modification_time")
+    return (
+        lines.select("value", "_metadata.file_path", "_metadata.file_modification_time")
+        .where(F.trim("value") != "")
+        .withColumn("event", once(event))
+        .select("*", "event.*")
+        .select(
+            F.col("_id._data").alias("resume_token"),
+            F.col("operationType").alias("operation_type"),
+            F.col("documentKey._id").alias("document_key"),
+            F.transform_values("fullDocument", plain).alias("full_document"),
+            F.col("clusterTime.$timestamp").alias("cluster_time"),
+            F.when(F.col("updateDescription").isNotNull(), delta).alias("update_description"),
+            date_value(F.col("wallTime")).alias("wall_time"),
+            captured_at.alias("captured_at"),
+            F.when(is_damaged, F.col("value")).alias("damaged_line"),
+            F.col("file_path").alias("file"),
+        )
+    )
+
+
+def intact_events(parsed: DataFrame) -> DataFrame:
+    return parsed.where("damaged_line IS NULL").select(*CHANGE_FEED.names)
+
+
+def damaged_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("damaged_line IS NOT NULL").select(*DAMAGED_LINE.names)

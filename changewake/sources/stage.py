@@ -1,18 +1,12 @@
 """Reading the stage: the validated changes that wait for the loader."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changewake import schemas, storage
-from changewake.sinks.folders import read_batches, versions
+from changewake.sinks.folders import read_batches
 from changewake.sources.files import stream_folder
 
-# Compactions are kept in a hidden folder of the stage, where streams do not see them as new rows.
-COMPACTIONS = "_compacted"
-REPLACED_FILES = "_replaces.json"
-
 
 def stream_stage(
     spark: SparkSession,
@@ -25,25 +19,5 @@ def stream_stage(
 
 
 def read_stage(spark: SparkSession, stage: str, schema: StructType = schemas.STAGED) -> DataFrame:
-    """Every staged row, from compacted files wherever they have replaced the small ones."""
-    compactions = versions(spark, f"{stage}/{COMPACTIONS}")
-    if not compactions:
-        return read_batches(spark, stage, schema)
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(*compactions, *loose_files(spark, stage, compactions))
-
-
-def loose_files(spark: SparkSession, stage: str, compactions: list[str]) -> list[str]:
-    """The committed files that none of ``compactions`` has replaced."""
-    replaced = {
-        name
-        for compaction in compactions
-        for name in storage.read_record(spark, f"{compaction}/{REPLACED_FILES}")
-    }
-    files = map(unquote, read_batches(spark, stage, schemas.STAGED).inputFiles())
-    return sorted(file for file in files if file_name(file) not in replaced)
-
-
-def file_name(file: str) -> str:
-    """Spark gives each file a unique name, which still identifies it if the stage is moved."""
-    return file.rpartition("/")[2]
+    """Every committed row of a stage, or of its compacted form."""
+    return read_batches(spark, stage, schema)

@@ -1,6 +1,8 @@
 """Reading a topic: ``kafka://host:port/name``, or a folder of records that stands in for one."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from changewake.sources.files import stream_folder
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "cdc_orders"
+# The record header with the time of capture, in microseconds since the epoch.
+CAPTURE_HEADER = "captured_at"
 
 
 @dataclass(frozen=True)
@@ -19,24 +23,34 @@ class KafkaTopic:
 
     servers: str
     name: str
+    client: Mapping[str, str] = field(repr=False)
+    """Settings of the Kafka client, such as those for TLS and SASL."""
 
     @classmethod
     def parse(cls, location: str) -> "KafkaTopic | None":
         """The topic that ``location`` names, or None if it names a folder."""
         if not location.startswith(KAFKA_SCHEME):
             return None
-        servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
-        return cls(servers, name or DEFAULT_TOPIC)
+        address, _, settings = location.removeprefix(KAFKA_SCHEME).partition("?")
+        servers, _, name = address.partition("/")
+        return cls(servers, name or DEFAULT_TOPIC, dict(parse_qsl(settings)))
+
+    def client_options(self) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **self.client}
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
     def reader_options(self, max_records: int | None = None) -> dict[str, str]:
         """The connector's options for reading the topic from its start."""
         limit = {} if max_records is None else {"maxOffsetsPerTrigger": str(max_records)}
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            **limit,
-        }
+        reading = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        return self.client_options() | reading | limit
+
+
+def with_client_settings(topic: str, settings: Mapping[str, str]) -> str:
+    """A Kafka location that carries client settings as its query. A folder needs none."""
+    if not settings or not KafkaTopic.parse(topic):
+        return topic
+    return f"{topic}{'&' if '?' in topic else '?'}{urlencode(settings)}"
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
@@ -55,11 +69,17 @@ def stream_topic(spark: SparkSession, topic: str, limit: int | None = None) -> D
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """The Kafka connector's columns as those of ``TOPIC_RECORD``."""
+    """The Kafka connector's columns as those of ``TOPIC_RECORD``.
+
+    A record is dated by its capture if it says so. By the time of sending, an older capture that
+    lands late would win over a newer one.
+    """
+    stamps = F.filter("headers", lambda header: header["key"] == CAPTURE_HEADER)
+    captured_at = F.timestamp_micros(F.get(stamps, 0)["value"].cast("string").try_cast("long"))
     return messages.select(
         F.col("partition").cast("long").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        F.col("timestamp").alias("published_at"),
+        F.coalesce(captured_at, "timestamp").alias("published_at"),
     )

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -63,18 +63,47 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def read_record(spark: SparkSession, path: str, default: Any = None) -> Any:
-    """The value that ``write_record`` stored at ``path``, or ``default``."""
+def move_partitions(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Add the data files of some partition folders to a table. A second call finishes a first."""
+    for partition in names:
+        make_folder(spark, f"{target}/{partition}")
+        for name in list_names(spark, f"{source}/{partition}"):
+            if name.endswith(".parquet"):
+                rename(spark, f"{source}/{partition}/{name}", f"{target}/{partition}/{name}")
+
+
+def hidden_copies(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that readers skip although they hold Parquet files."""
+
+    def holds_rows(path: str) -> bool:
+        fs, location = _locate(spark, path)
+        if not fs.getFileStatus(location).isDirectory():
+            return path.endswith(".parquet")
+        return any(holds_rows(f"{path}/{name}") for name in list_names(spark, path))
+
+    hidden = (name for name in list_names(spark, folder) if name.startswith((".", "_")))
+    return [path for name in hidden if holds_rows(path := f"{folder}/{name}")]
+
+
+def modified_ms(spark: SparkSession, path: str) -> int:
+    fs, location = _locate(spark, path)
+    return fs.getFileStatus(location).getModificationTime()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     fs, location = _locate(spark, path)
-    if not fs.exists(location):
-        return default
     stream = fs.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str, default: Any = None) -> Any:
+    """The value that ``write_record`` stored at ``path``, or ``default``."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else default
+
+
 def write_record(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small value as JSON. It is renamed into place, so it is never seen half written."""
     fs, location = _locate(spark, path)

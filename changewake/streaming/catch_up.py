@@ -1,13 +1,20 @@
 """Draining a backlog in batches of limited size, with a log of how the catch-up went."""
 
+import json
+from collections.abc import Iterator
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from changewake import storage
+from changewake import schemas, storage
 from changewake.operators.latency import PROCESSING_TARGET_MS
-from changewake.sources.topic import read_topic
+from changewake.sources.topic import KafkaTopic, read_topic
 from changewake.streaming.replication import start_stager
 from changewake.streaming.runner import finished_batches
 
+# Ten seconds of the load that replication is sized for.
+DEFAULT_RECORD_LIMIT = 10_000
+
 BATCH_LOG = (
     "batch_id long, input_records long, duration_ms long, records_per_sec double, "
     "remaining_records long, meets_target boolean"
@@ -20,25 +27,63 @@ def catch_up(
     """Stage the topic's backlog under ``limit`` (see ``stream_topic``); return the batch log.
 
     ``remaining_records`` is the lag after each batch: what the topic held at the start, less all
-    that ``log`` shows as read. So the log belongs with the checkpoint, from its first run on.
+    that ``log`` shows as read. So the log belongs with the checkpoint, from which the entries that
+    a stopped run failed to write are made up first.
     """
     storage.make_folder(spark, log)
     already_read = read_batch_log(spark, log).groupBy().sum("input_records").first()[0] or 0
     remaining = read_topic(spark, topic).count() - already_read
-    for batch in finished_batches(start_stager(spark, topic, stage, checkpoint, limit=limit)):
-        remaining = max(remaining - batch.numInputRows, 0)
+
+    def batches() -> Iterator[tuple[int, int, int]]:
+        yield from _unlogged_batches(spark, topic, checkpoint, log)
+        for batch in finished_batches(start_stager(spark, topic, stage, checkpoint, limit=limit)):
+            yield batch.batchId, batch.numInputRows, batch.batchDuration
+
+    for number, records, duration_ms in batches():
+        remaining = max(remaining - records, 0)
         entry = {
-            "batch_id": batch.batchId,
-            "input_records": batch.numInputRows,
-            "duration_ms": batch.batchDuration,
-            "records_per_sec": batch.processedRowsPerSecond,
+            "batch_id": number,
+            "input_records": records,
+            "duration_ms": duration_ms,
+            "records_per_sec": 1000 * records / max(duration_ms, 1),
             "remaining_records": remaining,
-            "meets_target": batch.batchDuration < PROCESSING_TARGET_MS,
+            "meets_target": duration_ms < PROCESSING_TARGET_MS,
         }
-        storage.write_record(spark, f"{log}/batch-{batch.batchId:010d}.json", entry)
+        storage.write_record(spark, _entry_path(log, number), entry)
     return read_batch_log(spark, log)
 
 
+def _entry_path(log: str, number: int) -> str:
+    return f"{log}/batch-{number:010d}.json"
+
+
+def _unlogged_batches(
+    spark: SparkSession, topic: str, checkpoint: str, log: str
+) -> Iterator[tuple[int, int, int]]:
+    """The number, records and milliseconds of each committed batch that has no entry."""
+    names = storage.list_names(spark, f"{checkpoint}/commits")
+    count_records = _offsets_read if KafkaTopic.parse(topic) else _records_in_files
+    for number in sorted(int(name) for name in names if name.isdigit()):
+        if not storage.exists(spark, _entry_path(log, number)):
+            began = storage.modified_ms(spark, f"{checkpoint}/offsets/{number}")
+            ended = storage.modified_ms(spark, f"{checkpoint}/commits/{number}")
+            yield number, count_records(spark, checkpoint, number), ended - began
+
+
+def _records_in_files(spark: SparkSession, checkpoint: str, number: int) -> int:
+    listed = spark.read.schema("path string, batchId long").json(f"{checkpoint}/sources/0")
+    files = {unquote(row.path) for row in listed.where(listed.batchId == number).collect()}
+    return spark.read.schema(schemas.TOPIC_RECORD).parquet(*files).count()
+
+
+def _offsets_read(spark: SparkSession, checkpoint: str, number: int) -> int:
+    def total(name: str) -> int:
+        topics = json.loads(storage.read_bytes(spark, f"{checkpoint}/{name}").splitlines()[-1])
+        return sum(sum(offsets.values()) for offsets in topics.values())
+
+    return total(f"offsets/{number}") - total(f"offsets/{number - 1}" if number else "sources/0/0")
+
+
 def read_batch_log(spark: SparkSession, log: str) -> DataFrame:
     """One row per batch of all catch-ups that wrote to ``log``."""
     return spark.read.schema(BATCH_LOG).json(log).orderBy("batch_id")

@@ -36,13 +36,12 @@ def start_processing_latency(
     *,
     every: str | None = None,
     disorder: str = "10 minutes",
-    salted: bool = True,
 ) -> StreamingQuery:
     """Match each valid record with the batches that staged its change within the next hour.
 
     Each stream may be out of its clock's order by up to ``disorder``. Rows leave the state once
     the other stream has moved too far on to match them. The hour is part of the join key, which
-    spreads a change that is delivered again and again. For ``salted``, see ``drop_copies``.
+    spreads a change that is delivered again and again.
     """
     sent = valid_events(records.withWatermark("published_at", disorder)).select(
         "change_id", "topic_partition", "msg_offset", "published_at"
@@ -51,7 +50,7 @@ def start_processing_latency(
     batches = (
         staged.select(F.col("change_id").alias("staged_id"), "processed_at")
         .withWatermark("processed_at", disorder)
-        .transform(drop_copies, ["staged_id", "processed_at"], salted)
+        .transform(drop_copies, ["staged_id", "processed_at"])
         .withColumn("sent_in_hour", F.explode(F.array(hour - 1, hour)))
     )
     matches = [

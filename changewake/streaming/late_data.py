@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake import schemas, storage
-from changewake.operators.changes import timed
+from changewake.functions.times import EPOCH, instant, utc_date
+from changewake.operators.changes import timed, with_event_time
 from changewake.session import temporary_settings
-from changewake.streaming.runner import finished_batches, start_append
+from changewake.sinks.folders import append_once, read_batches
+from changewake.streaming.runner import batch_number, start_batches
 
 DEDUPLICATED = schemas.struct(schemas.STAGED, evt_time=schemas.TIMESTAMP)
-LATE_ROWS = (
-    "batch_id long, input_rows long, late_rows long, remembered_ids long, watermark timestamp"
+_ENTRY = (
+    "batch_id long, batch_day date, watermark_ms long, "
+    "input_rows long, untimed_rows long, late_rows long, kept_rows long"
 )
 
 # For the sake of operators that hold rows back, Spark judges lateness by a watermark that is one
@@ -25,56 +28,71 @@ _CURRENT_WATERMARK = {
 }
 
 
-def drop_copies(stream: DataFrame, key: Sequence[str], salted: bool) -> DataFrame:
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the first row per ``key``, which includes the stream's watermarked time.
 
-    Spark sends all copies of a row to one task. Where one row may come in floods, ``salted`` first
-    leaves a single copy per input partition, at the price of twice the state.
+    Spark sends all copies of a row to one task. As one row may come in floods, a first step leaves
+    a single copy per input partition, at the price of twice the state.
     """
-    if salted:
-        thinned = stream.withColumn("salt", F.spark_partition_id()).dropDuplicates([*key, "salt"])
-        stream = thinned.drop("salt")
-    return stream.dropDuplicates(list(key))
+    thinned = stream.withColumn("salt", F.spark_partition_id()).dropDuplicates([*key, "salt"])
+    return thinned.drop("salt").dropDuplicates(list(key))
 
 
 def start_deduplication(
-    staged: DataFrame,
-    folder: str,
-    *,
-    every: str | None = None,
-    delay: str = "10 minutes",
-    salted: bool = True,
+    staged: DataFrame, folder: str, *, every: str | None = None, delay: str = "10 minutes"
 ) -> StreamingQuery:
     """Pass on the first copy of each timed change, unless it is ``delay`` or more behind.
 
     A row is behind relative to the newest event of all earlier batches. Ids are forgotten once
-    that watermark passes them, as any further copy would be late anyway.
+    that watermark passes them, as any further copy would be late anyway. Each batch records what
+    became of its rows before it commits, so a stop loses no entry of that report.
     """
+    spark = staged.sparkSession
     changes = timed(staged).select(*DEDUPLICATED.names).withWatermark("evt_time", delay)
-    firsts = drop_copies(changes, ["change_id", "evt_time"], salted)
-    with temporary_settings(staged.sparkSession, _CURRENT_WATERMARK):
-        return start_append(firsts, f"{folder}/changes", f"{folder}/checkpoint", every)
+    firsts = drop_copies(changes, ["change_id", "evt_time"]).withColumn("kept", F.lit(True))
+    arrivals = with_event_time(staged).select("evt_time", "processed_at", F.lit(False).alias("kept"))
 
+    def write(rows: DataFrame, batch: str) -> None:
+        with storage.cached(rows):
+            _report(rows, f"{folder}/late_rows", batch_number(batch), delay)
+            append_once(rows.where("kept").drop("kept"), f"{folder}/changes", batch)
 
-def report_late_rows(spark: SparkSession, query: StreamingQuery, folder: str) -> None:
-    """Record how many rows each batch dropped as late, until ``query`` ends."""
+    storage.make_folder(spark, f"{folder}/changes")
     storage.make_folder(spark, f"{folder}/late_rows")
-    for batch in finished_batches(query):
-        entry = {
-            "batch_id": batch.batchId,
-            "input_rows": batch.numInputRows,
-            "late_rows": sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
-            "remembered_ids": min(state.numRowsTotal for state in batch.stateOperators),
-            "watermark": batch.eventTime.get("watermark"),
-        }
-        storage.write_record(spark, f"{folder}/late_rows/batch-{batch.batchId:010d}.json", entry)
+    both = firsts.unionByName(arrivals, allowMissingColumns=True)
+    with temporary_settings(spark, _CURRENT_WATERMARK):
+        return start_batches(both, write, f"{folder}/checkpoint", every)
+
+
+def _report(rows: DataFrame, log: str, number: int, delay: str) -> None:
+    """Count a batch's arrivals and kept rows. The watermark follows from the entry before."""
+    spark, time, arrived = rows.sparkSession, F.col("evt_time"), ~F.col("kept")
+    before = storage.read_record(spark, f"{log}/batch-{number - 1:010d}.json", {"newest_ms": 0})
+    delay_ms = F.unix_millis(instant(EPOCH) + F.lit(delay).cast("interval"))
+    watermark_ms = F.greatest(before["newest_ms"] - delay_ms, F.lit(0))
+    entry = rows.agg(
+        F.lit(number).alias("batch_id"),
+        utc_date(F.min("processed_at")).cast("string").alias("batch_day"),
+        watermark_ms.alias("watermark_ms"),
+        F.count_if(arrived).alias("input_rows"),
+        F.count_if(time.isNull()).alias("untimed_rows"),
+        F.count_if(time <= F.timestamp_millis(watermark_ms)).alias("late_rows"),
+        F.count_if("kept").alias("kept_rows"),
+        F.greatest(F.unix_millis(F.max(time)), F.lit(before["newest_ms"])).alias("newest_ms"),
+    )
+    storage.write_record(spark, f"{log}/batch-{number:010d}.json", entry.first().asDict())
 
 
 def read_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """All rows passed on so far."""
-    return spark.read.schema(DEDUPLICATED).parquet(f"{folder}/changes")
+    return read_batches(spark, f"{folder}/changes", DEDUPLICATED)
 
 
 def read_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``report_late_rows`` has recorded, one row per batch."""
-    return spark.read.schema(LATE_ROWS).json(f"{folder}/late_rows")
+    """Each batch's watermark, and how many of its rows were untimed, late, kept and repeated."""
+    entries = spark.read.schema(_ENTRY).json(f"{folder}/late_rows")
+    return (
+        entries.withColumn("watermark_ms", F.timestamp_millis("watermark_ms"))
+        .withColumnRenamed("watermark_ms", "watermark")
+        .withColumn("repeated_rows", F.expr("input_rows - untimed_rows - late_rows - kept_rows"))
+    )

@@ -3,27 +3,50 @@
 Each hop has its own checkpoint and an idempotent sink, so any of them can be stopped at any moment.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake import schemas, storage
 from changewake.functions.amounts import HIGH_VALUE_THRESHOLD
-from changewake.operators.capture import build_envelopes, encode_records, mask_identifiers
-from changewake.operators.ingest import stamp_and_project, valid_events
+from changewake.functions.times import event_time
+from changewake.operators import capture
+from changewake.operators.ingest import PAYLOAD_COLUMNS, stamp_and_project, valid_events
 from changewake.scaling.keys import greatest_per_key
+from changewake.sinks.folders import append_once
 from changewake.sinks.topic import DEFAULT_PARTITIONS, publish_records
 from changewake.sinks.warehouse import load_changes, open_warehouse
-from changewake.sources.feed import stream_feed
+from changewake.sources import feed as feeds
 from changewake.sources.stage import stream_stage
-from changewake.sources.topic import KafkaTopic, stream_topic
+from changewake.sources.topic import KafkaTopic, stream_topic, with_client_settings
 from changewake.streaming.runner import start_append, start_batches
 
 DEFAULT_INTERVAL = "2 seconds"
+# The most that one batch takes from a folder, and from Kafka.
+FILES_PER_BATCH = 256
+RECORDS_PER_BATCH = 10_000_000
+
+
+class Field(NamedTuple):
+    """A field of the document that is carried through to a column of the warehouse."""
+
+    column: str
+    name: str
+    is_date: bool = False
+
+    def from_payload(self) -> Column:
+        text = F.col("payload")[self.name]
+        return event_time(text) if self.is_date else text
+
+
+# Business id, user, status and currency.
+PAYLOAD_FIELDS = tuple(map(Field, PAYLOAD_COLUMNS, PAYLOAD_COLUMNS.values()))
 
 
 def start_publisher(
@@ -32,15 +55,18 @@ def start_publisher(
     topic: str,
     checkpoint: str,
     *,
-    every: str | None = None,
     feed_format: str = "parquet",
-    secret: str | None = None,
-    partitions: int = DEFAULT_PARTITIONS,
-    limit: int | None = None,
+    limit: int = FILES_PER_BATCH,
+    fields: Sequence[Field] = (),
+    **options,
 ) -> StreamingQuery:
-    """Publish landed change events as keyed JSON envelopes, masked if a ``secret`` is given."""
-    events = stream_feed(spark, feed, feed_format, limit)
-    return publish_stream(events, topic, checkpoint, every, secret, partitions)
+    """``publish_stream`` for landed change events, at most ``limit`` files in a batch."""
+    if feed_format == "json":
+        dates = [one.name for one in fields if one.is_date]
+        events = feeds.parse_change_lines(feeds.stream_lines(spark, feed, limit), dates)
+    else:
+        events = feeds.stream_feed(spark, feed, feed_format, limit)
+    return publish_stream(events, topic, checkpoint, fields=fields, **options)
 
 
 def publish_stream(
@@ -50,17 +76,33 @@ def publish_stream(
     every: str | None = None,
     secret: str | None = None,
     partitions: int = DEFAULT_PARTITIONS,
+    fields: Sequence[Field] = (),
+    quarantine: str | None = None,
 ) -> StreamingQuery:
-    """``start_publisher`` for any stream with the feed's columns, such as a connector's."""
+    """Publish any stream with the feed's columns as keyed JSON, masked if a ``secret`` is given.
+
+    The payload also gets ``fields``. The damaged lines of a JSON feed go to ``quarantine``, by
+    default a folder of that name in the checkpoint. They cannot be masked.
+    """
+    defaults = capture.PAYLOAD_DEFAULTS | {
+        one.name: capture.PAYLOAD_DEFAULTS.get(one.name) for one in fields
+    }
 
     def publish(envelopes: DataFrame, batch: str) -> None:
         if secret is not None:
-            envelopes = mask_identifiers(envelopes, secret)
-        publish_records(encode_records(envelopes), topic, batch, partitions)
+            envelopes = capture.mask_identifiers(envelopes, secret)
+        publish_records(capture.encode_records(envelopes), topic, batch, partitions)
+
+    def publish_intact(lines: DataFrame, batch: str) -> None:
+        with storage.cached(lines):
+            append_once(feeds.damaged_lines(lines), quarantine or f"{checkpoint}/quarantine", batch)
+            publish(capture.build_envelopes(feeds.intact_events(lines), defaults), batch)
 
     if not KafkaTopic.parse(topic):
         storage.make_folder(feed.sparkSession, topic)
-    return start_batches(build_envelopes(feed), publish, checkpoint, every)
+    if "damaged_line" in feed.columns:
+        return start_batches(feed, publish_intact, checkpoint, every)
+    return start_batches(capture.build_envelopes(feed, defaults), publish, checkpoint, every)
 
 
 def start_stager(
@@ -73,13 +115,15 @@ def start_stager(
     by_arrival: bool = False,
     threshold: float = HIGH_VALUE_THRESHOLD,
     limit: int | None = None,
+    fields: Sequence[Field] = (),
 ) -> StreamingQuery:
     """Parse, validate and enrich the topic's records and append them to the stage.
 
     ``by_arrival`` also stages each record's place in the topic, for a loader that goes by it.
     """
-    events = valid_events(stream_topic(spark, topic, limit), threshold)
-    staged = stamp_and_project(events, keep=schemas.ARRIVAL_ORDER if by_arrival else ())
+    carried = {one.column: one.from_payload() for one in fields}
+    events = valid_events(stream_topic(spark, topic, limit), threshold).withColumns(carried)
+    staged = stamp_and_project(events, [*(schemas.ARRIVAL_ORDER if by_arrival else ()), *carried])
     return start_append(staged, stage, checkpoint, every)
 
 
@@ -92,27 +136,30 @@ def start_loader(
     every: str | None = None,
     by_arrival: bool = False,
     limit: int | None = None,
+    fields: Sequence[Field] = (),
 ) -> StreamingQuery:
     """Insert or replace newly staged rows in the warehouse by ``change_id``.
 
     Of the copies of a change, the one staged last wins. With ``by_arrival`` it is the one published
-    last, however the copies fall into batches and even if an older one is replayed.
+    last, however the copies fall into batches and even if an older one is replayed. Columns of the
+    warehouse that are not among ``fields`` keep what they hold for a change.
     """
     arrival = schemas.ARRIVAL if by_arrival else schemas.struct()
-    order = [*arrival.names, *schemas.STAGING_ORDER]
-    table = open_warehouse(spark, warehouse, arrival)
+    types = {one.column: schemas.TIMESTAMP if one.is_date else schemas.STRING for one in fields}
+    further, order = schemas.struct(arrival, **types), [*arrival.names, *schemas.STAGING_ORDER]
+    table = open_warehouse(spark, warehouse, further)
 
     def load(staged: DataFrame, _batch: str) -> None:
         winners = greatest_per_key(staged, ["change_id"], order)
         load_changes(table, winners, newest_by=order if by_arrival else ())
 
-    stream = stream_stage(spark, stage, schemas.struct(schemas.STAGED, arrival), limit)
+    stream = stream_stage(spark, stage, schemas.struct(schemas.STAGED, further), limit)
     return start_batches(stream, load, checkpoint, every)
 
 
 @dataclass(frozen=True)
 class Replication:
-    """All three hops, wired together."""
+    """All three hops, wired together. ``client`` holds settings for a Kafka topic's clients."""
 
     spark: SparkSession
     feed: str
@@ -121,6 +168,12 @@ class Replication:
     warehouse: str
     checkpoints: str
     feed_format: str = "parquet"
+    fields: Sequence[Field] = ()
+    quarantine: str | None = None
+    max_files: int = FILES_PER_BATCH
+    max_records: int = RECORDS_PER_BATCH
+    secret: str | None = field(default=None, repr=False)
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def drain(self) -> None:
         """Carry everything that has landed through to the warehouse, then return."""
@@ -139,11 +192,14 @@ class Replication:
 
     def _hops(self) -> list[Callable[..., StreamingQuery]]:
         def hop(start: Callable, source: str, target: str, name: str, **options) -> Callable:
-            checkpoint = f"{self.checkpoints}/{name}"
-            return partial(start, self.spark, source, target, checkpoint, **options)
+            options = {"fields": self.fields, "limit": self.max_files} | options
+            return partial(start, self.spark, source, target, f"{self.checkpoints}/{name}", **options)
 
+        topic = with_client_settings(self.topic, self.client)
+        topic_limit = self.max_records if KafkaTopic.parse(topic) else self.max_files
+        reading = {"feed_format": self.feed_format, "quarantine": self.quarantine}
         return [
-            hop(start_publisher, self.feed, self.topic, "publish", feed_format=self.feed_format),
-            hop(start_stager, self.topic, self.stage, "stage", by_arrival=True),
+            hop(start_publisher, self.feed, topic, "publish", secret=self.secret, **reading),
+            hop(start_stager, topic, self.stage, "stage", by_arrival=True, limit=topic_limit),
             hop(start_loader, self.stage, self.warehouse, "load", by_arrival=True),
         ]

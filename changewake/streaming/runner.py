@@ -1,26 +1,23 @@
 """Starting and watching streaming queries.
 
 Every ``start_*`` function in this package takes ``every``. None drains what is available and then
-stops; an interval such as ``"2 seconds"`` keeps the query running.
+stops; an interval such as ``"2 seconds"`` keeps the query running. State that Spark keeps has as
+many partitions as ``spark.sql.shuffle.partitions`` says at a query's first start.
 """
 
 import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from changewake import storage
-from changewake.session import temporary_settings
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_STATE_PARTITION = 25_000
-
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
@@ -66,15 +63,9 @@ def start_batches(
     return _writer(stream, checkpoint, every).outputMode("update").foreachBatch(run).start()
 
 
-def state_sized_for(rows: DataFrame) -> AbstractContextManager:
-    """A ``with`` block in which new queries get no more state partitions than ``rows`` can fill.
-
-    Spark fixes their number at a query's first start, never merges them, and commits each of them
-    in every batch.
-    """
-    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    needed = 2 + rows.count() // ROWS_PER_STATE_PARTITION
-    return temporary_settings(spark, {setting: str(min(needed, int(spark.conf.get(setting))))})
+def batch_number(name: str) -> int:
+    """The place, from 0, of a batch that ``start_batches`` has named."""
+    return int(name.rpartition("-")[2])
 
 
 def finished_batches(query: StreamingQuery) -> Iterator[StreamingQueryProgress]:

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from changewake import schemas, storage
-from changewake.jobs import backfill, compaction, exports, maintenance, reporting
+from changewake.jobs import backfill, compaction, erasure, exports, maintenance, reporting, resync
 from changewake.session import literal_frame
 from changewake.sinks.folders import latest_version, versions
 from changewake.sinks.table import DailyTable
@@ -126,7 +127,7 @@ def test_the_topic_archive_is_in_offset_order_with_the_original_bytes(spark, odd
         assert offsets == sorted(offsets)
 
 
-def test_compaction_is_incremental_and_unseen_by_the_loader(spark, tmp_path):
+def test_compaction_is_incremental_and_unseen_by_the_loader(spark, tmp_path, monkeypatch):
     stage, warehouse = str(tmp_path / "a stage"), str(tmp_path / "warehouse")
 
     def stream_in(*names: str) -> None:
@@ -136,32 +137,36 @@ def test_compaction_is_incremental_and_unseen_by_the_loader(spark, tmp_path):
             start_stager(spark, topic, stage, str(tmp_path / "staging")).awaitTermination()
 
     stream_in("c1", "c1", "c2")
-    before = sorted_rows(read_stage(spark, stage))
-    assert len(compaction.compact_stage(spark, stage)) == 3
-    assert sorted_rows(read_stage(spark, stage)) == before
-    assert len(read_stage(spark, stage).inputFiles()) < 3
-    assert compaction.compact_stage(spark, stage) == []
+    compacted = tmp_path / "compacted"
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(storage, "move_partitions", fail)
+        compaction.compact_stage(spark, stage, str(compacted))
+    for _ in range(2):
+        compaction.compact_stage(spark, stage, str(compacted))
+    plainly_read = spark.read.parquet(str(compacted)).drop("processed_date")
+    assert sorted_rows(plainly_read) == sorted_rows(read_stage(spark, stage))
+    assert len(list(compacted.rglob("*.parquet"))) < 3
     stream_in("c3")
-    assert read_stage(spark, stage).count() == 4
+    compaction.compact_stage(spark, stage, str(compacted))
+    assert read_stage(spark, str(compacted)).count() == 4
     start_loader(spark, stage, warehouse, str(tmp_path / "loading")).awaitTermination()
     assert read_warehouse(spark, warehouse).count() == 3
 
 
 def test_compaction_keeps_columns_that_only_some_files_have(spark, tmp_path):
-    land(tmp_path, [change("c1")], schemas.STAGED)
-    stage = land(tmp_path, [change("c2")], schemas.LOADED)
-    compaction.compact_stage(spark, stage)
-    compacted = read_stage(spark, stage, schemas.LOADED)
+    land(tmp_path / "stage", [change("c1")], schemas.STAGED)
+    stage = land(tmp_path / "stage", [change("c2")], schemas.LOADED)
+    compaction.compact_stage(spark, stage, str(tmp_path / "compacted"))
+    compacted = read_stage(spark, str(tmp_path / "compacted"), schemas.LOADED)
     assert sorted_rows(compacted, "change_id", "loaded_at") == [("c1", None), ("c2", at(2))]
 
 
 def test_a_compaction_that_loses_rows_does_not_take_effect(spark, tmp_path, monkeypatch):
-    stage = land(tmp_path, [change("c1"), change("c2")], schemas.STAGED)
-    files = read_stage(spark, stage).inputFiles()
+    stage = land(tmp_path / "stage", [change("c1"), change("c2")], schemas.STAGED)
     monkeypatch.setattr(compaction, "read_batches", lambda *_: read_stage(spark, stage).limit(1))
-    with pytest.raises(compaction.CompactionMismatchError):
-        compaction.compact_stage(spark, stage)
-    assert read_stage(spark, stage).inputFiles() == files
+    with pytest.raises(StreamingQueryException, match="CompactionMismatchError"):
+        compaction.compact_stage(spark, stage, str(tmp_path / "compacted"))
+    assert not list(tmp_path.glob("compacted/**/*.parquet"))
 
 
 def test_the_summary_is_refreshed_only_where_a_load_touched_it(spark, tmp_path):
@@ -183,9 +188,11 @@ def test_compacting_the_warehouse_merges_appended_files(spark, tmp_path):
         warehouse = import_warehouse(loaded(spark, change(name)), str(tmp_path))
     before = sorted_rows(warehouse.read())
     assert len(warehouse.read().inputFiles()) == 3
-    maintenance.compact_warehouse(warehouse, START.date(), START.date())
-    assert len(warehouse.read().inputFiles()) == 1
-    assert sorted_rows(warehouse.read()) == before
+    assert sorted_rows(maintenance.compact_warehouse(warehouse)) == [(START.date(), 3, 1)]
+    merged = warehouse.read().inputFiles()
+    assert len(merged) == 1 and sorted_rows(warehouse.read()) == before
+    maintenance.compact_warehouse(warehouse)
+    assert warehouse.read().inputFiles() == merged
 
 
 def test_rows_move_through_the_tiers_as_they_age(spark, tmp_path):
@@ -213,3 +220,61 @@ def test_a_purge_erases_rows_from_every_file_and_lists_them(spark, tmp_path):
     assert sorted(column_on_disk(files, "change_id")) == ["other", "tombstone"]
     again = maintenance.purge_deleted_history(warehouse, at(2 * DAY), str(tmp_path / "audit"))
     assert again.isEmpty()
+
+
+def test_a_purge_after_a_crash_leaves_no_copy_or_says_where_one_is(spark, tmp_path, monkeypatch):
+    history = [change("erased"), change("other", "b"), change("tombstone", op="D", second=1)]
+    warehouse = import_warehouse(loaded(spark, *history), str(tmp_path / "warehouse"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DailyTable, "_apply", fail)
+        load_changes(warehouse, loaded(spark, history[1]))
+    maintenance.purge_deleted_history(warehouse, at(DAY), str(tmp_path / "audit"))
+    files = Path(warehouse.path).rglob("*.parquet")
+    assert sorted(column_on_disk(files, "change_id")) == ["other", "tombstone"]
+
+    land(Path(warehouse.path, "_redo", "half-written"), history, schemas.LOADED)
+    with pytest.raises(erasure.IncompleteErasureError, match="_redo"):
+        maintenance.purge_deleted_history(warehouse, at(DAY), str(tmp_path / "audit"))
+
+
+def test_a_stopped_erasure_is_finished_with_the_same_keys(spark, tmp_path, monkeypatch):
+    # The user and the orders are made up.
+    documents = [{"doc_id": key, "user_id": "user-1"} for key in ("their-order", "None")]
+    tables = {
+        "order_documents": literal_frame(spark, documents, schemas.ORDER_DOCUMENT),
+        "orders_analytics": loaded(spark, change("c1", "their-order"), change("c2", "None")),
+    }
+    stores = {name: erasure.store_by_day(name, tables[name], f"{tmp_path}/{name}") for name in tables}
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(stores["orders_analytics"], "_apply", fail)
+        erasure.erase_users(stores, ["user-1"], f"{tmp_path}/first")
+    audit = erasure.erase_users(stores, ["user-1"], f"{tmp_path}/first")
+    assert sorted_rows(audit) == [("order_documents", 2, 0), ("orders_analytics", 1, 1)]
+    stored = [pq.ParquetFile(file).read().to_pylist() for file in tmp_path.rglob("*.parquet")]
+    everything = f"{stored} {[file.read_text() for file in tmp_path.rglob('*.json')]}"
+    assert "their-order" not in everything and "user-1" not in everything
+
+
+def test_a_resync_heals_once_and_yields_to_later_changes(spark, tmp_path):
+    history = [change(f"c{order}", order, second=-5) for order in ("gone", "stale", "right")]
+    warehouse = import_warehouse(loaded(spark, *history, change("c", "stale", "D")), str(tmp_path))
+    amounts = {"stale": 2000.0, "right": 10.0, "new": None}
+    export = [{"doc_id": order, "amount": amount} for order, amount in amounts.items()]
+    documents = literal_frame(spark, export, schemas.ORDER_DOCUMENT)
+    assert resync.resync_from_export(warehouse, documents, START).isEmpty()
+    healed = sorted_rows(warehouse.read())
+    resync.resync_from_export(warehouse, documents, START)
+    assert sorted_rows(warehouse.read()) == healed
+    corrections = resync.corrections_in_effect(warehouse.read(), START)
+    assert sorted_rows(corrections, "order_id", "op", "amount", "current_op") == [
+        ("gone", "D", 0.0, "D"),
+        ("new", "I", None, "I"),
+        ("stale", "R", 2000.0, "D"),
+    ]
+
+
+def test_repairing_twice_stages_a_change_once(spark, tmp_path):
+    topic = literal_frame(spark, records(envelope("c1", "a", "update")), schemas.TOPIC_RECORD)
+    for _ in range(2):
+        backfill.repair_and_replay(topic, str(tmp_path / "stage"), str(tmp_path / "quarantine"))
+    assert sorted_rows(read_stage(spark, str(tmp_path / "stage")), "op") == [("U",)]

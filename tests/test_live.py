@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from changewake import schemas
@@ -143,8 +144,7 @@ def test_matching_spans_batches_and_forgets_what_cannot_match(spark, tmp_path):
     assert sorted_rows(matches, "change_id", "latency_ms") == [("c0", 3_600_000)]
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_the_watermark_drops_counts_and_forgets_across_restarts(spark, tmp_path, salted):
+def test_the_watermark_drops_counts_and_forgets_across_restarts(spark, tmp_path):
     folder = str(tmp_path / "job")
     batches = [
         [change("c1"), change("c1"), change("c2", second=HOUR), change("x", evt_ts="1970-01-01")],
@@ -152,12 +152,55 @@ def test_the_watermark_drops_counts_and_forgets_across_restarts(spark, tmp_path,
         [change("c4", second=DAY), change("untimed", evt_ts=None)],
         [change("c5", second=DAY)],
     ]
-    for rows in batches:
+    remembered = []
+    for number, rows in enumerate(batches):
         stream = stream_folder(spark, land(tmp_path / "in", rows, schemas.STAGED), schemas.STAGED)
-        query = late_data.start_deduplication(stream, folder, salted=salted)
-        late_data.report_late_rows(spark, query, folder)
+        if number == 1:
+            late_data.start_deduplication(stream, folder).awaitTermination()
+            forget_last_commit(Path(folder, "checkpoint"))
+        query = late_data.start_deduplication(stream, folder)
+        query.awaitTermination()
+        remembered.append(min(state.numRowsTotal for state in query.lastProgress.stateOperators))
     kept = sorted_rows(late_data.read_deduplicated(spark, folder), "change_id")
-    assert kept == [(f"c{number}",) for number in range(1, 6)]
-    report = late_data.read_late_rows(spark, folder)
-    expected = [(0, 1, 2), (1, 2, 2), (2, 0, 3), (3, 0, 2)]
-    assert sorted_rows(report, "batch_id", "late_rows", "remembered_ids") == expected
+    assert kept == [(f"c{number}",) for number in range(1, 6)] and remembered == [2, 2, 3, 2]
+    report = late_data.read_late_rows(spark, folder).drop("batch_day", "watermark")
+    assert sorted_rows(report) == [
+        (0, 4, 0, 1, 2, 1),
+        (1, 4, 0, 2, 1, 1),
+        (2, 2, 1, 0, 1, 0),
+        (3, 1, 0, 0, 1, 0),
+    ]
+
+
+def as_record(number: int, order: str, second: int) -> dict:
+    return record(number, envelope(f"c{number}", order, "I", second, amount="5"))
+
+
+def as_feed_row(number: int, order: str, second: int) -> dict:
+    return feed_row(f"c{number}", order, "update", second, full_document={"amount": "5"})
+
+
+def as_staged(number: int, order: str, second: int) -> dict:
+    return change(f"c{number}", order, second=second)
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "row"),
+    [
+        (orders.start_current_orders, schemas.TOPIC_RECORD, as_record),
+        (orders.start_stalled_orders, schemas.TOPIC_RECORD, as_record),
+        (alerts.start_high_value_alerts, schemas.TOPIC_RECORD, as_record),
+        (orders.start_live_totals, schemas.CHANGE_FEED, as_feed_row),
+        (sessions.start_edit_sessions, schemas.STAGED, as_staged),
+    ],
+)
+def test_ten_updates_across_thirty_days_write_about_ten_rows(spark, tmp_path, start, schema, row):
+    def files_after(rows) -> set[Path]:
+        stream = stream_folder(spark, land(tmp_path / "in", rows, schema), schema)
+        start(stream, str(tmp_path / "job")).awaitTermination()
+        return set(tmp_path.glob("job/**/*.parquet"))
+
+    before = files_after(row(n, f"o{n}", n % 30 * DAY) for n in range(600))
+    after = files_after(row(600 + n, f"o{n}", n * DAY + 1) for n in range(0, 30, 3))
+    assert before < after
+    assert 10 <= sum(pq.read_metadata(file).num_rows for file in after - before) <= 20

@@ -17,12 +17,20 @@ from changewake.operators import capture, reports
 from changewake.plans.ingest import rate_limited_catch_up
 from changewake.session import literal_frame
 from changewake.sinks import topic as topic_sink
-from changewake.sources.feed import read_feed
+from changewake.sinks.folders import append_once, read_batches
+from changewake.sources.feed import DAMAGED_LINE, read_feed
 from changewake.sources.stage import read_stage
-from changewake.sources.topic import KafkaTopic, from_kafka, read_topic
+from changewake.sources.topic import KafkaTopic, from_kafka, read_topic, with_client_settings
 from changewake.sources.warehouse import read_warehouse
+from changewake.streaming import quarantine
 from changewake.streaming.catch_up import catch_up
-from changewake.streaming.replication import Replication, start_loader, start_publisher
+from changewake.streaming.replication import (
+    PAYLOAD_FIELDS,
+    Field,
+    Replication,
+    start_loader,
+    start_publisher,
+)
 from tests.builders import (
     at,
     change,
@@ -182,21 +190,76 @@ def test_a_failed_load_is_retried(spark, hops):
     assert sorted_rows(read_warehouse(spark, hops.warehouse), "change_id") == [("c1",), ("c2",)]
 
 
-def test_change_events_can_be_landed_as_extended_json(spark, hops):
-    event = {
-        "_id": {"_data": "8265"},
-        "operationType": "insert",
-        "documentKey": {"_id": {"$oid": "65ab"}},
-        "fullDocument": {"order_id": "test-order", "amount": 500.0},
-        "clusterTime": {"$timestamp": {"t": 1705322096, "i": 9}},
-    }
+def test_typed_values_arrive_as_plain_ones_and_damaged_lines_are_kept(spark, hops, tmp_path):
+    def line(token: str, **document) -> str:
+        event = {
+            "_id": {"_data": token},
+            "operationType": "insert",
+            "documentKey": {"_id": {"$oid": "65ab"}},
+            "fullDocument": document,
+            "updateDescription": {"updatedFields": document},
+            "clusterTime": {"$timestamp": {"t": 1705322096, "i": 9}},
+        }
+        return json.dumps(event)
+
+    lines = [
+        line("1", amount={"$numberDecimal": "1500.00"}, user_id={"$oid": "77"}),
+        line("2", amount={"$numberLong": "7"}, seen={"$date": "2024-03-01T01:00:00+01:00"}),
+        line("3", amount={"$numberInt": "8"}, seen={"$date": {"$numberLong": "1709251201500"}}),
+        line("4", amount={"$numberDouble": "-Infinity"}, seen="2024-03-01T00:00:00Z"),
+        line("5", amount=500.0),
+    ]
+    # Lines damaged on purpose.
+    damaged = ["[1]", line("6", amount="5")[:-3]]
     Path(hops.feed).mkdir()
-    Path(hops.feed, "events.json").write_text(json.dumps(event) + "\n")
-    replace(hops, feed_format="json").drain()
+    Path(hops.feed, "events.json").write_text("\n".join([*lines, "", *damaged]))
+    fields = [Field("user_id", "user_id"), Field("seen_at", "seen", is_date=True)]
+    replace(hops, feed_format="json", fields=fields, quarantine=str(tmp_path / "damaged")).drain()
     stored = read_warehouse(spark, hops.warehouse)
-    assert rows_of(stored, "change_id", "op", "order_id", "amount", "evt_ts") == [
-        ("8265", "I", "65ab", 500.0, "Timestamp(1705322096, 9)")
+    assert set(rows_of(stored, "op", "order_id", "evt_ts")) == {
+        ("I", "65ab", "Timestamp(1705322096, 9)")
+    }
+    assert sorted_rows(stored, "change_id", "amount", "is_high_value", "user_id", "seen_at") == [
+        ("1", 1500.0, True, "77", None),
+        ("2", 7.0, False, "", at(0)),
+        ("3", 8.0, False, "", at(1.5)),
+        ("4", float("-inf"), False, "", None),
+        ("5", 500.0, False, "", None),
     ]
+    kept = sorted_rows(read_batches(spark, str(tmp_path / "damaged"), DAMAGED_LINE))
+    assert [text for text, _ in kept] == damaged
+    deltas = read_feed(spark, hops.feed, "json").select("update_description.updated_fields.amount")
+    assert deltas.first().amount == "1500.00"
+
+
+def test_a_masked_order_is_found_by_its_business_id_also_after_a_plain_load(spark, hops, tmp_path):
+    document = {"order_id": "order-123", "status": "CREATED"}
+    insert = feed_row("c1", "k", "insert", 0, full_document=document)
+    capture_rows(hops, insert, feed_row("c2", "k", "delete", 1), priced("c3", "1"))
+    replace(hops, fields=PAYLOAD_FIELDS, secret=SECRET).drain()
+    plain_stage = land(tmp_path / "plain", [change("c3")], schemas.STAGED)
+    start_loader(spark, plain_stage, hops.warehouse, str(tmp_path / "again")).awaitTermination()
+    stored = read_warehouse(spark, hops.warehouse)
+    found = reports.changes_of_order(stored, "order-123", SECRET)
+    assert sorted_rows(found, "change_id", "status") == [("c1", "CREATED"), ("c2", "")]
+    assert rows_of(stored.where("change_id = 'c3'"), "amount", "currency") == [(10.0, "USD")]
+
+
+def test_a_stop_between_staging_and_quarantining_doubles_nothing(spark, hops, tmp_path, monkeypatch):
+    def stage_only(rows, folder, batch):
+        if folder != hops.stage:
+            raise ConnectionError
+        append_once(rows, folder, batch)
+
+    land(Path(hops.topic), records(envelope("c", "a", "U"), b"\xff", None), schemas.TOPIC_RECORD)
+    places = hops.topic, hops.stage, str(tmp_path / "rejected"), hops.checkpoints
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(quarantine, "append_once", stage_only)
+        quarantine.start_stager_with_quarantine(spark, *places).awaitTermination()
+    quarantine.start_stager_with_quarantine(spark, *places).awaitTermination()
+    assert rows_of(read_stage(spark, hops.stage), "change_id") == [("c",)]
+    rejected = quarantine.read_quarantine(spark, str(tmp_path / "rejected"))
+    assert sorted_rows(rejected, "msg_value") == [(None,), (b"\xff",)]
 
 
 def test_catching_up_keeps_to_the_limit_and_logs_the_lag_across_runs(spark, hops, tmp_path):
@@ -214,6 +277,11 @@ def test_catching_up_keeps_to_the_limit_and_logs_the_lag_across_runs(spark, hops
     ]
     assert read_stage(spark, hops.stage).count() == 6
 
+    # As if the run had stopped between its commits and their entries.
+    for entry in sorted(tmp_path.glob("log/*.json"))[2:]:
+        entry.unlink()
+    assert rows_of(drain_more(0), "input_records", "remaining_records")[2:] == [(4, 2), (2, 0)]
+
 
 def test_catching_up_on_a_dataset_reads_every_record_within_the_limit(spark, odd_dataset):
     log = rate_limited_catch_up(spark, odd_dataset, record_limit=150)
@@ -223,7 +291,10 @@ def test_catching_up_on_a_dataset_reads_every_record_within_the_limit(spark, odd
 
 def test_kafka_locations_and_columns(spark, odd_dataset):
     assert KafkaTopic.parse("/data/topic") is None
-    assert KafkaTopic.parse("kafka://one:9092,two:9092").reader_options(500) == {
+    secured = with_client_settings("kafka://one:9092,two:9092", {"security.protocol": "SSL"})
+    assert KafkaTopic.parse(secured).reader_options(500) == {
+        "kafka.security.protocol": "SSL",
+        "includeHeaders": "true",
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "cdc_orders",
         "startingOffsets": "earliest",
@@ -232,8 +303,9 @@ def test_kafka_locations_and_columns(spark, odd_dataset):
     feed = [feed_row(f"c{second}", "ab"[second % 2], "update", second) for second in (3, 0, 2, 1)]
     envelopes = capture.build_envelopes(literal_frame(spark, feed, schemas.CHANGE_FEED))
     sent = topic_sink.in_send_order(capture.encode_records(envelopes))
-    order = [json.loads(value)["change_id"] for key, value in rows_of(sent) if key == b"b"]
+    order = [json.loads(value)["change_id"] for key, value, _ in rows_of(sent) if key == b"b"]
     assert order == ["c1", "c3"]
     position = {"partition": F.lit(0), "offset": F.lit(2**40), "timestamp": F.now()}
     received = from_kafka(sent.withColumns(position))
     assert received.schema.simpleString() == schemas.TOPIC_RECORD.simpleString()
+    assert sorted_rows(received, "published_at") == [(at(second),) for second in range(4)]

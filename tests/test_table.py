@@ -77,18 +77,21 @@ def test_a_lookup_skips_the_files_of_other_keys(spark, tmp_path):
 def test_an_older_version_does_not_replace_a_newer_one(spark, table):
     table.upsert(frame(spark, ("a", 0, FRIDAY), ("b", 2, FRIDAY)), newest_by=["version"])
     assert sorted_rows(table.read())[1:3] == [("a", 1, MONDAY), ("b", 2, FRIDAY)]
+    tuesday = files(table, TUESDAY)
+    table.upsert(frame(spark, ("c", 1, TUESDAY)), newest_by=["version"])
+    assert files(table, TUESDAY) == tuesday
 
 
 @pytest.mark.parametrize("got_as_far_as", ["nothing", "removing a day", "everything"])
 def test_an_interrupted_rewrite_is_finished(spark, table, monkeypatch, got_as_far_as):
     apply = DailyTable._apply
 
-    def crash(self, redo, replaced, is_retry):
+    def crash(self, redo, replaced):
         pending = Path(redo, "_pending.json").read_text()
         if got_as_far_as == "removing a day":
             shutil.rmtree(f"{self.path}/day={MONDAY}")
         if got_as_far_as == "everything":
-            apply(self, redo, replaced, is_retry)
+            apply(self, redo, replaced)
             Path(redo, "_pending.json").write_text(pending)
         raise ConnectionError
 
@@ -101,6 +104,7 @@ def test_an_interrupted_rewrite_is_finished(spark, table, monkeypatch, got_as_fa
         ("b", 1, MONDAY),
         ("c", 1, TUESDAY),
     ]
+    assert not list(Path(table.path, "_redo").rglob("*.parquet"))
 
 
 def test_a_rewrite_that_cannot_be_computed_changes_nothing(table):
@@ -114,7 +118,7 @@ def test_a_rewrite_that_cannot_be_computed_changes_nothing(table):
 def test_added_columns_survive_a_writer_that_was_opened_before(spark, table):
     wide = DailyTable.ensure(spark, table.path, struct(SCHEMA, note=STRING), ["key"], "day")
     wide.upsert(frame(spark, ("a", 2, MONDAY)).withColumn("note", F.lit("kept")))
-    table.upsert(frame(spark, ("b", 2, MONDAY)))
+    table.upsert(frame(spark, ("a", 3, MONDAY), ("b", 2, MONDAY)))
     assert sorted_rows(wide.read(), "key", "note")[1:3] == [("a", "kept"), ("b", None)]
 
 
