@@ -6,7 +6,6 @@ length than most. Rows that share an id count once, with the greatest of their v
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from changewake.llm.text import bounds_of, hash_each, rolling_hashes, split_tokens
+from changewake.llm.text import hash_each, rolling_hashes, split_tokens
 
 # English words for numbers.
 NUMBER_WORDS = """
