@@ -18,12 +18,12 @@ def date_value(value: Column) -> Column:
     """The instant in a ``$date`` of ISO text or of milliseconds; null for anything else."""
     content = _inside(value, "$date")
     millis = _inside(content, "$numberLong")
-    return F.when(millis.rlike(r"\A-?\d{1,15}\z"), F.timestamp_millis(millis.try_cast("long"))).when(
-        content.rlike(r"\A\d"), event_time(content)
-    )
+    counted = F.when(millis.rlike(r"\A-?\d{1,15}\z"), F.timestamp_millis(millis.try_cast("long")))
+    return counted.otherwise(event_time(content))
 
 
 def plain_value(value: Column) -> Column:
     """A number's digits, an object id's text, or a date in ISO 8601. Other values stay."""
-    unwrapped = [*(_inside(value, wrapper) for wrapper in TEXT_WRAPPERS), iso_text(date_value(value))]
-    return F.when(value.startswith('{"$'), F.coalesce(*unwrapped, value)).otherwise(value)
+    texts = [_inside(value, wrapper) for wrapper in TEXT_WRAPPERS]
+    unwrapped = F.coalesce(*texts, iso_text(date_value(value)), value)
+    return F.when(value.startswith('{"$'), unwrapped).otherwise(value)

@@ -46,8 +46,8 @@ LAYOUTS = {
 
 def store_by_day(name: str, rows: DataFrame, path: str) -> DailyTable:
     """Store one of the ``LAYOUTS`` as a table, of which an erasure rewrites only some days."""
-    dated = rows.withColumn("stored_date", utc_date(LAYOUTS[name].clock))
-    table = DailyTable.ensure(rows.sparkSession, path, dated.schema, rows.columns[:1], "stored_date")
+    dated, key = rows.withColumn("stored_date", utc_date(LAYOUTS[name].clock)), rows.columns[:1]
+    table = DailyTable.ensure(rows.sparkSession, path, dated.schema, key, "stored_date")
     table.append(dated)
     return table
 
@@ -84,8 +84,8 @@ def _due_keys(stores: Mapping[str, DailyTable], users: Collection[str]) -> DataF
         for name, layout in LAYOUTS.items()
         if layout.user and name in stores
     ]
-    named = reduce(DataFrame.union, keys).where(~is_blank("key"))
-    return named.select(F.sha2("key", 256).alias("key_hash"), F.lit(True).alias("listed")).distinct()
+    named = reduce(DataFrame.union, keys).where(~is_blank("key")).distinct()
+    return named.select(F.sha2("key", 256).alias("key_hash"), F.lit(True).alias("listed"))
 
 
 def _erase_from(table: DailyTable, layout: Layout, users: Collection[str], due: DataFrame) -> int:
@@ -110,6 +110,6 @@ def _erase_from(table: DailyTable, layout: Layout, users: Collection[str], due:
 
 
 def require_no_working_copies(table: DailyTable) -> None:
-    """A writer that crashed before its rows were complete leaves them behind, where no job looks."""
+    """A writer that crashed before its rows were complete leaves them behind, unseen."""
     if copies := storage.hidden_copies(table.spark, table.path):
         raise IncompleteErasureError(f"erased rows may remain in {copies}; remove these and rerun")

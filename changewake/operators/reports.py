@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changewake.functions.amounts import finite_sum
 from changewake.functions.times import micros_between
-from changewake.operators.changes import timed, with_event_time
+from changewake.operators.changes import with_event_time
 from changewake.operators.state import latest_state
 from changewake.scaling.joins import lookup_join
 from changewake.storage import materialize
@@ -47,7 +47,9 @@ def avg_load_latency(warehouse: DataFrame) -> DataFrame:
     return sums.select((hundredths / 100).alias("avg_latency_sec"))
 
 
-def changes_of_order(warehouse: DataFrame, business_id: str, secret: str | None = None) -> DataFrame:
+def changes_of_order(
+    warehouse: DataFrame, business_id: str, secret: str | None = None
+) -> DataFrame:
     """All changes, deletes too, to the documents that have had a business id.
 
     The warehouse must keep the payload's fields. If it was masked, ``secret`` is the one used.

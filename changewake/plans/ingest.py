@@ -128,11 +128,11 @@ def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record as one live job left it: staged, or quarantined with its bytes and the reason."""
+    """Every record as one live job left it: staged, or quarantined with its bytes and reason."""
     run = run_folder(spark, "quarantine")
-    places = stage, quarantine, _ = [f"{run}/{name}" for name in ("stage", "rejected", "checkpoint")]
+    stage, quarantine, checkpoint = f"{run}/stage", f"{run}/rejected", f"{run}/checkpoint"
     for topic in replay_by_clock(Dataset(spark, folder).records, "published_at"):
-        start_stager_with_quarantine(spark, topic, *places).awaitTermination()
+        start_stager_with_quarantine(spark, topic, stage, quarantine, checkpoint).awaitTermination()
     staged = read_stage(spark, stage, schemas.STAGED_WITH_ARRIVAL).select(
         *_POSITION, F.lit("stage").alias("destination"), "change_id", *_VALUES
     )

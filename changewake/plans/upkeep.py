@@ -127,7 +127,7 @@ def user_erasure(
 def resync_from_export(
     spark: SparkSession, folder: str, *, exported_at: datetime = EXAMPLE_EXPORT_TIME
 ) -> DataFrame:
-    """The corrections that heal a warehouse of all replicated changes, and the orders' state now."""
+    """The corrections that heal a warehouse of all replicated changes, with each order's state."""
     data, run = Dataset(spark, folder), run_folder(spark, "resync")
     warehouse = open_warehouse(spark, f"{run}/warehouse")
     changes = changes_of_all_hops(data.records, data.staged, data.warehouse)

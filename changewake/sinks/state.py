@@ -78,8 +78,8 @@ class StateLog:
         turn = sum(not name.startswith("_") for name in storage.list_names(self.spark, current))
         append_once(self._as_entries(rows, turn), current, batch)
         if turn >= BATCHES_PER_FOLD:
-            folded = self._as_entries(self.read().repartitionByRange(*self.key), 0)
-            publish_version(self.spark, self.path, lambda new: folded.write.parquet(f"{new}/folded"))
+            folded = self._as_entries(self.read().repartitionByRange(*self.key), 0).write
+            publish_version(self.spark, self.path, lambda new: folded.parquet(f"{new}/folded"))
 
     def _as_entries(self, rows: DataFrame, turn: int) -> DataFrame:
         """Files are sorted by key, so that their statistics serve lookups."""

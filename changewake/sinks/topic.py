@@ -41,8 +41,8 @@ def publish_records(
 def in_send_order(records: DataFrame) -> DataFrame:
     """Kafka's ``key``, ``value`` and ``headers``, with all of a key's records in one task.
 
-    A broker orders records only per producer, so a key cannot be split; the rate limit on the
-    source bounds what one task gets.
+    A broker orders records only per producer, so a key cannot be split; the publisher's limit on
+    a batch bounds what one task gets.
     """
     sender = F.coalesce("msg_key", F.col("change_id").cast("binary"))
     captured = F.unix_micros("published_at").cast("string").cast("binary")

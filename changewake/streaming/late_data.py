@@ -50,7 +50,7 @@ def start_deduplication(
     spark = staged.sparkSession
     changes = timed(staged).select(*DEDUPLICATED.names).withWatermark("evt_time", delay)
     firsts = drop_copies(changes, ["change_id", "evt_time"]).withColumn("kept", F.lit(True))
-    arrivals = with_event_time(staged).select("evt_time", "processed_at", F.lit(False).alias("kept"))
+    arrivals = with_event_time(staged).selectExpr("evt_time", "processed_at", "false AS kept")
 
     def write(rows: DataFrame, batch: str) -> None:
         with storage.cached(rows):

@@ -86,8 +86,9 @@ def start_live_totals(feed: DataFrame, folder: str, *, every: str | None = None)
             after = greatest_per_key(before.unionByName(newest), _KEY, order)
             moved = _shares(after, 1).union(_shares(before, -1)).withColumn("moved", F.lit(True))
             sums = (F.sum(column).alias(column) for column in ("live_orders", "units"))
-            groups = moved.unionByName(totals.read(), allowMissingColumns=True).groupBy(*_TOTALS_KEY)
-            totals.put(groups.agg(*sums, F.max("moved").alias("moved")).where("moved"), name)
+            parts = moved.unionByName(totals.read(), allowMissingColumns=True)
+            summed = parts.groupBy(*_TOTALS_KEY).agg(*sums, F.max("moved").alias("moved"))
+            totals.put(summed.where("moved"), name)
             orders.put(newest, name)
 
     return start_batches(changes, merge, f"{folder}/checkpoint", every)

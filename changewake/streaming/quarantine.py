@@ -27,7 +27,7 @@ def start_stager_with_quarantine(
     Each place takes a batch once, so a stop between the two writes loses and doubles nothing.
     """
     if storage.exists(spark, f"{stage}/_spark_metadata"):
-        raise ValueError(f"another kind of stream writes {stage}; its readers would miss these rows")
+        raise ValueError(f"another kind of stream writes {stage}; its readers would miss rows")
 
     def divide(opened: DataFrame, batch: str) -> None:
         with storage.cached(opened):

@@ -15,9 +15,11 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 SESSION = """
 publish {feed} {root}/masked {root}/masking --secret-file {root}/secret --partitions 2
-stage {root}/masked {root}/stage2 {root}/staging2 --threshold 5 --by-arrival
+stage {root}/masked {root}/stage2 {root}/staging2 --threshold 5 --by-arrival --payload
+stage-and-quarantine {topic} {root}/stage5 {root}/rejected {root}/staging5
 import {data}/orders_analytics.parquet {root}/warehouse2
-load {root}/stage2 {root}/warehouse2 {root}/loading2 --by-arrival
+load {root}/stage2 {root}/warehouse2 {root}/loading2 --by-arrival --payload
+find-order {root}/warehouse2 some-order --secret-file {root}/secret
 report {warehouse} {root}/reports
 live current-orders {topic} {root}/current
 show-live current-orders {root}/current
@@ -30,11 +32,12 @@ check-stage {stage} {root}/failing
 repair {topic} {root}/repaired {root}/hopeless
 resume {topic} {root}/commits nightly {root}/stage4
 widen {topic} {warehouse}
+resync {warehouse} {data}/order_documents.parquet 2024-03-06
 bootstrap-replica {data}/order_documents.parquet {root}/replica 2024-03-06
 merge-replica {feed} {root}/replica 2024-03-06
 summarize {warehouse} {root}/summary
 archive-topic {topic} {root}/archive
-compact-stage {stage}
+compact-stage {stage} {root}/compacted
 compact-warehouse {warehouse} 2024-03-05 2024-03-06
 tier {warehouse} {root}/hot {root}/warm {root}/cold --today 2024-03-15
 purge {warehouse} 2024-03-30T12:00+01:00 {root}/purged

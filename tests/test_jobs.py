@@ -244,7 +244,9 @@ def test_a_stopped_erasure_is_finished_with_the_same_keys(spark, tmp_path, monke
         "order_documents": literal_frame(spark, documents, schemas.ORDER_DOCUMENT),
         "orders_analytics": loaded(spark, change("c1", "their-order"), change("c2", "None")),
     }
-    stores = {name: erasure.store_by_day(name, tables[name], f"{tmp_path}/{name}") for name in tables}
+    stores = {
+        name: erasure.store_by_day(name, tables[name], f"{tmp_path}/{name}") for name in tables
+    }
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(stores["orders_analytics"], "_apply", fail)
         erasure.erase_users(stores, ["user-1"], f"{tmp_path}/first")

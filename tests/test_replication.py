@@ -245,7 +245,7 @@ def test_a_masked_order_is_found_by_its_business_id_also_after_a_plain_load(spar
     assert rows_of(stored.where("change_id = 'c3'"), "amount", "currency") == [(10.0, "USD")]
 
 
-def test_a_stop_between_staging_and_quarantining_doubles_nothing(spark, hops, tmp_path, monkeypatch):
+def test_a_stop_between_stage_and_quarantine_doubles_nothing(spark, hops, tmp_path, monkeypatch):
     def stage_only(rows, folder, batch):
         if folder != hops.stage:
             raise ConnectionError
