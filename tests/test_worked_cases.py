@@ -3,6 +3,7 @@
 from changewake import schemas
 from changewake.operators import ingest, lineage, quality, reports, topic_health
 from changewake.operators.delivery import delivery_reconciliation
+from changewake.plans.catalog import QUERIES
 from changewake.session import literal_frame
 from changewake.sources.dataset import Dataset
 from tests.builders import (
@@ -74,3 +75,42 @@ def test_a_change_is_traced_to_the_hop_that_lost_or_altered_it(spark, tmp_path):
         ("lost", "feed", False, 2),
         ("too recent", "topic", False, 0),
     ]
+
+
+def test_an_incident_spans_empty_buckets_and_ends_at_a_good_one(spark, tmp_path):
+    loads_and_lags = [(10, 6), (700, 90), (910, 6), (920, 5), (1300, 7)]
+    rows = [
+        change(f"c{load}", second=load - lag, loaded_at=at(load)) for load, lag in loads_and_lags
+    ]
+    incidents = QUERIES["lag_incidents"](spark, write_dataset(tmp_path, orders_analytics=rows))
+    assert sorted_rows(incidents) == [(at(0), at(900), 2, 2, 90), (at(1200), at(1500), 1, 1, 7)]
+
+
+def test_a_version_opens_on_a_new_value_or_after_a_delete(spark, tmp_path):
+    history = [("I", "5"), ("U", "5.0"), ("U", "6"), ("D", "0"), ("I", "6")]
+    sent = [envelope(f"c{n}", "a", op, n, amount=amount) for n, (op, amount) in enumerate(history)]
+    folder = write_dataset(tmp_path, topic_records=records(*reversed(sent)))
+    versions = QUERIES["order_versions"](spark, folder)
+    assert sorted_rows(versions, "version_no", "amount", "valid_from", "valid_to") == [
+        (1, 5.0, at(0), at(2)),
+        (2, 6.0, at(2), at(3)),
+        (3, 6.0, at(4), None),
+    ]
+
+
+def test_images_follow_the_deltas_and_not_a_document_that_ran_ahead(spark, tmp_path):
+    def update(second: int, **delta) -> dict:
+        looked_up = {"full_document": {"status": "PAID"}, "update_description": delta}
+        return feed_row(f"c{second}", "a", "update", second, **looked_up)
+
+    feed = [
+        feed_row("c0", "a", "insert", 0, full_document={"status": "NEW", "amount": "5"}),
+        update(1, updated_fields={"status": "HELD"}),
+        update(2, updated_fields={"status": "PAID"}, removed_fields=["amount"]),
+    ]
+    images = QUERIES["exact_update_images"](spark, write_dataset(tmp_path, change_feed=feed))
+    assert sorted_rows(images, "change_id", "status", "amount_text", "lookup_differs") == [
+        ("c0", "NEW", "5", False),
+        ("c1", "HELD", "5", True),
+        ("c2", "PAID", None, False),
+    ]
