@@ -40,7 +40,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, location = _locate(spark, folder)
     if not fs.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in fs.listStatus(location))
+    # As one text, since every call into the JVM takes far longer than listing an entry.
+    paths = _hadoop(spark, "FileUtil").stat2Paths(fs.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def has_data(spark: SparkSession, folder: str) -> bool:

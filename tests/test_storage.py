@@ -44,3 +44,11 @@ def test_caches_and_settings_do_not_outlive_their_block(spark):
             raise ConnectionError
     assert not rows.is_cached
     assert [spark.conf.get(name, None) for name in settings] == ["8", None]
+
+
+def test_any_name_is_listed_as_it_is(spark, tmp_path):
+    assert storage.list_names(spark, str(tmp_path)) == []
+    names = ["a b, c", "day=+10000-01-01", "100%25", "two\nlines", "_hidden"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert storage.list_names(spark, str(tmp_path)) == sorted(names)
