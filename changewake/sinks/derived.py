@@ -1,11 +1,9 @@
 """Keeping a table that is derived day by day from another one up to date."""
 
-import hashlib
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changewake import storage
 from changewake.sinks.checksums import differing_days
@@ -37,8 +35,8 @@ def refresh_derived(
 
 
 def _fingerprints(table: DailyTable) -> dict[str, str]:
-    digests = defaultdict(hashlib.sha256)
-    for file in sorted(table.read().inputFiles()):
-        *_, partition, name = unquote(file).split("/")
-        digests[partition.removeprefix(f"{table.day}=")].update(name.encode())
-    return {day: digest.hexdigest() for day, digest in digests.items()}
+    """A digest of each day's file names. No file is opened, and only the digests are collected."""
+    files = table.spark.read.load(table.path, "binaryFile", recursiveFileLookup=True)
+    partition, name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
+    by_day = files.groupBy(F.substring_index(partition, "=", -1))
+    return dict(by_day.agg(F.hex(F.bit_xor(F.xxhash64(name)))).collect())
