@@ -75,7 +75,10 @@ def read_processing_latency(spark: SparkSession, folder: str) -> DataFrame:
 def start_enrichment(
     staged: DataFrame, documents: DataFrame, folder: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Add its document's business id, user and currency to every staged row."""
+    """Add its document's business id, user and currency to every staged row.
+
+    A batch scans ``documents`` once, and keeps only those of its own orders for the join.
+    """
     details = documents.select(
         F.col("doc_id").alias("order_id"),
         F.lit(True).alias("has_document"),
@@ -87,8 +90,10 @@ def start_enrichment(
     def enrich(batch: DataFrame, name: str) -> None:
         with storage.cached(batch):
             nearby = details.where(covering_ranges(batch, "order_id"))
-            enriched = lookup_join(batch, nearby, ["order_id"], "left")
-            append_once(enriched.fillna({"has_document": False}), f"{folder}/enriched", name)
+            wanted = nearby.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+            with storage.cached(wanted):
+                enriched = lookup_join(batch, wanted, ["order_id"], "left")
+                append_once(enriched.fillna({"has_document": False}), f"{folder}/enriched", name)
 
     storage.make_folder(staged.sparkSession, f"{folder}/enriched")
     return start_batches(staged, enrich, f"{folder}/checkpoint", every)
