@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
@@ -19,8 +19,12 @@ PREVIEW_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    run(build_parser(), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     """Run one command: wait for a stream, or write or preview a result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(parser.parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("changewake").setLevel(logging.INFO)
@@ -42,16 +46,22 @@ def build_parser() -> argparse.ArgumentParser:
         prog="changewake",
         epilog="Streaming commands drain their input and stop, unless --every gives an interval.",
     )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
-        _add_command(commands, name, command)
+    commands = add_commands(parser, COMMANDS)
     query = commands.add_parser("query", help="Run a named query on a dataset folder.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    for name, command in QUERIES.items():
-        _add_command(queries, name, command)
+    add_commands(query, QUERIES, "NAME")
     return parser
 
 
+def add_commands(
+    parser: argparse.ArgumentParser, commands: Mapping[str, Callable], shown_as: str = "COMMAND"
+):
+    """Offer functions that take a session first as subcommands; more can be added to the result."""
+    offered = parser.add_subparsers(required=True, metavar=shown_as)
+    for name, command in commands.items():
+        _add_command(offered, name, command)
+    return offered
+
+
 def _add_command(commands, name: str, command: Callable) -> None:
     description = inspect.getdoc(command).replace("``", "")
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
