@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.llm.text import id_and_text
+from changewake.storage import materialize
 
 MAX_LABEL_VALUES = 32
+# What a row counts for beside its text, so that a part of very short texts is bounded too.
+ROW_BYTES = 64
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,22 +34,38 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def parts_of_size(docs: DataFrame, size: int) -> int:
     """Into how many parts to deal the corpus so that each stands for ``size`` bytes of text."""
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
+    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0]
     return (total or 0) // size + 1
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, copies``: rows that are equal in both, also with a null id, become one.
+
+    No hash of their values could deal such rows to different tasks. Only the texts of ids that
+    occur more than once are grouped, and they are counted before the shuffle.
+    """
+    rows, one = id_and_text(docs), F.lit(1).cast("long")
+    repeated = rows.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1")
+    if repeated.isEmpty():
+        return rows.withColumn("copies", one)
+    repeated, same_id = materialize(repeated), F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    single = rows.join(repeated, same_id, "left_anti").withColumn("copies", one)
+    return single.union(rows.join(repeated, same_id, "left_semi").groupBy("doc_id", "text").count())
+
+
 def draw(key: str, purpose: str) -> Column:
     """A repeatable random number in [0, 1) for each key. Purposes draw independently."""
     return F.pmod(F.xxhash64(F.lit(purpose), key), F.lit(2**52)) / 2**52
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """``doc_id, text, label, weight`` for about ``per_label`` documents of each label.
+    """``doc_id, label, weight, text`` for about ``per_label`` documents of each label.
 
     ``labels`` has ``doc_id`` and an integer ``label``. Rows with a null in either are ignored, and
     a document with several labels has the greatest. ``weight`` is the number of labelled documents
-    that a sampled one stands for. The sample never exceeds ``per_label`` times the number of label
-    values, so its ids are broadcast and no text is shuffled.
+    that a sampled one stands for. Rows that share an id count once, with their greatest text. The
+    sample never exceeds ``per_label`` times the number of label values, so its ids are broadcast
+    and no other text is shuffled.
     """
     known = (
         labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
@@ -67,4 +86,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
         .limit(per_label * len(sizes))
         .withColumn("weight", F.greatest(size / per_label, F.lit(1.0)))
     )
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    return (
+        id_and_text(docs)
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label", "weight")
+        .agg(F.max("text").alias("text"))
+    )

@@ -20,13 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from changewake.functions.evaluation import once
 from changewake.llm.buffers import equal_runs, expand, from_binary, to_binary, to_lists
-from changewake.llm.corpus import parts_of_size, spare_name, with_text
+from changewake.llm.corpus import distinct_rows, parts_of_size, spare_name, with_text
 from changewake.llm.text import (
     as_bytes,
     chunk_ranges,
     chunks,
     hash_each,
-    id_and_text,
     rolling_hashes,
     split_words,
     whole_text,
@@ -80,7 +79,7 @@ def repeated_intervals(
         return _maximal_intervals(doc_ids, starts, window)
 
     return (
-        id_and_text(docs.dropna(subset="doc_id"))
+        distinct_rows(docs.dropna(subset="doc_id"))
         .mapInArrow(hash_windows, _BLOCK)
         .groupBy("bucket", "repeated")
         .applyInArrow(count_windows, _BLOCK)

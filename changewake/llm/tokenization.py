@@ -4,6 +4,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 from pathlib import Path
 from typing import Self
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changewake.llm.buffers import expand, from_binary, to_binary
-from changewake.llm.corpus import parts_of_size
-from changewake.llm.text import bounds_of, chunk_ranges, chunks, id_and_text, split_words
+from changewake.llm.corpus import distinct_rows, parts_of_size
+from changewake.llm.text import bounds_of, chunk_ranges, chunks, split_words
 
 GROUP_BYTES = 16 * 2**20
 
@@ -133,9 +134,10 @@ def _simplified(words: pa.Array) -> pa.Array:
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, width: int) -> DataFrame:
-    """``doc_id, start, doc_tokens, ids``: each row's ids and end id, cut after every ``width``.
+    """``doc_id, start, doc_tokens, ids, copies``: ids and end id, cut after every ``width``.
 
-    ``ids`` is binary, in the vocabulary's type. An empty text is just its end id.
+    ``ids`` is binary, in the vocabulary's type. An empty text is just its end id. Repeated rows
+    are tokenised once, and ``copies`` says how many they are.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +155,12 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, width: int) -> DataFra
                     "start": starts,
                     "doc_tokens": lengths[doc],
                     "ids": to_binary(ids, np.append(bounds[doc] + starts, len(ids))),
+                    "copies": chunk["copies"].take(doc),
                 }
             )
 
-    columns = "doc_id long, start long, doc_tokens long, ids binary"
-    return id_and_text(docs).mapInArrow(tokenize, columns)
+    columns = "doc_id long, start long, doc_tokens long, ids binary, copies long"
+    return distinct_rows(docs).mapInArrow(tokenize, columns)
 
 
 def packing_groups(
@@ -166,10 +169,19 @@ def packing_groups(
     """Token pieces in random groups that each stand for about ``group_bytes`` of text.
 
     Pieces are dealt one by one, so neither a long document nor a common source or text makes a
-    group larger, and the groups do not depend on how the input is partitioned.
+    group larger, and the groups do not depend on how the input is partitioned. The copies of a
+    repeated row go round the groups in turn, each group's share as one row with their number.
     """
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(parts_of_size(docs, group_bytes)))
-    return token_pieces(docs, vocabulary, width).withColumn("group", group).groupBy("group")
+    groups, turn = F.lit(parts_of_size(docs, group_bytes)), F.col("turn")
+    first_group = F.pmod(F.xxhash64("doc_id", "start", "ids"), groups)
+    return (
+        token_pieces(docs, vocabulary, width)
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("copies", groups) - 1)))
+        .withColumn("group", (first_group + turn) % groups)
+        .withColumn("copies", F.ceil((F.col("copies") - turn) / groups))
+        .drop("turn")
+        .groupBy("group")
+    )
 
 
 @dataclass(frozen=True)
@@ -197,4 +209,5 @@ def pieces_of(group: pa.Table, dtype: np.dtype) -> list[Piece]:
     ordered = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
     ids, bounds = from_binary(ordered["ids"], dtype)
     places = (ordered[name].to_pylist() for name in ("doc_id", "start", "doc_tokens"))
-    return list(map(Piece, *places, np.split(ids, bounds[1:-1])))
+    pieces = map(Piece, *places, np.split(ids, bounds[1:-1]))
+    return list(chain.from_iterable(map(repeat, pieces, ordered["copies"].to_pylist())))
