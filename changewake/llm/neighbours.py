@@ -6,20 +6,22 @@ length than most. Rows that share an id count once, with the greatest of their v
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewake.llm.buffers import to_lists
 from changewake.llm.corpus import draw
 from changewake.llm.learned_partitions import DISTANCES_AT_ONCE, Router
 from changewake.llm.text import bounds_of
-from changewake.storage import materialize
+from changewake.storage import materialize, read_record, write_record
 
+PARTITIONS = 128
+SAMPLE_ROWS = 8192
 BLOCK_BYTES = 32 * 2**20
 
 _MIN_SAMPLES_PER_PARTITION = 16
@@ -42,7 +44,7 @@ class NeighbourIndex:
 
 
 def build_index(
-    vectors: DataFrame, partitions: int = 128, sample_rows: int = 8192
+    vectors: DataFrame, partitions: int = PARTITIONS, sample_rows: int = SAMPLE_ROWS
 ) -> NeighbourIndex:
     """Learn partitions on at most ``sample_rows`` vectors, and put every vector in its likeliest.
 
@@ -65,6 +67,23 @@ def build_index(
     return NeighbourIndex(rows, router, np.array([counts.get(p, 0) for p in range(partitions)]))
 
 
+def save_index(index: NeighbourIndex, path: str) -> None:
+    """Write the index to a new folder. Its router comes last, so half an index cannot be loaded."""
+    index.rows.write.parquet(f"{path}/rows")
+    arrays = asdict(index.router) | {"sizes": index.sizes}
+    record = {name: array.tolist() for name, array in arrays.items()}
+    write_record(index.rows.sparkSession, f"{path}/router.json", record)
+
+
+def load_index(spark: SparkSession, path: str) -> NeighbourIndex:
+    record = read_record(spark, f"{path}/router.json")
+    if record is None:
+        raise FileNotFoundError(f"there is no complete index at {path}")
+    arrays = {name: np.array(values) for name, values in record.items()}
+    sizes = arrays.pop("sizes")
+    return NeighbourIndex(spark.read.parquet(f"{path}/rows"), Router(**arrays), sizes)
+
+
 def probes_for_recall(index: NeighbourIndex, k: int, recall: float, trial_rows: int = 256) -> int:
     """The fewest partitions to probe for ``recall``, as measured on at most ``trial_rows`` rows.
 

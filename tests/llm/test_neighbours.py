@@ -73,6 +73,19 @@ def test_further_partitions_are_probed_until_there_are_enough_candidates(indexed
     assert neighbours.nearest_neighbours(index, rows.where("vec_id = 1"), 900, 1).count() == 900
 
 
+def test_a_saved_index_answers_as_before_and_half_a_one_is_refused(spark, indexed, tmp_path):
+    _, rows, index = indexed
+    neighbours.save_index(index, str(tmp_path / "whole"))
+    before, after = (
+        sorted(neighbours.nearest_neighbours(one, rows.where("vec_id < 40"), 5, 2).collect())
+        for one in (index, neighbours.load_index(spark, str(tmp_path / "whole")))
+    )
+    assert before == after and len(after) == 200
+    index.rows.write.parquet(str(tmp_path / "half" / "rows"))
+    with pytest.raises(FileNotFoundError):
+        neighbours.load_index(spark, str(tmp_path / "half"))
+
+
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark):
     usable = {1: [1.0, 0.0], 2: [4.0, 4.0], 3: [1e30, -1e-30]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
