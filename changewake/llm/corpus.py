@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.llm.text import id_and_text
+from changewake.scaling.keys import greatest_per_key
 from changewake.storage import materialize
 
 MAX_LABEL_VALUES = 32
@@ -45,7 +46,7 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
     occur more than once are grouped, and they are counted before the shuffle.
     """
     rows, one = id_and_text(docs), F.lit(1).cast("long")
-    repeated = rows.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1")
+    repeated = _repeated_ids(rows)
     if repeated.isEmpty():
         return rows.withColumn("copies", one)
     repeated, same_id = materialize(repeated), F.col("doc_id").eqNullSafe(F.col("repeated_id"))
@@ -53,19 +54,23 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
     return single.union(rows.join(repeated, same_id, "left_semi").groupBy("doc_id", "text").count())
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1")
+
+
 def draw(key: str, purpose: str) -> Column:
     """A repeatable random number in [0, 1) for each key. Purposes draw independently."""
     return F.pmod(F.xxhash64(F.lit(purpose), key), F.lit(2**52)) / 2**52
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """``doc_id, label, weight, text`` for about ``per_label`` documents of each label.
+    """``doc_id, text, label, weight`` for about ``per_label`` documents of each label.
 
     ``labels`` has ``doc_id`` and an integer ``label``. Rows with a null in either are ignored, and
     a document with several labels has the greatest. ``weight`` is the number of labelled documents
     that a sampled one stands for. Rows that share an id count once, with their greatest text. The
     sample never exceeds ``per_label`` times the number of label values, so its ids are broadcast
-    and no other text is shuffled.
+    and its texts are shuffled only if an id repeats.
     """
     known = (
         labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
@@ -86,9 +91,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
         .limit(per_label * len(sizes))
         .withColumn("weight", F.greatest(size / per_label, F.lit(1.0)))
     )
-    return (
-        id_and_text(docs)
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label", "weight")
-        .agg(F.max("text").alias("text"))
-    )
+    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    if _repeated_ids(sample).isEmpty():
+        return sample
+    return greatest_per_key(sample, ["doc_id"], ["text"])
