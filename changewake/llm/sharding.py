@@ -21,11 +21,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.llm.corpus import spare_name
+from changewake.storage import materialize
 
 _LAST_HASH = 2**63 - 1
 _CELLS_PER_TASK = 8
 
 
+class Place(NamedTuple):
+    """Where a row stands in the ring's order: hashes of its key, its identity and its number."""
+
+    position: int
+    tie: int = _LAST_HASH
+    copy: int = _LAST_HASH
+
+
 class Run(NamedTuple):
     """From ``first_rank`` up to the next run, rows fill a shard's slots from ``first_slot`` on."""
 
@@ -80,23 +89,25 @@ def assign_shards(
     With no ``slack``, the shards' row counts are at most one apart; more of it moves fewer rows
     when shards are added. Rows of one ``key`` (null is a key) get neighbouring slots, ordered by a
     hash of ``identity``, and stay in one shard unless that fills up among them. Rows equal in both
-    take their slots in any order. ``rows`` is read several times and must not change meanwhile.
+    take their slots in any order, and are ranked by several tasks if they are many. ``rows`` is
+    read several times and must not change meanwhile.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
     positions, owners = zip(*ring_points(shards, virtual_nodes))
-    place = F.struct(F.xxhash64(key).alias("position"), F.xxhash64(identity).alias("tie"))
+    hashes = F.xxhash64(key).alias("position"), F.xxhash64(identity).alias("tie")
     total = rows.count()
-    cuts = _cell_ends(rows.select(place["position"].alias("position")), total, positions)
-    ends = _constant([{"position": p, "tie": t} for p, t in cuts], "struct<position:long,tie:long>")
+    cuts = _cell_ends(rows.select(*hashes), total, positions)
+    ends = _constant([cut._asdict() for cut in cuts], "struct<position:long,tie:long,copy:long>")
 
-    cell, rank, run = (spare_name(rows, name) for name in ("cell", "rank", "run"))
-    in_cells = rows.withColumn(cell, _count_below(ends, len(cuts), place))
+    copy, cell, rank, run = (spare_name(rows, name) for name in ("copy", "cell", "rank", "run"))
+    place = F.struct(*hashes, F.col(copy).alias("copy"))
+    in_cells = _told_apart(rows, copy, cuts).withColumn(cell, _count_below(ends, len(cuts), place))
     counted = dict(in_cells.groupBy(cell).count().collect())
     sizes = [counted.get(number, 0) for number in range(len(cuts))]
     arrivals = [0] * (len(positions) + 1)
-    for (position, _), size in zip(cuts, sizes):
-        arrivals[bisect_left(positions, position)] += size
+    for cut, size in zip(cuts, sizes):
+        arrivals[bisect_left(positions, cut.position)] += size
     runs = walk_ring(owners, arrivals, capacities(total, shards, slack))
 
     rows_before = _constant(list(accumulate(sizes, initial=0)), "long")
@@ -110,25 +121,42 @@ def assign_shards(
         .withColumn(run, run_table[_count_below(first_ranks, len(runs), F.col(rank) + 1) - 1])
         .withColumn("shard", F.col(run)["shard"])
         .withColumn("slot", F.col(run)["first_slot"] + F.col(rank) - F.col(run)["first_rank"])
-        .drop(cell, rank, run)
+        .drop(copy, cell, rank, run)
     )
 
 
-def _cell_ends(placed: DataFrame, total: int, points: Sequence[int]) -> list[tuple[int, int]]:
-    """Cut the ring into cells that a task can rank: ``position, tie`` of each cell's end.
+def _cell_ends(placed: DataFrame, total: int, points: Sequence[int]) -> list[Place]:
+    """Cut the ring into cells that a task can rank, and give each cell's end.
 
-    No cell spans a ring point, and a key with more rows than a cell should have is cut by the
-    rows' ties. There are fewer such keys than cells. The cuts never change a row's rank.
+    No cell spans a ring point. A key with more rows than a cell should have is cut by the rows'
+    ties, and a tie with that many by its copies. There are fewer of either than cells. The cuts
+    never change a row's rank.
     """
     cells = _CELLS_PER_TASK * int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell_rows = total // cells + 1
-    crowded = placed.groupBy("position").count().where(F.col("count") > cell_rows).collect()
-    ends = {(position, _LAST_HASH) for position in (*points, *_even_ends(cells))}
-    for position, count in crowded:
-        ends.update((position, tie) for tie in _even_ends(math.ceil(count / cell_rows)))
+
+    def cuts_within(*shared: str) -> set[Place]:
+        crowded = placed.groupBy(*shared).count().where(F.col("count") > cell_rows).collect()
+        return {
+            Place(*hashes, end)
+            for *hashes, count in crowded
+            for end in _even_ends(math.ceil(count / cell_rows))
+        }
+
+    ends = set(map(Place, (*points, *_even_ends(cells))))
+    if within_keys := cuts_within("position"):
+        ends |= within_keys | cuts_within("position", "tie")
     return sorted(ends)
 
 
+def _told_apart(rows: DataFrame, copy: str, cuts: Sequence[Place]) -> DataFrame:
+    """Add the last part of each row's place. It matters only where a cut runs through copies."""
+    if all(cut.copy == _LAST_HASH for cut in cuts):
+        return rows.withColumn(copy, F.lit(_LAST_HASH))
+    # Stored, so that a row has the same number when cells are counted and when they are ranked.
+    return materialize(rows.withColumn(copy, F.xxhash64(F.monotonically_increasing_id())))
+
+
 def _even_ends(parts: int) -> list[int]:
     return [_LAST_HASH - part * 2**64 // parts for part in range(parts)]
 

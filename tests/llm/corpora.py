@@ -15,9 +15,9 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for working columns or results.
 CLASHING = """
-    batch block bucket cell component_id copies digest fingerprint found group hash ids intervals
-    key label leak_digest leak_id match node outcome partition passages rank run score start stays
-    weight
+    batch block bucket cell component_id copies copy digest fingerprint found group hash ids
+    intervals key label leak_digest leak_id match node outcome own partition passages rank row run
+    score shares_id start stays variant weight
 """.split()
 
 

@@ -52,6 +52,18 @@ def test_a_common_key_is_spread_over_the_tasks(spark):
     assert max(tasks.values()) < 2200
 
 
+def test_copies_of_one_row_are_spread_over_the_tasks_and_move_no_other_row(spark):
+    rows = numbered(spark, 9000)
+    copied = rows.withColumn("doc_id", F.when(F.col("source") >= 0, F.col("doc_id")))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(copied, 8, key="source")
+        found = assigned.select(F.spark_partition_id().alias("task"), "shard", "slot").collect()
+    assert max(Counter(row.task for row in found).values()) < 2200
+    assert_balanced_and_gapless([(row.shard, row.slot) for row in found], 8)
+    distinct = assign_shards(rows, 8, key="source")
+    assert counted(assigned.where("source >= 0")) == counted(distinct.where("source >= 0"))
+
+
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(odd_docs, no_docs, tmp_path):
     assigned = assign_shards(odd_docs.withColumn("slot", F.lit("old")), 3, key="text")
     assert_balanced_and_gapless(assigned.select("shard", "slot").collect(), 3)
