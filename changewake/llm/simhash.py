@@ -130,7 +130,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each group, unchanged.
 
-    Rows that share an id are one document, of which one row stays. Rows with a null id all stay.
+    Rows that share an id are each judged by their own text: they go if it is linked to a lesser
+    id, and of those with one fingerprint the greatest text stays. Rows with a null id all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
     stays = F.max(F.col("doc_id") == F.col("component_id"))
@@ -143,4 +144,17 @@ def drop_near_duplicates(
     kept, repeated = docs.join(exceptions, same_id, "left_anti"), exceptions.where("stays")
     if repeated.isEmpty():
         return kept
-    return kept.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id"]))
+    sharing = docs.join(repeated, same_id, "left_semi")
+    return kept.union(_leading_rows(sharing, groups, shingle_words))
+
+
+def _leading_rows(docs: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each id and fingerprint whose group has no lesser id."""
+    bits = fingerprint("text", shingle_words).alias("fingerprint")
+    return (
+        docs.select(F.col("doc_id").cast("long"), bits, F.struct("*").alias("row"))
+        .groupBy("doc_id", "fingerprint")
+        .agg(F.max_by("row", F.struct("row.text")).alias("row"))
+        .join(groups.where("doc_id = component_id"), ["doc_id", "fingerprint"], "left_semi")
+        .select("row.*")
+    )

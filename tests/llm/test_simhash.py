@@ -10,6 +10,8 @@ from tests.llm.corpora import (
     ODD_ROWS,
     assert_other_columns_untouched,
     counted,
+    frame,
+    prose,
     stored_rows,
     table,
 )
@@ -89,6 +91,14 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(odd_docs):
     assert_other_columns_untouched(kept)
 
 
+def test_texts_under_one_id_are_judged_one_by_one(spark):
+    copied, own, other = (prose(60, seed) for seed in range(3))
+    staying = [(1, copied), (2, own), (2, other), (3, None)]
+    going = [(2, copied), (2, own), (2, own.capitalize()), (3, None), (4, own), (4, own)]
+    kept = simhash.drop_near_duplicates(frame(spark, going + staying))
+    assert counted(kept) == dict.fromkeys(staying, 1)
+
+
 def test_no_documents_give_no_groups(no_docs):
     assert simhash.drop_near_duplicates(no_docs).collect() == []
 
