@@ -40,18 +40,19 @@ def parts_of_size(docs: DataFrame, size: int) -> int:
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, copies``: rows that are equal in both, also with a null id, become one.
+    """``doc_id, text, copies, shares_id``: rows equal in id (also null) and text become one.
 
     No hash of their values could deal such rows to different tasks. Only the texts of ids that
     occur more than once are grouped, and they are counted before the shuffle.
     """
-    rows, one = id_and_text(docs), F.lit(1).cast("long")
+    rows, alone = id_and_text(docs), {"copies": F.lit(1).cast("long"), "shares_id": F.lit(False)}
     repeated = _repeated_ids(rows)
     if repeated.isEmpty():
-        return rows.withColumn("copies", one)
+        return rows.withColumns(alone)
     repeated, same_id = materialize(repeated), F.col("doc_id").eqNullSafe(F.col("repeated_id"))
-    single = rows.join(repeated, same_id, "left_anti").withColumn("copies", one)
-    return single.union(rows.join(repeated, same_id, "left_semi").groupBy("doc_id", "text").count())
+    single = rows.join(repeated, same_id, "left_anti").withColumns(alone)
+    grouped = rows.join(repeated, same_id, "left_semi").groupBy("doc_id", "text").count()
+    return single.union(grouped.withColumn("shares_id", F.lit(True)))
 
 
 def _repeated_ids(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -37,6 +37,8 @@ WINDOW_WORDS = 20
 BUCKET_BYTES = 8 * 2**20
 
 _BUCKET_BASE = 0xD6E8FEB86659FD93
+# A start's lowest bits, enough for the longest string, count words. Those above hold its variant.
+_PLACE_BITS = 30
 # A block's windows share all but the lowest 16 bits of their document's id and of their start.
 _BLOCK = "bucket long, repeated boolean, doc_id_base long, start_base long, records binary"
 _HIGH_BITS = ~0xFFFF
@@ -44,6 +46,7 @@ _HIGH_BITS = ~0xFFFF
 _REPEATED = np.dtype([("doc_id", "<u2"), ("start", "<u2")])
 _UNCOUNTED = np.dtype([*_REPEATED.descr, ("hash", "<u8")])
 
+_INTERVALS = "doc_id long, variant long, intervals array<struct<start:int,end:int>>"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _OUTCOME = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
@@ -52,12 +55,15 @@ _OUTCOME = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": p
 def repeated_intervals(
     docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """``doc_id, intervals`` for the documents that repeat something.
+    """``doc_id, variant, intervals`` for the texts that repeat something.
 
     A window repeats if the same words also start in a document with a lesser id, or earlier in the
     same one. ``intervals`` are the maximal ranges of words that such windows cover, as ``start``
     and exclusive ``end``. Words are split at ASCII white space and compared exactly. Each bucket
     has the windows of about ``bucket_bytes`` of text.
+
+    ``variant`` is 0 unless several rows have the id. Then it is the text's CRC-32 plus 1, and of
+    two texts under that id the one with the lesser variant is the earlier.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -80,20 +86,26 @@ def repeated_intervals(
 
     return (
         distinct_rows(docs.dropna(subset="doc_id"))
+        .withColumn("variant", F.when(F.col("shares_id"), _variant()).otherwise(0))
         .mapInArrow(hash_windows, _BLOCK)
         .groupBy("bucket", "repeated")
         .applyInArrow(count_windows, _BLOCK)
         .groupBy("bucket")
-        .applyInArrow(merge_windows, "doc_id long, intervals array<struct<start:int,end:int>>")
+        .applyInArrow(merge_windows, _INTERVALS)
     )
 
 
+def _variant() -> Column:
+    return F.crc32(whole_text()) + 1
+
+
 def _window_blocks(chunk: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     words = split_words(chunk["text"])
     values = hash_each(words.vocabulary)[words.codes]
     owners, starts = expand(np.maximum(words.counts - window + 1, 0))
     places, doc_ids = words.bounds[owners] + starts, chunk["doc_id"].to_numpy()[owners]
     hashes = rolling_hashes(values, window)[places]
+    starts = (chunk["variant"].to_numpy() << _PLACE_BITS)[owners] + starts
 
     later = _later_occurrences(doc_ids, starts, hashes)
     yield _repeat_blocks(doc_ids[later], starts[later], buckets)
@@ -117,19 +129,20 @@ def _maximal_intervals(doc_ids: np.ndarray, starts: np.ndarray, window: int) ->
     """Join each document's windows where they overlap or touch."""
     order = np.lexsort((starts, doc_ids))
     doc_ids, starts = doc_ids[order], starts[order]
-    runs = equal_runs(doc_ids, np.cumsum(np.diff(starts, prepend=0) > window))
-    ends = [starts[runs[:-1]], starts[runs[1:] - 1] + window]
-    owners = doc_ids[runs[:-1]]
-    per_doc = equal_runs(owners)
-    intervals = to_lists(pa.StructArray.from_arrays(ends, ["start", "end"]), per_doc)
-    return pa.table({"doc_id": owners[per_doc[:-1]], "intervals": intervals})
+    variants, places = starts >> _PLACE_BITS, (starts % 2**_PLACE_BITS).astype(np.int32)
+    runs = equal_runs(doc_ids, variants, np.cumsum(np.diff(places, prepend=0) > window))
+    firsts, lasts = runs[:-1], runs[1:] - 1
+    ends = pa.StructArray.from_arrays([places[firsts], places[lasts] + window], ["start", "end"])
+    per_text = equal_runs(doc_ids[firsts], variants[firsts])
+    heads, intervals = firsts[per_text[:-1]], to_lists(ends, per_text)
+    return pa.table({"doc_id": doc_ids[heads], "variant": variants[heads], "intervals": intervals})
 
 
 def _repeat_blocks(doc_ids: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Address repeated windows to the bucket in which their document's are merged."""
+    """Address repeated windows to the bucket in which those of their text are merged."""
     order = np.lexsort((starts, doc_ids))
     doc_ids, starts = doc_ids[order], starts[order]
-    spread = doc_ids.view(np.uint64) * np.uint64(_BUCKET_BASE)
+    spread = (doc_ids ^ starts >> _PLACE_BITS).view(np.uint64) * np.uint64(_BUCKET_BASE)
     return _pack(spread, buckets, _REPEATED, doc_ids, starts)
 
 
@@ -159,7 +172,7 @@ def _unpack(blocks: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray,
     records, bounds = from_binary(blocks["records"], record)
     sizes = np.diff(bounds)
     doc_ids = np.repeat(blocks["doc_id_base"].to_numpy(), sizes) + records["doc_id"]
-    starts = np.repeat(blocks["start_base"].to_numpy().astype(np.int32), sizes) + records["start"]
+    starts = np.repeat(blocks["start_base"].to_numpy(), sizes) + records["start"]
     return doc_ids, starts, records
 
 
@@ -169,21 +182,37 @@ def remove_repeated_passages(
     """Every row with its ``repeated_intervals`` cut out, and with ``n_words`` and ``n_removed``.
 
     These two count the input's words and replace any columns of their names. A word goes with the
-    white space after it; all other white space stays, and a null text stays null. Rows that share
-    an id are one document: none is earlier than another, and all lose the same places. Rows with a
-    null id have no place in the order, so they lose nothing and cause no loss.
+    white space after it; all other white space stays, and a null text stays null. Rows equal in id
+    and text lose the same words; different texts under one id each lose their own repeats. Rows
+    with a null id have no place in the order, so they lose nothing and cause no loss.
     """
     # The windows' shuffle is several times the corpus; let go of it before the texts are joined.
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         found = materialize(repeated_intervals(docs, window, bucket_bytes))
-    key, intervals, outcome = (spare_name(docs, name) for name in ("key", "intervals", "outcome"))
+    intervals, outcome = (spare_name(docs, name) for name in ("intervals", "outcome"))
     cut = F.arrow_udf(_cut_texts, from_arrow_type(_OUTCOME))(whole_text(), intervals)
     joined = (
-        docs.join(found.toDF(key, intervals), F.col("doc_id") == F.col(key), "left")
+        _with_intervals(docs, found, intervals)
         .withColumn(outcome, once(cut))
         .withColumns({name: F.col(outcome)[name] for name in ("n_words", "n_removed")})
     )
-    return with_text(joined, F.col(outcome)["text"]).drop(key, intervals, outcome)
+    return with_text(joined, F.col(outcome)["text"]).drop(intervals, outcome)
+
+
+def _with_intervals(docs: DataFrame, found: DataFrame, intervals: str) -> DataFrame:
+    """Join by id. Texts are compared only if rows that share an id have something to lose."""
+    key, variant, own = (spare_name(docs, name) for name in ("key", "variant", "own"))
+    by_id, by_text = found.where("variant = 0").drop("variant"), found.where("variant > 0")
+    same_id = F.col("doc_id") == F.col(key)
+    joined = docs.join(by_id.toDF(key, intervals), same_id, "left").drop(key)
+    if by_text.isEmpty():
+        return joined
+    same_text = same_id & (F.col(variant) == _variant())
+    return (
+        joined.join(by_text.toDF(key, variant, own), same_text, "left")
+        .withColumn(intervals, F.coalesce(intervals, own))
+        .drop(key, variant, own)
+    )
 
 
 def _cut_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -19,8 +19,8 @@ def docs(spark) -> DataFrame:
 
 
 def test_equal_rows_become_one_with_their_number(spark, docs, no_docs):
-    single = [(*row, 1) for row in SINGLE]
-    repeated = [(900, COMMON, 403), (None, COMMON, 401), (900, "", 1)]
+    single = [(*row, 1, False) for row in SINGLE]
+    repeated = [(900, COMMON, 403, True), (None, COMMON, 401, True), (900, "", 1, True)]
     assert counted(distinct_rows(docs)) == dict.fromkeys(single + repeated, 1)
     assert counted(distinct_rows(frame(spark, SINGLE))) == dict.fromkeys(single, 1)
     assert distinct_rows(no_docs).collect() == []

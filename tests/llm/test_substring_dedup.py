@@ -1,4 +1,5 @@
 import random
+import zlib
 from collections import Counter
 
 import duckdb
@@ -16,10 +17,11 @@ from tests.llm.corpora import ODD_ROWS, assert_other_columns_untouched, counted,
 def plainly_deduplicated(rows, window: int) -> Counter:
     """``doc_id, kept words, n_words, n_removed``, from a dictionary of every window."""
     first_seen, results = {}, Counter()
-    for doc_id, text in sorted(rows, key=lambda row: row[0] or 0):
-        words, removed = (text or "").encode().split(), set()
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    for doc_id, text in sorted(encoded, key=lambda row: (row[0] or 0, zlib.crc32(row[1]))):
+        words, removed = text.split(), set()
         for start in range(len(words) - window + 1) if doc_id is not None else ():
-            here = (doc_id, start)
+            here = (doc_id, text, start)
             if first_seen.setdefault(tuple(words[start : start + window]), here) != here:
                 removed.update(range(start, start + window))
         kept = tuple(word for place, word in enumerate(words) if place not in removed)
@@ -44,6 +46,14 @@ def test_random_texts_lose_what_a_dictionary_of_windows_says(spark, window):
     assert found == plainly_deduplicated(rows, window)
 
 
+def test_texts_under_one_id_each_lose_only_their_own_repeats(spark):
+    chance = random.Random(0)
+    rows = [(chance.randrange(40), " ".join(chance.choices("abc", k=40))) for _ in range(60)]
+    rows += [*rows[:5], (rows[0][0], None), (rows[0][0], prose(40, 1))]
+    found = outcomes(remove_repeated_passages(frame(spark, rows), 7, bucket_bytes=500))
+    assert found == plainly_deduplicated(rows, 7)
+
+
 def test_windows_merge_into_maximal_intervals_and_other_white_space_stays(spark):
     texts = {2: "x\ta b c d\n\ne f g  y\nb c d", 1: "a b c d - e f g", 3: "o " * 6}
     docs = frame(spark, texts.items())
@@ -54,7 +64,8 @@ def test_windows_merge_into_maximal_intervals_and_other_white_space_stays(spark)
 
 
 def test_a_passage_in_every_document_is_spread_over_the_buckets():
-    chunk = pa.record_batch({"doc_id": range(5000), "text": [prose(20, 1)] * 5000})
+    texts = [prose(20, 1)] * 5000
+    chunk = pa.record_batch({"doc_id": range(5000), "text": texts, "variant": [0] * 5000})
     repeats, to_count = substring_dedup._window_blocks(chunk, window=20, buckets=10)
     assert pc.binary_length(to_count["records"]).to_pylist() == [12]
     sizes = pc.binary_length(repeats["records"]).to_numpy()
