@@ -5,15 +5,20 @@ the labels and the benchmark. All but the last return the columns that they were
 filtered before they are redacted, so that placeholders never make two documents look alike.
 """
 
+import argparse
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changewake import cli, storage
 from changewake.llm.corpus import read_table
 from changewake.llm.decontamination import drop_contaminated
 from changewake.llm.pii import redact_documents
 from changewake.llm.queries import packed_pieces, standard_toxicity_model, standard_vocabulary
 from changewake.llm.simhash import drop_near_duplicates
 from changewake.llm.toxicity import drop_toxic
-from changewake.storage import materialize
+from changewake.sinks.folders import atomic_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group's least id. Texts without words are a group; null ids stay."""
+    """Keep each group's least id, without repeats. Wordless texts are a group; null ids stay."""
     return drop_near_duplicates(docs)
 
 
@@ -51,8 +56,59 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each one's result is written and read back, and discarded once the next is stored.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), storage.LatestCopy()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, corpus: str, target: str) -> DataFrame:
+    """Apply the stages, keep each one's result in the target folder, and report what each left.
+
+    A stage's folder appears only when it is whole, so a call after a failure goes on from the last
+    finished stage. The corpus must not change meanwhile. The report has ``step``, ``stage``,
+    ``documents`` (distinct ids that are not null), ``text_bytes`` and, once packed, ``tokens``.
+    """
+    _claim(spark, target, corpus)
+    docs = read_table(spark, corpus, "documents")
+    reports = [_remaining(docs, 0, "input")]
+    for step, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{step}_{name}"
+        if not storage.exists(spark, f"{target}/{folder}"):
+            with atomic_folder(spark, target, folder) as draft:
+                stage(spark, docs, corpus).write.parquet(draft)
+        docs = spark.read.parquet(f"{target}/{folder}")
+        reports.append(_remaining(docs, step, name))
+    return reduce(DataFrame.union, reports).orderBy("step")
+
+
+def _claim(spark: SparkSession, target: str, corpus: str) -> None:
+    """Record which corpus a target is for, so that no other's stages are taken as finished."""
+    record = f"{target}/_corpus.json"
+    owner = storage.read_record(spark, record)
+    if owner is None and not storage.has_data(spark, target):
+        storage.write_record(spark, record, corpus)
+    elif owner != corpus:
+        raise FileExistsError(f"{target} holds data that was not built from {corpus}")
+
+
+def _remaining(rows: DataFrame, step: int, name: str) -> DataFrame:
+    packed, unknown = step == len(STAGES), F.lit(None).cast("long")
+    size = F.zeroifnull(F.sum("length" if packed else F.octet_length("text")))
+    return rows.agg(
+        F.lit(step).alias("step"),
+        F.lit(name).alias("stage"),
+        F.count_distinct("doc_id").alias("documents"),
+        (unknown if packed else size).alias("text_bytes"),
+        (size if packed else unknown).alias("tokens"),
+    )
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    cli.add_commands(parser, {"run": run, "build": build})
+    cli.run(parser, None)
