@@ -52,6 +52,25 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, folder, v
     assert ids.tolist() == [*tokenizer.encode(redacted, add_special_tokens=False).ids, 2]
 
 
+def test_a_failed_build_goes_on_from_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    stages, target = corpus_pipeline.STAGES, str(tmp_path / "built")
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.build(spark, folder, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    report = corpus_pipeline.build(spark, folder, target).collect()
+    assert [row.stage for row in report] == ["input", *dict(stages)]
+    assert [row.documents for row in report] == [243, 213, 209, 208, 208, 208]
+    assert report[-1].tokens > 70_000 and report[0].text_bytes > report[-2].text_bytes
+    for corpus, taken in ((f"{folder}/other", target), (folder, folder)):
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.build(spark, corpus, taken)
+
+
 def test_a_run_on_empty_tables_packs_nothing(spark, tmp_path):
     nothing = table(spark, [], "doc_id long, item_id long, toxic int, text string")
     for name in ("documents", "labels", "benchmark"):
