@@ -202,6 +202,8 @@ def remove_repeated_passages(
 def _with_intervals(docs: DataFrame, found: DataFrame, intervals: str) -> DataFrame:
     """Join by id. Texts are compared only if rows that share an id have something to lose."""
     key, variant, own = (spare_name(docs, name) for name in ("key", "variant", "own"))
+    # Intervals grow with the corpus and take far more memory than file space: never broadcast them.
+    found = found.hint("merge")
     by_id, by_text = found.where("variant = 0").drop("variant"), found.where("variant > 0")
     same_id = F.col("doc_id") == F.col(key)
     joined = docs.join(by_id.toDF(key, intervals), same_id, "left").drop(key)

@@ -72,6 +72,11 @@ def test_a_passage_in_every_document_is_spread_over_the_buckets():
     assert sizes.sum() == 4999 * 4 and sizes.max() < 0.15 * sizes.sum()
 
 
+def test_intervals_are_not_broadcast_however_few(spark, capsys):
+    remove_repeated_passages(frame(spark, [(n, prose(30, 1)) for n in (1, 2, 3, 3)])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_odd_rows(odd_docs, no_docs):
     result = remove_repeated_passages(odd_docs, bucket_bytes=100_000)
     assert outcomes(result) == plainly_deduplicated(ODD_ROWS, 20)
