@@ -11,3 +11,12 @@ def once(costly: Column) -> Column:
     do so with the output of a generator.
     """
     return F.explode(F.array(costly))
+
+
+def per_batch(constant: Column) -> Column:
+    """The same value, for a constant that changes from one micro-batch to the next.
+
+    Spark writes a constant into the code that it generates, so each batch would compile that code
+    anew and run it cold. The argument of a higher-order function stays out of the code.
+    """
+    return F.transform(F.array(constant), lambda value: value)[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changewake import schemas
 from changewake.functions.amounts import HIGH_VALUE_THRESHOLD, is_high_value, parse_amount
-from changewake.functions.evaluation import once
+from changewake.functions.evaluation import once, per_batch
 from changewake.functions.ids import OP_CODES, repaired_op, utf8_text
 
 # The payload's entries that staging drops, by the column names under which they can be kept.
@@ -131,5 +131,6 @@ def stamp_and_project(
     events: DataFrame, keep: Sequence[str] = (), clock: Column | None = None
 ) -> DataFrame:
     """The staged columns and those in ``keep``. ``processed_at`` is ``clock``, by default now."""
-    stamped = events.withColumn("processed_at", F.current_timestamp() if clock is None else clock)
+    now = per_batch(F.current_timestamp()) if events.isStreaming else F.current_timestamp()
+    stamped = events.withColumn("processed_at", now if clock is None else clock)
     return stamped.select(*schemas.STAGED.names, *keep)

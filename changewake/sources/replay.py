@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake import storage
+from changewake.session import temporary_settings
 
 DEFAULT_PERIODS = 3
 
@@ -15,6 +16,11 @@ ROWS_PER_GROUP = 50_000
 
 MAX_FILES_PER_BATCH = 10_000
 
+# A batch of a backlog may be a single small file. Several tasks can share it only if it has many
+# row groups, and if it is larger than the cost of opening a file, by default 4 MB.
+GROUPS_PER_BACKLOG_FILE = 20
+_SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def replay(rows: DataFrame, period: Column, periods: Iterable[int] | None = None) -> Iterator[str]:
     """Deliver the rows, unchanged, to one folder, a number of ``period`` at a time.
@@ -47,8 +53,15 @@ def replay_by_clock(rows: DataFrame, clock: str, periods: int = DEFAULT_PERIODS)
 
 @contextmanager
 def as_backlog(rows: DataFrame, max_rows: int) -> Iterator[tuple[str, int]]:
-    """Yield a folder with all the rows, and how many of its files hold ``max_rows`` at most."""
-    files = min(max_rows // ROWS_PER_GROUP + 1, MAX_FILES_PER_BATCH)
-    with storage.temporary_folder(rows.sparkSession, "backlog") as folder:
-        rows.write.option("maxRecordsPerFile", max_rows // files).parquet(folder)
-        yield folder, files
+    """Yield a folder with all the rows, and how many of its files hold ``max_rows`` at most.
+
+    Inside the ``with`` block, the session reads each of these files with several tasks.
+    """
+    spark, files = rows.sparkSession, min(max_rows // ROWS_PER_GROUP + 1, MAX_FILES_PER_BATCH)
+    file_rows = max_rows // files
+    group_rows = max(file_rows // GROUPS_PER_BACKLOG_FILE, 1)
+    with storage.temporary_folder(spark, "backlog") as folder:
+        writer = rows.write.option("maxRecordsPerFile", file_rows)
+        writer.option("parquet.block.row.count.limit", group_rows).parquet(folder)
+        with temporary_settings(spark, _SPLIT_SMALL_FILES):
+            yield folder, files

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a disk or a mounted share, as opposed to HDFS or an object store."""
+    fs, _ = _locate(spark, path)
+    return fs.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, location = _locate(spark, path)
     fs.mkdirs(location)

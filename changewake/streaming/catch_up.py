@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changewake import schemas, storage
 from changewake.operators.latency import PROCESSING_TARGET_MS
+from changewake.session import temporary_settings
 from changewake.sources.topic import KafkaTopic, read_topic
 from changewake.streaming.replication import start_stager
 from changewake.streaming.runner import finished_batches
@@ -20,6 +21,22 @@ BATCH_LOG = (
     "remaining_records long, meets_target boolean"
 )
 
+# Each batch lists Spark's logs of the files read and written. By default these keep superseded
+# entries for ten minutes, in which a catch-up adds thousands.
+_SHORT_FILE_LOGS = {
+    "spark.sql.streaming.fileSource.log.cleanupDelay": "1min",
+    "spark.sql.streaming.fileSink.log.cleanupDelay": "1min",
+}
+
+# Each batch renames four small files into place. In local folders Spark's default manager starts
+# several processes for each rename, and is no more atomic for it. Elsewhere it is the safer one.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def catch_up(
     spark: SparkSession, topic: str, stage: str, checkpoint: str, log: str, limit: int
@@ -39,20 +56,28 @@ def catch_up(
         for batch in finished_batches(start_stager(spark, topic, stage, checkpoint, limit=limit)):
             yield batch.batchId, batch.numInputRows, batch.batchDuration
 
-    for number, records, duration_ms in batches():
-        remaining = max(remaining - records, 0)
-        entry = {
-            "batch_id": number,
-            "input_records": records,
-            "duration_ms": duration_ms,
-            "records_per_sec": 1000 * records / max(duration_ms, 1),
-            "remaining_records": remaining,
-            "meets_target": duration_ms < PROCESSING_TARGET_MS,
-        }
-        storage.write_record(spark, _entry_path(log, number), entry)
+    with temporary_settings(spark, _commit_settings(spark, stage, checkpoint)):
+        for number, records, duration_ms in batches():
+            remaining = max(remaining - records, 0)
+            entry = {
+                "batch_id": number,
+                "input_records": records,
+                "duration_ms": duration_ms,
+                "records_per_sec": 1000 * records / max(duration_ms, 1),
+                "remaining_records": remaining,
+                "meets_target": duration_ms < PROCESSING_TARGET_MS,
+            }
+            storage.write_record(spark, _entry_path(log, number), entry)
     return read_batch_log(spark, log)
 
 
+def _commit_settings(spark: SparkSession, *folders: str) -> dict[str, str]:
+    """Settings that keep the commit of a batch cheap, without those that the caller has made."""
+    local = all(storage.is_local(spark, folder) for folder in folders)
+    settings = _SHORT_FILE_LOGS | (_PLAIN_RENAMES if local else {})
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def _entry_path(log: str, number: int) -> str:
     return f"{log}/batch-{number:010d}.json"
 

@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from changewake import schemas
 from changewake.operators import capture, reports
 from changewake.plans.ingest import rate_limited_catch_up
-from changewake.session import literal_frame
+from changewake.session import literal_frame, temporary_settings
 from changewake.sinks import topic as topic_sink
 from changewake.sinks.folders import append_once, read_batches
 from changewake.sources.feed import DAMAGED_LINE, read_feed
+from changewake.sources.replay import as_backlog
 from changewake.sources.stage import read_stage
 from changewake.sources.topic import KafkaTopic, from_kafka, read_topic, with_client_settings
 from changewake.sources.warehouse import read_warehouse
 from changewake.streaming import quarantine
-from changewake.streaming.catch_up import catch_up
+from changewake.streaming.catch_up import DEFAULT_RECORD_LIMIT, catch_up
 from changewake.streaming.replication import (
     PAYLOAD_FIELDS,
     Field,
     Replication,
     start_loader,
     start_publisher,
+    start_stager,
 )
 from tests.builders import (
     at,
@@ -289,6 +291,82 @@ def test_catching_up_on_a_dataset_reads_every_record_within_the_limit(spark, odd
     assert log.where("meets_target != (duration_ms < 1000)").isEmpty()
 
 
+def test_tasks_share_a_batch_of_the_backlog(spark, hops, tmp_path):
+    ids = [hashlib.sha512(b"%d" % number).hexdigest() for number in range(DEFAULT_RECORD_LIMIT)]
+    land(Path(hops.topic), records(*(envelope(one, "a", "U") for one in ids)), schemas.TOPIC_RECORD)
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        before = spark.conf.getAll
+        with as_backlog(read_topic(spark, hops.topic), DEFAULT_RECORD_LIMIT) as (topic, files):
+            log = catch_up(spark, topic, hops.stage, hops.checkpoints, str(tmp_path / "log"), files)
+        assert spark.conf.getAll == before
+    assert rows_of(log, "input_records", "remaining_records") == [(len(ids), 0)]
+    staged = read_stage(spark, hops.stage)
+    assert sorted_rows(staged, "change_id") == [(one,) for one in sorted(ids)]
+    shares = rows_of(staged.groupBy("_metadata.file_path").count(), "count")
+    assert max(shares)[0] <= len(ids) / 2
+
+
+def test_staging_compiles_no_code_per_batch_and_stamps_each_with_its_time(spark, hops):
+    metrics = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics
+
+    def compiled_after(batches: int) -> int:
+        for _ in range(batches):
+            land(Path(hops.topic), records(envelope("c", "a", "U")), schemas.TOPIC_RECORD)
+        start_stager(spark, hops.topic, hops.stage, hops.checkpoints, limit=1).awaitTermination()
+        return metrics.METRIC_COMPILATION_TIME().getCount()
+
+    began_ms, warm = time.time_ns() // 10**6, compiled_after(1)
+    assert compiled_after(3) == warm
+    stamps = set(rows_of(read_stage(spark, hops.stage).select(F.unix_millis("processed_at"))))
+    assert len(stamps) == 4
+    assert all(began_ms <= stamp <= 1000 * time.time() for (stamp,) in stamps)
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "FileSystem"), ("FileContext", "FileContext")])
+def test_catching_up_locally_renames_plainly_unless_told_otherwise(
+    spark, hops, tmp_path, monkeypatch, chosen, used
+):
+    setting, seen = "spark.sql.streaming.checkpointFileManagerClass", []
+    manager = "org.apache.spark.sql.execution.streaming.checkpointing.{}BasedCheckpointFileManager"
+
+    def watched(*places, **options):
+        seen.append(spark.conf.get(setting, None))
+        return start_stager(*places, **options)
+
+    monkeypatch.setattr("changewake.streaming.catch_up.start_stager", watched)
+    land(Path(hops.topic), records(envelope("c1", "a", "U")), schemas.TOPIC_RECORD)
+    with temporary_settings(spark, {setting: manager.format(chosen)} if chosen else {}):
+        catch_up(spark, hops.topic, hops.stage, hops.checkpoints, str(tmp_path / "log"), 1)
+    assert seen == [manager.format(used)]
+    assert spark.conf.get(setting, None) is None
+
+    # The live job takes over from the same checkpoint.
+    land(Path(hops.topic), records(envelope("c2", "a", "U")), schemas.TOPIC_RECORD)
+    start_stager(spark, hops.topic, hops.stage, hops.checkpoints).awaitTermination()
+    assert sorted_rows(read_stage(spark, hops.stage), "change_id") == [("c1",), ("c2",)]
+
+
+def test_superseded_file_logs_do_not_pile_up_while_catching_up(spark, hops, tmp_path):
+    def drain_more(files: int):
+        for _ in range(files):
+            land(Path(hops.topic), records(envelope("c", "a", "U")), schemas.TOPIC_RECORD)
+        return catch_up(spark, hops.topic, hops.stage, hops.checkpoints, str(tmp_path / "log"), 1)
+
+    soon_superseded = {
+        "spark.sql.streaming.minBatchesToRetain": "2",
+        "spark.sql.streaming.fileSource.log.compactInterval": "2",
+        "spark.sql.streaming.fileSink.log.compactInterval": "2",
+    }
+    first = [Path(hops.checkpoints, "sources/0/0"), Path(hops.stage, "_spark_metadata/0")]
+    with temporary_settings(spark, soon_superseded):
+        drain_more(1)
+        for entry in first:
+            os.utime(entry, (time.time() - 120,) * 2)
+        assert drain_more(4).count() == 5
+    assert not any(entry.exists() for entry in first)
+    assert read_stage(spark, hops.stage).count() == 5
+
+
 def test_kafka_locations_and_columns(spark, odd_dataset):
     assert KafkaTopic.parse("/data/topic") is None
     secured = with_client_settings("kafka://one:9092,two:9092", {"security.protocol": "SSL"})
